@@ -1,15 +1,8 @@
 """Listing, renaming and small text files on any file system that Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-
-
 class FileSystem:
     """The Hadoop file system that holds ``root``. Table data never passes through it."""
 
@@ -20,13 +13,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What the folder holds, by name, less the hidden files that Spark passes over too."""
-        if not self.exists(folder):
+    def names(self, folder: str) -> list[str]:
+        """What the folder holds, if it exists, less the hidden files that Spark passes over too."""
+        path = self._path(folder)
+        if not self._hadoop.exists(path):
             return []
-        statuses = self._hadoop.listStatus(self._path(folder))
-        found = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+        found = (status.getPath().getName() for status in self._hadoop.listStatus(path))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))

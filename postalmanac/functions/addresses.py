@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from postalmanac.functions.text import strip
 from postalmanac.layouts import UNIFIED_COLUMNS
 
+STREET_NAME = "CASE WHEN log_sta_tlo = 'S' THEN concat(tlo_tx, ' ', log_no) ELSE log_no END"
+
 
 def street_name() -> Column:
     """The full name of a street row. Where the type is to be shown, a missing one gives null."""
-    return F.expr("CASE WHEN log_sta_tlo = 'S' THEN concat(tlo_tx, ' ', log_no) ELSE log_no END")
+    return F.expr(STREET_NAME)
 
 
 def address_head(address: Column | str) -> Column:

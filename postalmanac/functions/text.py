@@ -21,6 +21,8 @@ _WHITE_SPACE_RANGES = (
 )
 WHITE_SPACE = "".join(chr(c) for first, last in _WHITE_SPACE_RANGES for c in range(first, last + 1))
 
+INTEGER_PATTERN = "[+-]?[0-9]+"
+
 # Accented letters and, in the same order, the plain letters that they fold to.
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _PLAIN = "aaaaaeeeeiiiiooooouuuucn"
@@ -51,7 +53,7 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def to_integer(text: Column | str, pattern: str = "[+-]?[0-9]+") -> Column:
+def to_integer(text: Column | str, pattern: str = INTEGER_PATTERN) -> Column:
     """The 64-bit integer that the text spells in the given form, or null."""
     column = F.col(text) if isinstance(text, str) else text
     return F.when(matches(column, pattern), column.try_cast("bigint"))

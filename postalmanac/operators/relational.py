@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,14 +35,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows out evenly ahead of a step that multiplies them.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Share rows out among all tasks, evenly or ``by`` some keys, ahead of a costly step.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
     spark = rows.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *by)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -101,12 +101,12 @@ def find_codes(entries: DataFrame, listed: DataFrame, sections: DataFrame) -> Da
     street_key = compound("town", "street")
     typed = folded_entries(entries, "town", "street", "bairro", "number")
     typed = materialize(typed.withColumn("street_key", street_key), "entries")
-    options = listed.where(F.col("src") == FROM_STREETS).withColumns(
+    options = listed.where(F.col("src") == FROM_STREETS.tag).withColumns(
         {"street_key": street_key, "log_nu": F.col("src_id")}
     )
     by_street = street_codes(typed, ["address_id"], options, sections)
     by_town = (
-        listed.where(F.col("src") == FROM_LOCALITIES)
+        listed.where(F.col("src") == FROM_LOCALITIES.tag)
         .groupBy("town")
         .agg(F.count("*").alias("n_town_codes"), F.min("cep").alias("town_cep"))
     )
@@ -144,7 +144,7 @@ def correct_streets(entries: DataFrame, listed: DataFrame) -> DataFrame:
     typed = folded_entries(entries, "town", "street").withColumnRenamed("street", "typed_name")
     typed = materialize(typed, "entries")
     official = (
-        listed.where(F.col("src") == FROM_STREETS)
+        listed.where(F.col("src") == FROM_STREETS.tag)
         .groupBy("town", F.col("street").alias("known_name"))
         .agg(F.min("cep").alias("cep"))
     )

@@ -26,8 +26,8 @@ SCORES_TABLE = "wrong_code_scores"
 
 _FEATURES = {
     "is_listed": "src IS NOT NULL",
-    "is_street_code": f"src = '{FROM_STREETS}'",
-    "is_place_code": f"src IN ('{FROM_LOCALITIES}', '{FROM_SUBORDINATES}')",
+    "is_street_code": f"src = '{FROM_STREETS.tag}'",
+    "is_place_code": f"src IN ('{FROM_LOCALITIES.tag}', '{FROM_SUBORDINATES.tag}')",
     "state_differs": "uf != listed_uf",
     **agreement("municipio"),
     **agreement("bairro"),

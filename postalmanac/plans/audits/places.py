@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postalmanac.layouts import DISTRICTS, LAYOUTS, LOCALITIES, SOURCE_TABLES
 from postalmanac.operators.relational import skew_join, union_all
-from postalmanac.plans.directory.reports import DISTRICT_COLUMNS
+from postalmanac.plans.directory.sources import DISTRICT_COLUMNS
 from postalmanac.sources.tables import Tables
 
 

@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from postalmanac.functions.rules import row_fault
 from postalmanac.layouts import LAYOUTS, UNIFIED
 from postalmanac.operators.relational import repeat_rows, skew_join
-from postalmanac.plans.directory.sources import (
-    CANDIDATE_COLUMNS,
-    SOURCE_TAGS,
-    AddressSources,
-    keep_extremes,
-)
+from postalmanac.plans.directory import sources
+from postalmanac.plans.directory.sources import CANDIDATE_COLUMNS, SOURCE_TAGS
 from postalmanac.sinks.warehouse import Draft, clustered
 from postalmanac.sources.tables import Tables
 
@@ -47,7 +43,7 @@ class DirectoryReport:
 
 def deciding_candidates(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Candidates that give the same directory and counts as all of them, in linear size."""
-    return AddressSources(tables, scope, keep_extremes).candidates()
+    return sources.candidates(tables, scope, sources.keep_extremes)
 
 
 def judge_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +52,7 @@ def judge_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = (
     ``is_trusted`` is null for a code without a valid candidate. Comparing the lowest address with
     the highest combines before the shuffle, so it is no burden if one code is on most rows.
     """
-    valid_address = F.when(F.col("is_valid"), F.struct(*CANDIDATE_COLUMNS[1:]))
+    valid_address = F.expr(f"if(is_valid, struct({', '.join(CANDIDATE_COLUMNS[1:])}), NULL)")
     return (
         candidates.withColumn("is_valid", F.isnull(row_fault(LAYOUTS[UNIFIED])))
         .withColumn("valid_address", valid_address)
@@ -111,7 +107,7 @@ def rejected_candidates(tables: Tables) -> DataFrame:
     repeats = repeat_rows(trusted_rows(verdicts, ["n_repeats"]), "n_repeats")
     collisions = verdicts.where("NOT is_trusted").selectExpr("cep", "'collision' AS reason")
     refused = (
-        skew_join(AddressSources(tables).candidates(), collisions, "cep", "left")
+        skew_join(sources.candidates(tables), collisions, "cep", "left")
         .withColumn("reason", F.coalesce(row_fault(LAYOUTS[UNIFIED]), "reason"))
         .where("reason IS NOT NULL")
         .drop("copies")

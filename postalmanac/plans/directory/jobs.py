@@ -2,18 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmanac.layouts import (
-    COMMUNITY_BOXES,
-    DISTRICTS,
-    LARGE_USERS,
-    LOCALITIES,
-    OPERATIONAL_UNITS,
-    SOURCE_TABLES,
-    STREETS,
-    UNIFIED,
-)
-from postalmanac.plans.directory import build, reports
-from postalmanac.plans.directory.sources import AddressSources
+from postalmanac.layouts import UNIFIED
+from postalmanac.plans.directory import build, reports, sources
 from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import read_tables
@@ -25,45 +15,43 @@ def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return materialize(directory.select(*columns or "*"), "directory")
 
 
-def _sources(spark: SparkSession, data_dir: str, *tables: str) -> AddressSources:
-    return AddressSources(read_tables(spark, data_dir, tables))
+def _addresses(spark: SparkSession, data_dir: str, source: sources.Source) -> DataFrame:
+    return sources.addresses_from(source, read_tables(spark, data_dir, source.tables))
 
 
 def source_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street addresses: the full street name with its district and municipality."""
-    return _sources(spark, data_dir, STREETS, LOCALITIES, DISTRICTS).streets().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_STREETS)
 
 
 def source_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of municipalities that are served by a single code."""
-    return _sources(spark, data_dir, LOCALITIES).localities().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_LOCALITIES)
 
 
 def source_subordinate_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of villages and subdivisions, as districts of the municipality above them."""
-    return _sources(spark, data_dir, LOCALITIES).subordinate_localities().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_SUBORDINATES)
 
 
 def source_community_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of community mailbox sites."""
-    return _sources(spark, data_dir, COMMUNITY_BOXES, LOCALITIES).community_boxes().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_COMMUNITY_BOXES)
 
 
 def source_large_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of firms and institutions that have a code to themselves."""
-    sources = _sources(spark, data_dir, LARGE_USERS, LOCALITIES, DISTRICTS)
-    return sources.large_users().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_LARGE_USERS)
 
 
 def source_operational_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses of post offices and depots whose municipality code is known."""
-    sources = _sources(spark, data_dir, OPERATIONAL_UNITS, LOCALITIES, DISTRICTS)
-    return sources.operational_units().drop("copies")
+    return _addresses(spark, data_dir, sources.FROM_OPERATIONAL_UNITS)
 
 
 def unified_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six kinds of address in one layout, with nothing checked, merged or removed."""
-    return _sources(spark, data_dir, *SOURCE_TABLES).candidates().drop("copies")
+    return sources.candidates(read_tables(spark, data_dir)).drop("copies")
 
 
 def unified_directory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -16,16 +16,14 @@ from postalmanac.layouts import (
 from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.plans.directory.build import deciding_candidates, judge_codes
 from postalmanac.plans.directory.sources import (
+    DISTRICT_COLUMNS,
     FROM_STREETS,
     SOURCE_TAGS,
-    AddressSources,
+    candidates,
     merge_equal,
 )
 from postalmanac.sources.tables import Tables
 
-# The column through which each kind of address needs a district.
-DISTRICT_COLUMNS = {STREETS: "bai_nu_ini", LARGE_USERS: "bai_nu", OPERATIONAL_UNITS: "bai_nu"}
-
 
 def source_counts(tables: Tables) -> DataFrame:
     """Candidates, distinct codes and published rows of each kind of address, and in ``total``."""
@@ -48,8 +46,7 @@ def source_counts(tables: Tables) -> DataFrame:
 def code_collisions(tables: Tables) -> DataFrame:
     """Codes on two or more candidates, with how many owners and addresses stand behind them."""
     return (
-        AddressSources(tables, shrink=merge_equal)
-        .candidates()
+        candidates(tables, shrink=merge_equal)
         .where("cep IS NOT NULL")
         .groupBy("cep")
         .agg(
@@ -108,7 +105,7 @@ def dropped_rows(tables: Tables) -> DataFrame:
 
 def coverage(directory: DataFrame) -> DataFrame:
     """Codes, street names and districts per municipality, per state and for the country."""
-    is_street = f"src = '{FROM_STREETS}'"
+    is_street = f"src = '{FROM_STREETS.tag}'"
     counts = {
         "n_codes": "count(*)",
         "n_street_codes": f"count_if({is_street})",

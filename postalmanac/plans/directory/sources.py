@@ -1,17 +1,20 @@
-"""The six kinds of address, each joined with its places and put into the unified layout.
+"""The six kinds of address, joined with their places and put into the unified layout.
 
-The tables may be unchecked, so a locality or district id can stand on many rows, and every
-address then comes once per row that it meets. Jobs that do not list all those combinations shrink
-the lookup tables first and count in ``copies`` how many combinations a row stands for.
+All kinds are united first and joined afterwards, so localities and districts are each joined once.
+
+The tables may be unchecked. A locality or district id can then stand on many rows, and an address
+comes once per row that it meets. Jobs that do not list all those combinations shrink the lookup
+tables first, and count in ``copies`` how many combinations a row stands for.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postalmanac.functions.addresses import address_head, address_tail, street_name
+from postalmanac.functions.addresses import STREET_NAME, address_head, address_tail
 from postalmanac.functions.rules import broken_rule
 from postalmanac.layouts import (
     COMMUNITY_BOXES,
@@ -24,17 +27,96 @@ from postalmanac.layouts import (
     UNIFIED,
     UNIFIED_COLUMNS,
 )
-from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.operators.relational import skew_join
 from postalmanac.sources.tables import Tables
 
-# The values of the column `src`, which tells the kind of an address.
-FROM_STREETS = "logradouros"
-FROM_LOCALITIES = "localidades"
-FROM_SUBORDINATES = "subordinadas"
-FROM_COMMUNITY_BOXES = "cpc"
-FROM_LARGE_USERS = "grandes_usuarios"
-FROM_OPERATIONAL_UNITS = "unidades_operacionais"
-SOURCE_TAGS = (
+CANDIDATE_COLUMNS = (*UNIFIED_COLUMNS, "src", "src_id")
+
+
+@dataclass(frozen=True)
+class Source:
+    """One kind of address. The optional attributes are SQL over its table.
+
+    Attributes:
+        tag: What the column ``src`` calls this kind.
+        condition: Which rows of the table are of this kind.
+        locality: The id of the locality that gives the municipality; without it the row is one.
+        prefers_parent: Whether that locality's parent goes before it, for name and code separately.
+        district: The id of the district, which must exist.
+        district_name: What stands in for a district.
+        street: The street, where it is given by itself.
+        address: Street and number in one text, to be cut at the first comma.
+        name: The name of the addressee.
+        needs_code: Whether a row without a municipality code is passed over. Otherwise it becomes
+            a candidate that breaks a rule.
+    """
+
+    tag: str
+    table: str
+    condition: str = "true"
+    locality: str | None = "loc_nu"
+    prefers_parent: bool = False
+    district: str | None = None
+    district_name: str | None = None
+    street: str | None = None
+    address: str | None = None
+    name: str | None = None
+    needs_code: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The unified columns that this kind can fill."""
+        optional = {
+            "logradouro": self.street or self.address,
+            "complemento": self.address,
+            "bairro": self.district or self.district_name,
+            "nome": self.name,
+        }
+        return [column for column in UNIFIED_COLUMNS if optional.get(column, True)]
+
+    @property
+    def tables(self) -> set[str]:
+        """The tables that it takes to make these addresses."""
+        return {self.table, LOCALITIES, *([DISTRICTS] if self.district else [])}
+
+
+FROM_STREETS = Source("logradouros", STREETS, district="bai_nu_ini", street=STREET_NAME)
+FROM_LOCALITIES = Source(
+    "localidades",
+    LOCALITIES,
+    condition="cep IS NOT NULL AND loc_nu_sub IS NULL",
+    locality=None,
+    needs_code=True,
+)
+FROM_SUBORDINATES = Source(
+    "subordinadas",
+    LOCALITIES,
+    condition="cep IS NOT NULL AND loc_nu_sub IS NOT NULL",
+    locality="loc_nu_sub",
+    district_name="loc_no",
+    needs_code=True,
+)
+FROM_COMMUNITY_BOXES = Source(
+    "cpc", COMMUNITY_BOXES, prefers_parent=True, address="cpc_endereco", name="cpc_no"
+)
+FROM_LARGE_USERS = Source(
+    "grandes_usuarios",
+    LARGE_USERS,
+    prefers_parent=True,
+    district="bai_nu",
+    address="gru_endereco",
+    name="gru_no",
+)
+FROM_OPERATIONAL_UNITS = Source(
+    "unidades_operacionais",
+    OPERATIONAL_UNITS,
+    prefers_parent=True,
+    district="bai_nu",
+    address="uop_endereco",
+    name="uop_no",
+    needs_code=True,
+)
+SOURCES = (
     FROM_STREETS,
     FROM_LOCALITIES,
     FROM_SUBORDINATES,
@@ -42,8 +124,10 @@ SOURCE_TAGS = (
     FROM_LARGE_USERS,
     FROM_OPERATIONAL_UNITS,
 )
+SOURCE_TAGS = tuple(source.tag for source in SOURCES)
 
-CANDIDATE_COLUMNS = (*UNIFIED_COLUMNS, "src", "src_id")
+DISTRICT_COLUMNS = {source.table: source.district for source in SOURCES if source.district}
+"""The column through which a table's addresses get their district."""
 
 Shrink = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Takes a lookup table (key, unified columns, ``copies``) and its key, and gives a smaller one."""
@@ -66,131 +150,125 @@ def keep_extremes(lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     and it leaves a handful of rows per key, however often the key is repeated.
     """
     fields = [field for field in LAYOUTS[UNIFIED].fields if field.name in lookup.columns]
-    names = [field.name for field in fields]
+    value = f"struct({', '.join(field.name for field in fields)})"
+    nulls = (F.expr(f"{field.name} IS NULL") for field in fields)
+    extremes = f"""
+        if(min({value}) = max({value}),
+           array(struct(min({value}) AS kept, sum(copies) AS copies)),
+           array(struct(min({value}) AS kept, sum(copies) - 1 AS copies),
+                 struct(max({value}) AS kept, 1L AS copies))) AS extremes"""
     return (
-        lookup.groupBy(*key, *map(F.isnull, names), *map(broken_rule, fields))
-        .agg(
-            F.min(F.struct(*names)).alias("lowest"),
-            F.max(F.struct(*names)).alias("highest"),
-            F.sum("copies").alias("n_rows"),
-        )
-        .withColumn("n_highest", F.expr("if(lowest = highest, 0L, 1L)"))
-        .selectExpr(*key, "stack(2, lowest, n_rows - n_highest, highest, n_highest) AS (kept, copies)")
-        .where("copies > 0")
-        .select(*key, "kept.*", "copies")
+        lookup.groupBy(*key, *nulls, *map(broken_rule, fields))
+        .agg(F.expr(extremes))
+        .selectExpr(*key, "inline_outer(extremes)")
+        .selectExpr(*key, "kept.*", "copies")
     )
 
 
-class AddressSources:
-    """Builds addresses from the source tables.
+def candidates(
+    tables: Tables,
+    scope: Sequence[str] = (),
+    shrink: Shrink = keep_all,
+    sources: Sequence[Source] = SOURCES,
+) -> DataFrame:
+    """The addresses of the sources in the unified layout, with ``src``, ``src_id`` and ``copies``.
 
     ``scope`` names columns that all tables share and within which ids hold, such as the release.
     """
+    rows = reduce(DataFrame.union, (_own_values(tables, source, scope) for source in sources))
+    if placed := [source for source in sources if source.locality]:
+        places = _places(tables[LOCALITIES], {s.prefers_parent for s in placed}, scope, shrink)
+        rows = _look_up(rows, places, [*scope, "loc_nu", "prefers_parent"], placed)
+    if districted := [source for source in sources if source.district]:
+        key = [*scope, "bai_nu"]
+        districts = tables[DISTRICTS].selectExpr(*key, "bai_no AS bairro", "1L AS copies")
+        rows = _look_up(rows, shrink(districts, key), key, districted)
+
+    needs_code = _is_from(source for source in sources if source.needs_code)
+    street_and_number = {
+        "logradouro": F.coalesce("street", address_head("address")),
+        "complemento": address_tail("address"),
+    }
+    return (
+        rows.where(f"municipio_cod_ibge IS NOT NULL OR NOT {needs_code}")
+        .withColumns(street_and_number)
+        .selectExpr(*scope, *CANDIDATE_COLUMNS, "copies")
+    )
 
-    def __init__(self, tables: Tables, scope: Sequence[str] = (), shrink: Shrink = keep_all):
-        self._tables = tables
-        self._scope = tuple(scope)
-        self._shrink = shrink
-
-    def candidates(self) -> DataFrame:
-        """All addresses in the unified layout, with ``src``, ``src_id`` and ``copies``."""
-        by_tag = {
-            FROM_STREETS: self.streets(),
-            FROM_LOCALITIES: self.localities(),
-            FROM_SUBORDINATES: self.subordinate_localities(),
-            FROM_COMMUNITY_BOXES: self.community_boxes(),
-            FROM_LARGE_USERS: self.large_users(),
-            FROM_OPERATIONAL_UNITS: self.operational_units(),
-        }
-        tagged = union_all(rows.withColumn("src", F.lit(tag)) for tag, rows in by_tag.items())
-        return tagged.select(*self._scope, *CANDIDATE_COLUMNS, "copies")
-
-    def streets(self) -> DataFrame:
-        """Streets lie in the district where they start and take their locality as it is."""
-        rows = self._addresses(STREETS, logradouro=street_name(), bai_nu=F.col("bai_nu_ini"))
-        rows = self._attach(rows, self._places, "loc_nu")
-        return self._finish(self._attach(rows, self._districts, "bai_nu"))
-
-    def localities(self) -> DataFrame:
-        """Municipalities that have one code for the whole place."""
-        rows = self._addresses(
-            LOCALITIES, municipio=F.col("loc_no"), municipio_cod_ibge=F.col("mun_nu")
-        )
-        return self._finish(
-            rows.where("cep IS NOT NULL AND loc_nu_sub IS NULL AND mun_nu IS NOT NULL")
-        )
 
-    def subordinate_localities(self) -> DataFrame:
-        """Places with a code of their own under a municipality, shown as its districts."""
-        rows = self._addresses(LOCALITIES, bairro=F.col("loc_no"), loc_nu=F.col("loc_nu_sub"))
-        rows = self._attach(rows.where("cep IS NOT NULL"), self._places, "loc_nu")
-        return self._finish(rows.where("municipio_cod_ibge IS NOT NULL"))
-
-    def community_boxes(self) -> DataFrame:
-        return self._finish(self._addressees(COMMUNITY_BOXES, "cpc_no", "cpc_endereco"))
-
-    def large_users(self) -> DataFrame:
-        rows = self._addressees(LARGE_USERS, "gru_no", "gru_endereco")
-        return self._finish(self._attach(rows, self._districts, "bai_nu"))
-
-    def operational_units(self) -> DataFrame:
-        """Unlike other addressees, a unit without a municipality code is left out, not refused."""
-        rows = self._addressees(OPERATIONAL_UNITS, "uop_no", "uop_endereco")
-        rows = self._attach(rows, self._districts, "bai_nu")
-        return self._finish(rows.where("municipio_cod_ibge IS NOT NULL"))
-
-    @cached_property
-    def _districts(self) -> DataFrame:
-        districts = self._tables[DISTRICTS]
-        return self._lookup(districts, "bai_nu", "bai_no AS bairro", "1L AS copies")
-
-    @cached_property
-    def _places(self) -> DataFrame:
-        """Each locality's own name and municipality code."""
-        return self._lookup(
-            self._tables[LOCALITIES],
-            "loc_nu",
-            "loc_no AS municipio",
-            "mun_nu AS municipio_cod_ibge",
+def addresses_from(source: Source, tables: Tables) -> DataFrame:
+    """The addresses of one kind: ``src_id`` and the columns that it fills."""
+    return candidates(tables, sources=[source]).select("src_id", *source.columns)
+
+
+def _is_from(sources: Iterable[Source]) -> str:
+    tags = ", ".join(repr(source.tag) for source in sources)
+    return f"src IN ({tags})" if tags else "false"
+
+
+def _own_values(tables: Tables, source: Source, scope: Sequence[str]) -> DataFrame:
+    """What a source's rows say by themselves, in columns that are the same for all sources."""
+    own_name, own_code = (None, None) if source.locality else ("loc_no", "mun_nu")
+    texts = {
+        "street": source.street,
+        "address": source.address,
+        "bairro": source.district_name,
+        "municipio": own_name,
+        "nome": source.name,
+    }
+    ids = {"loc_nu": source.locality, "bai_nu": source.district, "municipio_cod_ibge": own_code}
+    return (
+        tables[source.table]
+        .where(source.condition)
+        .selectExpr(
+            *scope,
+            "cep",
+            "ufe_sg AS uf",
+            f"'{source.tag}' AS src",
+            f"{LAYOUTS[source.table].id_column} AS src_id",
+            f"{source.prefers_parent} AS prefers_parent",
+            *(f"CAST({value or 'NULL'} AS string) AS {name}" for name, value in texts.items()),
+            *(f"CAST({value or 'NULL'} AS bigint) AS {name}" for name, value in ids.items()),
             "1L AS copies",
         )
+    )
 
-    @cached_property
-    def _municipalities(self) -> DataFrame:
-        """The parent's name and code, each falling back on the locality's own. One level only."""
-        parents = self._places.withColumnRenamed("loc_nu", "loc_nu_sub")
-        return self._lookup(
-            skew_join(self._tables[LOCALITIES], parents, [*self._scope, "loc_nu_sub"], "left"),
-            "loc_nu",
-            "coalesce(municipio, loc_no) AS municipio",
-            "coalesce(municipio_cod_ibge, mun_nu) AS municipio_cod_ibge",
-            "coalesce(copies, 1) AS copies",
-        )
 
-    def _lookup(self, rows: DataFrame, id_column: str, *values: str) -> DataFrame:
-        key = [*self._scope, id_column]
-        return self._shrink(rows.selectExpr(*key, *values), key)
-
-    def _addresses(self, table: str, **columns: Column) -> DataFrame:
-        src_id = F.col(LAYOUTS[table].id_column)
-        common = {"src_id": src_id, "uf": F.col("ufe_sg"), "copies": F.expr("1L")}
-        return self._tables[table].withColumns({**common, **columns})
-
-    def _addressees(self, table: str, name: str, address: str) -> DataFrame:
-        """Holders of a code who have a name and a street address in one piece of text."""
-        rows = self._addresses(
-            table,
-            nome=F.col(name),
-            logradouro=address_head(address),
-            complemento=address_tail(address),
-        )
-        return self._attach(rows, self._municipalities, "loc_nu")
+def _places(
+    localities: DataFrame, preferences: set[bool], scope: Sequence[str], shrink: Shrink
+) -> DataFrame:
+    """The municipality of each ``loc_nu``, for the wanted values of ``prefers_parent``.
+
+    Only the parent is ever consulted, never a place further up.
+    """
+    key = [*scope, "loc_nu"]
+    own = localities.selectExpr(
+        *key, "loc_no AS municipio", "mun_nu AS municipio_cod_ibge", "1L AS copies"
+    )
+    parents = shrink(own, key).withColumnRenamed("loc_nu", "loc_nu_sub")
+    by_parent = skew_join(localities, parents, [*scope, "loc_nu_sub"], "left").selectExpr(
+        *key,
+        "coalesce(municipio, loc_no) AS municipio",
+        "coalesce(municipio_cod_ibge, mun_nu) AS municipio_cod_ibge",
+        "coalesce(copies, 1) AS copies",
+    )
+    variants = (
+        (by_parent if prefers_parent else own).selectExpr("*", f"{prefers_parent} AS prefers_parent")
+        for prefers_parent in sorted(preferences)
+    )
+    return shrink(reduce(DataFrame.union, variants), [*key, "prefers_parent"])
 
-    def _attach(self, rows: DataFrame, lookup: DataFrame, id_column: str) -> DataFrame:
-        counted = lookup.withColumnRenamed("copies", "n_matches")
-        joined = skew_join(rows, counted, [*self._scope, id_column])
-        return joined.withColumn("copies", F.expr("copies * n_matches")).drop("n_matches")
 
-    def _finish(self, rows: DataFrame) -> DataFrame:
-        present = [name for name in UNIFIED_COLUMNS if name in rows.columns]
-        return rows.select(*self._scope, "src_id", *present, "copies")
+def _look_up(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], needed_by: Sequence[Source]
+) -> DataFrame:
+    """Fill in the lookup's columns. Rows of the sources that need a match are lost without one."""
+    filled = [name for name in lookup.columns if name not in (*key, "copies")]
+    found = lookup.selectExpr(*key, *(f"{name} AS found_{name}" for name in (*filled, "copies")))
+    updates = {name: f"coalesce(found_{name}, {name}) AS {name}" for name in filled}
+    updates["copies"] = "copies * coalesce(found_copies, 1) AS copies"
+    return (
+        skew_join(rows, found, key, "left")
+        .where(f"found_copies IS NOT NULL OR NOT {_is_from(needed_by)}")
+        .selectExpr(*(updates.get(name, name) for name in rows.columns))
+    )

@@ -11,7 +11,7 @@ from postalmanac.layouts import SOURCE_TABLES, UNIFIED, UNIFIED_COLUMNS
 from postalmanac.operators.relational import skew_join
 from postalmanac.plans.audits.integrity import unloadable_ids
 from postalmanac.plans.directory.build import REJECTS_TABLE, rejected_candidates, write_directory
-from postalmanac.plans.directory.sources import AddressSources
+from postalmanac.plans.directory.sources import candidates
 from postalmanac.plans.loading.options import TableNames, TableSet, stored_names
 from postalmanac.plans.loading.strict import RELEASE_PROPERTY, write_table
 from postalmanac.plans.releases.rules import with_line_faults
@@ -41,10 +41,10 @@ def salvage_release(
         "table_name", "file_name", line_text().alias("line_text"), "reason"
     )
     with warehouse.publishing() as draft:
-        candidates = AddressSources(tables).candidates()
+        addresses = candidates(tables)
         writes = {
             REJECTS_TABLE: lambda: draft.write(REJECTS_TABLE, rejected_candidates(tables)),
-            UNIFIED: partial(write_directory, draft, candidates, names[UNIFIED], UNIFIED_COLUMNS),
+            UNIFIED: partial(write_directory, draft, addresses, names[UNIFIED], UNIFIED_COLUMNS),
             QUARANTINE_TABLE: partial(draft.write, QUARANTINE_TABLE, quarantined),
             **{t: partial(write_table, draft, t, rows, names) for t, rows in tables.items()},
         }

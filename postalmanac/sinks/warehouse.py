@@ -126,8 +126,8 @@ class Draft(Version):
         by_part = rows.withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
         by_part.write.partitionBy(_PART_COLUMN).parquet(path)
         return {
-            entry.name.removeprefix(f"{_PART_COLUMN}="): f"{folder}/{entry.name}"
-            for entry in FileSystem(self.spark, path).entries(path)
+            name.removeprefix(f"{_PART_COLUMN}="): f"{folder}/{name}"
+            for name in FileSystem(self.spark, path).names(path)
         }
 
 
@@ -145,8 +145,8 @@ class Warehouse:
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def version_numbers(self) -> list[int]:
-        manifests = self._files.entries(f"{self.root}/versions")
-        return [int(entry.name.removesuffix(".json")) for entry in manifests]
+        manifests = self._files.names(f"{self.root}/versions")
+        return [int(name.removesuffix(".json")) for name in manifests]
 
     def version(self, number: int) -> Version:
         if number == 0:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postalmanac.filesystem import FileSystem
 from postalmanac.layouts import DELIVERED_TABLES
+from postalmanac.operators.relational import spread
 from postalmanac.sinks.scratch import scratch_folder
 from postalmanac.sources.lines import table_of_file
 from postalmanac.sources.tables import RELEASE_LINES, read_table
@@ -38,39 +39,39 @@ def lines_of(archive: DataFrame, releases: Sequence[date]) -> DataFrame:
     return archive.where(F.col("released_on").isin(list(releases)))
 
 
-def restore_releases(archive: DataFrame) -> dict[date, str]:
+def restore_releases(archive: DataFrame, lines_per_part: int = 500_000) -> dict[date, str]:
     """Write the archived lines back into files, and return each release's folder, oldest first.
 
-    The bytes are written as they are. A file too large for one task becomes a folder of parts.
+    The bytes are written as they are. Tasks share a long file by runs of line ids, and it then
+    becomes a folder of parts. Hidden files are left out.
     """
     spark = archive.sparkSession
     root = scratch_folder(spark, "releases")
     files = FileSystem(spark, root)
+    # The first character keeps the rows that stand for no line apart, and makes any name usable.
+    marked = archive.selectExpr(
+        "released_on",
+        "concat(if(line_bytes IS NULL, '-', '+'), file_name) AS file",
+        "line_id",
+        "CAST(line_bytes AS string) AS value",
+    )
     (
-        archive.select(
-            "released_on",
-            # The mark keeps empty names and names that Spark would hide usable as partitions.
-            F.concat(F.lit("+"), "file_name").alias("file"),
-            F.isnotnull("line_bytes").alias("is_line"),
-            "line_id",
-            F.col("line_bytes").cast("string").alias("value"),
-        )
-        .hint("rebalance", "released_on", "file")
-        .sortWithinPartitions("released_on", "file", "is_line", "line_id")
+        spread(marked, "released_on", "file", F.expr(f"line_id div {lines_per_part}"))
+        .sortWithinPartitions("released_on", "file", "line_id")
         .drop("line_id")
-        .write.partitionBy("released_on", "file", "is_line")
+        .write.partitionBy("released_on", "file")
         .text(f"{root}/parts")
     )
     folders = {}
-    for release, _ in files.entries(f"{root}/parts"):
+    for release in files.names(f"{root}/parts"):
         day = date.fromisoformat(release.removeprefix("released_on="))
         folders[day] = f"{root}/{day}"
         files.make_folder(folders[day])
-        for file, _ in files.entries(f"{root}/parts/{release}"):
-            name = unquote(file).removeprefix("file=+").translate(_UNUSABLE_IN_NAMES)
-            if name.strip("."):
-                parts = f"{root}/parts/{release}/{file}/is_line=true"
-                _name_file(files, parts, f"{folders[day]}/{name}")
+        written = f"{root}/parts/{release}"
+        for escaped in {folder[len("file=+") :] for folder in files.names(written)}:
+            name = unquote(escaped).translate(_UNUSABLE_IN_NAMES)
+            if name and not name.startswith("."):
+                _name_file(files, f"{written}/file=+{escaped}", f"{folders[day]}/{name}")
     files.discard(f"{root}/parts")
     return folders
 
@@ -82,10 +83,10 @@ def restore_oldest(archive: DataFrame, n_releases: int = 1) -> list[tuple[date,
 
 
 def _name_file(files: FileSystem, parts_folder: str, path: str) -> None:
-    parts = files.entries(parts_folder)
+    parts = files.names(parts_folder)
     if not parts:
         files.write_text(path, "")
     elif len(parts) == 1:
-        files.rename(f"{parts_folder}/{parts[0].name}", path)
+        files.rename(f"{parts_folder}/{parts[0]}", path)
     else:
         files.rename(parts_folder, path)

@@ -11,13 +11,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmanac.functions.text import empty_to_null, strip, to_integer
+from postalmanac.functions.text import INTEGER_PATTERN, WHITE_SPACE, empty_to_null, strip
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS
 from postalmanac.sources.tables import Tables
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = "@"
 
+_RAW_FIELDS = f"split(decode(line_bytes, '{ENCODING}'), '{SEPARATOR}')"
+
 _DECLARATION_TYPE = (
     "struct<name: string, position: int, is_integer: boolean, nullable: boolean, key: boolean,"
     " length: int, domain: array<string>, target: string>"
@@ -60,16 +62,12 @@ def line_text() -> Column:
     return F.decode("line_bytes", ENCODING)
 
 
-def _clean(field: Column) -> Column:
-    return empty_to_null(strip(field))
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``table_name`` and ``fields`` (stripped, null if empty), and drop stray files."""
     return (
         lines.withColumn("table_name", table_of_file())
         .where("table_name IS NOT NULL AND line_bytes IS NOT NULL")
-        .withColumn("fields", F.transform(F.split(line_text(), SEPARATOR), _clean))
+        .withColumn("fields", F.transform(F.expr(_RAW_FIELDS), lambda raw: empty_to_null(strip(raw))))
     )
 
 
@@ -97,16 +95,16 @@ def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataF
     Fields go to columns by position. Surplus ones are dropped; missing ones and unreadable
     integers become null.
     """
-    layout = LAYOUTS[table]
     values = []
-    for position, field in enumerate(layout.fields):
-        text = F.get("raw_fields", position)
-        values.append(to_integer(strip(text)) if field.is_integer else _clean(text))
+    for position, field in enumerate(LAYOUTS[table].fields):
+        text = f"btrim(get(raw_fields, {position}), '{WHITE_SPACE}')"
+        integer = f"if({text} RLIKE '^{INTEGER_PATTERN}$', try_cast({text} AS bigint), NULL)"
+        value = integer if field.is_integer else f"nullif({text}, '')"
+        values.append(f"{value} AS {field.name}")
     return (
         lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL")
-        .withColumn("raw_fields", F.split(line_text(), SEPARATOR))
-        .select(*keep, *values)
-        .toDF(*keep, *layout.columns)
+        .selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields")
+        .selectExpr(*keep, *values)
     )
 
 
