@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postalmanac.operators.relational import union_all
+from postalmanac.operators.relational import n_tasks, union_all
 from postalmanac.sinks.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Spark picks the borders from a sample, so the rows are written to keep them fixed.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(n_tasks(rows.sparkSession), *keys, *order)
     return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 

@@ -40,9 +40,13 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(n_tasks(rows.sparkSession), *by)
+
+
+def n_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before any are merged; at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

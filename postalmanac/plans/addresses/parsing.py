@@ -58,7 +58,7 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
     readings = (
         skew_join(lines, street_types(streets), "spelling", "left")
         .withColumn("line", F.when(F.isnull("street_type"), F.col("line")).otherwise(after_type))
-        .withColumn("pieces", F.split("line", _POSSIBLE_END))
+        .withColumn("pieces", F.split(F.expr("' ' || line"), _POSSIBLE_END))
         .selectExpr("*", "explode(sequence(1, size(pieces))) AS n_pieces")
         .selectExpr(
             "address_id",
@@ -67,7 +67,7 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
             "btrim(array_join(slice(pieces, 1, n_pieces), ''), ' -') AS street_name",
             "array_join(slice(pieces, n_pieces + 1, size(pieces)), '') AS rest",
         )
-        .where("n_pieces = 1 OR NOT endswith(street_name, ',')")
+        .where("NOT endswith(street_name, ',')")
         .withColumn("name_key", fold("street_name"))
     )
     known = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
@@ -96,7 +96,7 @@ def _score() -> Column:
         # A bare number that another door follows belongs to the name.
         rf" \d+[ ,]+{_DOOR}": -1,
     }
-    score = F.expr("if(is_known_street, 2, 0)")
+    score = F.expr("if(is_known_street, 2, if(contains(street_name, ','), -2, 0))")
     for pattern, points in points_if_rest_is.items():
         score += F.when(F.rlike("rest", F.lit(rf"(?iu)\A{pattern}")), points).otherwise(0)
     return score

@@ -43,7 +43,7 @@ def code_features(entries: DataFrame, listed: DataFrame) -> DataFrame:
     """The features of each entry with a well-formed code. No label goes into them."""
     typed = folded_entries(entries, "cep", *COMPARED_PARTS).where(is_well_formed("cep"))
     street, listed_street = ["municipio", "street"], ["listed_municipio", "listed_street"]
-    n_codes = listed.where(F.col("src") == FROM_STREETS).groupBy(street).count()
+    n_codes = listed.where(F.col("src") == FROM_STREETS.tag).groupBy(street).count()
     rows = beside_listed(typed, listed)
     rows = skew_join(rows, n_codes.toDF(*street, "n_street_codes"), street, "left")
     rows = skew_join(rows, n_codes.toDF(*listed_street, "n_sibling_codes"), listed_street, "left")

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import row_fault
@@ -17,8 +17,9 @@ from postalmanac.layouts import LAYOUTS, UNIFIED
 from postalmanac.operators.relational import repeat_rows, skew_join
 from postalmanac.plans.directory import sources
 from postalmanac.plans.directory.sources import CANDIDATE_COLUMNS, SOURCE_TAGS
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Draft, clustered
-from postalmanac.sources.tables import Tables
+from postalmanac.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,11 @@ def build_directory(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     return trusted_rows(judge_codes(deciding_candidates(tables, scope), scope=scope), scope)
 
 
+def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of a data folder's directory, written to scratch space for a job to join."""
+    return materialize(build_directory(read_tables(spark, data_dir)).select(*columns), "directory")
+
+
 def write_directory(
     draft: Draft,
     candidates: DataFrame,

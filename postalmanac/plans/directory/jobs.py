@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postalmanac.layouts import UNIFIED
 from postalmanac.plans.directory import build, reports, sources
-from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import read_tables
 
 
-def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The directory, or some columns of it, written to scratch space for another job to join."""
-    directory = build.build_directory(read_tables(spark, data_dir))
-    return materialize(directory.select(*columns or "*"), "directory")
-
-
 def _addresses(spark: SparkSession, data_dir: str, source: sources.Source) -> DataFrame:
     return sources.addresses_from(source, read_tables(spark, data_dir, source.tables))
 

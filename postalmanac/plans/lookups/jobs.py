@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postalmanac.functions.codes import normal_code
 from postalmanac.layouts import LOCALITIES, LOCALITY_RANGES, UNIFIED_COLUMNS
-from postalmanac.plans.directory.build import build_directory
-from postalmanac.plans.directory.jobs import staged_directory, unified_directory
+from postalmanac.plans.directory.build import build_directory, staged_directory
+from postalmanac.plans.directory.jobs import unified_directory
 from postalmanac.plans.lookups import answers, sketches, traffic
 from postalmanac.plans.releases.history import release_directories
 from postalmanac.sinks.warehouse import Warehouse

@@ -57,12 +57,12 @@ def hot_codes(lookups: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
         .agg(F.expr(f"approx_top_k_accumulate(number, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Grouped by a constant, since Spark cannot combine an empty set of sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total")
     )
     return (
-        merged.where("n_total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_total")
         .where(f"count * {one_in} >= n_total")
         .select(code_text(F.col("item")).alias("cep"), F.col("count").alias("est_lookups"), "n_total")
     )

@@ -15,6 +15,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The SQL of that name as one self-contained text."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postalmanac.layouts import STREETS, UNIFIED_COLUMNS
 from postalmanac.plans.changes.streets import STREET_TABLE, create_street_table
-from postalmanac.plans.directory.jobs import staged_directory
+from postalmanac.plans.directory.build import staged_directory
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import LOOKUPS, RELEASE_LINES, STREET_CHANGES, read_table
 from postalmanac.streaming import ingest, lookups
