@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postalmanac.operators.ordered import with_earlier_max
 from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.sinks.scratch import materialize
 
 _SLAB = 1_000_000
 
@@ -73,8 +74,10 @@ def overlapping_pairs(intervals: DataFrame, owner: str, digits: int) -> DataFram
         starts.select("block", "owner_a").distinct(),
         covers.select("block", "owner_b").distinct(),
         "block",
+        exploded=True,
     ).where("owner_a != owner_b")
-    pairs = skew_join(covers, skew_join(starts, rivals, ["block", "owner_a"]), ["block", "owner_b"])
+    contested = skew_join(starts, rivals, ["block", "owner_a"], exploded=True)
+    pairs = skew_join(covers, contested, ["block", "owner_b"], exploded=True)
     return pairs.selectExpr("owner_a", "owner_b", "lo", "least(hi_a, hi_b) AS hi")
 
 
@@ -138,39 +141,35 @@ def covered_counts(inner: DataFrame, outer: DataFrame, keys: Sequence[str]) -> D
     )
     totals = _sweep(marks, keys).select(*place, covered_before.alias("covered_before"))
     return (
-        skew_join(probes, totals, place, "left")
+        skew_join(probes, totals, place, "left", exploded=True)
         .groupBy(*inner.columns)
         .agg(F.expr("coalesce(sum(-step * covered_before), 0) AS n_covered"))
     )
 
 
 def pooled_intervals(
-    links: DataFrame, intervals: DataFrame, scope: Sequence[str] = ()
+    links: DataFrame, intervals: DataFrame, scope: Sequence[str] = (), most_pools: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Gather the intervals of all the holders that an owner is linked to under a single key.
+    """Let each owner reach the intervals of all its holders through at most ``most_pools`` keys.
 
     ``links`` has ``owner`` and ``holder``; ``intervals`` has ``holder``, ``lo`` and ``hi``. Returns
-    the ``pool`` of each owner that has intervals, and the intervals by ``pool``. Owners with one
-    holder share its pool, so a holder's intervals are not copied for each of its many owners. Only
-    an owner with several holders gets copies, so its own rows are not multiplied either.
+    the pairs of ``owner`` and ``pool``, for owners that have intervals, and the intervals by
+    ``pool``. As a rule a pool is one holder, so its intervals are not copied for each of its many
+    owners. An owner with more holders gets one pool of copies instead, so that its own rows are
+    not multiplied either.
     """
     holder, owner = [*scope, "holder"], [*scope, "owner"]
     useful = skew_join(links, intervals.select(*holder).distinct(), holder, "left_semi").distinct()
-    pools = (
-        useful.groupBy(*owner)
-        .agg(F.min("holder").alias("holder"), F.expr("count(*) = 1 AS is_shared"))
-        .selectExpr(*owner, "struct(is_shared, if(is_shared, holder, owner) AS id) AS pool")
+    degrees = useful.groupBy(*owner).agg(F.expr(f"count(*) <= {most_pools} AS is_shared"))
+    pooled_links = skew_join(useful, degrees, owner).selectExpr(
+        *owner, "holder", "struct(is_shared, if(is_shared, holder, owner) AS id) AS pool"
     )
-    own_links = skew_join(useful, pools.where("NOT pool.is_shared"), owner)
-    pooled = union_all(
-        [intervals.withColumn("pool", holder_pool("holder")), skew_join(intervals, own_links, holder)]
+    pooled_links = materialize(pooled_links, "pools")
+    contents = pooled_links.select(*holder, "pool").distinct()
+    return (
+        pooled_links.select(*owner, "pool").distinct(),
+        skew_join(intervals, contents, holder).select(*scope, "pool", "lo", "hi"),
     )
-    return pools, pooled.select(*scope, "pool", "lo", "hi")
-
-
-def holder_pool(holder: str) -> Column:
-    """The pool of :func:`pooled_intervals` that has the intervals of just this holder."""
-    return F.expr(f"struct(true AS is_shared, {holder} AS id)")
 
 
 def occupancy(intervals: DataFrame, numbers: DataFrame, digits: int) -> DataFrame:
@@ -193,7 +192,8 @@ def occupancy(intervals: DataFrame, numbers: DataFrame, digits: int) -> DataFram
     largest_small = small.where(f"block < {2 * 10 ** (digits - half)}").drop("block")
     large = _block_summaries(largest_small, digits, range(half + 1, digits))
 
-    pieces = skew_join(covering_blocks(intervals, digits), small.unionByName(large), "block", "left")
+    blocks = covering_blocks(intervals, digits)
+    pieces = skew_join(blocks, small.unionByName(large), "block", "left", exploded=True)
     along = Window.partitionBy(*intervals.columns).orderBy("first_used")
     whole = (
         pieces.withColumn("used_before", F.lag("last_used").over(along))

@@ -13,7 +13,12 @@ _COPIES_PER_BATCH = 100_000
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join on equal, non-null columns, in a form that Spark can split where a key is hot.
 
@@ -22,11 +27,16 @@ def skew_join(
     join's own shuffle and nothing downstream reuses it. A plain join with an aggregate on the same
     key fails that test and sends the hot key to one task. Null-safe equality partitions by other
     expressions than the bare key, so this join always has a shuffle of its own.
+
+    Say ``exploded`` if a side was multiplied by ``explode``. Spark's estimate of its size misses
+    that, so nothing is broadcast then.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"joined_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     matchable = table.dropna(subset=keys).withColumnsRenamed(theirs)
+    if exploded:
+        matchable = matchable.hint("merge")
     return rows.join(matchable, condition, how).drop(*theirs.values())
 
 

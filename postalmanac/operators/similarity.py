@@ -33,7 +33,7 @@ def near_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     signed_known = _signed(known.select(*keys, "known_name"), "known_name", unshifted)
     signed_typed = _signed(typed.select(*keys, "typed_name"), "typed_name", _shifts(left_out))
     return (
-        skew_join(signed_typed, signed_known, [*keys, "signature"])
+        skew_join(signed_typed, signed_known, ["signature", *keys], exploded=True)
         .withColumn("n_edits", F.levenshtein("typed_name", "known_name", MAX_EDITS))
         .where("n_edits >= 0")
         .drop("signature")
@@ -89,7 +89,7 @@ def similar_pairs(names: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     trigrams = distinct.withColumn("trigram", F.expr(f"explode({_trigrams('name')})"))
     frequencies = trigrams.groupBy(*keys, "trigram").count()
     ranked = (
-        skew_join(trigrams, frequencies, [*keys, "trigram"])
+        skew_join(trigrams, frequencies, [*keys, "trigram"], exploded=True)
         .groupBy(*keys, "name")
         .agg(F.expr("sort_array(collect_list(struct(count, trigram))) AS by_rarity"))
     )
@@ -109,22 +109,34 @@ def similar_pairs(names: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     signed = (
         materialize(rarest, "trigrams")
         .selectExpr("*", "posexplode(rare) AS (place, trigram)")
-        .selectExpr(*keys, "name", "size", "trigram", f"explode({partners}) AS partner")
-    )
-    a, b = (signed.withColumnsRenamed({"name": f"name_{s}", "size": f"size_{s}"}) for s in "ab")
-    return (
-        skew_join(a, b, [*keys, "trigram", "partner"])
-        .where("name_a < name_b")
-        .where(f"least(size_a, size_b) * {whole} >= greatest(size_a, size_b) * {share}")
-        .drop("trigram", "partner")
-        .distinct()
         .selectExpr(
-            "*",
-            f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')})) AS n_shared",
-            "size_a + size_b - n_shared AS n_either",
+            *keys,
+            "name",
+            "size",
+            # The most that it can share with a name if this is their second rarest shared trigram.
+            "greatest(must_share, 2) + size(rare) - place - 1 AS reach",
+            "trigram",
+            f"explode({partners}) AS partner",
         )
-        .where(f"n_shared * {whole} >= n_either * {share}")
-        .selectExpr(*keys, "name_a", "name_b", "n_shared / n_either AS similarity")
+    )
+    a, b = (
+        signed.withColumnsRenamed({name: f"{name}_{side}" for name in ("name", "size", "reach")})
+        for side in "ab"
+    )
+
+    def is_enough(n_shared: str) -> str:
+        return f"{n_shared} * {whole + share} >= (size_a + size_b) * {share}"
+
+    n_shared = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
+    return (
+        skew_join(a, b, [*keys, "trigram", "partner"], exploded=True)
+        .where(f"{is_enough('least(reach_a, reach_b)')} AND name_a < name_b")
+        .groupBy(*keys, "name_a", "name_b")
+        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
+        .withColumn("n_shared", F.expr(n_shared))
+        .where(is_enough("n_shared"))
+        .withColumn("similarity", F.expr("n_shared / (size_a + size_b - n_shared)"))
+        .select(*keys, "name_a", "name_b", "similarity")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postalmanac.functions.codes import is_well_formed
 from postalmanac.operators.components import connected_components
 from postalmanac.operators.intervals import covering_blocks, enclosing_blocks, made_disjoint
-from postalmanac.operators.relational import skew_join
+from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.operators.similarity import near_names
 from postalmanac.plans.addresses.entries import compound, folded_entries
 from postalmanac.plans.directory.sources import FROM_LOCALITIES, FROM_STREETS
@@ -20,9 +20,9 @@ from postalmanac.sinks.scratch import materialize
 
 COMPARED_PARTS = ("uf", "municipio", "bairro", "street")
 
-# Stand-ins for a block of doors: all of a street's codes, and those that serve any number.
-_ALL_CODES = -1
-_UNSECTIONED = 0
+_MOST_SECTIONS_TRIED = 64
+_NO_DOOR = -1
+_NO_BLOCK = 0
 
 
 def beside_listed(typed: DataFrame, listed: DataFrame) -> DataFrame:
@@ -56,38 +56,47 @@ def street_codes(
     the number are out, and if some of the rest are in the district, only those count. A question
     that nothing fits gets no row.
 
-    A long street has many options and many questions, and they are never paired. Options are
-    counted per block of doors, and a question adds up the few blocks around its door.
+    A long street has many options and many questions, and they are never paired. Options that serve
+    the same doors are counted together, and a question tries the few counts of its street. Where a
+    street has too many sections for that, they are counted per block of doors instead.
     """
-    doors = made_disjoint(section_doors(sections), ["log_nu"], DOOR_DIGITS)
-    sectioned = usable_sections(sections).selectExpr("log_nu", "true AS is_sectioned").distinct()
     options = options.select("street_key", "bairro", "cep", "log_nu")
+    sectioned = usable_sections(sections).selectExpr("log_nu", "true AS is_sectioned").distinct()
+    # Every option serves a question without a number, and one without sections serves all doors.
     whole = skew_join(options, sectioned, "log_nu", "left").selectExpr(
         *options.columns,
-        f"explode(if(is_sectioned, array({_ALL_CODES}), array({_ALL_CODES}, {_UNSECTIONED}))) AS block",
+        f"{_NO_DOOR}L AS lo",
+        f"if(is_sectioned, {_NO_DOOR}, {10**DOOR_DIGITS}) AS hi",
     )
-    by_door = covering_blocks(skew_join(options, doors, "log_nu"), DOOR_DIGITS).drop("lo", "hi")
+    doors = made_disjoint(section_doors(sections), ["log_nu"], DOOR_DIGITS)
+    stretches = materialize(skew_join(options, doors, "log_nu"), "sections")
+    crowded = (
+        stretches.groupBy("street_key")
+        .agg((F.count("*") > _MOST_SECTIONS_TRIED).alias("is_crowded"))
+        .where("is_crowded")
+    )
+    stretches = skew_join(stretches, crowded, "street_key", "left")
+    by_block = covering_blocks(stretches.where("is_crowded"), DOOR_DIGITS).drop("lo", "hi")
     own_or_any_district = F.expr("explode(if(bairro IS NULL, array(''), array('', bairro)))")
     counted = (
-        whole.unionByName(by_door)
+        union_all([whole, stretches.where("is_crowded IS NULL"), by_block])
+        .fillna({"block": _NO_BLOCK})
         .withColumn("district", own_or_any_district)
-        .groupBy("street_key", "district", "block")
+        .groupBy("street_key", "district", "block", "lo", "hi")
         .agg(F.count("*").alias("n"), F.min("cep").alias("cep"))
     )
 
-    cut_streets = skew_join(options, sectioned, "log_nu").select("street_key", "is_sectioned")
-    blocks = (
-        F.when(F.expr("number IS NULL OR is_sectioned IS NULL"), F.array(F.lit(_ALL_CODES)))
-        .otherwise(F.array_append(enclosing_blocks(door("number"), DOOR_DIGITS), _UNSECTIONED))
-    )
+    blocks = F.when(F.col("is_crowded"), enclosing_blocks(door("number"), DOOR_DIGITS))
     probes = (
-        skew_join(questions, cut_streets.distinct(), "street_key", "left")
-        .withColumn("block", F.explode(blocks))
-        .select(*ids, "street_key", "block", own_or_any_district.alias("district"))
+        skew_join(questions, crowded, "street_key", "left")
+        .withColumn("block", F.explode(F.array_append(F.coalesce(blocks, F.array()), _NO_BLOCK)))
+        .withColumn("door", F.expr(f"coalesce({door('number')}, {_NO_DOOR})"))
+        .select(*ids, "street_key", "block", "door", own_or_any_district.alias("district"))
     )
     in_district = "FILTER (WHERE district != '')"
     return (
-        skew_join(probes, counted, ["street_key", "district", "block"])
+        skew_join(probes, counted, ["street_key", "district", "block"], exploded=True)
+        .where(f"block != {_NO_BLOCK} OR door BETWEEN lo AND hi")
         .groupBy(*ids)
         .agg(
             F.expr(f"coalesce(sum(n) {in_district}, sum(n)) AS n_options"),
@@ -169,7 +178,8 @@ def duplicate_groups(entries: DataFrame) -> DataFrame:
         compound(number, code, "bairro"),
     )
     typed = folded_entries(entries, "town", "street", "bairro", "number", "cep")
-    described = typed.select("address_id", F.posexplode(descriptions).alias("way", "text")).dropna()
+    described = typed.select("address_id", F.posexplode(descriptions).alias("way", "text"))
+    described = materialize(described.dropna(), "descriptions")
     firsts = (
         described.groupBy("way", "text")
         .agg(F.min("address_id").alias("first_id"), F.count("*").alias("n_entries"))

@@ -18,15 +18,25 @@ from postalmanac.plans.ranges import (
 )
 from postalmanac.sources.tables import Tables
 
+_MOST_POOLS_PER_LOCALITY = 8
+
 
 def codes_outside_ranges(tables: Tables) -> DataFrame:
-    """Codes that no range of their locality or of its parent includes, with the ``problem``."""
+    """Codes that no range of their locality or of its parent includes, with the ``problem``.
+
+    Most codes lie in the widest of those ranges, and only the others are sought in the rest.
+    """
     ranges = usable_ranges(tables[LOCALITY_RANGES]).selectExpr("loc_nu AS holder", "lo", "hi")
-    parents = tables[LOCALITIES].selectExpr("loc_nu AS owner", "loc_nu_sub AS holder")
-    parent_pools, pooled = intervals.pooled_intervals(parents, ranges)
-    own_pools = ranges.select(F.col("holder").alias("owner"), intervals.holder_pool("holder"))
-    # At most two pools each: the locality's own and the one for all its parents.
-    pools = parent_pools.union(own_pools).groupBy("owner").agg(F.collect_set("pool"))
+    links = ranges.selectExpr("holder AS owner", "holder").union(
+        tables[LOCALITIES].select("loc_nu", "loc_nu_sub")
+    )
+    pools, pooled = intervals.pooled_intervals(links, ranges, most_pools=_MOST_POOLS_PER_LOCALITY)
+    widest = pooled.groupBy("pool").agg(F.expr("max(struct(hi - lo, lo, hi)) AS widest"))
+    localities = (
+        skew_join(pools, widest, "pool")
+        .groupBy(F.col("owner").alias("loc_nu"))
+        .agg(F.collect_list("pool").alias("pools"), F.max("widest").alias("widest"))
+    )
     blocks = intervals.covering_blocks(pooled, CODE_DIGITS).selectExpr(
         "pool", "block", "true AS is_inside"
     )
@@ -36,19 +46,19 @@ def codes_outside_ranges(tables: Tables) -> DataFrame:
         tables[table].selectExpr(f"'{table}'", LAYOUTS[table].id_column, "loc_nu", "cep").toDF(*row)
         for table in CODED_TABLES
     )
-    probes = (
-        skew_join(codes.dropna(), pools.toDF("loc_nu", "pools"), "loc_nu", "left")
-        .withColumn("number", code_number("cep"))
+    doubtful = (
+        skew_join(codes.dropna().withColumn("number", code_number("cep")), localities, "loc_nu", "left")
+        .where("(number BETWEEN widest.lo AND widest.hi) IS NOT TRUE")
         .withColumn("pool", F.explode_outer("pools"))
     )
-    probes = intervals.in_blocks(probes, "number", CODE_DIGITS)
+    probes = intervals.in_blocks(doubtful, "number", CODE_DIGITS)
     problem = """
         CASE WHEN count(number) = 0 THEN 'malformed'
              WHEN count(pool) = 0 THEN 'no_range'
              WHEN count(is_inside) = 0 THEN 'outside'
         END AS problem"""
     return (
-        skew_join(probes, blocks.distinct(), ["pool", "block"], "left")
+        skew_join(probes, blocks.distinct(), ["pool", "block"], "left", exploded=True)
         .groupBy(row)
         .agg(F.expr(problem))
         .where("problem IS NOT NULL")
@@ -83,7 +93,7 @@ def section_overlaps(streets: DataFrame, sections: DataFrame) -> DataFrame:
     )
     covers = intervals.covering_blocks(doors, DOOR_DIGITS).selectExpr(*place, "log_nu AS other_nu")
     return (
-        skew_join(starts, covers.distinct(), place)
+        skew_join(starts, covers.distinct(), place, exploded=True)
         .where("log_nu != other_nu")
         .groupBy(
             F.least("log_nu", "other_nu").alias("log_a"),

@@ -44,7 +44,7 @@ class DirectoryReport:
 
 def deciding_candidates(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Candidates that give the same directory and counts as all of them, in linear size."""
-    return sources.candidates(tables, scope, sources.keep_extremes)
+    return sources.candidates(tables, sources.shrunk_lookups(tables, scope), scope)
 
 
 def judge_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +109,8 @@ def rejected_candidates(tables: Tables) -> DataFrame:
     rows of a code whose rows differ, and ``repeat`` all but one where they are equal.
     """
     n_repeats = F.expr("sum(CASE WHEN is_valid THEN copies END) - 1 AS n_repeats")
-    verdicts = judge_codes(deciding_candidates(tables), n_repeats).where("n_repeats > 0")
+    verdicts = judge_codes(deciding_candidates(tables), n_repeats)
+    verdicts = materialize(verdicts.where("n_repeats > 0"), "repeated")
     repeats = repeat_rows(trusted_rows(verdicts, ["n_repeats"]), "n_repeats")
     collisions = verdicts.where("NOT is_trusted").selectExpr("cep", "'collision' AS reason")
     refused = (

@@ -21,7 +21,9 @@ from postalmanac.plans.directory.sources import (
     SOURCE_TAGS,
     candidates,
     merge_equal,
+    shrunk_lookups,
 )
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sources.tables import Tables
 
 
@@ -45,9 +47,12 @@ def source_counts(tables: Tables) -> DataFrame:
 
 def code_collisions(tables: Tables) -> DataFrame:
     """Codes on two or more candidates, with how many owners and addresses stand behind them."""
+    rows = candidates(tables, shrunk_lookups(tables, shrink=merge_equal))
+    # Codes are counted alone first, so that whole addresses are compared only for the few shared.
+    counted = rows.groupBy("cep").agg(F.sum("copies").alias("n_rows"))
+    shared = materialize(counted.where("n_rows > 1").select("cep"), "codes")
     return (
-        candidates(tables, shrink=merge_equal)
-        .where("cep IS NOT NULL")
+        skew_join(rows, shared, "cep", "left_semi")
         .groupBy("cep")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -55,7 +60,6 @@ def code_collisions(tables: Tables) -> DataFrame:
             F.count_distinct(F.struct(*ADDRESS_COLUMNS)).alias("n_addresses"),
             F.array_join(F.sort_array(F.collect_set("src")), ",").alias("sources"),
         )
-        .where("n_rows > 1")
     )
 
 

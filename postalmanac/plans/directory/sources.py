@@ -10,6 +10,7 @@ tables first, and count in ``copies`` how many combinations a row stands for.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from postalmanac.layouts import (
     UNIFIED_COLUMNS,
 )
 from postalmanac.operators.relational import skew_join
+from postalmanac.sinks.scratch import materialize_together
 from postalmanac.sources.tables import Tables
 
 CANDIDATE_COLUMNS = (*UNIFIED_COLUMNS, "src", "src_id")
@@ -165,24 +167,54 @@ def keep_extremes(lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def candidates(
+class Lookups(NamedTuple):
+    """What addresses are joined with: municipalities by ``loc_nu``, districts by ``bai_nu``."""
+
+    places: DataFrame | None
+    districts: DataFrame | None
+
+
+def lookup_tables(
     tables: Tables,
     scope: Sequence[str] = (),
     shrink: Shrink = keep_all,
     sources: Sequence[Source] = SOURCES,
+) -> Lookups:
+    """The lookup tables that the sources need."""
+    places = districts = None
+    if preferences := {source.prefers_parent for source in sources if source.locality}:
+        places = _places(tables[LOCALITIES], preferences, scope, shrink)
+    if any(source.district for source in sources):
+        key = [*scope, "bai_nu"]
+        names = tables[DISTRICTS].selectExpr(*key, "bai_no AS bairro", "1L AS copies")
+        districts = shrink(names, key)
+    return Lookups(places, districts)
+
+
+def shrunk_lookups(
+    tables: Tables, scope: Sequence[str] = (), shrink: Shrink = keep_extremes
+) -> Lookups:
+    """Shrunk lookup tables, written out: where they prove small, no address is shuffled for them."""
+    return Lookups(*materialize_together(**lookup_tables(tables, scope, shrink)._asdict()))
+
+
+def candidates(
+    tables: Tables,
+    lookups: Lookups | None = None,
+    scope: Sequence[str] = (),
+    sources: Sequence[Source] = SOURCES,
 ) -> DataFrame:
     """The addresses of the sources in the unified layout, with ``src``, ``src_id`` and ``copies``.
 
-    ``scope`` names columns that all tables share and within which ids hold, such as the release.
+    Without shrunk ``lookups``, every combination is a row. ``scope`` names columns that all tables
+    share and within which ids hold, such as the release.
     """
+    places, districts = lookups or lookup_tables(tables, scope, sources=sources)
     rows = reduce(DataFrame.union, (_own_values(tables, source, scope) for source in sources))
     if placed := [source for source in sources if source.locality]:
-        places = _places(tables[LOCALITIES], {s.prefers_parent for s in placed}, scope, shrink)
         rows = _look_up(rows, places, [*scope, "loc_nu", "prefers_parent"], placed)
     if districted := [source for source in sources if source.district]:
-        key = [*scope, "bai_nu"]
-        districts = tables[DISTRICTS].selectExpr(*key, "bai_no AS bairro", "1L AS copies")
-        rows = _look_up(rows, shrink(districts, key), key, districted)
+        rows = _look_up(rows, districts, [*scope, "bai_nu"], districted)
 
     needs_code = _is_from(source for source in sources if source.needs_code)
     street_and_number = {

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.concurrency import run_together
-from postalmanac.functions.text import to_integer
 from postalmanac.layouts import SOURCE_TABLES, UNIFIED, UNIFIED_COLUMNS
 from postalmanac.operators.relational import skew_join
 from postalmanac.plans.audits.integrity import unloadable_ids
@@ -18,7 +17,7 @@ from postalmanac.plans.releases.rules import with_line_faults
 from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Version, Warehouse
 from postalmanac.sources.files import ReleaseFolder
-from postalmanac.sources.lines import line_text, typed_tables
+from postalmanac.sources.lines import field_integer, line_text, typed_tables
 
 QUARANTINE_TABLE = "quarantined_lines"
 
@@ -61,9 +60,9 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     of them can be preferred. Whatever then lacks a row that it needs, at any remove, or hangs on a
     cycle goes as ``reference``.
     """
-    checked = with_line_faults(lines).select(
-        "file_name", "line_bytes", "table_name", to_integer(F.get("fields", 0)).alias("row_id"), "reason"
-    )
+    row_id = f"{field_integer('fields[0]')} AS row_id"
+    checked = with_line_faults(lines).selectExpr(*lines.columns, "table_name", row_id, "reason")
+    checked = materialize(checked, "lines")
     repeated = checked.where("reason IS NULL").groupBy(_ROW).count().where("count > 1")
     checked = _set_aside(checked, repeated, "key")
     stranded = unloadable_ids(typed_tables(checked.where("reason IS NULL"), SOURCE_TABLES))
@@ -75,4 +74,5 @@ def _set_aside(lines: DataFrame, ids: DataFrame, reason: str) -> DataFrame:
     verdicts = materialize(ids.select(*_ROW, F.lit(reason).alias("verdict")), "faulty")
     judged = skew_join(lines, verdicts, _ROW, "left")
     judged = judged.withColumn("reason", F.coalesce("reason", "verdict")).drop("verdict")
+    # In file order, so that reading one table back skips the lines of the others.
     return materialize(judged.sortWithinPartitions("file_name"), "lines")

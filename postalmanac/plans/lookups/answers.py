@@ -22,9 +22,11 @@ EXPORT_TABLE = "directory_json"
 def distinct_requests(lookups: DataFrame, *columns: str) -> DataFrame:
     """Each request once, with its ``lookup_id``, the given columns and its normal code, ``cep``.
 
-    Rows with the same id are copies, so this also works on a stream.
+    Rows with the same id are copies. A stream remembers only the ids; in a batch it is cheaper to
+    compare whole rows.
     """
-    return lookups.select("lookup_id", *columns, normal_code("cep_text").alias("cep")).distinct()
+    requests = lookups.select("lookup_id", *columns, normal_code("cep_text").alias("cep"))
+    return requests.dropDuplicates(["lookup_id"]) if lookups.isStreaming else requests.distinct()
 
 
 def find_code(spark: SparkSession, target: str, code: str, table_name: str = UNIFIED) -> DataFrame:
@@ -89,12 +91,9 @@ def place_by_range(
     )
     asked = lookups.select(normal_code("cep_text").alias("cep")).distinct()
     unknown = asked.where(is_well_formed("cep")).join(directory, "cep", "left_anti")
+    probes = in_blocks(unknown.withColumn("number", code_number("cep")), "number", CODE_DIGITS)
     best_per_code = (
-        skew_join(
-            in_blocks(unknown.withColumn("number", code_number("cep")), "number", CODE_DIGITS),
-            best_per_block,
-            "block",
-        )
+        skew_join(probes, best_per_block, "block", exploded=True)
         .groupBy("cep")
         .agg(F.min("best").alias("best"))
     )

@@ -104,7 +104,7 @@ def code_suggestions(lookups: DataFrame, directory: DataFrame, per_code: int = 3
     )
     ranking = Window.partitionBy("cep").orderBy(F.desc("n_lookups"), "suggested_cep")
     return (
-        tries.join(offers, "pattern")
+        skew_join(tries, offers, "pattern", exploded=True)
         .select(
             "cep",
             "suggested_cep",

@@ -50,7 +50,7 @@ def range_nesting(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
             (LOCALITIES, ("locality", "loc_nu"), ("state", "ufe_sg")),
         )
     )
-    pools, outer = pooled_intervals(materialize(links, "links"), ranges, scope)
+    pools, outer = pooled_intervals(links, ranges, scope)
     inner = ranges.where("holder.kind != 'state'").withColumnRenamed("holder", "owner")
     inner = skew_join(inner, pools, [*scope, "owner"], "left")
     return (

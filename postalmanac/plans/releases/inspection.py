@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS
-from postalmanac.plans.releases.rules import cell_fault
-from postalmanac.sources.lines import cells, declared_fields, split_lines, table_of_file
+from postalmanac.plans.releases.rules import CELL_FAULT
+from postalmanac.sources.lines import DECLARED_FIELDS, FIELD_COUNT, cells, split_lines, table_of_file
 
 _HLL_PRECISION = 14  # A standard error of 0.8 percent.
 _PERCENTILE_ACCURACY = 1000  # Ranks are off by at most one part in this many.
@@ -47,7 +47,7 @@ def ragged_lines(archive: DataFrame) -> DataFrame:
     """Lines with too few or too many fields, and how many values a load would lose of each."""
     return (
         split_lines(archive)
-        .withColumns({"n_fields": F.size("fields"), "n_columns": F.size(declared_fields())})
+        .selectExpr("*", f"{FIELD_COUNT} AS n_fields", f"size({DECLARED_FIELDS}) AS n_columns")
         .where("n_fields != n_columns")
         .selectExpr(
             "line_id",
@@ -69,7 +69,7 @@ def cast_failures(archive: DataFrame) -> DataFrame:
     """The fields of integer columns that hold something else."""
     return (
         cells(split_lines(archive), ["line_id", "released_on"])
-        .where(cell_fault(F.col("declared"), F.col("value")) == "integer")
+        .where(f"{CELL_FAULT} = 'integer'")
         .selectExpr(
             "line_id",
             "declared.name AS column_name",

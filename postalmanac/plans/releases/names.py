@@ -13,10 +13,12 @@ from postalmanac.layouts import (
     LAYOUTS,
     LOCALITIES,
     LOCALITY_NAMES,
+    SOURCE_TABLES,
     STREET_NAMES,
     STREETS,
 )
 from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sources.tables import Tables
 
 NAME_TABLES = (LOCALITIES, DISTRICTS, STREETS, LOCALITY_NAMES, DISTRICT_NAMES, STREET_NAMES)
@@ -31,30 +33,30 @@ def name_index(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
             F.lit(kind).alias("kind"),
             F.col(LAYOUTS[table].id_column).alias("entity_id"),
             fold(name).alias("search_name"),
+            F.lit(table in SOURCE_TABLES).alias("is_official"),
         )
 
     other_street_name = F.expr("if(tlo_tx IS NULL, vlo_tx, concat(tlo_tx, ' ', vlo_tx))")
-    official = union_all(
+    listed = union_all(
         [
             names("locality", LOCALITIES, "loc_no"),
-            names("district", DISTRICTS, "bai_no"),
-            names("street", STREETS, street_name()),
-        ]
-    )
-    alternative = union_all(
-        [
             names("locality", LOCALITY_NAMES, "val_tx"),
+            names("district", DISTRICTS, "bai_no"),
             names("district", DISTRICT_NAMES, "vdb_tx"),
+            names("street", STREETS, street_name()),
             names("street", STREET_NAMES, other_street_name),
         ]
     )
+    listed = materialize(listed, "names")
+    official, alternative = listed.where("is_official"), listed.where("NOT is_official")
+
     entity, name = [*scope, "kind", "entity_id"], [*scope, "kind", "search_name"]
     of_known = skew_join(alternative, official.select(entity).distinct(), entity, "left_semi")
     entries = (
-        union_all([official.withColumn("is_official", F.lit(True)), of_known])
-        .groupBy(*entity, "search_name")
-        .agg(F.expr("count(is_official) > 0 AS is_official"))
+        official.union(of_known)
         .dropna()
+        .groupBy(*entity, "search_name")
+        .agg(F.max("is_official").alias("is_official"))
     )
-    namesakes = entries.groupBy(name).agg(F.count("is_official").alias("n_entities"))
-    return skew_join(entries, namesakes, name)
+    entries = materialize(entries, "names")
+    return skew_join(entries, entries.groupBy(name).agg(F.count("*").alias("n_entities")), name)

@@ -1,35 +1,41 @@
 """The declared rules, checked on raw lines, for all tables in one scan."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import VALUE_RULES
-from postalmanac.functions.text import to_integer
-from postalmanac.layouts import LOCALITIES
+from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS, LOCALITIES, Layout
 from postalmanac.operators.relational import skew_join
 from postalmanac.plans.localities.hierarchy import places_on_cycles
-from postalmanac.sources.lines import SEPARATOR, cells, declared_fields, split_lines, typed_table
+from postalmanac.sources.lines import (
+    DECLARED_FIELDS,
+    SEPARATOR,
+    cells,
+    field_integer,
+    split_lines,
+    typed_table,
+)
 
 _FINDING = ("table_name", "rule_name", "column_name")
 
-
-def cell_fault(declared: Column, value: Column) -> Column:
-    """The value rule that a field's text breaks, or null. An unreadable integer is not missing."""
-    return (
-        F.when(F.isnull(value), F.when(~declared["nullable"], "required"))
-        .when(declared["is_integer"], F.when(F.isnull(to_integer(value)), "integer"))
-        .when(F.length(value) > declared["length"], "length")
-        .when(~F.array_contains(declared["domain"], value), "domain")
-    )
+CELL_FAULT = f"""
+    CASE WHEN value IS NULL THEN if(NOT declared.nullable, 'required', NULL)
+         WHEN declared.is_integer THEN if({field_integer("value")} IS NULL, 'integer', NULL)
+         WHEN length(value) > declared.length THEN 'length'
+         WHEN NOT array_contains(declared.domain, value) THEN 'domain'
+    END"""
+"""SQL for the value rule that a cell breaks, or null. An unreadable integer is not missing."""
 
 
 def with_line_faults(lines: DataFrame) -> DataFrame:
     """Split the lines and add the first value rule that each breaks, or null, as ``reason``."""
-    faults = F.zip_with(declared_fields(), "fields", cell_fault)
-    first_fault = F.get(F.array_intersect(F.lit(list(VALUE_RULES)), faults), 0)
-    return split_lines(lines).withColumn("reason", first_fault)
+    faults = f"zip_with({DECLARED_FIELDS}, fields, (declared, value) -> {CELL_FAULT})"
+    first = " ".join(f"WHEN array_contains(faults, '{rule}') THEN '{rule}'" for rule in VALUE_RULES)
+    checked = split_lines(lines).selectExpr("*", f"{faults} AS faults")
+    return checked.selectExpr("*", f"CASE {first} END AS reason").drop("faults")
 
 
 def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -39,34 +45,36 @@ def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     that a value is faulty. Equal claims are counted before the shuffle. After that an id has at
     most one row per referring column, and a small window sets them against its key.
     """
-    declared, value = F.col("declared"), F.col("value")
     claims = (
-        cells(_with_key(split_lines(lines)), [*scope, "key_columns", "key"])
-        .withColumns(
-            {
-                "fault": cell_fault(declared, value),
-                "wanted": F.when(F.isnotnull("declared.target"), _typed_text(declared, value)),
-            }
+        cells(split_lines(lines), scope, with_first=_by_table(_key_text))
+        .selectExpr(
+            *scope,
+            "table_name",
+            "declared.name",
+            "declared.target AS referred",
+            "of_line AS key",
+            f"{CELL_FAULT} AS fault",
+            f"if(declared.target IS NULL, NULL, string({field_integer('value')})) AS wanted",
         )
         .selectExpr(
             *scope,
             "table_name",
-            """stack(3,
-                   fault, declared.name, NULL, NULL,
-                   if(wanted IS NULL, NULL, 'reference'), declared.name, declared.target, wanted,
-                   if(declared.position > 0 OR key IS NULL, NULL, 'key'), key_columns, table_name, key
-               ) AS (rule_name, column_name, target, id)""",
+            """stack(2, nvl2(wanted, 'reference', fault), name, referred, wanted,
+                        nvl2(key, 'key', NULL), NULL, table_name, key)
+               AS (rule_name, column_name, target, id)""",
         )
         .where("rule_name IS NOT NULL")
         .groupBy(*scope, *_FINDING, "target", "id")
         .count()
     )
-    has_row = F.max(F.expr("rule_name = 'key'")).over(Window.partitionBy(*scope, "target", "id"))
+    has_row = F.max(F.expr("rule_name = 'key'")).over(Window.partitionBy("id", "target", *scope))
+    key_columns = _by_table(lambda layout: repr(",".join(layout.key)))
     return (
         claims.withColumn("has_row", has_row)
         .where("CASE rule_name WHEN 'key' THEN count > 1 ELSE NOT has_row END")
         .groupBy(*scope, *_FINDING)
         .agg(F.sum("count").alias("n_rows"))
+        .withColumn("column_name", F.expr(f"coalesce(column_name, {key_columns})"))
     )
 
 
@@ -83,22 +91,20 @@ def cycle_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _typed_text(declared: Column, value: Column) -> Column:
-    """A value in the one spelling under which it is compared: ``007`` and ``+7`` are ``7``."""
-    return F.when(declared["is_integer"], to_integer(value).cast("string")).otherwise(value)
+def _key_text(layout: Layout) -> str:
+    """SQL for a line's key as one text, null if a part is. ``007`` and ``+7`` both read as ``7``."""
+    parts = []
+    for position, field in enumerate(layout.fields):
+        text = f"get(fields, {position})"
+        if field.key:
+            parts.append(f"string({field_integer(text)})" if field.is_integer else text)
+    return f" || '{SEPARATOR}' || ".join(parts)
 
 
-def _with_key(split: DataFrame) -> DataFrame:
-    """Add the names of the ``key_columns`` and the ``key`` as text, null if a part is missing."""
-    parts = F.transform(
-        "key_fields", lambda field: _typed_text(field, F.get("fields", field["position"]))
-    )
-    return (
-        split.withColumn("key_fields", F.filter(declared_fields(), lambda field: field["key"]))
-        .withColumn("parts", parts)
-        .selectExpr(
-            "*",
-            "array_join(key_fields.name, ',') AS key_columns",
-            f"if(exists(parts, p -> p IS NULL), NULL, array_join(parts, '{SEPARATOR}')) AS key",
-        )
-    )
+def _by_table(expression_for: Callable[[Layout], str]) -> str:
+    """SQL that picks an expression by ``table_name``. Tables with the same one share a branch."""
+    tables = defaultdict(list)
+    for table in DELIVERED_TABLES:
+        tables[expression_for(LAYOUTS[table])].append(repr(table))
+    branches = (f"WHEN table_name IN ({', '.join(names)}) THEN {sql}" for sql, names in tables.items())
+    return f"CASE {' '.join(branches)} END"

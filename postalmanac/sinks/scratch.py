@@ -6,11 +6,12 @@ of any executor.
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from postalmanac.concurrency import run_together
 from postalmanac.errors import PostalmanacError
 from postalmanac.filesystem import FileSystem
 
@@ -67,3 +68,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     exactly when it is small enough.
     """
     return write_scratch(rows, label).rows
+
+
+def materialize_together(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames at the same time, labelled by keyword and kept in order."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = {label: partial(materialize, rows, label) for label, rows in frames.items()}
+    return list(run_together(spark, writes).values())

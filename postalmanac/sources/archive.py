@@ -31,7 +31,8 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_releases(archive: DataFrame) -> list[date]:
     """The dates of the releases that have a file for every table, oldest first."""
-    releases = archive.groupBy("released_on").agg(F.size(F.collect_set(table_of_file())))
+    files = archive.select("released_on", "file_name").distinct()
+    releases = files.groupBy("released_on").agg(F.size(F.collect_set(table_of_file())))
     return sorted(day for day, n_tables in releases.collect() if n_tables == len(DELIVERED_TABLES))
 
 

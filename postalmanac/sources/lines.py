@@ -11,15 +11,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmanac.functions.text import INTEGER_PATTERN, WHITE_SPACE, empty_to_null, strip
+from postalmanac.functions.text import INTEGER_PATTERN, WHITE_SPACE
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS
 from postalmanac.sources.tables import Tables
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = "@"
 
+# The white space that Latin-1 has. Spark trims by a short list much faster than by the whole one.
+_PADDING = WHITE_SPACE.encode(ENCODING, errors="ignore").decode(ENCODING)
 _RAW_FIELDS = f"split(decode(line_bytes, '{ENCODING}'), '{SEPARATOR}')"
 
+FIELD_COUNT = f"size({_RAW_FIELDS})"
+"""SQL for the number of fields of a line, without the cost of cleaning them."""
+
 _DECLARATION_TYPE = (
     "struct<name: string, position: int, is_integer: boolean, nullable: boolean, key: boolean,"
     " length: int, domain: array<string>, target: string>"
@@ -42,6 +47,13 @@ _DECLARATIONS = json.dumps(
         for table in DELIVERED_TABLES
     }
 )
+_DECLARED_BY_TABLE = f"from_json('{_DECLARATIONS}', 'map<string, array<{_DECLARATION_TYPE}>>')"
+
+DECLARED_FIELDS = f"element_at({_DECLARED_BY_TABLE}, table_name)"
+"""SQL for the declarations of the columns of ``table_name``, in file order.
+
+With the layouts as a constant in the plan, one scan can treat the lines of all tables.
+"""
 
 
 def _is_file_of(table: str) -> str:
@@ -62,31 +74,29 @@ def line_text() -> Column:
     return F.decode("line_bytes", ENCODING)
 
 
+def field_integer(field: str) -> str:
+    """SQL for the integer that a stripped field spells, or null."""
+    return f"if({field} RLIKE '^{INTEGER_PATTERN}$', try_cast({field} AS bigint), NULL)"
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``table_name`` and ``fields`` (stripped, null if empty), and drop stray files."""
+    stripped = f"transform({_RAW_FIELDS}, raw -> btrim(raw, '{_PADDING}'))"
     return (
         lines.withColumn("table_name", table_of_file())
         .where("table_name IS NOT NULL AND line_bytes IS NOT NULL")
-        .withColumn("fields", F.transform(F.expr(_RAW_FIELDS), lambda raw: empty_to_null(strip(raw))))
+        .selectExpr("*", f"transform({stripped}, field -> nullif(field, '')) AS fields")
     )
 
 
-def declared_fields() -> Column:
-    """The declarations of the columns of ``table_name``, in file order.
+def cells(split: DataFrame, keep: Sequence[str] = (), with_first: str = "NULL") -> DataFrame:
+    """One row per split line and declared column: ``table_name``, ``declared`` and ``value``.
 
-    With the layouts as a constant in the plan, one scan can treat the lines of all tables.
+    A line's first cell also has the result of the SQL ``with_first``, as ``of_line``.
     """
-    by_table = F.from_json(F.lit(_DECLARATIONS), f"map<string, array<{_DECLARATION_TYPE}>>")
-    return F.element_at(by_table, F.col("table_name"))
-
-
-def cells(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per split line and declared column: ``table_name``, ``declared`` and ``value``."""
-    return (
-        split.withColumn("declared", declared_fields())
-        .withColumn("value", F.expr("slice(fields, 1, size(declared))"))
-        .select(*keep, "table_name", F.inline(F.arrays_zip("declared", "value")))
-    )
+    values = f"slice(fields, 1, size({DECLARED_FIELDS}))"
+    zipped = f"arrays_zip({DECLARED_FIELDS}, {values}, array({with_first}))"
+    return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value, of_line)")
 
 
 def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +107,7 @@ def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataF
     """
     values = []
     for position, field in enumerate(LAYOUTS[table].fields):
-        text = f"btrim(get(raw_fields, {position}), '{WHITE_SPACE}')"
+        text = f"btrim(get(raw_fields, {position}), '{_PADDING}')"
         integer = f"if({text} RLIKE '^{INTEGER_PATTERN}$', try_cast({text} AS bigint), NULL)"
         value = integer if field.is_integer else f"nullif({text}, '')"
         values.append(f"{value} AS {field.name}")

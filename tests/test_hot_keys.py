@@ -4,6 +4,7 @@ import pytest
 
 from postalmanac.layouts import SOURCE_TABLES
 from postalmanac.operators.relational import repeat_rows, skew_join
+from postalmanac.plans.addresses.matching import street_codes
 from postalmanac.plans.audits.numbering import range_overlaps, section_overlaps
 from postalmanac.plans.directory.reports import source_counts
 from tests.support import final_plan, rows_of, settings, table
@@ -59,3 +60,19 @@ def test_the_sections_of_one_id_do_not_meet_each_other(spark):
         table(spark, "log_logradouro", streets), table(spark, "log_num_sec", sections)
     )
     assert rows_of(found) == [(1, 2, 41)]
+
+
+def test_the_questions_about_one_street_do_not_meet_all_its_sections(spark):
+    street = spark.range(MANY).selectExpr(
+        "id AS log_nu",
+        "'long' AS street_key",
+        "if(id % 2 = 0, 'north', NULL) AS bairro",
+        "lpad(id, 8, '0') AS cep",
+        "id * 10 + 3 AS number",
+    )
+    # Each section reaches halfway into the next.
+    sections = [(n, str(10 * n), str(10 * n + 15), "A") for n in range(MANY)]
+    found = street_codes(street, ["number"], street, table(spark, "log_num_sec", sections))
+    assert sorted(rows_of(found)) == [
+        (10 * n + 3, 1 + n % 2, f"{n - n % 2:08d}") for n in range(MANY)
+    ]
