@@ -19,14 +19,14 @@ from postalmanac.sinks.warehouse import Warehouse
 EXPORT_TABLE = "directory_json"
 
 
-def distinct_requests(lookups: DataFrame, *columns: str) -> DataFrame:
-    """Each request once, with its ``lookup_id``, the given columns and its normal code, ``cep``.
+def coded_requests(lookups: DataFrame, *columns: str) -> DataFrame:
+    """The ``lookup_id``, the given columns and the normal code, ``cep``, of each lookup."""
+    return lookups.select("lookup_id", *columns, normal_code("cep_text").alias("cep"))
 
-    Rows with the same id are copies. A stream remembers only the ids; in a batch it is cheaper to
-    compare whole rows.
-    """
-    requests = lookups.select("lookup_id", *columns, normal_code("cep_text").alias("cep"))
-    return requests.dropDuplicates(["lookup_id"]) if lookups.isStreaming else requests.distinct()
+
+def distinct_requests(lookups: DataFrame, *columns: str) -> DataFrame:
+    """The same with each request once. Rows with the same id are copies."""
+    return coded_requests(lookups, *columns).distinct()
 
 
 def find_code(spark: SparkSession, target: str, code: str, table_name: str = UNIFIED) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmanac.functions.codes import normal_code
 from postalmanac.layouts import LOCALITIES, LOCALITY_RANGES, UNIFIED_COLUMNS
 from postalmanac.plans.directory.build import build_directory, staged_directory
 from postalmanac.plans.directory.jobs import unified_directory
@@ -24,9 +23,7 @@ def lookup_one_code(
 
 def lookup_codes_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the lookup log with its normal code and, if there is one, its address."""
-    codes = read_table(spark, data_dir, LOOKUPS).select(
-        "lookup_id", normal_code("cep_text").alias("cep")
-    )
+    codes = answers.coded_requests(read_table(spark, data_dir, LOOKUPS))
     return answers.with_addresses(codes, staged_directory(spark, data_dir, *UNIFIED_COLUMNS))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from postalmanac.functions.codes import is_well_formed
 from postalmanac.functions.times import utc_day, utc_hour, week_start
 from postalmanac.operators.relational import report_rows, skew_join
-from postalmanac.plans.lookups.answers import distinct_requests, with_addresses
+from postalmanac.plans.lookups.answers import coded_requests, with_addresses
 from postalmanac.sinks.warehouse import Draft, Warehouse
-from postalmanac.streaming.publishing import publish_batches
+from postalmanac.streaming.publishing import first_arrivals, publish_batches
 
 ANSWERS_TABLE = "lookup_answers"
 HIT_RATE_TABLE = "lookup_hit_rate"
@@ -29,7 +29,7 @@ def answer_lookups(
     lookups: DataFrame, directory: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new request with its address to the table ``lookup_answers``."""
-    requests = distinct_requests(lookups, "asked_at", "caller_id")
+    requests = first_arrivals(coded_requests(lookups, "asked_at", "caller_id"))
     no_requests = report_rows(warehouse.spark, [], requests.schema.toDDL())
     warehouse.create_missing({ANSWERS_TABLE: with_addresses(no_requests, directory).schema})
 
@@ -64,7 +64,7 @@ def track_hit_rate(
         )
         draft.write(HIT_RATE_TABLE, hours.withColumn("hit_rate", F.expr("n_found / n_lookups")))
 
-    requests = distinct_requests(lookups.where("asked_at IS NOT NULL"), "asked_at")
+    requests = first_arrivals(coded_requests(lookups.where("asked_at IS NOT NULL"), "asked_at"))
     return publish_batches(requests, warehouse, HIT_RATE_TABLE, add_counts, interval)
 
 
@@ -103,8 +103,8 @@ def raise_unknown_code_alerts(
         alerts = _alerts(draft.read(ASKERS_TABLE, weeks), min_callers)
         draft.replace_parts(ALERTS_TABLE, alerts, week)
 
-    attributable = lookups.dropna(subset=["asked_at", "caller_id"])
-    requests = distinct_requests(attributable, "asked_at", "caller_id").where(is_well_formed("cep"))
+    attributable = coded_requests(lookups, "asked_at", "caller_id").dropna()
+    requests = first_arrivals(attributable.where(is_well_formed("cep")))
     return publish_batches(requests, warehouse, ALERTS_TABLE, update_alerts, interval)
 
 

@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postalmanac.sinks.scratch import write_scratch
 from postalmanac.sinks.warehouse import Draft, Warehouse
 
-# Copies may come any time later, so the ids seen are never forgotten. That needs state on disk.
+# Copies may come any time later, so the rows seen are never forgotten. That needs state on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +20,21 @@ _STATE_SETTINGS = {
 }
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first has it, however late its copies.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, while an aggregation merges
+    them first. A row is new as long as only one batch time has been seen for it.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -48,6 +64,7 @@ def publish_batches(
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return (
             stream.writeStream.foreachBatch(publish)
+            .outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
             .trigger(**trigger)
             .start()
