@@ -6,7 +6,7 @@ from postalmanac.layouts import SECTIONS, STREETS
 from postalmanac.plans.addresses import matcher, matching, parsing, risk, short_names
 from postalmanac.plans.addresses.entries import folded_directory
 from postalmanac.plans.directory.build import build_directory
-from postalmanac.sinks.scratch import materialize
+from postalmanac.sinks.scratch import materialize, tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import ADDRESS_ENTRIES, read_table, read_tables
 
@@ -46,6 +46,7 @@ def address_parse_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_lines(_entries(spark, data_dir), read_table(spark, data_dir, STREETS))
 
 
+@tidy_scratch()
 def address_code_matcher(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def address_code_matcher(
     return matcher.publish_predicted_codes(_entries(spark, data_dir), tables, warehouse)
 
 
+@tidy_scratch()
 def address_wrong_code_score(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

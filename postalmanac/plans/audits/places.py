@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postalmanac.layouts import DISTRICTS, LAYOUTS, LOCALITIES, SOURCE_TABLES
 from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.plans.directory.sources import DISTRICT_COLUMNS
+from postalmanac.sinks.scratch import materialize, materialize_together
 from postalmanac.sources.tables import Tables
 
 
@@ -25,9 +26,15 @@ def place_mismatches(tables: Tables) -> DataFrame:
         for table in SOURCE_TABLES
         if table != LOCALITIES
     )
+    localities, districts = tables[LOCALITIES], tables[DISTRICTS]
+    # Nearly every row has the state of its locality and a district of that very locality.
+    states, foreign = materialize_together(
+        states=_unlisted_pairs(rows, localities, "ufe_sg"),
+        districts=_unlisted_pairs(rows, districts, "bai_nu"),
+    )
     misfits = {
-        "state": _wrong_states(rows, tables[LOCALITIES]),
-        "district": _wrong_districts(rows, tables[LOCALITIES], tables[DISTRICTS]),
+        "state": skew_join(states, localities.select("loc_nu").distinct(), "loc_nu", "left_semi"),
+        "district": _not_of_parent(foreign, localities, districts),
     }
     return union_all(
         skew_join(rows, pairs, pairs.columns, "left_semi").selectExpr(
@@ -37,31 +44,28 @@ def place_mismatches(tables: Tables) -> DataFrame:
     ).distinct()
 
 
-def _wrong_states(rows: DataFrame, localities: DataFrame) -> DataFrame:
-    pair = ["loc_nu", "ufe_sg"]
+def _unlisted_pairs(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The pairs of ``loc_nu`` and ``column`` that the rows have and ``listed`` lacks."""
+    pair = ["loc_nu", column]
     used = rows.select(pair).dropna().distinct()
-    unmatched = used.join(localities.select(pair).distinct(), pair, "left_anti")
-    return skew_join(unmatched, localities.select("loc_nu").distinct(), "loc_nu", "left_semi")
+    return used.join(listed.select(pair).distinct(), pair, "left_anti")
 
 
-def _wrong_districts(rows: DataFrame, localities: DataFrame, districts: DataFrame) -> DataFrame:
-    """A district fits if its ``home`` is the locality or a parent of the locality."""
-    pair = ["loc_nu", "bai_nu"]
-    allowed = localities.selectExpr("loc_nu", "explode(array(loc_nu, loc_nu_sub)) AS home")
-    allowed = allowed.dropna().distinct()
+def _not_of_parent(pairs: DataFrame, localities: DataFrame, districts: DataFrame) -> DataFrame:
+    """The pairs of an existing locality and an existing district that no parent of it is home to."""
+    parents = localities.selectExpr("loc_nu", "loc_nu_sub AS home").distinct()
     homes = districts.selectExpr("bai_nu", "loc_nu AS home").distinct()
-
-    used = rows.select(pair).dropna().distinct()
-    used = skew_join(used, allowed.groupBy("loc_nu").agg(F.count("*").alias("n_allowed")), "loc_nu")
-    used = skew_join(used, homes.groupBy("bai_nu").agg(F.count("*").alias("n_homes")), "bai_nu")
+    sized = skew_join(pairs, localities.groupBy("loc_nu").agg(F.count("*").alias("n_parents")), "loc_nu")
+    sized = skew_join(sized, districts.groupBy("bai_nu").agg(F.count("*").alias("n_homes")), "bai_nu")
+    sized = materialize(sized, "pairs")
 
     # With repeated ids either list can be long, so each pair goes through its shorter one.
-    by_district = skew_join(used.where("n_homes <= n_allowed"), homes, "bai_nu")
-    by_locality = skew_join(used.where("n_homes > n_allowed"), allowed, "loc_nu")
+    by_district = skew_join(sized.where("n_homes <= n_parents"), homes, "bai_nu")
+    by_locality = skew_join(sized.where("n_homes > n_parents"), parents, "loc_nu")
     fitting = union_all(
         [
-            skew_join(by_district, allowed, ["loc_nu", "home"], "left_semi"),
+            skew_join(by_district, parents, ["loc_nu", "home"], "left_semi"),
             skew_join(by_locality, homes, ["bai_nu", "home"], "left_semi"),
         ]
     )
-    return used.select(pair).subtract(fitting.select(pair).distinct())
+    return sized.select(pairs.columns).subtract(fitting.select(pairs.columns).distinct())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postalmanac.layouts import STREETS
 from postalmanac.plans.changes import directory, journal, streets
 from postalmanac.plans.directory.jobs import unified_directory
+from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import STREET_CHANGES, read_table, read_tables
 
@@ -24,6 +25,7 @@ def street_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.conflicts(tables[STREETS], tables[STREET_CHANGES])
 
 
+@tidy_scratch()
 def directory_apply_delta(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

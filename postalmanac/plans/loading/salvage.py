@@ -14,7 +14,7 @@ from postalmanac.plans.directory.sources import candidates
 from postalmanac.plans.loading.options import TableNames, TableSet, stored_names
 from postalmanac.plans.loading.strict import RELEASE_PROPERTY, write_table
 from postalmanac.plans.releases.rules import with_line_faults
-from postalmanac.sinks.scratch import materialize
+from postalmanac.sinks.scratch import materialize, tidy_scratch
 from postalmanac.sinks.warehouse import Version, Warehouse
 from postalmanac.sources.files import ReleaseFolder
 from postalmanac.sources.lines import field_integer, line_text, typed_tables
@@ -24,6 +24,7 @@ QUARANTINE_TABLE = "quarantined_lines"
 _ROW = ["table_name", "row_id"]
 
 
+@tidy_scratch()
 def salvage_release(
     source: str, warehouse: Warehouse, table_names: TableNames | None = None
 ) -> Version:

@@ -7,6 +7,7 @@ from postalmanac.plans.directory.build import build_directory, staged_directory
 from postalmanac.plans.directory.jobs import unified_directory
 from postalmanac.plans.lookups import answers, sketches, traffic
 from postalmanac.plans.releases.history import release_directories
+from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.archive import complete_releases, read_archive
 from postalmanac.sources.tables import LOOKUPS, read_table, read_tables
@@ -27,6 +28,7 @@ def lookup_codes_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.with_addresses(codes, staged_directory(spark, data_dir, *UNIFIED_COLUMNS))
 
 
+@tidy_scratch()
 def export_directory_json(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -85,6 +87,7 @@ def approx_hot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_codes(read_table(spark, data_dir, LOOKUPS))
 
 
+@tidy_scratch()
 def approx_code_filter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish a filter with which clients can refuse unknown codes, and try it on the log."""
     codes = staged_directory(spark, data_dir, "cep")

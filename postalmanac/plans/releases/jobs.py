@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postalmanac.layouts import STREETS
 from postalmanac.operators.relational import union_all
 from postalmanac.plans.releases import capacity, history, inspection, names, rules
+from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse, clustered
 from postalmanac.sources.archive import (
     PER_RELEASE,
@@ -33,6 +34,7 @@ def release_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.line_fields(read_archive(spark, data_dir))
 
 
+@tidy_scratch()
 def release_read_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -69,6 +71,7 @@ def approx_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.column_profile(read_archive(spark, data_dir))
 
 
+@tidy_scratch()
 def release_name_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish, for each complete release, all names of places and streets, ordered for search."""
     archive = read_archive(spark, data_dir)
@@ -99,6 +102,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.release_changes(history.release_directories(archive, releases), releases)
 
 
+@tidy_scratch()
 def directory_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every address that a code has had, with the dates between which it held."""
     archive = read_archive(spark, data_dir)
@@ -108,6 +112,7 @@ def directory_history(spark: SparkSession, data_dir: str, target: str | None = N
     return Warehouse.at_or_scratch(spark, target).publish(HISTORY_TABLE, in_order)
 
 
+@tidy_scratch()
 def directory_merge_releases(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

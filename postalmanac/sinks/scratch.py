@@ -6,6 +6,9 @@ of any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from typing import Any, NamedTuple
 
@@ -17,6 +20,8 @@ from postalmanac.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_to_tidy: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("folders_to_tidy")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -28,7 +33,7 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="postalmanac-")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def new_shared_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, under the folder that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -38,6 +43,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/postalmanac/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared path for intermediate results, which last until :func:`tidy_scratch` ends."""
+    folder = new_shared_folder(spark, label)
+    _folders_to_tidy.get([]).append((spark, folder))
+    return folder
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Afterwards remove the scratch folders that were made inside. Also works as a decorator.
+
+    For work that ends in published tables. A lazy result still needs its scratch folders, and they
+    are left for the storage's own expiry.
+    """
+    made = []
+    token = _folders_to_tidy.set(made)
+    try:
+        yield
+    finally:
+        _folders_to_tidy.reset(token)
+        for spark, folder in made:
+            FileSystem(spark, folder).discard(folder)
+
+
 class ScratchTable(NamedTuple):
     """Rows written to a scratch folder, with the metrics that were observed on the way."""
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from postalmanac.errors import PublishConflictError, TableNotFoundError
 from postalmanac.filesystem import FileSystem
-from postalmanac.sinks.scratch import scratch_folder
+from postalmanac.sinks.scratch import new_shared_folder
 
 _PART_COLUMN = "table_part"
 _ONLY_PART = "all"
@@ -64,6 +64,11 @@ class Version:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
         return reader.format(table.file_format).load(folders)
 
+    def create_views(self) -> None:
+        """Make every table of this version available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+
 
 @dataclass
 class Draft(Version):
@@ -142,7 +147,7 @@ class Warehouse:
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse at ``root``; without one, a new and empty one in scratch space."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
+        return cls(spark, root or new_shared_folder(spark, "warehouse"))
 
     def version_numbers(self) -> list[int]:
         manifests = self._files.names(f"{self.root}/versions")

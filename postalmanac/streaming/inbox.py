@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postalmanac.filesystem import FileSystem
 from postalmanac.sinks.scratch import scratch_folder
 from postalmanac.sources.tables import SCHEMAS, read_table
 
@@ -28,8 +27,6 @@ def replay_table(
     rows = read_table(spark, data_dir, table)
     arrival = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
     inbox = scratch_folder(spark, "inbox")
-    files = FileSystem(spark, inbox)
     n_files = n_batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / n_batches)
     rows.repartitionByRange(n_files, *arrival).write.parquet(inbox)
     start(read_inbox(spark, inbox, table, n_files // n_batches)).awaitTermination()
-    files.discard(inbox)

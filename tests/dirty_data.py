@@ -13,7 +13,13 @@ from tests import sample_release
 
 _START = datetime(2026, 3, 1, tzinfo=UTC)
 _N_IDS = {"log_localidade": 40, "log_bairro": 15, STREETS: 120}
-_N_ROWS = {"log_localidade": 50, "log_bairro": 20, STREETS: 200, "log_num_sec": 150}
+_N_ROWS = {
+    "log_localidade": 50,
+    "log_bairro": 20,
+    STREETS: 200,
+    "log_num_sec": 300,
+    "log_faixa_localidade": 120,
+}
 
 _NAMES = ["São João", "SAO  JOAO", "Sa\u0303o Joa\u0303o", "São Joãos", "Sao Jose", "Ipê", "Ipe 2", "A"]
 _ODD_TEXTS = ["", " ", "NULL", "--", 'q"uo\\te\t', "\u212a\u0130", "\U0001f4ee" * 37, "x" * 73, "y " * 60]
@@ -52,6 +58,8 @@ def _code(dice: random.Random, spread: int = 300) -> str:
     """Mostly a code near a round number, where ranges split into the most blocks."""
     if dice.random() < 0.08:
         return dice.choice(_ODD_CODES)
+    if dice.random() < 0.03:
+        return dice.choice(sample_release.DIRECTORY)[0]
     return f"{1_000_000 + dice.randint(-spread, spread):08d}"
 
 
