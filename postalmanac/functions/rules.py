@@ -9,7 +9,7 @@ VALUE_RULES = ("integer", "required", "length", "domain")
 """The rules for single values. A row that breaks several is filed under the first."""
 
 
-def _breaches(field: Field) -> dict[str, str]:
+def breaches(field: Field) -> dict[str, str]:
     """For each rule that the field declares, the SQL condition under which it is broken."""
     conditions = {}
     if not field.nullable:
@@ -23,11 +23,10 @@ def _breaches(field: Field) -> dict[str, str]:
 
 def broken_rule(*fields: Field) -> Column:
     """The name of the first rule that the row breaks in one of the fields, or null."""
-    breaches = [_breaches(field) for field in fields]
     branches = [
         f"WHEN {conditions[rule]} THEN '{rule}'"
         for rule in VALUE_RULES
-        for conditions in breaches
+        for conditions in map(breaches, fields)
         if rule in conditions
     ]
     return F.expr(f"CASE {' '.join(branches)} END" if branches else "CAST(NULL AS string)")

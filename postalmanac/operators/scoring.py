@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +42,9 @@ class LogisticModel:
             f"array_repeat(0D, {len(features)})", "CAST(id AS double)", "0.5D"
         )
         examples = counted.union(prior).repartition(1).sortWithinPartitions("pattern", "label")
-        fitted = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(
-            examples.withColumn("features", array_to_vector("pattern"))
-        )
+        # Reweighted least squares needs a fraction of the passes that gradient methods do.
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
+        fitted = regression.fit(examples.withColumn("features", array_to_vector("pattern")))
         weights = zip([_INTERCEPT, *features], [fitted.intercept, *fitted.coefficients], strict=True)
         return cls({name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights})
 

@@ -102,19 +102,20 @@ def write_directory(
     return report
 
 
-def rejected_candidates(tables: Tables) -> DataFrame:
+def rejected_candidates(candidates: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
     """Every candidate that the directory does not keep, with its ``reason``.
 
     ``required`` and ``length`` name the rule that the row breaks. ``collision`` marks all valid
-    rows of a code whose rows differ, and ``repeat`` all but one where they are equal.
+    rows of a code whose rows differ, and ``repeat`` all but one where they are equal. Where lookup
+    ids may repeat, pass the fewer ``deciding`` candidates too, and codes are judged on those.
     """
     n_repeats = F.expr("sum(CASE WHEN is_valid THEN copies END) - 1 AS n_repeats")
-    verdicts = judge_codes(deciding_candidates(tables), n_repeats)
+    verdicts = judge_codes(candidates if deciding is None else deciding, n_repeats)
     verdicts = materialize(verdicts.where("n_repeats > 0"), "repeated")
     repeats = repeat_rows(trusted_rows(verdicts, ["n_repeats"]), "n_repeats")
     collisions = verdicts.where("NOT is_trusted").selectExpr("cep", "'collision' AS reason")
     refused = (
-        skew_join(sources.candidates(tables), collisions, "cep", "left")
+        skew_join(candidates, collisions, "cep", "left")
         .withColumn("reason", F.coalesce(row_fault(LAYOUTS[UNIFIED]), "reason"))
         .where("reason IS NOT NULL")
         .drop("copies")

@@ -60,7 +60,8 @@ def unified_directory(spark: SparkSession, data_dir: str, target: str | None = N
 @tidy_scratch()
 def unified_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the addresses that are kept out of the directory, each with its reason."""
-    rejects = build.rejected_candidates(read_tables(spark, data_dir))
+    tables = read_tables(spark, data_dir)
+    rejects = build.rejected_candidates(sources.candidates(tables), build.deciding_candidates(tables))
     return Warehouse.at_or_scratch(spark, target).publish(build.REJECTS_TABLE, rejects)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.concurrency import run_together
-from postalmanac.layouts import SOURCE_TABLES, UNIFIED, UNIFIED_COLUMNS
-from postalmanac.operators.relational import skew_join
+from postalmanac.layouts import LAYOUTS, SOURCE_TABLES, UNIFIED, UNIFIED_COLUMNS
+from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.plans.audits.integrity import unloadable_ids
 from postalmanac.plans.directory.build import REJECTS_TABLE, rejected_candidates, write_directory
 from postalmanac.plans.directory.sources import candidates
@@ -17,11 +17,12 @@ from postalmanac.plans.releases.rules import with_line_faults
 from postalmanac.sinks.scratch import materialize, tidy_scratch
 from postalmanac.sinks.warehouse import Version, Warehouse
 from postalmanac.sources.files import ReleaseFolder
-from postalmanac.sources.lines import field_integer, line_text, typed_tables
+from postalmanac.sources.lines import line_text, typed_table
+from postalmanac.sources.tables import Tables
 
 QUARANTINE_TABLE = "quarantined_lines"
 
-_ROW = ["table_name", "row_id"]
+_ORIGIN = ("file_name", "line_text", "reason")
 
 
 @tidy_scratch()
@@ -35,18 +36,19 @@ def salvage_release(
     """
     names = stored_names(table_names)
     folder = ReleaseFolder.complete(warehouse.spark, str(source))
-    lines = triage_lines(folder.lines(SOURCE_TABLES))
-    tables = typed_tables(lines.where("reason IS NULL"), SOURCE_TABLES)
-    quarantined = lines.where("reason IS NOT NULL").select(
-        "table_name", "file_name", line_text().alias("line_text"), "reason"
+    judged = _triage(folder)
+    quarantined = union_all(
+        rows.where("reason IS NOT NULL").select(F.lit(table).alias("table_name"), *_ORIGIN)
+        for table, rows in judged.items()
     )
     with warehouse.publishing() as draft:
+        writes = {t: partial(write_table, draft, t, rows, names) for t, rows in _sound(judged).items()}
+        tables = run_together(warehouse.spark, writes)
         addresses = candidates(tables)
         writes = {
-            REJECTS_TABLE: lambda: draft.write(REJECTS_TABLE, rejected_candidates(tables)),
-            UNIFIED: partial(write_directory, draft, addresses, names[UNIFIED], UNIFIED_COLUMNS),
-            QUARANTINE_TABLE: partial(draft.write, QUARANTINE_TABLE, quarantined),
-            **{t: partial(write_table, draft, t, rows, names) for t, rows in tables.items()},
+            REJECTS_TABLE: lambda: draft.write(REJECTS_TABLE, rejected_candidates(addresses)),
+            UNIFIED: lambda: write_directory(draft, addresses, names[UNIFIED], UNIFIED_COLUMNS),
+            QUARANTINE_TABLE: lambda: draft.write(QUARANTINE_TABLE, quarantined),
         }
         run_together(warehouse.spark, writes)
         draft.withdraw(names[table] for table in TableSet.CEP_TABLES.unkept)
@@ -54,26 +56,42 @@ def salvage_release(
     return draft
 
 
-def triage_lines(lines: DataFrame) -> DataFrame:
-    """Give each line of the source tables the ``reason`` why it cannot be loaded, or null.
+def _triage(folder: ReleaseFolder) -> Tables:
+    """The typed source tables, each row with its line and the ``reason`` to leave it out, or null.
 
     Faulty values go first. Of the remaining lines, all that share a key go as ``key``, since none
     of them can be preferred. Whatever then lacks a row that it needs, at any remove, or hangs on a
     cycle goes as ``reference``.
     """
-    row_id = f"{field_integer('fields[0]')} AS row_id"
-    checked = with_line_faults(lines).selectExpr(*lines.columns, "table_name", row_id, "reason")
-    checked = materialize(checked, "lines")
-    repeated = checked.where("reason IS NULL").groupBy(_ROW).count().where("count > 1")
-    checked = _set_aside(checked, repeated, "key")
-    stranded = unloadable_ids(typed_tables(checked.where("reason IS NULL"), SOURCE_TABLES))
-    return _set_aside(checked, stranded, "reference")
-
-
-def _set_aside(lines: DataFrame, ids: DataFrame, reason: str) -> DataFrame:
-    # The ids are few as a rule. Written first, they are seen to be, and the lines need no shuffle.
-    verdicts = materialize(ids.select(*_ROW, F.lit(reason).alias("verdict")), "faulty")
-    judged = skew_join(lines, verdicts, _ROW, "left")
-    judged = judged.withColumn("reason", F.coalesce("reason", "verdict")).drop("verdict")
-    # In file order, so that reading one table back skips the lines of the others.
-    return materialize(judged.sortWithinPartitions("file_name"), "lines")
+
+    def convert(table: str) -> DataFrame:
+        lines = with_line_faults(folder.lines([table])).withColumn("line_text", line_text())
+        return materialize(typed_table(lines, table, _ORIGIN), table)
+
+    tables = run_together(folder.spark, {table: partial(convert, table) for table in SOURCE_TABLES})
+    ids = union_all(
+        rows.selectExpr(f"'{table}' AS table_name", f"{LAYOUTS[table].id_column} AS row_id")
+        for table, rows in _sound(tables).items()
+    )
+    repeated = _verdicts(ids.groupBy(ids.columns).count().where("count > 1"), "key")
+    stranded = _verdicts(unloadable_ids(_sound(_judged(tables, repeated))), "reference")
+    return _judged(tables, repeated.union(stranded))
+
+
+def _sound(tables: Tables) -> Tables:
+    return {table: rows.where("reason IS NULL") for table, rows in tables.items()}
+
+
+def _verdicts(ids: DataFrame, reason: str) -> DataFrame:
+    # The ids are few as a rule. Written first, they are seen to be, and the rows need no shuffle.
+    return materialize(ids.selectExpr("table_name", "row_id", f"'{reason}' AS verdict"), reason)
+
+
+def _judged(tables: Tables, verdicts: DataFrame) -> Tables:
+    def judge(table: str) -> DataFrame:
+        key = LAYOUTS[table].id_column
+        own = verdicts.where(f"table_name = '{table}'").selectExpr(f"row_id AS {key}", "verdict")
+        rows = skew_join(tables[table], own, key, "left")
+        return rows.withColumn("reason", F.coalesce("reason", "verdict"))
+
+    return {table: judge(table) for table in tables}

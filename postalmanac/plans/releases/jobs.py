@@ -61,9 +61,7 @@ def release_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading each release: how many rows break which declared rule."""
-    archive = read_archive(spark, data_dir)
-    cycles = rules.cycle_violations(archive, PER_RELEASE)
-    return rules.row_violations(archive, PER_RELEASE).unionByName(cycles)
+    return rules.rule_report(read_archive(spark, data_dir), PER_RELEASE)
 
 
 def approx_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:

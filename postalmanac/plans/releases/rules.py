@@ -3,13 +3,12 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import VALUE_RULES
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS, LOCALITIES, Layout
-from postalmanac.operators.relational import skew_join
-from postalmanac.plans.localities.hierarchy import places_on_cycles
+from postalmanac.plans.audits.violations import cycle_violations, unmet_claims
 from postalmanac.sources.lines import (
     DECLARED_FIELDS,
     SEPARATOR,
@@ -19,8 +18,6 @@ from postalmanac.sources.lines import (
     typed_table,
 )
 
-_FINDING = ("table_name", "rule_name", "column_name")
-
 CELL_FAULT = f"""
     CASE WHEN value IS NULL THEN if(NOT declared.nullable, 'required', NULL)
          WHEN declared.is_integer THEN if({field_integer("value")} IS NULL, 'integer', NULL)
@@ -41,9 +38,7 @@ def with_line_faults(lines: DataFrame) -> DataFrame:
 def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per table, column and broken rule, for every rule but the one on cycles.
 
-    Each line makes *claims*: that it is the row of a key, that an id which it refers to exists, or
-    that a value is faulty. Equal claims are counted before the shuffle. After that an id has at
-    most one row per referring column, and a small window sets them against its key.
+    A faulty value counts as a claim that nothing can meet, so one pass judges all of them.
     """
     claims = (
         cells(split_lines(lines), scope, with_first=_by_table(_key_text))
@@ -64,31 +59,16 @@ def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                AS (rule_name, column_name, target, id)""",
         )
         .where("rule_name IS NOT NULL")
-        .groupBy(*scope, *_FINDING, "target", "id")
-        .count()
     )
-    has_row = F.max(F.expr("rule_name = 'key'")).over(Window.partitionBy("id", "target", *scope))
     key_columns = _by_table(lambda layout: repr(",".join(layout.key)))
-    return (
-        claims.withColumn("has_row", has_row)
-        .where("CASE rule_name WHEN 'key' THEN count > 1 ELSE NOT has_row END")
-        .groupBy(*scope, *_FINDING)
-        .agg(F.sum("count").alias("n_rows"))
-        .withColumn("column_name", F.expr(f"coalesce(column_name, {key_columns})"))
-    )
+    column_name = F.expr(f"coalesce(column_name, {key_columns})")
+    return unmet_claims(claims, scope).withColumn("column_name", column_name)
 
 
-def cycle_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The number of locality rows that are their own ancestors, in the same form."""
-    localities = typed_table(lines, LOCALITIES, scope)
-    cyclic = places_on_cycles(localities, scope)
-    finding = dict(zip(_FINDING, map(F.lit, (LOCALITIES, "cycle", "loc_nu_sub")), strict=True))
-    return (
-        skew_join(localities, cyclic, [*scope, "loc_nu"], "left_semi")
-        .withColumns(finding)
-        .groupBy(*scope, *_FINDING)
-        .agg(F.count("*").alias("n_rows"))
-    )
+def rule_report(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` per table, column and broken rule, for all declared rules."""
+    cycles = cycle_violations(typed_table(lines, LOCALITIES, scope), scope)
+    return row_violations(lines, scope).unionByName(cycles)
 
 
 def _key_text(layout: Layout) -> str:

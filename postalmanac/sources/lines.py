@@ -99,18 +99,22 @@ def cells(split: DataFrame, keep: Sequence[str] = (), with_first: str = "NULL")
     return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value, of_line)")
 
 
-def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+def typed_table(
+    lines: DataFrame, table: str, keep: Sequence[str] = (), mark_given: bool = False
+) -> DataFrame:
     """The lines of one table's files as typed rows, after the columns to ``keep``.
 
     Fields go to columns by position. Surplus ones are dropped; missing ones and unreadable
-    integers become null.
+    integers become null. To tell those two apart, ``mark_given`` adds ``<column>_given`` for each
+    integer column, true if its field holds anything.
     """
     values = []
     for position, field in enumerate(LAYOUTS[table].fields):
         text = f"btrim(get(raw_fields, {position}), '{_PADDING}')"
-        integer = f"if({text} RLIKE '^{INTEGER_PATTERN}$', try_cast({text} AS bigint), NULL)"
-        value = integer if field.is_integer else f"nullif({text}, '')"
+        value = field_integer(text) if field.is_integer else f"if({text} = '', NULL, {text})"
         values.append(f"{value} AS {field.name}")
+        if mark_given and field.is_integer:
+            values.append(f"({text} != '') IS TRUE AS {field.name}_given")
     return (
         lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL")
         .selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields")
