@@ -15,7 +15,17 @@ from postalmanac.plans.lookups import jobs as lookups
 from postalmanac.plans.releases import jobs as releases
 from postalmanac.streaming import jobs as streaming
 
-_MODULES = (loading, directory, lookups, releases, audits, localities, changes, addresses, streaming)
+_MODULES = (
+    loading,
+    directory,
+    lookups,
+    releases,
+    audits,
+    localities,
+    changes,
+    addresses,
+    streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

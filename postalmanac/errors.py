@@ -30,7 +30,9 @@ class Violation(NamedTuple):
     n_rows: int
 
     def __str__(self) -> str:
-        return f"{self.table_name}({self.column_name}) breaks '{self.rule_name}' in {self.n_rows} rows"
+        return "{}({}) breaks '{}' in {} rows".format(
+            self.table_name, self.column_name, self.rule_name, self.n_rows
+        )
 
 
 class BrokenRulesError(LoadError):

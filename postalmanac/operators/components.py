@@ -46,5 +46,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-    relinked = skew_join(edges, lowest, "node")
-    return relinked.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
+    return (
+        skew_join(edges, lowest, "node")
+        .selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+        .distinct()
+    )

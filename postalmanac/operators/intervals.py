@@ -229,7 +229,8 @@ def _summary() -> list[Column]:
 def _block_summaries(parts: DataFrame, digits: int, levels: range) -> DataFrame:
     """Roll summaries of disjoint stretches up to the blocks of the given levels."""
     along = Window.partitionBy(F.expr(f"first_used div {10 ** levels[-1]}")).orderBy("first_used")
-    in_same_block = F.array_contains(enclosing_blocks("used_before", digits, levels), F.col("block"))
+    blocks_before = enclosing_blocks("used_before", digits, levels)
+    in_same_block = F.array_contains(blocks_before, F.col("block"))
     return (
         parts.withColumn("used_before", F.lag("last_used").over(along))
         .withColumn("block", F.explode(enclosing_blocks("first_used", digits, levels)))

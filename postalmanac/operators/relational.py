@@ -77,4 +77,5 @@ def report_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     """A few rows of findings about a run, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

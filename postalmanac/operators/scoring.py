@@ -37,16 +37,18 @@ class LogisticModel:
             .groupBy("pattern", "label")
             .agg(F.count("*").cast("double").alias("weight"))
         )
-        # Half an example of each class keeps the fit finite where a class, or every label, is absent.
+        # Half an example of each class keeps the fit finite even where a class is absent.
         prior = rows.sparkSession.range(2).selectExpr(
             f"array_repeat(0D, {len(features)})", "CAST(id AS double)", "0.5D"
         )
         examples = counted.union(prior).repartition(1).sortWithinPartitions("pattern", "label")
         # Reweighted least squares needs a fraction of the passes that gradient methods do.
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3
+        )
         fitted = regression.fit(examples.withColumn("features", array_to_vector("pattern")))
-        weights = zip([_INTERCEPT, *features], [fitted.intercept, *fitted.coefficients], strict=True)
-        return cls({name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights})
+        weights = {_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients))}
+        return cls({name: round(float(value), _WEIGHT_DECIMALS) for name, value in weights.items()})
 
     def save(self, draft: Draft, table: str) -> None:
         rows = report_rows(draft.spark, self.weights.items(), "feature string, weight double")

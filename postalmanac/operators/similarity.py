@@ -49,7 +49,9 @@ def _shifts(left_out: Sequence[tuple[int, int]]) -> list[tuple[int, int, int, in
     one_edit_each = list(product((-1, 0, 1), repeat=2))
     together = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
     return [
-        (i, j, *growth) for i, j in left_out for growth in (together if j == i + 1 else one_edit_each)
+        (i, j, *growth)
+        for i, j in left_out
+        for growth in (together if j == i + 1 else one_edit_each)
     ]
 
 

@@ -42,7 +42,7 @@ def folded_entries(entries: DataFrame, *columns: str) -> DataFrame:
 
 
 def folded_directory(directory: DataFrame) -> DataFrame:
-    """The directory with ``uf``, ``municipio``, ``bairro``, ``street`` and ``town`` as entries have."""
+    """The directory's codes and sources, with their addresses in the columns of the entries."""
     folded = {name: fold(name) for name in ("uf", "municipio", "bairro")}
     return (
         directory.withColumns(folded | {"street": fold("logradouro")})

@@ -1,8 +1,8 @@
 """Learning from confirmed deliveries which postal code a badly typed address means.
 
 Each entry gets at most four proposals: the code that it states, the best code of its street in its
-town (after correcting both spellings), the same in its state in case the town is wrong, and the code
-of the town as a whole. A model trained on confirmed codes then chooses among them.
+town (after correcting both spellings), the same in its state in case the town is wrong, and the
+code of the town as a whole. A model trained on confirmed codes then chooses among them.
 """
 
 import logging
@@ -113,7 +113,8 @@ def proposed_codes(entries: DataFrame, tables: Tables) -> DataFrame:
 
     parts = (F.col(part).alias(f"listed_{part}") for part in COMPARED_PARTS)
     holders = listed.groupBy("cep").agg(F.max(F.struct(*parts, "is_place_code")).alias("holder"))
-    compared = skew_join(proposals.join(typed, "address_id"), holders.select("cep", "holder.*"), "cep")
+    holders = holders.select("cep", "holder.*")
+    compared = skew_join(proposals.join(typed, "address_id"), holders, "cep")
     return compared.selectExpr(
         "address_id", "cep", *(f"{feature} AS {name}" for name, feature in _FEATURES.items())
     )
@@ -148,7 +149,7 @@ def _gazetteer(tables: Tables) -> DataFrame:
 
 
 def _typed(entries: DataFrame, tables: Tables) -> DataFrame:
-    """The entries in the gazetteer's terms, with the ``digits`` of the code and the town corrected."""
+    """The entries in the gazetteer's terms, with the code's ``digits`` and the town corrected."""
     typed = folded_entries(entries, "cep", "uf", "municipio", "bairro")
     towns = tables[LOCALITIES].select(fold("loc_no").alias("known_name"))
     corrections = nearest_names(typed.selectExpr("municipio AS typed_name"), towns, [])

@@ -132,7 +132,7 @@ def find_codes(entries: DataFrame, listed: DataFrame, sections: DataFrame) -> Da
 def nearest_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each ``typed_name`` that is no ``known_name`` but within two edits of one, the nearest.
 
-    Gives the smallest ``known_name`` at the least distance, ``n_edits``, and how many are ``n_tied``.
+    Gives the least distance ``n_edits``, the ``n_tied`` names there, and the smallest of them.
     """
     spelling = [*keys, "typed_name"]
     exact = known.selectExpr(*keys, "known_name AS typed_name").distinct()
@@ -185,7 +185,8 @@ def duplicate_groups(entries: DataFrame) -> DataFrame:
         .agg(F.min("address_id").alias("first_id"), F.count("*").alias("n_entries"))
         .where("n_entries > 1")
     )
-    links = skew_join(described, firsts, ["way", "text"]).selectExpr("address_id AS a", "first_id AS b")
+    links = skew_join(described, firsts, ["way", "text"])
+    links = links.selectExpr("address_id AS a", "first_id AS b")
     members = connected_components(links).toDF("address_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = (

@@ -31,7 +31,8 @@ def street_types(streets: DataFrame, min_streets: int = 2) -> DataFrame:
         .withColumn("spelling", F.explode(F.array("full", fold("first_word"))))
     )
     # A short form keeps the first letter of the type and some of the others, in order.
-    shortens_type = F.regexp_like("full", F.concat(F.lit("^"), F.regexp_replace("spelling", ".", "$0.*")))
+    letters_in_order = F.concat(F.lit("^"), F.regexp_replace("spelling", "(?<=.).", "[^$0]*+$0"))
+    shortens_type = F.regexp_like("full", letters_in_order)
     return (
         counted.where(shortens_type)
         .groupBy("spelling", "tlo_tx")

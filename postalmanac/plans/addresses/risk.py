@@ -55,7 +55,7 @@ def code_features(entries: DataFrame, listed: DataFrame) -> DataFrame:
 def publish_wrong_code_scores(
     entries: DataFrame, listed: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Train and publish the model, score every entry with it as ``p_wrong``, and log its quality."""
+    """Train and publish the model, give every entry its ``p_wrong``, and log the quality."""
     features = materialize(code_features(entries, listed), "features")
     is_wrong = F.col("confirmed_cep") != F.col("cep")
     with warehouse.publishing() as draft:

@@ -25,7 +25,8 @@ def learn_abbreviations(examples: DataFrame, min_examples: int = 2) -> DataFrame
     equally many. The last word of a label that fills the whole length may be cut, and is not used.
     """
     aligned = (
-        examples.selectExpr("split(full_name, ' ') AS word", "split(label, ' ') AS short_word", "label")
+        examples.withColumn("word", F.split("full_name", " "))
+        .withColumn("short_word", F.split("label", " "))
         .where("size(word) = size(short_word)")
         .selectExpr(
             f"""inline(slice(arrays_zip(word, short_word), 1,

@@ -46,8 +46,9 @@ def codes_outside_ranges(tables: Tables) -> DataFrame:
         tables[table].selectExpr(f"'{table}'", LAYOUTS[table].id_column, "loc_nu", "cep").toDF(*row)
         for table in CODED_TABLES
     )
+    numbered = codes.dropna().withColumn("number", code_number("cep"))
     doubtful = (
-        skew_join(codes.dropna().withColumn("number", code_number("cep")), localities, "loc_nu", "left")
+        skew_join(numbered, localities, "loc_nu", "left")
         .where("(number BETWEEN widest.lo AND widest.hi) IS NOT TRUE")
         .withColumn("pool", F.explode_outer("pools"))
     )

@@ -52,11 +52,12 @@ def _unlisted_pairs(rows: DataFrame, listed: DataFrame, column: str) -> DataFram
 
 
 def _not_of_parent(pairs: DataFrame, localities: DataFrame, districts: DataFrame) -> DataFrame:
-    """The pairs of an existing locality and an existing district that no parent of it is home to."""
+    """The pairs whose locality and district exist, the district in no parent of the locality."""
     parents = localities.selectExpr("loc_nu", "loc_nu_sub AS home").distinct()
     homes = districts.selectExpr("bai_nu", "loc_nu AS home").distinct()
-    sized = skew_join(pairs, localities.groupBy("loc_nu").agg(F.count("*").alias("n_parents")), "loc_nu")
-    sized = skew_join(sized, districts.groupBy("bai_nu").agg(F.count("*").alias("n_homes")), "bai_nu")
+    n_parents = localities.groupBy("loc_nu").agg(F.count("*").alias("n_parents"))
+    n_homes = districts.groupBy("bai_nu").agg(F.count("*").alias("n_homes"))
+    sized = skew_join(skew_join(pairs, n_parents, "loc_nu"), n_homes, "bai_nu")
     sized = materialize(sized, "pairs")
 
     # With repeated ids either list can be long, so each pair goes through its shorter one.

@@ -29,7 +29,8 @@ def apply_street_changes(warehouse: Warehouse, tables: Tables, changes: DataFram
     streets = skew_join(tables[STREETS], changed_ids, "log_nu", "left_anti").unionByName(new_rows)
 
     codes = materialize(old_rows.select("cep").union(new_rows.select("cep")).distinct(), "codes")
-    candidates = skew_join(deciding_candidates(tables | {STREETS: streets}), codes, "cep", "left_semi")
+    candidates = deciding_candidates(tables | {STREETS: streets})
+    candidates = skew_join(candidates, codes, "cep", "left_semi")
     after = materialize(trusted_rows(judge_codes(candidates)), "addresses")
 
     with warehouse.publishing() as draft:

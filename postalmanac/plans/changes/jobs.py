@@ -29,7 +29,7 @@ def street_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_apply_delta(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the directory, update it by the street changes, and return what consumers must apply."""
+    """Publish the directory, update it by the street changes, and return the changed rows."""
     warehouse = Warehouse.at_or_scratch(spark, target)
     unified_directory(spark, data_dir, warehouse.root)
     changes = read_table(spark, data_dir, STREET_CHANGES)

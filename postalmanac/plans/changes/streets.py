@@ -76,9 +76,8 @@ def merge_changes(draft: Draft, changes: DataFrame) -> None:
     touched = [bucket for (bucket,) in arriving.select(_bucket(draft)).distinct().collect()]
     stored = draft.read(STREET_TABLE, touched)
     changed = latest_per_street(stored.where("change_id IS NOT NULL").unionByName(arriving))
-    unchanged = skew_join(
-        stored.where("change_id IS NULL"), arriving.select("log_nu").distinct(), "log_nu", "left_anti"
-    )
+    arriving_ids = arriving.select("log_nu").distinct()
+    unchanged = skew_join(stored.where("change_id IS NULL"), arriving_ids, "log_nu", "left_anti")
     draft.replace_parts(STREET_TABLE, unchanged.unionByName(changed), _bucket(draft))
 
     invalid = changes.withColumn("reason", change_fault()).where("reason IS NOT NULL").distinct()

@@ -93,7 +93,7 @@ def write_directory(
     counted = clustered(verdicts, "cep").observe(
         observation,
         F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
-        *(F.expr(f"count_if(is_trusted AND address.src = '{tag}') AS {tag}") for tag in SOURCE_TAGS),
+        *(F.expr(f"count_if(is_trusted AND address.src = '{t}') AS {t}") for t in SOURCE_TAGS),
     )
     draft.write(name, trusted_rows(counted).select(*columns))
     counts = observation.get

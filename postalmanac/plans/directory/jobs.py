@@ -61,7 +61,8 @@ def unified_directory(spark: SparkSession, data_dir: str, target: str | None = N
 def unified_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the addresses that are kept out of the directory, each with its reason."""
     tables = read_tables(spark, data_dir)
-    rejects = build.rejected_candidates(sources.candidates(tables), build.deciding_candidates(tables))
+    deciding = build.deciding_candidates(tables)
+    rejects = build.rejected_candidates(sources.candidates(tables), deciding)
     return Warehouse.at_or_scratch(spark, target).publish(build.REJECTS_TABLE, rejects)
 
 

@@ -122,7 +122,9 @@ def coverage(directory: DataFrame) -> DataFrame:
         F.max("cep").alias("max_cep"),
     )
     at_all_levels = municipalities.selectExpr(
-        """stack(3, 'municipality', uf, municipio_cod_ibge, 'state', uf, NULL, 'country', NULL, NULL)
+        """stack(3, 'municipality', uf, municipio_cod_ibge,
+                    'state', uf, NULL,
+                    'country', NULL, NULL)
            AS (area_level, uf, municipio_cod_ibge)""",
         *counts,
         "min_cep",

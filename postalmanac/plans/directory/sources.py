@@ -194,7 +194,7 @@ def lookup_tables(
 def shrunk_lookups(
     tables: Tables, scope: Sequence[str] = (), shrink: Shrink = keep_extremes
 ) -> Lookups:
-    """Shrunk lookup tables, written out: where they prove small, no address is shuffled for them."""
+    """Shrunk lookup tables, written out, so that Spark broadcasts them where they prove small."""
     return Lookups(*materialize_together(**lookup_tables(tables, scope, shrink)._asdict()))
 
 
@@ -284,9 +284,10 @@ def _places(
         "coalesce(municipio_cod_ibge, mun_nu) AS municipio_cod_ibge",
         "coalesce(copies, 1) AS copies",
     )
+    by_preference = {False: own, True: by_parent}
     variants = (
-        (by_parent if prefers_parent else own).selectExpr("*", f"{prefers_parent} AS prefers_parent")
-        for prefers_parent in sorted(preferences)
+        by_preference[preference].selectExpr("*", f"{preference} AS prefers_parent")
+        for preference in sorted(preferences)
     )
     return shrink(reduce(DataFrame.union, variants), [*key, "prefers_parent"])
 

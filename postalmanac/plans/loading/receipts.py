@@ -15,7 +15,7 @@ def row_counts(version: Version) -> dict[str, int]:
     """How many rows a reader counts in each table of the version."""
     if not version.tables:
         return {}
-    rows = union_all(version.read(name).select(F.lit(name).alias("name")) for name in version.tables)
+    rows = union_all(version.read(t).select(F.lit(t).alias("name")) for t in version.tables)
     return dict.fromkeys(version.tables, 0) | dict(rows.groupBy("name").count().collect())
 
 

@@ -42,7 +42,10 @@ def salvage_release(
         for table, rows in judged.items()
     )
     with warehouse.publishing() as draft:
-        writes = {t: partial(write_table, draft, t, rows, names) for t, rows in _sound(judged).items()}
+        writes = {
+            table: partial(write_table, draft, table, rows, names)
+            for table, rows in _sound(judged).items()
+        }
         tables = run_together(warehouse.spark, writes)
         addresses = candidates(tables)
         writes = {

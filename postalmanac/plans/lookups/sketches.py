@@ -55,7 +55,10 @@ def hot_codes(lookups: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = (
         _asked_numbers(lookups)
         .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(F.expr(f"approx_top_k_accumulate(number, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(number, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     # Grouped by a constant, since Spark cannot combine an empty set of sketches.
     merged = partial.groupBy(F.lit("all")).agg(
@@ -64,7 +67,8 @@ def hot_codes(lookups: DataFrame, one_in: int = 1000) -> DataFrame:
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_total")
         .where(f"count * {one_in} >= n_total")
-        .select(code_text(F.col("item")).alias("cep"), F.col("count").alias("est_lookups"), "n_total")
+        .withColumn("cep", code_text(F.col("item")))
+        .selectExpr("cep", "count AS est_lookups", "n_total")
     )
 
 

@@ -38,7 +38,7 @@ def number_at(door_position: str) -> str:
 
 
 def usable_sections(sections: DataFrame) -> DataFrame:
-    """Sections whose bounds are numbers or open, and in order: ``first_number``, ``last_number``."""
+    """Sections with open or numeric bounds in order, as ``first_number`` and ``last_number``."""
     bounds = {
         name: F.when(F.isnull(bound), default).otherwise(to_integer(bound, _BOUND_PATTERN))
         for name, bound, default in (

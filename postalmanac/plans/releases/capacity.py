@@ -82,10 +82,11 @@ def mailbox_capacity(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
         )
 
     owner = [*scope, "table_name", "owner_id"]
+    is_good = f"(lo >= 0 AND hi BETWEEN lo AND {_HIGHEST_BOX_NUMBER}) IS TRUE"
     ranges = (
         union_all(map(numbered, MAILBOX_TABLES))
         .where("owner_id IS NOT NULL")
-        .withColumn("is_good", F.expr(f"(lo >= 0 AND hi BETWEEN lo AND {_HIGHEST_BOX_NUMBER}) IS TRUE"))
+        .withColumn("is_good", F.expr(is_good))
     )
     return (
         union_all([ranges, coverage_depths(ranges.where("is_good"), owner)])

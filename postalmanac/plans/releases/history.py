@@ -23,7 +23,7 @@ _MERGED_UP_TO = f"{MERGED_TABLE}.released_on"
 
 
 def release_directories(archive: DataFrame, releases: Sequence[date]) -> DataFrame:
-    """The directories of the given releases, built in one plan and told apart by ``released_on``."""
+    """The directories of the releases, built in one plan and told apart by ``released_on``."""
     tables = typed_tables(lines_of(archive, releases), SOURCE_TABLES, PER_RELEASE)
     return materialize(build_directory(tables, PER_RELEASE), "directories")
 
@@ -68,7 +68,8 @@ def release_changes(directories: DataFrame, releases: Sequence[date]) -> DataFra
 def address_versions(directories: DataFrame, releases: Sequence[date]) -> DataFrame:
     """Each unbroken run of releases in which a code had one address, with an exclusive end."""
     over_time = Window.partitionBy("cep").orderBy("released_on")
-    continued = F.lag(F.struct(F.col("next_release").alias("released_on"), "address")).over(over_time)
+    unchanged_next = F.struct(F.col("next_release").alias("released_on"), "address")
+    continued = F.lag(unchanged_next).over(over_time)
     begins_run = ~continued.eqNullSafe(F.struct("released_on", "address"))
     return (
         _with_address(directories)

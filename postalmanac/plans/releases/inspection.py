@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS
 from postalmanac.plans.releases.rules import CELL_FAULT
-from postalmanac.sources.lines import DECLARED_FIELDS, FIELD_COUNT, cells, split_lines, table_of_file
+from postalmanac.sources.lines import (
+    DECLARED_FIELDS,
+    FIELD_COUNT,
+    cells,
+    split_lines,
+    table_of_file,
+)
 
 _HLL_PRECISION = 14  # A standard error of 0.8 percent.
 _PERCENTILE_ACCURACY = 1000  # Ranks are off by at most one part in this many.

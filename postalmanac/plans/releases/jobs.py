@@ -38,7 +38,7 @@ def release_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_read_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Restore all releases and store their street files as one typed table, with each row's file."""
+    """Restore all releases and store their street files as one table that names each row's file."""
     archive = read_archive(spark, data_dir)
     street_lines = [
         ReleaseFolder.at(spark, folder).lines([STREETS]).withColumn("released_on", F.lit(day))

@@ -72,7 +72,7 @@ def rule_report(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _key_text(layout: Layout) -> str:
-    """SQL for a line's key as one text, null if a part is. ``007`` and ``+7`` both read as ``7``."""
+    """SQL for a line's key as one text, null if a part is. ``007`` and ``+7`` read as ``7``."""
     parts = []
     for position, field in enumerate(layout.fields):
         text = f"get(fields, {position})"
@@ -86,5 +86,8 @@ def _by_table(expression_for: Callable[[Layout], str]) -> str:
     tables = defaultdict(list)
     for table in DELIVERED_TABLES:
         tables[expression_for(LAYOUTS[table])].append(repr(table))
-    branches = (f"WHEN table_name IN ({', '.join(names)}) THEN {sql}" for sql, names in tables.items())
+    branches = (
+        f"WHEN table_name IN ({', '.join(names)}) THEN {expression}"
+        for expression, names in tables.items()
+    )
     return f"CASE {' '.join(branches)} END"

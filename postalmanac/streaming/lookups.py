@@ -42,7 +42,7 @@ def answer_lookups(
 def track_hit_rate(
     lookups: DataFrame, directory: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``lookup_hit_rate``: per UTC hour of asking, how the lookups fared. No hour is closed."""
+    """Keep ``lookup_hit_rate``: how the lookups of each UTC hour fared. No hour is ever closed."""
     warehouse.create_missing({HIT_RATE_TABLE: StructType.fromDDL(_HIT_RATE_SCHEMA)})
 
     def add_counts(draft: Draft, batch: DataFrame) -> None:

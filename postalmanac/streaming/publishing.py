@@ -55,8 +55,9 @@ def publish_batches(
         # Read by the warehouse's session, its joins get the adaptive execution that streams lack.
         written = write_scratch(batch, name)
         if number > warehouse.current().properties.get(last_batch, -1):
+            rows = warehouse.spark.read.schema(batch.schema).parquet(written.folder)
             with warehouse.publishing() as draft:
-                apply_batch(draft, warehouse.spark.read.schema(batch.schema).parquet(written.folder))
+                apply_batch(draft, rows)
                 draft.properties[last_batch] = number
         written.discard()
 

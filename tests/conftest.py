@@ -7,6 +7,9 @@ from postalmanac import Warehouse, build_session
 from tests import dirty_data
 from tests.support import write_tables
 
+# Tiny inputs never repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             # Far from UTC and off the full hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

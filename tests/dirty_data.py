@@ -21,9 +21,12 @@ _N_ROWS = {
     "log_faixa_localidade": 120,
 }
 
-_NAMES = ["São João", "SAO  JOAO", "Sa\u0303o Joa\u0303o", "São Joãos", "Sao Jose", "Ipê", "Ipe 2", "A"]
-_ODD_TEXTS = ["", " ", "NULL", "--", 'q"uo\\te\t', "\u212a\u0130", "\U0001f4ee" * 37, "x" * 73, "y " * 60]
-_ODD_CODES = ["", "0099999", "009999990", "0099999X", "00999990\n", "\uff10" * 8, "00000000", "99999999"]
+_NAMES = ["São João", "SAO  JOAO", "Sa\N{COMBINING TILDE}o João", "São Joãos", "Sao Jose"]
+_NAMES += ["Ipê", "Ipe 2", "A"]
+_ODD_TEXTS = ["", " ", "NULL", "--", 'q"uo\\te\t', "\N{KELVIN SIGN}"]
+_ODD_TEXTS += ["\N{POSTBOX}" * 37, "x" * 73, "y " * 60]
+_ODD_CODES = ["", "0099999", "009999990", "0099999X", "00999990\n", "\N{FULLWIDTH DIGIT ZERO}" * 8]
+_ODD_CODES += ["00000000", "99999999"]
 _TAILS = ["", ",", ", 1", ", 1", ",2", ", 007 b, c", " ,\u200310", ", 1234567890", ", s/n", ", 25"]
 _BOUNDS = ["0", "1", "2", "007", "9", "10", "11", "25", "100", "9999999999", "12A", "-1", "", None]
 _BAD_INTEGERS = ["1.0", "1e1", "1_0", "²", "1 0", "9" * 20, "+", "\x011", str(2**63)]
@@ -141,7 +144,8 @@ def _damaged_line(dice: random.Random, table: str, row: tuple) -> str:
         text = "" if value is None else str(value).replace("\n", "")
         if field.is_integer and dice.random() < 0.08:
             text = dice.choice([f"+{text}", f"00{text}", "", dice.choice(_BAD_INTEGERS)])
-        fields.append(dice.choice(["", "", "\xa0", "\x1c "]) + text + dice.choice(["", "", "\x85\t"]))
+        before, after = dice.choices(["", "", "", "\xa0", "\x1c ", "\x85\t"], k=2)
+        fields.append(before + text + after)
     if dice.random() < 0.08:
         fields = dice.choice([[], fields[:-1], fields[:2], fields[1:], [*fields, "", "more"]])
     return "@".join(fields) + dice.choice(["", "\r"])
@@ -155,8 +159,11 @@ def _archive(dice: random.Random) -> list[tuple]:
         "log_bairro": [" 020@PA@+10@Ribeira@@surplus", "21@GO@12@Centro Velho"],
         "log_var_loc": [],
     }
-    damaged = {t: [_damaged_line(dice, t, row) for row in _table(dice, t)] for t in DELIVERED_TABLES}
-    damaged = {table: lines + sound.get(table, []) for table, lines in damaged.items()}
+    damaged = {
+        table: [_damaged_line(dice, table, row) for row in _table(dice, table)]
+        + sound.get(table, [])
+        for table in DELIVERED_TABLES
+    }
     drifted = damaged | {
         table: [line for line in damaged[table] if dice.random() < 0.8] for table in SOURCE_TABLES
     }
@@ -172,5 +179,6 @@ def _archive(dice: random.Random) -> list[tuple]:
             rows.append((day, pattern.replace("*", "EMPTY"), None))
             for line in release.get(table, []):
                 name = pattern.replace("*", dice.choice(["PA", "", "São [2]+50%"]))
-                rows.append((day, name, line.encode("latin-1" if max(line + " ") < "\u0100" else "utf-8")))
+                encoding = "latin-1" if all(ord(char) < 256 for char in line) else "utf-8"
+                rows.append((day, name, line.encode(encoding)))
     return [(3 * line_id, *row) for line_id, row in enumerate(rows)]

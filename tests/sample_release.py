@@ -7,7 +7,7 @@ from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS
 
 LINES = {
     "log_localidade": [
-        "14@PA@Sítio Fundo@00700014@0@P@11@@",  # Its parent has no code; the grandparent is not asked.
+        "14@PA@Sítio Fundo@00700014@0@P@11@@",  # Lost: only its grandparent has a code.
         "11@PA@Vila do Cais@00700011@0@D@10@Vl do Cais@",
         "10@PA@Porto Manhã@@1@M@@Pto Manhã@150010",
         "12@GO@Três Ipês@00800000@0@M@@@520012",

@@ -8,8 +8,9 @@ from tests.sample_release import DIRECTORY, write_release
 def test_load_then_look_up(warehouse, tmp_path, capsys):
     source = str(write_release(tmp_path / "release"))
     target = ["--target", warehouse.root]
-    assert main(["load", "--source", source, *target, "--table-name", "codes"]) == FAILED
-    assert main(["load", "--source", source, *target, "--table-name", "cep_unificado=codes"]) == DONE
+    load_as = ["load", "--source", source, *target, "--table-name"]
+    assert main([*load_as, "codes"]) == FAILED
+    assert main([*load_as, "cep_unificado=codes"]) == DONE
 
     assert main(["lookup", "00700-040", *target, "--table", "codes"]) == DONE
     printed = capsys.readouterr().out

@@ -13,7 +13,8 @@ from tests.support import ask_duckdb, rows_of
 
 
 def exact(folder, columns, name, condition="true"):
-    return rows_of(ask_duckdb(folder, f"SELECT {columns} FROM ({statement(name)}) WHERE {condition}"))
+    query = f"SELECT {columns} FROM ({statement(name)}) WHERE {condition}"
+    return rows_of(ask_duckdb(folder, query))
 
 
 def roughly(count):
@@ -53,7 +54,8 @@ def test_hot_codes(spark, data_folders, data):
 
 def test_hot_codes_near_the_threshold_among_more_codes_than_a_sketch_tracks(spark):
     number = "if(id % 2 = 0, 1000000 + id, floor(sqrt(id)))"
-    lookups = spark.range(400_000, numPartitions=5).selectExpr(f"lpad({number}, 8, '0') AS cep_text")
+    ids = spark.range(400_000, numPartitions=5)
+    lookups = ids.selectExpr(f"lpad({number}, 8, '0') AS cep_text")
     counts = Counter(code for (code,) in rows_of(lookups))
     check_hot_codes(rows_of(sketches.hot_codes(lookups)), counts)
 
@@ -77,7 +79,8 @@ def test_code_filter(spark, warehouse, data_folders, data):
 def test_release_profile(spark, data_folders, data):
     columns = "released_on, table_name, column_name, list(raw_value)"
     cells = exact(data_folders[data], columns, "release_cells", "true GROUP BY ALL")
-    profile = {row[:3]: row[3:] for row in rows_of(approx_release_profile(spark, data_folders[data]))}
+    result = approx_release_profile(spark, data_folders[data])
+    profile = {row[:3]: row[3:] for row in rows_of(result)}
     assert len(profile) == len(cells)
     for *column, fields in cells:
         *counts, median, p95 = profile[tuple(column)]

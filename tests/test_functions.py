@@ -16,16 +16,19 @@ def test_white_space_is_what_python_strips():
 @pytest.mark.parametrize(
     "function, expected",
     [
-        (text.strip, {f"{text.WHITE_SPACE}a \t b{text.WHITE_SPACE}": "a \t b", "\0a": "\0a", " ": ""}),
+        (text.strip, {f"{text.WHITE_SPACE}a \t b{text.WHITE_SPACE}": "a \t b"}),
+        (text.strip, {"\0a": "\0a", " ": "", None: None}),
         (text.fold, {" São  JOÃO-2ª ": "sao joao 2", "c\N{COMBINING CEDILLA}a": "ca", "ßø": None}),
         (text.fold, {"\N{KELVIN SIGN}m": "m", "a\N{POSTBOX}b": "a b", "": None, None: None}),
         (text.to_integer, {"+007": 7, "-0": 0, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}),
         (text.to_integer, dict.fromkeys(["1.0", "1e3", "1_0", "²", "1 0", "1\n", "+", str(2**63)])),
         (codes.normal_code, {"- 00100-010\xa0": "00100010", "1.2 3": "1.2 3", "-": "", None: None}),
-        (codes.is_well_formed, {"00100010": True, "00100010\n": False, "\u0661" * 8: False, None: False}),
+        (codes.is_well_formed, {"00100010": True, "00100010\n": False, None: False}),
+        (codes.is_well_formed, {"\N{ARABIC-INDIC DIGIT ONE}" * 8: False, "0100010": False}),
         (addresses.address_head, {" a , b, c": "a", ",b": "", "a": "a", None: None}),
         (addresses.address_tail, {"a , b, c ": "b, c", "a,": "", "a": None, "": None, None: None}),
-        (addresses.house_number, {"a, 007b": 7, "a 7": None, "a, nº 7": None, "a,1234567890": None}),
+        (addresses.house_number, {"a, 007b": 7, "a 7": None, "a, nº 7": None}),
+        (addresses.house_number, {"a,123456789": 123456789, "a,1234567890": None}),
     ],
 )
 def test_text_functions(spark, function, expected):

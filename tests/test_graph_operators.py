@@ -37,7 +37,7 @@ def test_goals_are_reached_through_forks(spark):
     expected = {0}
     while more := {node for node, successor in links if successor in expected} - expected:
         expected |= more
-    found = nodes_reaching(report_rows(spark, links, LINKS), report_rows(spark, [[0]], "node bigint"))
+    found = nodes_reaching(report_rows(spark, links, LINKS), spark.range(1).toDF("node"))
     assert bag(found) == Counter((node,) for node in expected)
 
 
@@ -56,10 +56,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
 
 def test_subtree_totals_of_deep_trees_with_many_shared_codes(spark, tmp_path):
     dice = random.Random(8)
-    places = [
-        {"loc_nu": n, "loc_nu_sub": None if n in (0, 250) else max(0, n - dice.choice([1, 1, 2, 5]))}
-        for n in range(300)
-    ]
+    parents = {n: max(0, n - dice.choice([1, 1, 2, 5])) for n in range(300)} | {0: None, 250: None}
+    places = [{"loc_nu": n, "loc_nu_sub": parent} for n, parent in parents.items()]
     boxes = [
         {"cpc_nu": n, "loc_nu": dice.randrange(300), "cep": str(dice.randrange(250) * (n % 4 > 0))}
         for n in range(700)

@@ -22,7 +22,8 @@ MANY = 60_000
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_between_two_aggregations_on_it(spark, how):
-    rows = spark.range(MANY, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) v")
+    ids = spark.range(MANY, numPartitions=8)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS v")
     counts = spark.range(MANY).selectExpr("id % 1000 AS key").groupBy("key").count()
     joined = skew_join(rows, counts.where("count > 1"), "key", how)
     with settings(spark, AS_IF_LARGE):
@@ -48,7 +49,8 @@ def test_a_locality_on_many_rows_is_counted_without_making_the_combinations(spar
 
 
 def test_the_ranges_of_one_municipality_do_not_meet_each_other(spark):
-    rows = [(1, f"{n:08d}", "00099999", "T") for n in range(MANY)] + [(2, "00000002", "00000002", "T")]
+    rows = [(1, f"{n:08d}", "00099999", "T") for n in range(MANY)]
+    rows.append((2, "00000002", "00000002", "T"))
     found = range_overlaps(table(spark, "log_faixa_localidade", rows))
     assert rows_of(found) == [(1, 2, "00000002", "00000002", 1)]
 

@@ -14,8 +14,9 @@ UNSTATED = [name for name in JOBS if not has_statement(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_folders):
-    """Runs the selected jobs side by side; on inputs this small, each alone leaves the cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    """Runs the selected jobs side by side; on inputs this small, one alone leaves cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
 
     def run(job, data):
         return JOBS[job](spark, data_folders[data]).toArrow()

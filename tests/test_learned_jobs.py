@@ -45,8 +45,9 @@ def test_the_matcher_halves_the_misses_of_the_typed_code(spark, warehouse, data_
 def test_the_matcher_answers_dirty_entries_with_listed_codes_only(spark, data_folders):
     folder = data_folders["dirty"]
     rows = rows_of(jobs.address_code_matcher(spark, folder))
-    listed = bag(ask_duckdb(folder, "SELECT cep FROM log_logradouro UNION SELECT cep FROM log_localidade"))
-    assert sorted(row[0] for row in rows) == sorted(row[0] for row in bag(ask_duckdb(folder, ENTRIES)))
+    codes = "SELECT cep FROM log_logradouro UNION SELECT cep FROM log_localidade"
+    listed, entries = bag(ask_duckdb(folder, codes)), bag(ask_duckdb(folder, ENTRIES))
+    assert sorted(row[0] for row in rows) == sorted(row[0] for row in entries)
     for address_id, is_held_out, code, confidence in rows:
         assert is_held_out == (address_id % 5 == 0)
         assert confidence is None if code is None else (code,) in listed and 0 <= confidence <= 1
@@ -84,7 +85,8 @@ def test_short_names_match_the_held_out_ones(spark, warehouse, data_folders):
     named = f"SELECT log_nu, {statement('street_name')} AS name, log_no_abrev FROM log_logradouro"
     streets = rows_of(ask_duckdb(folder, f"{named} WHERE name IS NOT NULL"))
     assert predicted.keys() == {row[:2] for row in streets} and len(predicted) == result.count()
-    accuracy = mean(predicted[n, name] == label for n, name, label in streets if label and n % 5 == 0)
+    held_out = [row for row in streets if row[0] % 5 == 0 and row[2] is not None]
+    accuracy = mean(predicted[log_nu, name] == label for log_nu, name, label in held_out)
     assert accuracy >= 0.8
     reported = warehouse.current().properties["street_short_names.quality"]
     assert reported["accuracy"] == pytest.approx(accuracy)
@@ -104,4 +106,5 @@ def test_abbreviations_come_from_the_data_by_majority(spark, warehouse):
     ]
     rows = [dict(zip(("log_nu", "log_no", "log_no_abrev"), row)) for row in names]
     result = short_names.publish_short_names(table(spark, "log_logradouro", rows), warehouse)
-    assert [row[-1] for row in sorted(rows_of(result))][2:] == ["Qy Fir", "Adm Qy", "", "Qy " + "x" * 33]
+    predicted = [row[-1] for row in sorted(rows_of(result))]
+    assert predicted[2:] == ["Qy Fir", "Adm Qy", "", "Qy " + "x" * 33]

@@ -64,4 +64,5 @@ def test_listed_streets_come_back_from_lines_without_commas(spark, data_folders)
 def test_every_dirty_entry_gets_one_row(spark, data_folders):
     folder = data_folders["dirty"]
     expected = ask_duckdb(folder, "SELECT DISTINCT address_id FROM address_entries")
-    assert bag(address_parse_free_text(spark, folder).toArrow().select(["address_id"])) == bag(expected)
+    parsed = address_parse_free_text(spark, folder).toArrow()
+    assert bag(parsed.select(["address_id"])) == bag(expected)

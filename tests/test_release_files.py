@@ -15,7 +15,7 @@ DAY = date(2026, 3, 2)
 
 
 def test_lines_are_read_without_any_csv_convention(spark, tmp_path):
-    # Made-up lines, ended by LF, CRLF, CR and nothing; the last is in the wrong encoding on purpose.
+    # Made-up lines, ended by LF, CRLF, CR and nothing. The last mixes in UTF-8 on purpose.
     content = (
         b'1@PA@7@"open@quote\n'
         b"#2@ PA\xa0@\t+08 @back\\@slash@surplus\r\n"

@@ -22,7 +22,8 @@ def families_of_names(seed, alphabet, lengths):
             name = stem
             for _ in range(dice.randrange(4)):
                 at = dice.randrange(len(name) + 1)
-                name = name[:at] + dice.choice(["", "", *alphabet[:3]]) + name[at + dice.randrange(2) :]
+                inserted = dice.choice(["", "", *alphabet[:3]])
+                name = name[:at] + inserted + name[at + dice.randrange(2) :]
             names.add((dice.choice([1, 1, 1, 2]), name))
     return sorted(names)
 

@@ -18,7 +18,8 @@ def test_the_directory_report_counts_every_combination(spark, warehouse, data_fo
     folder = data_folders["dirty"]
     with warehouse.publishing() as draft:
         report = build.write_directory(draft, build.deciding_candidates(read_tables(spark, folder)))
-    counts = {row[0]: row for row in rows_of(ask_duckdb(folder, statement("unified_source_counts")))}
+    expected = ask_duckdb(folder, statement("unified_source_counts"))
+    counts = {row[0]: row for row in rows_of(expected)}
     _, n_candidates, _, _, n_rejected = counts.pop("total")
     assert (report.n_candidates, report.n_rejected) == (n_candidates, n_rejected)
     assert report.published_by_source == {source: row[3] for source, row in counts.items()}

@@ -31,7 +31,7 @@ def folder(data_folders):
 
 @pytest.fixture
 def run_roughly(spark, folder, tmp_path, monkeypatch):
-    """Feeds a job in two deliveries; it dies after publishing the first, before Spark notes that."""
+    """Feeds a job in two deliveries. It dies after publishing the first, before Spark notes it."""
 
     def crash(_):
         raise ConnectionError("made-up crash")
@@ -44,7 +44,7 @@ def run_roughly(spark, folder, tmp_path, monkeypatch):
         inbox.mkdir()
 
         pyarrow.parquet.write_table(rows[: half + overlap], inbox / "first.parquet")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(ScratchTable, "discard", crash)
             job(read_inbox(spark, str(inbox), name, 1)).awaitTermination()
 
