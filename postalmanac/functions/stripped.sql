@@ -1,5 +1,2 @@
 -- A call to append to a text: removes white space of any kind from both ends.
-.trim(array_to_string(list_transform(
-    [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760] || range(8192, 8203)
-        || [8232, 8233, 8239, 8287, 12288],
-    lambda code_point: chr(code_point::int)), ''))
+.regexp_replace('^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')

@@ -46,7 +46,7 @@ def address_parse_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_lines(_entries(spark, data_dir), read_table(spark, data_dir, STREETS))
 
 
-@tidy_scratch()
+@tidy_scratch
 def address_code_matcher(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -56,7 +56,7 @@ def address_code_matcher(
     return matcher.publish_predicted_codes(_entries(spark, data_dir), tables, warehouse)
 
 
-@tidy_scratch()
+@tidy_scratch
 def address_wrong_code_score(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from postalmanac.functions.codes import CODE_DIGITS, code_number, code_text
 from postalmanac.functions.text import fold
 from postalmanac.layouts import CODED_TABLES, LAYOUTS, LOCALITIES, LOCALITY_RANGES
 from postalmanac.operators import intervals
-from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.operators.relational import skew_join, spread, union_all
 from postalmanac.plans.ranges import (
     DOOR_DIGITS,
     municipality_ranges,
@@ -16,6 +16,7 @@ from postalmanac.plans.ranges import (
     section_doors,
     usable_ranges,
 )
+from postalmanac.sinks.scratch import materialize_together
 from postalmanac.sources.tables import Tables
 
 _MOST_POOLS_PER_LOCALITY = 8
@@ -84,9 +85,18 @@ def section_overlaps(streets: DataFrame, sections: DataFrame) -> DataFrame:
     The lowest shared door is where one of the two starts. Both sides have one row per section id
     and block, so an id with many overlapping rows does not meet itself many times.
     """
-    names = streets.select("log_nu", "loc_nu", fold(street_name()).alias("street")).distinct()
-    doors = skew_join(section_doors(sections).distinct(), names, "log_nu")
-    place = ["loc_nu", "street", "block"]
+    doors = intervals.made_disjoint(section_doors(sections), ["log_nu"], DOOR_DIGITS)
+    street = ["loc_nu", "street"]
+    names = (
+        skew_join(streets, sections.select("log_nu").distinct(), "log_nu", "left_semi")
+        .select("log_nu", "loc_nu", fold(street_name()).alias("street"))
+        .distinct()
+    )
+    doors, names = materialize_together(doors=doors, names=names)
+    divided = names.groupBy(street).count().where("count > 1")
+    doors = spread(skew_join(doors, skew_join(names, divided, street, "left_semi"), "log_nu"))
+
+    place = [*street, "block"]
     starts = (
         intervals.in_blocks(doors, "lo", DOOR_DIGITS)
         .groupBy(*place, "log_nu")

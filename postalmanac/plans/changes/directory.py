@@ -7,7 +7,7 @@ from postalmanac.concurrency import run_together
 from postalmanac.layouts import ADDRESS_COLUMNS, STREETS, UNIFIED
 from postalmanac.operators.relational import skew_join
 from postalmanac.plans.changes.streets import STREET_COLUMNS, as_street_rows, latest_per_street
-from postalmanac.plans.directory.build import deciding_candidates, judge_codes, trusted_rows
+from postalmanac.plans.directory.build import deciding_candidates, vet_codes, trusted_rows
 from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse, clustered
 from postalmanac.sources.tables import Tables
@@ -18,7 +18,7 @@ CHANGED_ROWS_TABLE = "directory_changes"
 def apply_street_changes(warehouse: Warehouse, tables: Tables, changes: DataFrame) -> DataFrame:
     """Update the directory that was published from ``tables``, and return the rows that changed.
 
-    Only a code that a changed street had or has can fare differently. Those codes are judged anew
+    Only a code that a changed street had or has can fare differently. Those codes are vetted anew
     on all their candidates, of any kind, since a change may start or end a collision. The changed
     rows are published together with the directory, as ``directory_changes``.
     """
@@ -31,7 +31,7 @@ def apply_street_changes(warehouse: Warehouse, tables: Tables, changes: DataFram
     codes = materialize(old_rows.select("cep").union(new_rows.select("cep")).distinct(), "codes")
     candidates = deciding_candidates(tables | {STREETS: streets})
     candidates = skew_join(candidates, codes, "cep", "left_semi")
-    after = materialize(trusted_rows(judge_codes(candidates)), "addresses")
+    after = materialize(trusted_rows(vet_codes(candidates)), "addresses")
 
     with warehouse.publishing() as draft:
         stored = draft.read(UNIFIED)

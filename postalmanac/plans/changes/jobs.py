@@ -25,7 +25,7 @@ def street_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.conflicts(tables[STREETS], tables[STREET_CHANGES])
 
 
-@tidy_scratch()
+@tidy_scratch
 def directory_apply_delta(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

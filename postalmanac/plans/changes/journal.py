@@ -15,7 +15,7 @@ def conflicts(streets: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that are invalid or do not fit the state of their street, with the ``problem``.
 
     Every valid change fixes the whole state of its street, so there is nothing to replay: a change
-    is judged by the one before it, and a street's first change by the street table.
+    is vetted by the one before it, and a street's first change by the street table.
     """
     needed = ["log_nu", *_ORDER, "operacao", "cep", "cep_ant"]
     checked = changes.select(*needed, change_fault().alias("problem"))
@@ -31,7 +31,7 @@ def conflicts(streets: DataFrame, changes: DataFrame) -> DataFrame:
     coded = streets.selectExpr("log_nu", "cep AS cep_ant", "true AS is_listed_code").distinct()
     ordered = skew_join(ordered, listed, "log_nu", "left")
     ordered = skew_join(ordered, coded, ["log_nu", "cep_ant"], "left")
-    judged = ordered.selectExpr(
+    vetted = ordered.selectExpr(
         "change_id",
         "log_nu",
         "if(previous IS NULL, is_listed, previous.operacao != 'DEL') IS TRUE AS is_there",
@@ -44,7 +44,7 @@ def conflicts(streets: DataFrame, changes: DataFrame) -> DataFrame:
         "previous.change_id AS previous_change_id",
     ).drop("is_there", "had_code")
     invalid = checked.select("change_id", "log_nu", "problem").distinct()
-    return union_all([judged, invalid]).where("problem IS NOT NULL")
+    return union_all([vetted, invalid]).where("problem IS NOT NULL")
 
 
 def successors(changes: DataFrame) -> DataFrame:

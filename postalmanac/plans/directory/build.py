@@ -47,7 +47,7 @@ def deciding_candidates(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     return sources.candidates(tables, sources.shrunk_lookups(tables, scope), scope)
 
 
-def judge_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ()) -> DataFrame:
+def vet_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ()) -> DataFrame:
     """One row per ``cep``: its ``address``, ``is_trusted``, and any further ``totals``.
 
     ``is_trusted`` is null for a code without a valid candidate. Comparing the lowest address with
@@ -66,13 +66,13 @@ def judge_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = (
     )
 
 
-def trusted_rows(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return verdicts.where("is_trusted").select(*keep, "cep", "address.*")
+def trusted_rows(rulings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return rulings.where("is_trusted").select(*keep, "cep", "address.*")
 
 
 def build_directory(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """The directory of the six source tables: the unified columns, ``src`` and ``src_id``."""
-    return trusted_rows(judge_codes(deciding_candidates(tables, scope), scope=scope), scope)
+    return trusted_rows(vet_codes(deciding_candidates(tables, scope), scope=scope), scope)
 
 
 def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -87,10 +87,10 @@ def write_directory(
     columns: Sequence[str] = CANDIDATE_COLUMNS,
 ) -> DirectoryReport:
     """Write the directory in code order, and count the candidates in the same pass."""
-    verdicts = judge_codes(candidates, F.sum("copies").alias("n_candidates"))
+    rulings = vet_codes(candidates, F.sum("copies").alias("n_candidates"))
     # Observed in the last stage, where Spark counts a task once even if it has to be run again.
     observation = Observation()
-    counted = clustered(verdicts, "cep").observe(
+    counted = clustered(rulings, "cep").observe(
         observation,
         F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
         *(F.expr(f"count_if(is_trusted AND address.src = '{t}') AS {t}") for t in SOURCE_TAGS),
@@ -107,13 +107,13 @@ def rejected_candidates(candidates: DataFrame, deciding: DataFrame | None = None
 
     ``required`` and ``length`` name the rule that the row breaks. ``collision`` marks all valid
     rows of a code whose rows differ, and ``repeat`` all but one where they are equal. Where lookup
-    ids may repeat, pass the fewer ``deciding`` candidates too, and codes are judged on those.
+    ids may repeat, pass the fewer ``deciding`` candidates too, and codes are vetted on those.
     """
     n_repeats = F.expr("sum(CASE WHEN is_valid THEN copies END) - 1 AS n_repeats")
-    verdicts = judge_codes(candidates if deciding is None else deciding, n_repeats)
-    verdicts = materialize(verdicts.where("n_repeats > 0"), "repeated")
-    repeats = repeat_rows(trusted_rows(verdicts, ["n_repeats"]), "n_repeats")
-    collisions = verdicts.where("NOT is_trusted").selectExpr("cep", "'collision' AS reason")
+    rulings = vet_codes(candidates if deciding is None else deciding, n_repeats)
+    rulings = materialize(rulings.where("n_repeats > 0"), "repeated")
+    repeats = repeat_rows(trusted_rows(rulings, ["n_repeats"]), "n_repeats")
+    collisions = rulings.where("NOT is_trusted").selectExpr("cep", "'collision' AS reason")
     refused = (
         skew_join(candidates, collisions, "cep", "left")
         .withColumn("reason", F.coalesce(row_fault(LAYOUTS[UNIFIED]), "reason"))

@@ -48,7 +48,7 @@ def unified_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.candidates(read_tables(spark, data_dir)).drop("copies")
 
 
-@tidy_scratch()
+@tidy_scratch
 def unified_directory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one trustworthy address per postal code, and log how many were rejected."""
     warehouse = Warehouse.at_or_scratch(spark, target)
@@ -57,7 +57,7 @@ def unified_directory(spark: SparkSession, data_dir: str, target: str | None = N
     return draft.read(UNIFIED)
 
 
-@tidy_scratch()
+@tidy_scratch
 def unified_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the addresses that are kept out of the directory, each with its reason."""
     tables = read_tables(spark, data_dir)

@@ -14,7 +14,7 @@ from postalmanac.layouts import (
     STREETS,
 )
 from postalmanac.operators.relational import skew_join, union_all
-from postalmanac.plans.directory.build import deciding_candidates, judge_codes
+from postalmanac.plans.directory.build import deciding_candidates, vet_codes
 from postalmanac.plans.directory.sources import (
     DISTRICT_COLUMNS,
     FROM_STREETS,
@@ -30,7 +30,7 @@ from postalmanac.sources.tables import Tables
 def source_counts(tables: Tables) -> DataFrame:
     """Candidates, distinct codes and published rows of each kind of address, and in ``total``."""
     shares = {tag: f"src = '{tag}'" for tag in SOURCE_TAGS} | {"total": "true"}
-    per_code = judge_codes(
+    per_code = vet_codes(
         deciding_candidates(tables),
         *(F.expr(f"sum(copies) FILTER (WHERE {rows}) AS {tag}") for tag, rows in shares.items()),
     ).withColumn("src", F.col("address.src"))

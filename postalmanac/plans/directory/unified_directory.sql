@@ -1 +1 @@
-SELECT * EXCLUDE (reason) FROM (${judged_candidates}) WHERE reason IS NULL
+SELECT * EXCLUDE (reason) FROM (${vetted_candidates}) WHERE reason IS NULL

@@ -1 +1 @@
-SELECT * FROM (${judged_candidates}) WHERE reason IS NOT NULL
+SELECT * FROM (${vetted_candidates}) WHERE reason IS NOT NULL

@@ -1,4 +1,4 @@
--- Every value of the 17 tables that a load of each release would write, with the release's verdict.
+-- Every value of the 17 tables that a load of each release would write, with the release's ruling.
 SELECT *
 FROM (
     SELECT released_on, table_name, is_source AS is_cep_table, line_id AS row_no, column_name,
@@ -12,4 +12,4 @@ FROM (
            unnest([cep] || address)
     FROM (SELECT *, row_number() OVER () AS row_no FROM (${release_directories}))
 )
-JOIN (${release_verdicts}) USING (released_on)
+JOIN (${release_rulings}) USING (released_on)

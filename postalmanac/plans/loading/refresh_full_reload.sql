@@ -1,4 +1,4 @@
-WITH sound AS (FROM (${release_verdicts}) WHERE is_all_sound AND release_no <= 2),
+WITH sound AS (FROM (${release_rulings}) WHERE is_all_sound AND release_no <= 2),
 records AS (
     SELECT table_name, release_no, row_no, list(value ORDER BY ordinal) AS v
     FROM (${loaded_cells})

@@ -25,7 +25,7 @@ QUARANTINE_TABLE = "quarantined_lines"
 _ORIGIN = ("file_name", "line_text", "reason")
 
 
-@tidy_scratch()
+@tidy_scratch
 def salvage_release(
     source: str, warehouse: Warehouse, table_names: TableNames | None = None
 ) -> Version:
@@ -36,15 +36,15 @@ def salvage_release(
     """
     names = stored_names(table_names)
     folder = ReleaseFolder.complete(warehouse.spark, str(source))
-    judged = _triage(folder)
+    vetted = _triage(folder)
     quarantined = union_all(
         rows.where("reason IS NOT NULL").select(F.lit(table).alias("table_name"), *_ORIGIN)
-        for table, rows in judged.items()
+        for table, rows in vetted.items()
     )
     with warehouse.publishing() as draft:
         writes = {
             table: partial(write_table, draft, table, rows, names)
-            for table, rows in _sound(judged).items()
+            for table, rows in _sound(vetted).items()
         }
         tables = run_together(warehouse.spark, writes)
         addresses = candidates(tables)
@@ -76,25 +76,25 @@ def _triage(folder: ReleaseFolder) -> Tables:
         rows.selectExpr(f"'{table}' AS table_name", f"{LAYOUTS[table].id_column} AS row_id")
         for table, rows in _sound(tables).items()
     )
-    repeated = _verdicts(ids.groupBy(ids.columns).count().where("count > 1"), "key")
-    stranded = _verdicts(unloadable_ids(_sound(_judged(tables, repeated))), "reference")
-    return _judged(tables, repeated.union(stranded))
+    repeated = _rulings(ids.groupBy(ids.columns).count().where("count > 1"), "key")
+    stranded = _rulings(unloadable_ids(_sound(_vetted(tables, repeated))), "reference")
+    return _vetted(tables, repeated.union(stranded))
 
 
 def _sound(tables: Tables) -> Tables:
     return {table: rows.where("reason IS NULL") for table, rows in tables.items()}
 
 
-def _verdicts(ids: DataFrame, reason: str) -> DataFrame:
+def _rulings(ids: DataFrame, reason: str) -> DataFrame:
     # The ids are few as a rule. Written first, they are seen to be, and the rows need no shuffle.
-    return materialize(ids.selectExpr("table_name", "row_id", f"'{reason}' AS verdict"), reason)
+    return materialize(ids.selectExpr("table_name", "row_id", f"'{reason}' AS ruling"), reason)
 
 
-def _judged(tables: Tables, verdicts: DataFrame) -> Tables:
-    def judge(table: str) -> DataFrame:
+def _vetted(tables: Tables, rulings: DataFrame) -> Tables:
+    def vet(table: str) -> DataFrame:
         key = LAYOUTS[table].id_column
-        own = verdicts.where(f"table_name = '{table}'").selectExpr(f"row_id AS {key}", "verdict")
+        own = rulings.where(f"table_name = '{table}'").selectExpr(f"row_id AS {key}", "ruling")
         rows = skew_join(tables[table], own, key, "left")
-        return rows.withColumn("reason", F.coalesce("reason", "verdict"))
+        return rows.withColumn("reason", F.coalesce("reason", "ruling"))
 
-    return {table: judge(table) for table in tables}
+    return {table: vet(table) for table in tables}

@@ -28,7 +28,7 @@ def lookup_codes_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.with_addresses(codes, staged_directory(spark, data_dir, *UNIFIED_COLUMNS))
 
 
-@tidy_scratch()
+@tidy_scratch
 def export_directory_json(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def approx_hot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_codes(read_table(spark, data_dir, LOOKUPS))
 
 
-@tidy_scratch()
+@tidy_scratch
 def approx_code_filter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish a filter with which clients can refuse unknown codes, and try it on the log."""
     codes = staged_directory(spark, data_dir, "cep")

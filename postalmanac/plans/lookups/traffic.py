@@ -7,7 +7,7 @@ from postalmanac.functions.codes import CODE_DIGITS, is_well_formed
 from postalmanac.functions.times import utc_day, week_start
 from postalmanac.layouts import CODED_TABLES
 from postalmanac.operators.relational import skew_join, union_all
-from postalmanac.plans.directory.build import deciding_candidates, judge_codes
+from postalmanac.plans.directory.build import deciding_candidates, vet_codes
 from postalmanac.plans.lookups.answers import distinct_requests
 from postalmanac.sources.tables import Tables
 
@@ -49,11 +49,11 @@ def top_missing_codes(lookups: DataFrame, tables: Tables, n_codes: int = 100) ->
     A code was ``rejected`` by the directory's rules, ``dropped`` on the way from its source table,
     or is ``unknown`` to all of them.
     """
-    verdicts = judge_codes(deciding_candidates(tables)).selectExpr(
+    rulings = vet_codes(deciding_candidates(tables)).selectExpr(
         "cep", "coalesce(is_trusted, false) AS is_published"
     )
     fates = (
-        union_all([verdicts, *(tables[table].select("cep") for table in CODED_TABLES)])
+        union_all([rulings, *(tables[table].select("cep") for table in CODED_TABLES)])
         .groupBy("cep")
         .agg(
             F.expr(

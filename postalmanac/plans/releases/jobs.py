@@ -34,7 +34,7 @@ def release_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.line_fields(read_archive(spark, data_dir))
 
 
-@tidy_scratch()
+@tidy_scratch
 def release_read_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -69,7 +69,7 @@ def approx_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.column_profile(read_archive(spark, data_dir))
 
 
-@tidy_scratch()
+@tidy_scratch
 def release_name_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish, for each complete release, all names of places and streets, ordered for search."""
     archive = read_archive(spark, data_dir)
@@ -100,7 +100,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.release_changes(history.release_directories(archive, releases), releases)
 
 
-@tidy_scratch()
+@tidy_scratch
 def directory_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every address that a code has had, with the dates between which it held."""
     archive = read_archive(spark, data_dir)
@@ -110,7 +110,7 @@ def directory_history(spark: SparkSession, data_dir: str, target: str | None = N
     return Warehouse.at_or_scratch(spark, target).publish(HISTORY_TABLE, in_order)
 
 
-@tidy_scratch()
+@tidy_scratch
 def directory_merge_releases(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

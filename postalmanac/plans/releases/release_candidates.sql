@@ -1,5 +1,5 @@
--- The judged candidates of each complete release.
+-- The vetted candidates of each complete release.
 WITH all_rows AS (${release_rows})
-SELECT edition.released_on, judged.*
+SELECT edition.released_on, vetted.*
 FROM (${complete_releases}) edition,
-LATERAL (${release_source_tables} SELECT * FROM (${judged_candidates})) judged
+LATERAL (${release_source_tables} SELECT * FROM (${vetted_candidates})) vetted

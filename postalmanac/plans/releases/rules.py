@@ -38,7 +38,7 @@ def with_line_faults(lines: DataFrame) -> DataFrame:
 def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per table, column and broken rule, for every rule but the one on cycles.
 
-    A faulty value counts as a claim that nothing can meet, so one pass judges all of them.
+    A faulty value counts as a claim that nothing can meet, so one pass checks all of them.
     """
     claims = (
         cells(split_lines(lines), scope, with_first=_by_table(_key_text))

@@ -6,11 +6,10 @@ of any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from contextvars import ContextVar
-from functools import cache, partial
-from typing import Any, NamedTuple
+from functools import cache, partial, wraps
+from typing import Any, NamedTuple, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +17,9 @@ from postalmanac.concurrency import run_together
 from postalmanac.errors import PostalmanacError
 from postalmanac.filesystem import FileSystem
 
+Parameters = ParamSpec("Parameters")
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders_to_tidy: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("folders_to_tidy")
@@ -44,27 +46,31 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared path for intermediate results, which last until :func:`tidy_scratch` ends."""
+    """A new shared path for intermediate results, which :func:`tidy_scratch` may remove."""
     folder = new_shared_folder(spark, label)
     _folders_to_tidy.get([]).append((spark, folder))
     return folder
 
 
-@contextmanager
-def tidy_scratch() -> Iterator[None]:
-    """Afterwards remove the scratch folders that were made inside. Also works as a decorator.
+def tidy_scratch(job: Callable[Parameters, Result]) -> Callable[Parameters, Result]:
+    """Make a job remove the scratch folders that it has made, once it has ended.
 
-    For work that ends in published tables. A lazy result still needs its scratch folders, and they
-    are left for the storage's own expiry.
+    For jobs that end in published tables. A lazy result still needs its scratch folders, and those
+    are left to the storage's own expiry.
     """
-    made = []
-    token = _folders_to_tidy.set(made)
-    try:
-        yield
-    finally:
-        _folders_to_tidy.reset(token)
-        for spark, folder in made:
-            FileSystem(spark, folder).discard(folder)
+
+    @wraps(job)
+    def tidy_job(*args: Parameters.args, **kwargs: Parameters.kwargs) -> Result:
+        made = []
+        token = _folders_to_tidy.set(made)
+        try:
+            return job(*args, **kwargs)
+        finally:
+            _folders_to_tidy.reset(token)
+            for spark, folder in made:
+                FileSystem(spark, folder).discard(folder)
+
+    return tidy_job
 
 
 class ScratchTable(NamedTuple):

@@ -1,10 +1,10 @@
--- Every line of a table's file, decoded byte by byte and cut into clean fields.
+-- Every line of a table's file as clean fields. A byte is decoded to the character of the same
+-- number by reading its hexadecimal escape as a JSON escape.
 SELECT line_id, released_on, file_name, table_name,
-       list_transform(string_split(line_text, '@'), lambda raw: nullif((raw) ${stripped}, '')) AS fields
+       list_transform(string_split(line_text, '@'), lambda raw: nullif((raw) ${stripped}, ''))
+           AS fields
 FROM (
-    SELECT *, coalesce(array_to_string(list_transform(
-                  regexp_extract_all(hex(line_bytes), '..'),
-                  lambda byte: chr(('0x' || byte)::int)), ''), '') AS line_text
+    SELECT *, ('"' || replace(line_bytes::varchar, '\x', '\u00') || '"') ->> '$' AS line_text
     FROM (${release_files})
     WHERE line_bytes IS NOT NULL
 )

@@ -18,7 +18,7 @@ from postalmanac.streaming import ingest, lookups
 from postalmanac.streaming.inbox import replay_table
 
 
-@tidy_scratch()
+@tidy_scratch
 def stream_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for every request in the stream of lookups."""
     warehouse = Warehouse.at_or_scratch(spark)
@@ -28,7 +28,7 @@ def stream_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(lookups.ANSWERS_TABLE)
 
 
-@tidy_scratch()
+@tidy_scratch
 def stream_lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each hour's lookups that the directory could answer."""
     warehouse = Warehouse.at_or_scratch(spark)
@@ -38,7 +38,7 @@ def stream_lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(lookups.HIT_RATE_TABLE)
 
 
-@tidy_scratch()
+@tidy_scratch
 def stream_unknown_code_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown codes that three callers want on one day, so the directory may be out of date."""
     warehouse = Warehouse.at_or_scratch(spark)
@@ -48,7 +48,7 @@ def stream_unknown_code_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(lookups.ALERTS_TABLE)
 
 
-@tidy_scratch()
+@tidy_scratch
 def stream_street_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street table after the stream of changes, with a marker for each deleted street."""
     warehouse = Warehouse.at_or_scratch(spark)
@@ -58,7 +58,7 @@ def stream_street_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STREET_TABLE).drop("changed_at")
 
 
-@tidy_scratch()
+@tidy_scratch
 def stream_release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the arriving lines of each release and table were stored or set aside."""
     warehouse = Warehouse.at_or_scratch(spark)

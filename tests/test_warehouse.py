@@ -66,8 +66,11 @@ def test_tidying_removes_only_the_scratch_folders_made_inside(spark):
     def written():
         return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
 
-    before = written()
-    with tidy_scratch():
-        inside = [written(), *run_together(spark, {"a": written, "b": written}).values()]
-        assert all(path.exists() for path in inside)
+    @tidy_scratch
+    def job():
+        paths = [written(), *run_together(spark, {"a": written, "b": written}).values()]
+        assert all(path.exists() for path in paths)
+        return paths
+
+    before, inside = written(), job()
     assert before.exists() and not any(path.exists() for path in inside)
