@@ -21,6 +21,10 @@ class FileSystem:
         found = (status.getPath().getName() for status in self._hadoop.listStatus(path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.operators.relational import report_rows
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Draft, Version
 
 _INTERCEPT = "intercept"
@@ -42,10 +43,8 @@ class LogisticModel:
             f"array_repeat(0D, {len(features)})", "CAST(id AS double)", "0.5D"
         )
         examples = counted.union(prior).repartition(1).sortWithinPartitions("pattern", "label")
-        # Reweighted least squares needs a fraction of the passes that gradient methods do.
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3
-        )
+        examples = materialize(examples, "patterns")
+        regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-3)
         fitted = regression.fit(examples.withColumn("features", array_to_vector("pattern")))
         weights = {_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients))}
         return cls({name: round(float(value), _WEIGHT_DECIMALS) for name, value in weights.items()})

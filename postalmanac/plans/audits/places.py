@@ -11,9 +11,9 @@ from postalmanac.sources.tables import Tables
 
 
 def place_mismatches(tables: Tables) -> DataFrame:
-    """Rows with a ``problem``: ``state`` or ``district``. Absent places are not vetted here.
+    """Rows with a ``problem``: ``state`` or ``district``. Absent places are no problem here.
 
-    The distinct combinations are vetted first, so only the few bad ones are joined to the rows.
+    The distinct combinations are checked first, so only the few bad ones are joined to the rows.
     """
     rows = union_all(
         tables[table].selectExpr(

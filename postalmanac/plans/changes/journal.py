@@ -15,7 +15,7 @@ def conflicts(streets: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that are invalid or do not fit the state of their street, with the ``problem``.
 
     Every valid change fixes the whole state of its street, so there is nothing to replay: a change
-    is vetted by the one before it, and a street's first change by the street table.
+    is checked against the one before it, and a street's first change against the street table.
     """
     needed = ["log_nu", *_ORDER, "operacao", "cep", "cep_ant"]
     checked = changes.select(*needed, change_fault().alias("problem"))

@@ -17,7 +17,7 @@ from postalmanac.sources.archive import (
 )
 from postalmanac.sources.files import ReleaseFolder
 from postalmanac.sources.lines import typed_table, typed_tables
-from postalmanac.sources.tables import ADDRESS_ENTRIES, read_table
+from postalmanac.sources.tables import ADDRESS_ENTRIES, RELEASE_LINES, read_on_all_cores, read_table
 
 RELEASE_STREETS_TABLE = "release_streets"
 NAME_INDEX_TABLE = "name_index"
@@ -31,7 +31,7 @@ def release_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line decoded and cut into clean fields, with no layout applied yet."""
-    return inspection.line_fields(read_archive(spark, data_dir))
+    return inspection.line_fields(read_on_all_cores(spark, data_dir, RELEASE_LINES))
 
 
 @tidy_scratch
@@ -56,17 +56,17 @@ def release_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that ought to be integers and cannot be read as such."""
-    return inspection.cast_failures(read_archive(spark, data_dir))
+    return inspection.cast_failures(read_on_all_cores(spark, data_dir, RELEASE_LINES))
 
 
 def release_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading each release: how many rows break which declared rule."""
-    return rules.rule_report(read_archive(spark, data_dir), PER_RELEASE)
+    return rules.rule_report(read_on_all_cores(spark, data_dir, RELEASE_LINES), PER_RELEASE)
 
 
 def approx_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column in every release, in which a drifting release stands out."""
-    return inspection.column_profile(read_archive(spark, data_dir))
+    return inspection.column_profile(read_on_all_cores(spark, data_dir, RELEASE_LINES))
 
 
 @tidy_scratch

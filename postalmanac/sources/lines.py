@@ -26,7 +26,7 @@ FIELD_COUNT = f"size({_RAW_FIELDS})"
 """SQL for the number of fields of a line, without the cost of cleaning them."""
 
 _DECLARATION_TYPE = (
-    "struct<name: string, position: int, is_integer: boolean, nullable: boolean, key: boolean,"
+    "struct<name: string, is_integer: boolean, nullable: boolean,"
     " length: int, domain: array<string>, target: string>"
 )
 _DECLARATIONS = json.dumps(
@@ -34,15 +34,13 @@ _DECLARATIONS = json.dumps(
         table: [
             {
                 "name": field.name,
-                "position": position,
                 "is_integer": field.is_integer,
                 "nullable": field.nullable,
-                "key": field.key,
                 "length": field.length,
                 "domain": field.domain or None,
                 "target": field.references,
             }
-            for position, field in enumerate(LAYOUTS[table].fields)
+            for field in LAYOUTS[table].fields
         ]
         for table in DELIVERED_TABLES
     }

@@ -14,7 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from postalmanac.filesystem import FileSystem
 from postalmanac.layouts import LAYOUTS, LOCALITY_RANGES, SECTIONS, SOURCE_TABLES, STREETS
+from postalmanac.operators.relational import spread
 
 Tables = dict[str, DataFrame]
 
@@ -26,6 +28,8 @@ ADDRESS_ENTRIES = "address_entries"
 STAGED_TABLES = (*SOURCE_TABLES, LOCALITY_RANGES, SECTIONS)
 """The directory tables that a data folder holds typed, but unchecked."""
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -63,9 +67,25 @@ SCHEMAS = {
 }
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    path = _path(data_dir, name)
+    return FileSystem(spark, path).size(path)
+
+
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work per row. Only one too small to split that far is shuffled."""
+    rows = read_table(spark, data_dir, name)
+    enough = spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    return spread(rows) if table_bytes(spark, data_dir, name) < enough else rows
 
 
 def read_tables(

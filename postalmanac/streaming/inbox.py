@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postalmanac.sinks.scratch import scratch_folder
-from postalmanac.sources.tables import SCHEMAS, read_table
+from postalmanac.sources.tables import SCHEMAS, read_table, table_bytes
+
+_SMALLEST_FILE_BYTES = 2**18
+_LARGEST_FILE_BYTES = 2**27
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -27,6 +30,10 @@ def replay_table(
     rows = read_table(spark, data_dir, table)
     arrival = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
     inbox = scratch_folder(spark, "inbox")
-    n_files = n_batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / n_batches)
-    rows.repartitionByRange(n_files, *arrival).write.parquet(inbox)
-    start(read_inbox(spark, inbox, table, n_files // n_batches)).awaitTermination()
+    # A file for each core, unless that would make the files tiny or huge.
+    batch_bytes = table_bytes(spark, data_dir, table) / n_batches
+    file_bytes = batch_bytes / spark.sparkContext.defaultParallelism
+    file_bytes = min(max(file_bytes, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES)
+    files_per_batch = math.ceil(batch_bytes / file_bytes) or 1
+    rows.repartitionByRange(n_batches * files_per_batch, *arrival).write.parquet(inbox)
+    start(read_inbox(spark, inbox, table, files_per_batch)).awaitTermination()
