@@ -7,7 +7,7 @@ outranks another.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def write_directory(
     name: str = UNIFIED,
     columns: Sequence[str] = CANDIDATE_COLUMNS,
 ) -> DirectoryReport:
-    """Write the directory in code order, and count the candidates in the same pass."""
+    """Write the directory in code order, and record the counts taken in that pass."""
     rulings = vet_codes(candidates, F.sum("copies").alias("n_candidates"))
     # Observed in the last stage, where Spark counts a task once even if it has to be run again.
     observation = Observation()
@@ -98,6 +98,7 @@ def write_directory(
     draft.write(name, trusted_rows(counted).select(*columns))
     counts = observation.get
     report = DirectoryReport(counts["n_candidates"], {tag: counts[tag] for tag in SOURCE_TAGS})
+    draft.properties[f"{name}.report"] = asdict(report) | {"n_rejected": report.n_rejected}
     log.info("%s: %d codes, %d candidates rejected", name, report.n_published, report.n_rejected)
     return report
 

@@ -11,7 +11,7 @@ from postalmanac.functions.codes import CODE_DIGITS, code_number, is_well_formed
 from postalmanac.functions.times import utc_day
 from postalmanac.layouts import ADDRESS_COLUMNS, LAYOUTS, UNIFIED, UNIFIED_COLUMNS
 from postalmanac.operators.intervals import covering_blocks, in_blocks
-from postalmanac.operators.relational import skew_join
+from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.plans.ranges import municipality_ranges
 from postalmanac.sinks.database import Database, is_database_url
 from postalmanac.sinks.warehouse import Warehouse
@@ -97,19 +97,24 @@ def place_by_range(
         .groupBy("cep")
         .agg(F.min("best").alias("best"))
     )
-    answered = with_addresses(distinct_requests(lookups), directory, columns=["municipio_cod_ibge"])
-    match_level = (
-        F.when(F.col("is_found"), "code")
-        .when(~is_well_formed("cep"), "malformed")
-        .when(F.isnotnull("best"), "range")
-        .otherwise("none")
+    places = union_all(
+        [
+            directory.selectExpr("cep", "'code' AS match_level", "municipio_cod_ibge"),
+            best_per_code.selectExpr(
+                "cep",
+                "'range' AS match_level",
+                "best.loc_nu AS range_loc_nu",
+                "best.mun_nu AS municipio_cod_ibge",
+            ),
+        ]
     )
-    return skew_join(answered, best_per_code, "cep", "left").select(
+    unplaced = F.when(is_well_formed("cep"), "none").otherwise("malformed")
+    return skew_join(distinct_requests(lookups), places, "cep", "left").select(
         "lookup_id",
         "cep",
-        match_level.alias("match_level"),
-        F.col("best.loc_nu").alias("range_loc_nu"),
-        F.coalesce("municipio_cod_ibge", "best.mun_nu").alias("municipio_cod_ibge"),
+        F.coalesce("match_level", unplaced).alias("match_level"),
+        "range_loc_nu",
+        "municipio_cod_ibge",
     )
 
 

@@ -143,6 +143,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._newest_seen = 0
 
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -162,7 +163,11 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest version. Tables that must fit together are read from one such object."""
-        return self.version(max(self.version_numbers(), default=0))
+        number = self._newest_seen or max(self.version_numbers(), default=0)
+        while self._files.exists(self._manifest_path(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self.version(number)
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
