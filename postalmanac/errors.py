@@ -30,9 +30,8 @@ class Violation(NamedTuple):
     n_rows: int
 
     def __str__(self) -> str:
-        return "{}({}) breaks '{}' in {} rows".format(
-            self.table_name, self.column_name, self.rule_name, self.n_rows
-        )
+        place = f"{self.table_name}({self.column_name})"
+        return f"{place} breaks the {self.rule_name} rule in {self.n_rows} row(s)"
 
 
 class BrokenRulesError(LoadError):

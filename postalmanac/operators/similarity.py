@@ -87,59 +87,72 @@ def similar_pairs(names: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     names that must share ``k`` trigrams have their two rarest shared ones among the first
     ``size - k + 2`` of each. Common words such as titles thus never bring names together.
     """
-    distinct = spread(names.select(*keys, "name").where("length(name) >= 3").distinct())
+    signed = _rare_signatures(_by_rarity(names, keys), keys, threshold)
+    a, b = (
+        signed.withColumnsRenamed({name: f"{name}_{side}" for name in ("name", "size", "reach")})
+        for side in "ab"
+    )
+
+    def is_enough(n_shared: str) -> str:
+        share = threshold / (1 + threshold)
+        return f"{n_shared} * {share.denominator} >= (size_a + size_b) * {share.numerator}"
+
+    n_shared = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
+    return (
+        skew_join(a, b, [*keys, "trigram", "partner"], exploded=True)
+        .where(f"{is_enough('least(reach_a, reach_b)')} AND name_a < name_b")
+        .groupBy(*keys, "name_a", "name_b")
+        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
+        .withColumn("n_shared", F.expr(n_shared))
+        .where(is_enough("n_shared"))
+        .withColumn("similarity", F.expr("n_shared / (size_a + size_b - n_shared)"))
+        .select(*keys, "name_a", "name_b", "similarity")
+    )
+
+
+def _by_rarity(names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct name with its trigrams and their ``count`` in the group, rarest first."""
+    distinct = spread(names.select(*keys, "name").distinct())
     trigrams = distinct.withColumn("trigram", F.expr(f"explode({_trigrams('name')})"))
     frequencies = trigrams.groupBy(*keys, "trigram").count()
-    ranked = (
+    return (
         skew_join(trigrams, frequencies, [*keys, "trigram"], exploded=True)
         .groupBy(*keys, "name")
         .agg(F.expr("sort_array(collect_list(struct(count, trigram))) AS by_rarity"))
     )
+
+
+def _rare_signatures(ranked: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """One row per name, ``trigram`` of its prefix, and rarer ``partner`` in that prefix.
+
+    ``reach`` is the most that the name can share with another if these are their two rarest shared
+    trigrams. Names too long or too short for pairs, and those that may be similar to them, also
+    sign with single trigrams, whose partner is empty.
+    """
     share, whole = threshold.numerator, threshold.denominator
-    rarest = ranked.selectExpr(
+    prefixes = ranked.selectExpr(
         *keys,
         "name",
         "size(by_rarity) AS size",
         f"(size * {share} + {whole - 1}) div {whole} AS must_share",
         "filter(slice(by_rarity, 1, size - must_share + 2), t -> t.count > 1).trigram AS rare",
     )
-    # Single trigrams sign the names that are too long or too short for pairs, and their partners.
     most = _MOST_TRIGRAMS_FOR_PAIRS
     partners = f"""concat(
         if(size <= {most}, slice(rare, 1, place), array()),
         if(size * {whole} > {most * share} OR must_share < 2, array(''), array()))"""
-    signed = (
-        materialize(rarest, "trigrams")
+    return (
+        materialize(prefixes, "trigrams")
         .selectExpr("*", "posexplode(rare) AS (place, trigram)")
         .selectExpr(
             *keys,
             "name",
             "size",
-            # The most that it can share with a name if this is their second rarest shared trigram.
             "greatest(must_share, 2) + size(rare) - place - 1 AS reach",
             "trigram",
             f"explode({partners}) AS partner",
         )
     )
-    a, b = (
-        signed.withColumnsRenamed({name: f"{name}_{side}" for name in ("name", "size", "reach")})
-        for side in "ab"
-    )
-
-    def is_enough(n_shared: str) -> str:
-        return f"{n_shared} * {whole + share} >= (size_a + size_b) * {share}"
-
-    n_shared = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
-    return (
-        skew_join(a, b, [*keys, "trigram", "partner"], exploded=True)
-        .where(f"{is_enough('least(reach_a, reach_b)')} AND name_a < name_b")
-        .groupBy(*keys, "name_a", "name_b")
-        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
-        .withColumn("n_shared", F.expr(n_shared))
-        .where(is_enough("n_shared"))
-        .withColumn("similarity", F.expr("n_shared / (size_a + size_b - n_shared)"))
-        .select(*keys, "name_a", "name_b", "similarity")
-    )
 
 
 def _trigrams(name: str) -> str:

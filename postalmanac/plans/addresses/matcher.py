@@ -22,8 +22,9 @@ from postalmanac.plans.addresses.evidence import (
     with_held_out_labels,
     with_training_labels,
 )
-from postalmanac.plans.addresses.matching import COMPARED_PARTS, nearest_names, street_codes
+from postalmanac.plans.addresses.matching import COMPARED_PARTS, nearest_names
 from postalmanac.plans.addresses.parsing import parse_lines
+from postalmanac.plans.addresses.sections import street_codes
 from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import Tables

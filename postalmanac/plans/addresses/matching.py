@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 
 from postalmanac.functions.codes import is_well_formed
 from postalmanac.operators.components import connected_components
-from postalmanac.operators.intervals import covering_blocks, enclosing_blocks, made_disjoint
-from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.operators.relational import skew_join
 from postalmanac.operators.similarity import near_names
 from postalmanac.plans.addresses.entries import compound, folded_entries
+from postalmanac.plans.addresses.sections import street_codes
 from postalmanac.plans.directory.sources import FROM_LOCALITIES, FROM_STREETS
-from postalmanac.plans.ranges import DOOR_DIGITS, door, section_doors, usable_sections
 from postalmanac.sinks.scratch import materialize
 
 COMPARED_PARTS = ("uf", "municipio", "bairro", "street")
 
-_MOST_SECTIONS_TRIED = 64
-_NO_DOOR = -1
-_NO_BLOCK = 0
-
 
 def beside_listed(typed: DataFrame, listed: DataFrame) -> DataFrame:
     """Add the ``src`` of each entry's code and its parts as ``listed_uf`` and so on, or nulls."""
@@ -46,65 +41,6 @@ def validate(entries: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def street_codes(
-    questions: DataFrame, ids: Sequence[str], options: DataFrame, sections: DataFrame
-) -> DataFrame:
-    """For each question, how many codes fit (``n_options``) and the ``lowest_cep`` of them.
-
-    A question has a ``street_key``, a house ``number`` and a ``bairro``. An option has a
-    ``street_key``, a ``bairro``, its ``cep`` and its ``log_nu``. Options whose sections do not hold
-    the number are out, and if some of the rest are in the district, only those count. A question
-    that nothing fits gets no row.
-
-    A long street has many options and many questions, and they are never paired. Options that serve
-    the same doors are counted together, and a question tries the few counts of its street. Where a
-    street has too many sections for that, they are counted per block of doors instead.
-    """
-    options = options.select("street_key", "bairro", "cep", "log_nu")
-    sectioned = usable_sections(sections).selectExpr("log_nu", "true AS is_sectioned").distinct()
-    # Every option serves a question without a number, and one without sections serves all doors.
-    whole = skew_join(options, sectioned, "log_nu", "left").selectExpr(
-        *options.columns,
-        f"{_NO_DOOR}L AS lo",
-        f"if(is_sectioned, {_NO_DOOR}, {10**DOOR_DIGITS}) AS hi",
-    )
-    doors = made_disjoint(section_doors(sections), ["log_nu"], DOOR_DIGITS)
-    stretches = materialize(skew_join(options, doors, "log_nu"), "sections")
-    crowded = (
-        stretches.groupBy("street_key")
-        .agg((F.count("*") > _MOST_SECTIONS_TRIED).alias("is_crowded"))
-        .where("is_crowded")
-    )
-    stretches = skew_join(stretches, crowded, "street_key", "left")
-    by_block = covering_blocks(stretches.where("is_crowded"), DOOR_DIGITS).drop("lo", "hi")
-    own_or_any_district = F.expr("explode(if(bairro IS NULL, array(''), array('', bairro)))")
-    counted = (
-        union_all([whole, stretches.where("is_crowded IS NULL"), by_block])
-        .fillna({"block": _NO_BLOCK})
-        .withColumn("district", own_or_any_district)
-        .groupBy("street_key", "district", "block", "lo", "hi")
-        .agg(F.count("*").alias("n"), F.min("cep").alias("cep"))
-    )
-
-    blocks = F.when(F.col("is_crowded"), enclosing_blocks(door("number"), DOOR_DIGITS))
-    probes = (
-        skew_join(questions, crowded, "street_key", "left")
-        .withColumn("block", F.explode(F.array_append(F.coalesce(blocks, F.array()), _NO_BLOCK)))
-        .withColumn("door", F.expr(f"coalesce({door('number')}, {_NO_DOOR})"))
-        .select(*ids, "street_key", "block", "door", own_or_any_district.alias("district"))
-    )
-    in_district = "FILTER (WHERE district != '')"
-    return (
-        skew_join(probes, counted, ["street_key", "district", "block"], exploded=True)
-        .where(f"block != {_NO_BLOCK} OR door BETWEEN lo AND hi")
-        .groupBy(*ids)
-        .agg(
-            F.expr(f"coalesce(sum(n) {in_district}, sum(n)) AS n_options"),
-            F.expr(f"coalesce(min(cep) {in_district}, min(cep)) AS lowest_cep"),
-        )
-    )
-
-
 def find_codes(entries: DataFrame, listed: DataFrame, sections: DataFrame) -> DataFrame:
     """Each entry's code by its street, or else by its town; null unless exactly one fits."""
     street_key = compound("town", "street")

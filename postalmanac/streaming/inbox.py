@@ -1,12 +1,10 @@
 """A folder into which Parquet files are delivered, as a stream."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from postalmanac.sinks.scratch import scratch_folder
+from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import SCHEMAS, read_table, table_bytes
 
 _SMALLEST_FILE_BYTES = 2**18
@@ -19,21 +17,22 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    n_batches: int = 3,
-) -> None:
-    """Backfill a streaming job from a logged table, in batches by order of arrival."""
-    rows = read_table(spark, data_dir, table)
-    arrival = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
-    inbox = scratch_folder(spark, "inbox")
+def replayed(warehouse: Warehouse, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
+    """A logged table as a stream of several batches, cut by order of arrival.
+
+    The batches' files are kept in the warehouse and made only once, so that a stopped replay finds
+    the same files when it is started again.
+    """
+    spark, name = warehouse.spark, f"replayed_{table}"
     # A file for each core, unless that would make the files tiny or huge.
     batch_bytes = table_bytes(spark, data_dir, table) / n_batches
     file_bytes = batch_bytes / spark.sparkContext.defaultParallelism
     file_bytes = min(max(file_bytes, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES)
     files_per_batch = math.ceil(batch_bytes / file_bytes) or 1
-    rows.repartitionByRange(n_batches * files_per_batch, *arrival).write.parquet(inbox)
-    start(read_inbox(spark, inbox, table, files_per_batch)).awaitTermination()
+
+    if name not in warehouse.current().tables:
+        rows = read_table(spark, data_dir, table)
+        arrival = [column for column in ("received_at", rows.columns[0]) if column in rows.columns]
+        warehouse.publish(name, rows.repartitionByRange(n_batches * files_per_batch, *arrival))
+    (folder,) = warehouse.current().folders(name)
+    return read_inbox(spark, folder, table, files_per_batch)

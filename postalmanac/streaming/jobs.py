@@ -1,11 +1,9 @@
 """Backfills: each replays a logged table of a data folder through a streaming job.
 
-They fill a new warehouse in scratch space and return its table. To follow live input, give the job
-a stream of your own and a lasting warehouse.
+A backfill that was stopped goes on from its last batch when it is run again with the same
+``target``. To follow live input, give the streaming job a stream of your own instead.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmanac.layouts import STREETS, UNIFIED_COLUMNS
@@ -15,53 +13,61 @@ from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import LOOKUPS, RELEASE_LINES, STREET_CHANGES, read_table
 from postalmanac.streaming import ingest, lookups
-from postalmanac.streaming.inbox import replay_table
+from postalmanac.streaming.inbox import replayed
 
 
 @tidy_scratch
-def stream_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_enrich(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """One answer for every request in the stream of lookups."""
-    warehouse = Warehouse.at_or_scratch(spark)
+    warehouse = Warehouse.at_or_scratch(spark, target)
     directory = staged_directory(spark, data_dir, *UNIFIED_COLUMNS)
-    job = partial(lookups.answer_lookups, directory=directory, warehouse=warehouse)
-    replay_table(spark, data_dir, LOOKUPS, job)
+    requests = replayed(warehouse, data_dir, LOOKUPS)
+    lookups.answer_lookups(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.ANSWERS_TABLE)
 
 
 @tidy_scratch
-def stream_lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_hit_rate(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The share of each hour's lookups that the directory could answer."""
-    warehouse = Warehouse.at_or_scratch(spark)
+    warehouse = Warehouse.at_or_scratch(spark, target)
     directory = staged_directory(spark, data_dir, "cep")
-    job = partial(lookups.track_hit_rate, directory=directory, warehouse=warehouse)
-    replay_table(spark, data_dir, LOOKUPS, job)
+    requests = replayed(warehouse, data_dir, LOOKUPS)
+    lookups.track_hit_rate(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.HIT_RATE_TABLE)
 
 
 @tidy_scratch
-def stream_unknown_code_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unknown_code_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Unknown codes that three callers want on one day, so the directory may be out of date."""
-    warehouse = Warehouse.at_or_scratch(spark)
+    warehouse = Warehouse.at_or_scratch(spark, target)
     directory = staged_directory(spark, data_dir, "cep")
-    job = partial(lookups.raise_unknown_code_alerts, directory=directory, warehouse=warehouse)
-    replay_table(spark, data_dir, LOOKUPS, job)
+    requests = replayed(warehouse, data_dir, LOOKUPS)
+    lookups.raise_unknown_code_alerts(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.ALERTS_TABLE)
 
 
-@tidy_scratch
-def stream_street_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_street_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The street table after the stream of changes, with a marker for each deleted street."""
-    warehouse = Warehouse.at_or_scratch(spark)
+    warehouse = Warehouse.at_or_scratch(spark, target)
     create_street_table(warehouse, read_table(spark, data_dir, STREETS))
-    job = partial(ingest.upsert_streets, warehouse=warehouse)
-    replay_table(spark, data_dir, STREET_CHANGES, job)
+    changes = replayed(warehouse, data_dir, STREET_CHANGES)
+    ingest.upsert_streets(changes, warehouse).awaitTermination()
     return warehouse.read(STREET_TABLE).drop("changed_at")
 
 
-@tidy_scratch
-def stream_release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """How many of the arriving lines of each release and table were stored or set aside."""
-    warehouse = Warehouse.at_or_scratch(spark)
-    job = partial(ingest.ingest_release_lines, warehouse=warehouse)
-    replay_table(spark, data_dir, RELEASE_LINES, job)
+    warehouse = Warehouse.at_or_scratch(spark, target)
+    lines = replayed(warehouse, data_dir, RELEASE_LINES)
+    ingest.ingest_release_lines(lines, warehouse).awaitTermination()
     return ingest.received_counts(warehouse.current())

@@ -4,7 +4,7 @@ import pytest
 
 from postalmanac.layouts import SOURCE_TABLES
 from postalmanac.operators.relational import repeat_rows, skew_join
-from postalmanac.plans.addresses.matching import street_codes
+from postalmanac.plans.addresses.sections import street_codes
 from postalmanac.plans.audits.numbering import range_overlaps, section_overlaps
 from postalmanac.plans.directory.reports import source_counts
 from tests.support import final_plan, rows_of, settings, table

@@ -12,9 +12,10 @@ from postalmanac.plans.changes import streets
 from postalmanac.plans.changes.jobs import street_delta_merge
 from postalmanac.plans.directory.build import staged_directory
 from postalmanac.sinks.scratch import ScratchTable
+from postalmanac.sinks.warehouse import Draft
 from postalmanac.sources.tables import read_table
 from postalmanac.statements import statement
-from postalmanac.streaming import ingest, lookups
+from postalmanac.streaming import ingest, jobs, lookups
 from postalmanac.streaming.inbox import read_inbox
 from tests.support import ask_duckdb, bag
 
@@ -24,6 +25,10 @@ WHERE changed_at IS NULL OR coalesce(operacao, '') NOT IN ('INS', 'UPD', 'DEL')
 """
 
 
+def crash(*_):
+    raise ConnectionError("made-up crash")
+
+
 @pytest.fixture
 def folder(data_folders):
     return data_folders["dirty"]
@@ -33,9 +38,6 @@ def folder(data_folders):
 def run_roughly(spark, folder, tmp_path, monkeypatch):
     """Feeds a job in two deliveries. It dies after publishing the first, before Spark notes it."""
 
-    def crash(_):
-        raise ConnectionError("made-up crash")
-
     def run(job, name, overlap=0):
         rows = pyarrow.parquet.read_table(f"{folder}/{name}.parquet")
         rows = rows.take(random.Random(4).sample(range(len(rows)), len(rows)))
@@ -88,3 +90,21 @@ def test_street_changes_by_stream_and_again_as_a_batch(spark, warehouse, folder,
     assert bag(again) == bag(ask_duckdb(folder, statement("street_delta_merge")))
     set_aside = warehouse.read(streets.INVALID_CHANGES_TABLE).select("change_id")
     assert bag(set_aside) == bag(ask_duckdb(folder, INVALID_CHANGES))
+
+
+def test_a_backfill_that_dies_within_a_batch_is_resumed(spark, warehouse, folder, monkeypatch):
+    append = Draft.append
+
+    def append_then_crash(draft, name, rows):
+        append(draft, name, rows)
+        if len(draft.folders(name)) == 2:
+            crash()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(Draft, "append", append_then_crash)
+        jobs.stream_lookup_enrich(spark, folder, warehouse.root)
+    (first_batch,) = warehouse.current().folders(lookups.ANSWERS_TABLE)
+
+    answers = jobs.stream_lookup_enrich(spark, folder, warehouse.root)
+    assert bag(answers) == bag(ask_duckdb(folder, statement("stream_lookup_enrich")))
+    assert first_batch in warehouse.current().folders(lookups.ANSWERS_TABLE)
