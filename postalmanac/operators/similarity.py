@@ -4,9 +4,10 @@ Both joins are exact: they give names *signatures* such that similar names are c
 one, equi-join on those, and measure only the names that met.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +17,48 @@ from postalmanac.sinks.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 5
+_FEW_NAMES = 128
 
 # Up to this many trigrams a name is signed by pairs of trigrams; beyond, pairs would be too many.
 _MOST_TRIGRAMS_FOR_PAIRS = 64
 
 
+class _Cut(NamedTuple):
+    """Two runs of segments that a signature leaves out, and how much edits have grown each."""
+
+    first_start: int
+    first_end: int
+    second_start: int
+    second_end: int
+    first_growth: int = 0
+    second_growth: int = 0
+
+
+_TWO_SEGMENTS = [_Cut(i, i + 1, j, j + 1) for i, j in combinations(range(_SEGMENTS), MAX_EDITS)]
+_EVERYTHING = [_Cut(0, 0, 0, _SEGMENTS)]
+
+
 def near_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``known_name`` within two edits of a ``typed_name`` with the same keys.
 
     Gives the distinct pairs with their ``n_edits``. A known name is cut into five segments, of
     which two edits leave at least three intact. Its signatures are what remains when any two are
-    left out. A typed name tries each place where those three could have been shifted to.
+    left out. A typed name tries each place where those three could have been shifted to. In a group
+    with few known names all that would cost more than it saves, and the length alone is signed.
     """
-    left_out = list(combinations(range(_SEGMENTS), MAX_EDITS))
-    unshifted = [(i, j, 0, 0) for i, j in left_out]
-    signed_known = _signed(known.select(*keys, "known_name"), "known_name", unshifted)
-    signed_typed = _signed(typed.select(*keys, "typed_name"), "typed_name", _shifts(left_out))
+    typed = typed.select(*keys, "typed_name").dropna().distinct()
+    known = known.select(*keys, "known_name").dropna().distinct()
+    few = known.groupBy(*keys).agg(F.expr(f"count(*) <= {_FEW_NAMES} AS has_few"))
+
+    def signed(names: DataFrame, name: str, tried: Callable[[list[_Cut]], list[_Cut]]) -> DataFrame:
+        sized = skew_join(names, few, keys) if keys else names.withColumn("has_few", F.lit(False))
+        cuts = f"if(has_few, {_as_array(tried(_EVERYTHING))}, {_as_array(tried(_TWO_SEGMENTS))})"
+        by_cut = spread(sized).selectExpr("*", f"inline({cuts}) AS ({', '.join(_Cut._fields)})")
+        return by_cut.selectExpr(*keys, name, f"{_signature(name)} AS signature")
+
+    sides = signed(typed, "typed_name", _with_growth), signed(known, "known_name", list)
     return (
-        skew_join(signed_typed, signed_known, ["signature", *keys], exploded=True)
+        skew_join(*sides, ["signature", *keys], exploded=True)
         .withColumn("n_edits", F.levenshtein("typed_name", "known_name", MAX_EDITS))
         .where("n_edits >= 0")
         .drop("signature")
@@ -41,41 +66,35 @@ def near_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def _shifts(left_out: Sequence[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """The two edited segments with how much each may have grown.
+def _with_growth(cuts: list[_Cut]) -> list[_Cut]:
+    """Each cut with every way in which its runs may have grown or shrunk.
 
-    For neighbours only the sum matters, and that also covers two edits in a single segment.
+    For adjoining runs only the sum matters, and that also covers two edits in a single one.
     """
     one_edit_each = list(product((-1, 0, 1), repeat=2))
     together = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
     return [
-        (i, j, *growth)
-        for i, j in left_out
-        for growth in (together if j == i + 1 else one_edit_each)
+        cut._replace(first_growth=first, second_growth=second)
+        for cut in cuts
+        for first, second in (together if cut.first_end == cut.second_start else one_edit_each)
     ]
 
 
-def _signed(names: DataFrame, name: str, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per distinct name and cut, with a hash of the three segments that the cut keeps."""
-    cut_rows = ", ".join(f"struct{cut}" for cut in cuts)
-    return (
-        spread(names.dropna().distinct())
-        .selectExpr("*", f"inline(array({cut_rows})) AS (i, j, growth_i, growth_j)")
-        .selectExpr(
-            "*",
-            f"length({name}) - growth_i - growth_j AS size",
-            f"size * i div {_SEGMENTS} AS i_start",
-            f"size * (i + 1) div {_SEGMENTS} AS i_end",
-            f"size * j div {_SEGMENTS} AS j_start",
-            f"size * (j + 1) div {_SEGMENTS} AS j_end",
-        )
-        .selectExpr(
-            *names.columns,
-            f"""xxhash64(size, i, j, left({name}, i_start),
-                         substr({name}, i_end + growth_i + 1, j_start - i_end),
-                         right({name}, size - j_end)) AS signature""",
-        )
+def _as_array(cuts: list[_Cut]) -> str:
+    return f"array({', '.join(f'struct{tuple(cut)}' for cut in cuts)})"
+
+
+def _signature(name: str) -> str:
+    """SQL for a hash of a cut, of the name's length before the edits, and of what the cut keeps."""
+    size = f"(length({name}) - first_growth - second_growth)"
+    first_start, first_end, second_start, second_end = (
+        f"({size} * {border} div {_SEGMENTS})" for border in _Cut._fields[:4]
     )
+    return f"""xxhash64(
+        first_start, second_start, {size},
+        left({name}, {first_start}),
+        substr({name}, {first_end} + first_growth + 1, {second_start} - {first_end}),
+        right({name}, {size} - {second_end}))"""
 
 
 def similar_pairs(names: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:

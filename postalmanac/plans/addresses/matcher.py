@@ -177,7 +177,7 @@ def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> Data
     # A misspelled street type is taken for part of the name, so the rest is tried by itself too.
     readings = F.array("street", F.when(F.col("may_hide_type"), _without_first_word("street")))
     tries = typed.withColumn("typed_name", F.explode(readings)).where("typed_name IS NOT NULL")
-    corrections = nearest_names(tries, known, ["municipio"])
+    corrections = materialize(nearest_names(tries, known, ["municipio"]), "corrections")
     tries = skew_join(tries, corrections, ["municipio", "typed_name"], "left").withColumn(
         "known_name", F.coalesce("known_name", "typed_name")
     )
@@ -195,4 +195,4 @@ def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> Data
         known.select("bairro", "cep", "log_nu", keyed),
         sections,
     )
-    return found.withColumnRenamed("lowest_cep", "cep")
+    return materialize(found.withColumnRenamed("lowest_cep", "cep"), "streets")

@@ -39,6 +39,8 @@ def edit_distance(a, b):
 
 def test_no_name_within_two_edits_is_missed(spark):
     names = families_of_names(1, "ab ç", range(24))
+    sizes = Counter(group for group, _ in names)
+    assert sizes[2] < 100 and sizes[1] > 150, "both ways of signing must be tried"
     expected = Counter(
         (group, typed, known, distance)
         for group, typed in names
