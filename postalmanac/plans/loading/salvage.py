@@ -17,7 +17,7 @@ from postalmanac.plans.releases.rules import with_line_faults
 from postalmanac.sinks.scratch import materialize, tidy_scratch
 from postalmanac.sinks.warehouse import Version, Warehouse
 from postalmanac.sources.files import ReleaseFolder
-from postalmanac.sources.lines import line_text, typed_table
+from postalmanac.sources.lines import line_text, typed_rows
 from postalmanac.sources.tables import Tables
 
 QUARANTINE_TABLE = "quarantined_lines"
@@ -68,8 +68,8 @@ def _triage(folder: ReleaseFolder) -> Tables:
     """
 
     def convert(table: str) -> DataFrame:
-        lines = with_line_faults(folder.lines([table])).withColumn("line_text", line_text())
-        return materialize(typed_table(lines, table, _ORIGIN), table)
+        lines = with_line_faults(folder.lines(table)).withColumn("line_text", line_text())
+        return materialize(typed_rows(lines, table, _ORIGIN), table)
 
     tables = run_together(folder.spark, {table: partial(convert, table) for table in SOURCE_TABLES})
     ids = union_all(

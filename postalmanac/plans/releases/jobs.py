@@ -16,7 +16,7 @@ from postalmanac.sources.archive import (
     restore_releases,
 )
 from postalmanac.sources.files import ReleaseFolder
-from postalmanac.sources.lines import typed_table, typed_tables
+from postalmanac.sources.lines import typed_rows, typed_tables
 from postalmanac.sources.tables import ADDRESS_ENTRIES, RELEASE_LINES, read_on_all_cores, read_table
 
 RELEASE_STREETS_TABLE = "release_streets"
@@ -41,11 +41,11 @@ def release_read_streets(
     """Restore all releases and store their street files as one table that names each row's file."""
     archive = read_archive(spark, data_dir)
     street_lines = [
-        ReleaseFolder.at(spark, folder).lines([STREETS]).withColumn("released_on", F.lit(day))
+        ReleaseFolder.at(spark, folder).lines(STREETS).withColumn("released_on", F.lit(day))
         for day, folder in restore_releases(archive).items()
     ]
-    lines = union_all(street_lines) if street_lines else archive
-    streets = typed_table(lines, STREETS, ["released_on", "file_name"])
+    lines = union_all(street_lines) if street_lines else archive.limit(0)
+    streets = typed_rows(lines, STREETS, ["released_on", "file_name"])
     return Warehouse.at_or_scratch(spark, target).publish(RELEASE_STREETS_TABLE, streets)
 
 

@@ -78,12 +78,12 @@ def field_integer(field: str) -> str:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``table_name`` and ``fields`` (stripped, null if empty), and drop stray files."""
+    """Add ``fields`` (stripped, null if empty) and the ``table_name``; drop stray files."""
+    if "table_name" not in lines.columns:
+        lines = lines.withColumn("table_name", table_of_file())
     stripped = f"transform({_RAW_FIELDS}, raw -> btrim(raw, '{_PADDING}'))"
-    return (
-        lines.withColumn("table_name", table_of_file())
-        .where("table_name IS NOT NULL AND line_bytes IS NOT NULL")
-        .selectExpr("*", f"transform({stripped}, field -> nullif(field, '')) AS fields")
+    return lines.where("table_name IS NOT NULL AND line_bytes IS NOT NULL").selectExpr(
+        "*", f"transform({stripped}, field -> nullif(field, '')) AS fields"
     )
 
 
@@ -97,10 +97,10 @@ def cells(split: DataFrame, keep: Sequence[str] = (), with_first: str = "NULL")
     return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value, of_line)")
 
 
-def typed_table(
+def typed_rows(
     lines: DataFrame, table: str, keep: Sequence[str] = (), mark_given: bool = False
 ) -> DataFrame:
-    """The lines of one table's files as typed rows, after the columns to ``keep``.
+    """Lines that all belong to one table as typed rows, after the columns to ``keep``.
 
     Fields go to columns by position. Surplus ones are dropped; missing ones and unreadable
     integers become null. To tell those two apart, ``mark_given`` adds ``<column>_given`` for each
@@ -113,11 +113,12 @@ def typed_table(
         values.append(f"{value} AS {field.name}")
         if mark_given and field.is_integer:
             values.append(f"({text} != '') IS TRUE AS {field.name}_given")
-    return (
-        lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL")
-        .selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields")
-        .selectExpr(*keep, *values)
-    )
+    return lines.selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields").selectExpr(*keep, *values)
+
+
+def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Pick one table's lines by their file names, and type them."""
+    return typed_rows(lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL"), table, keep)
 
 
 def typed_tables(lines: DataFrame, tables: Iterable[str], keep: Sequence[str] = ()) -> Tables:

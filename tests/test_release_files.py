@@ -64,4 +64,9 @@ def test_a_long_file_is_restored_in_parts_and_read_under_its_name(spark):
     rows = [(n, DAY, name, b"%d" % n) for n in range(100)]
     folder = restore_releases(table(spark, "release_lines", rows), lines_per_part=10)[DAY]
     assert (Path(urlparse(folder).path) / name).is_dir()
-    assert bag(ReleaseFolder.at(spark, folder).lines()) == Counter(row[2:] for row in rows)
+    lines = ReleaseFolder.at(spark, folder).lines("log_logradouro")
+    assert bag(lines.select("file_name", "line_bytes")) == Counter(row[2:] for row in rows)
+
+
+def test_a_table_without_files_is_empty(spark, tmp_path):
+    assert not bag(ReleaseFolder.at(spark, str(tmp_path)).lines("log_logradouro"))
