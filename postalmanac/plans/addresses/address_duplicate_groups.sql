@@ -4,8 +4,10 @@ WITH RECURSIVE entries AS (
 links AS (
     SELECT a.address_id AS here, b.address_id AS there
     FROM entries a JOIN entries b USING (number, uf, municipio, street)
-    UNION SELECT a.address_id, b.address_id FROM entries a JOIN entries b USING (number, code, street)
-    UNION SELECT a.address_id, b.address_id FROM entries a JOIN entries b USING (number, code, bairro)
+    UNION SELECT a.address_id, b.address_id FROM entries a JOIN entries b
+        USING (number, code, street)
+    UNION SELECT a.address_id, b.address_id FROM entries a JOIN entries b
+        USING (number, code, bairro)
 ),
 connected AS (
     SELECT address_id, address_id AS member FROM entries

@@ -17,5 +17,6 @@ options AS (
 SELECT address_id, coalesce(min(match_level), 'none') AS match_level, count(o.cep) AS n_options,
        if(n_options = 1, min(o.cep), NULL) AS cep
 FROM entries
-LEFT JOIN (FROM options QUALIFY rank = min(rank) OVER (PARTITION BY address_id)) o USING (address_id)
+LEFT JOIN (FROM options QUALIFY rank = min(rank) OVER (PARTITION BY address_id)) o
+    USING (address_id)
 GROUP BY address_id

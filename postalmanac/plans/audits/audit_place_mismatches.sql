@@ -4,7 +4,8 @@ WITH placed AS (
         FROM log_bairro
         UNION ALL SELECT 'log_logradouro', log_nu, loc_nu, ufe_sg, bai_nu_ini FROM log_logradouro
         UNION ALL SELECT 'log_cpc', cpc_nu, loc_nu, ufe_sg, NULL FROM log_cpc
-        UNION ALL SELECT 'log_grande_usuario', gru_nu, loc_nu, ufe_sg, bai_nu FROM log_grande_usuario
+        UNION ALL SELECT 'log_grande_usuario', gru_nu, loc_nu, ufe_sg, bai_nu
+            FROM log_grande_usuario
         UNION ALL SELECT 'log_unid_oper', uop_nu, loc_nu, ufe_sg, bai_nu FROM log_unid_oper
     ) SEMI JOIN log_localidade USING (loc_nu)
 )

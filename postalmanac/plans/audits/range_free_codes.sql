@@ -3,7 +3,8 @@ WITH ranges AS (
     FROM (${usable_locality_ranges}) WHERE loc_tipo_faixa = 'T'
 ),
 used AS (
-    SELECT DISTINCT try_cast(cep AS bigint) AS stop FROM (${coded_rows}) WHERE cep SIMILAR TO '[0-9]{8}'
+    SELECT DISTINCT try_cast(cep AS bigint) AS stop FROM (${coded_rows})
+        WHERE cep SIMILAR TO '[0-9]{8}'
 ),
 -- A run of free codes, empty or not, ends before each used code and at the end of the range.
 runs AS (

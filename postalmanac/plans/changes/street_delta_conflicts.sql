@@ -9,7 +9,8 @@ replayed AS (
     SELECT *, lag(change_id) OVER in_order AS previous_change_id,
            lag(if(operacao = 'DEL', NULL, [cep]), 1, first_codes) OVER in_order AS codes
     FROM changes
-    LEFT JOIN (SELECT log_nu, list(cep) AS first_codes FROM log_logradouro GROUP BY ALL) USING (log_nu)
+    LEFT JOIN (SELECT log_nu, list(cep) AS first_codes FROM log_logradouro GROUP BY ALL)
+        USING (log_nu)
     WHERE fault IS NULL
     WINDOW in_order AS (PARTITION BY log_nu ORDER BY changed_at, change_id)
 )

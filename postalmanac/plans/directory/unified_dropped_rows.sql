@@ -19,7 +19,8 @@ SELECT * FROM (
     UNION ALL
     SELECT 'log_localidade', loc_nu, cep,
            CASE WHEN loc_nu_sub IS NULL THEN if(mun_nu IS NULL, 'no_municipality_code', NULL)
-                WHEN NOT EXISTS (FROM log_localidade p WHERE p.loc_nu = l.loc_nu_sub) THEN 'no_parent'
+                WHEN NOT EXISTS (FROM log_localidade p WHERE p.loc_nu = l.loc_nu_sub)
+                    THEN 'no_parent'
                 WHEN NOT EXISTS (FROM log_localidade p
                                  WHERE p.loc_nu = l.loc_nu_sub AND p.mun_nu IS NOT NULL)
                     THEN 'no_municipality_code'

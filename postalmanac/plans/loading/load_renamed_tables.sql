@@ -1,6 +1,7 @@
 WITH names AS (
     SELECT DISTINCT table_name,
-           CASE table_name WHEN 'cep_unificado' THEN 'postal_codes' WHEN 'log_localidade' THEN 'places'
+           CASE table_name WHEN 'cep_unificado' THEN 'postal_codes'
+               WHEN 'log_localidade' THEN 'places'
                 WHEN 'log_logradouro' THEN 'streets' ELSE table_name END AS stored_name
     FROM (${loaded_columns})
 )

@@ -11,7 +11,8 @@ presence AS (
     FROM records
     GROUP BY ALL
 )
-SELECT table_name, count(*) FILTER (is_before) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+SELECT table_name, count(*) FILTER (is_before) AS rows_before,
+    count(*) FILTER (is_after) AS rows_after,
        count(*) FILTER (is_before AND NOT is_after) AS rows_removed,
        count(*) FILTER (is_after AND NOT is_before) AS rows_added
 FROM (SELECT DISTINCT table_name FROM (${loaded_columns}))

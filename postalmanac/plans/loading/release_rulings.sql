@@ -10,6 +10,7 @@ SELECT released_on, row_number() OVER (ORDER BY released_on) AS release_no, is_c
            AS has_sound_sources,
        is_complete AND released_on NOT IN (SELECT released_on FROM broken) AS is_all_sound
 FROM (
-    SELECT released_on, released_on IN (SELECT released_on FROM (${complete_releases})) AS is_complete
+    SELECT released_on, released_on IN (SELECT released_on FROM (${complete_releases}))
+        AS is_complete
     FROM (SELECT DISTINCT released_on FROM release_lines)
 )

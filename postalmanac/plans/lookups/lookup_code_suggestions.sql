@@ -11,7 +11,8 @@ slips AS (
     FROM missing, range(1, 8) AS places(i)
 )
 SELECT s.cep, suggested_cep,
-       row_number() OVER (PARTITION BY s.cep ORDER BY coalesce(a.n_lookups, 0) DESC, suggested_cep)::int
+       row_number() OVER (PARTITION BY s.cep
+           ORDER BY coalesce(a.n_lookups, 0) DESC, suggested_cep)::int
            AS place,
        slip, coalesce(a.n_lookups, 0) AS n_lookups
 FROM slips s

@@ -7,7 +7,8 @@ WITH answered AS (
     WHERE asked_at IS NOT NULL
 )
 SELECT week_start, uf, municipio_cod_ibge, count(*) AS n_lookups, count(DISTINCT cep) AS n_codes,
-       count(DISTINCT caller_id) AS n_callers, first(cep ORDER BY code_lookups DESC, cep) AS top_cep,
+       count(DISTINCT caller_id) AS n_callers, first(cep ORDER BY code_lookups DESC, cep)
+           AS top_cep,
        count(*) / max(state_lookups) AS state_share
 FROM answered
 GROUP BY ALL

@@ -20,11 +20,13 @@ paired AS (
     LEFT JOIN all_rows m
         ON m.released_on = i.released_on AND m.table_name = main_table AND m.v[1] = i.id
     LEFT JOIN ranges o
-        ON o.released_on = i.released_on AND o.table_name = outer_table AND o.id = m.v[parent_column]
+        ON o.released_on = i.released_on AND o.table_name = outer_table
+            AND o.id = m.v[parent_column]
 )
 SELECT released_on, kind, id::bigint AS owner_id, cep_ini, cep_fim,
        (hi - lo + 1 - sum(if(outer_lo IS NULL, 0, greatest(
-           least(hi, outer_hi) - greatest(lo, outer_lo, covered_to + 1) + 1, 0))))::bigint AS n_outside,
+           least(hi, outer_hi) - greatest(lo, outer_lo, covered_to + 1) + 1, 0))))::bigint
+               AS n_outside,
        count(outer_lo) > 0 AS has_outer
 FROM paired
 GROUP BY released_on, kind, id, cep_ini, cep_fim, lo, hi

@@ -4,9 +4,11 @@ log_localidade AS (
     SELECT v[1]::bigint AS loc_nu, v[2] AS ufe_sg, v[3] AS loc_no, v[4] AS cep,
            v[7]::bigint AS loc_nu_sub, v[9]::bigint AS mun_nu
     FROM own WHERE table_name = 'log_localidade'),
-log_bairro AS (SELECT v[1]::bigint AS bai_nu, v[4] AS bai_no FROM own WHERE table_name = 'log_bairro'),
+log_bairro AS (SELECT v[1]::bigint AS bai_nu, v[4] AS bai_no FROM own
+    WHERE table_name = 'log_bairro'),
 log_logradouro AS (
-    SELECT v[1]::bigint AS log_nu, v[2] AS ufe_sg, v[3]::bigint AS loc_nu, v[4]::bigint AS bai_nu_ini,
+    SELECT v[1]::bigint AS log_nu, v[2] AS ufe_sg, v[3]::bigint AS loc_nu,
+        v[4]::bigint AS bai_nu_ini,
            v[6] AS log_no, v[8] AS cep, v[9] AS tlo_tx, v[10] AS log_sta_tlo
     FROM own WHERE table_name = 'log_logradouro'),
 log_cpc AS (

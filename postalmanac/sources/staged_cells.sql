@@ -2,7 +2,8 @@
 WITH all_rows AS (
     SELECT row_number() OVER () AS row_no, *
     FROM (
-        SELECT 'log_localidade' AS table_name, [UNPACK(COLUMNS(*)::varchar)] AS v FROM log_localidade
+        SELECT 'log_localidade' AS table_name, [UNPACK(COLUMNS(*)::varchar)] AS v
+            FROM log_localidade
         UNION ALL SELECT 'log_bairro', [UNPACK(COLUMNS(*)::varchar)] FROM log_bairro
         UNION ALL SELECT 'log_logradouro', [UNPACK(COLUMNS(*)::varchar)] FROM log_logradouro
         UNION ALL SELECT 'log_cpc', [UNPACK(COLUMNS(*)::varchar)] FROM log_cpc

@@ -58,7 +58,7 @@ def _id(dice: random.Random, table: str) -> int:
 
 
 def _code(dice: random.Random, spread: int = 300) -> str:
-    """Mostly a code near a round number, where ranges split into the most blocks."""
+    """Mostly a code near a power of ten, where ranges split into the most blocks."""
     if dice.random() < 0.08:
         return dice.choice(_ODD_CODES)
     if dice.random() < 0.03:
