@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.functions.text import WHITE_SPACE, empty_to_null, fold, to_integer
-from postalmanac.operators.relational import skew_join, spread
+from postalmanac.operators.relational import skew_join, spread, union_all
+from postalmanac.sinks.scratch import materialize
+
+_LONGEST_TYPE = 36
 
 _NUMBER_WORD = r"(?:n[º°o.]{0,2}|n[uú]mero|num\.?) ?"
 _NO_NUMBER = r"(?:s/?n[º°o]?|sem n[uú]mero)(?![\p{L}\d])"
@@ -51,19 +54,62 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
     the name, and for a comma or "nº" that announces that door; of equals the shortest name wins.
     """
     line = F.trim(F.regexp_replace(F.coalesce("endereco", F.lit("")), f"[{WHITE_SPACE}]+", " "))
-    lines = (
-        spread(entries.select("address_id", line.alias("line")).distinct())
-        .withColumn("spelling", fold(F.regexp_extract("line", r"\A([^ .,]+)[ .]+[^ .,]", 1)))
+    lines = spread(entries.select("address_id", line.alias("line")).distinct())
+    types = materialize(street_types(streets), "types")
+    readings = _with_possible_ends(_with_possible_types(lines, types))
+    known = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
+    parts = ("street_type", "street_name", "rest", "is_known_street")
+    best = (
+        skew_join(readings, known.distinct(), "name_key", "left")
+        .fillna(False)
+        .where("is_known_street OR NOT is_guess")
+        .withColumn("reading", F.struct(_score(), ~F.col("is_guess"), -F.col("n_pieces"), *parts))
+        .groupBy("address_id")
+        .agg(F.max("reading").alias("best"))
+    )
+    return best.select(
+        "address_id",
+        "best.street_type",
+        empty_to_null("best.street_name").alias("street_name"),
+        to_integer(F.regexp_extract("best.rest", _AFTER_STREET, 1)).alias("house_number"),
+        empty_to_null(F.regexp_extract("best.rest", _AFTER_STREET, 2)).alias("extras"),
+        "best.is_known_street",
     )
+
+
+def _with_possible_types(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """Take the ``street_type`` off each ``line`` that begins with one.
+
+    A first word that is one slip away from a type gives a further reading, marked ``is_guess``.
+    """
     after_type = F.regexp_replace("line", r"\A[^ .,]+[ .]+", "")
-    readings = (
-        skew_join(lines, street_types(streets), "spelling", "left")
-        .withColumn("line", F.when(F.isnull("street_type"), F.col("line")).otherwise(after_type))
-        .withColumn("pieces", F.split(F.expr("' ' || line"), _POSSIBLE_END))
+    first_word = fold(F.regexp_extract("line", r"\A([^ .,]+)[ .]+[^ .,]", 1))
+    plain = skew_join(lines.withColumn("spelling", first_word), types, "spelling", "left")
+
+    untyped = _with_stems(plain.where("street_type IS NULL").drop("street_type"))
+    in_full = _with_stems(types.where(F.col("spelling") == fold("street_type")))
+    guesses = skew_join(untyped, in_full.drop("spelling"), "stem", exploded=True)
+    return union_all([plain, guesses.withColumn("is_guess", F.lit(True))]).withColumn(
+        "line", F.when(F.isnull("street_type"), F.col("line")).otherwise(after_type)
+    )
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each ``spelling`` whole and less any one letter. Words a slip apart share such a ``stem``."""
+    stems = "transform(sequence(1, length(spelling) + 1), i -> overlay(spelling, '', i, 1))"
+    could_be_type = words.where(F.length("spelling") <= _LONGEST_TYPE + 1)
+    return could_be_type.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
+
+
+def _with_possible_ends(lines: DataFrame) -> DataFrame:
+    """Each way to cut a ``line`` into a ``street_name`` of ``n_pieces`` and the ``rest``."""
+    return (
+        lines.withColumn("pieces", F.split(F.expr("' ' || line"), _POSSIBLE_END))
         .selectExpr("*", "explode(sequence(1, size(pieces))) AS n_pieces")
         .selectExpr(
             "address_id",
             "street_type",
+            "is_guess",
             "n_pieces",
             "btrim(array_join(slice(pieces, 1, n_pieces), ''), ' -') AS street_name",
             "array_join(slice(pieces, n_pieces + 1, size(pieces)), '') AS rest",
@@ -71,22 +117,6 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
         .where("NOT endswith(street_name, ',')")
         .withColumn("name_key", fold("street_name"))
     )
-    known = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
-    readings = skew_join(readings, known.distinct(), "name_key", "left").fillna(False)
-    reading = F.struct("street_type", "street_name", "rest", "is_known_street")
-    best = (
-        readings.withColumn("merit", F.struct(_score(), -F.col("n_pieces")))
-        .groupBy("address_id")
-        .agg(F.max_by(reading, "merit").alias("best"))
-    )
-    return best.select(
-        "address_id",
-        "best.street_type",
-        empty_to_null("best.street_name").alias("street_name"),
-        to_integer(F.regexp_extract("best.rest", _AFTER_STREET, 1)).alias("house_number"),
-        empty_to_null(F.regexp_extract("best.rest", _AFTER_STREET, 2)).alias("extras"),
-        "best.is_known_street",
-    )
 
 
 def _score() -> Column:

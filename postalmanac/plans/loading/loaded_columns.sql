@@ -4,6 +4,5 @@ FROM (${declared_columns})
 UNION ALL
 SELECT 'cep_unificado', true,
        unnest(['cep', 'logradouro', 'complemento', 'bairro', 'municipio', 'municipio_cod_ibge',
-           'uf',
-               'nome']),
+               'uf', 'nome']),
        unnest(range(1, 9))::int, NULL

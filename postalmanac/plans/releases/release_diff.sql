@@ -10,8 +10,8 @@ SELECT released_on, cep,
            AS change_kind,
        if(change_kind = 'changed', array_to_string(list_filter(
            ['logradouro', 'complemento', 'bairro', 'municipio', 'municipio_cod_ibge', 'uf', 'nome'],
-           lambda name, i: e.address[i] IS DISTINCT
-               FROM l.address[i]), ','), NULL) AS changed_columns,
+           lambda name, i: e.address[i] IS DISTINCT FROM l.address[i]), ','), NULL)
+           AS changed_columns,
        (SELECT min(n.cep) FROM later n
         WHERE l.cep IS NULL AND n.released_on = e.released_on AND n.src = e.src
           AND n.src_id = e.src_id) AS moved_to

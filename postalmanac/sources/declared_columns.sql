@@ -4,7 +4,7 @@
 WITH layouts(table_name, declarations) AS (VALUES
     ('log_localidade', ['loc_nu i*', 'ufe_sg s2!', 'loc_no s72!', 'cep s8', 'loc_in_sit {0,1,2,3}!',
         'loc_in_tipo_loc {D,M,P}!', 'loc_nu_sub i >log_localidade', 'loc_no_abrev s36',
-            'mun_nu i']),
+        'mun_nu i']),
     ('log_bairro', ['bai_nu i*', 'ufe_sg s2!', 'loc_nu i! >log_localidade', 'bai_no s72!',
         'bai_no_abrev s36']),
     ('log_logradouro', ['log_nu i*', 'ufe_sg s2!', 'loc_nu i! >log_localidade',
@@ -30,8 +30,7 @@ WITH layouts(table_name, declarations) AS (VALUES
     ('log_var_bai', ['bai_nu i* >log_bairro', 'vdb_nu i*', 'vdb_tx s72!']),
     ('log_var_log', ['log_nu i* >log_logradouro', 'vlo_nu i*', 'tlo_tx s36', 'vlo_tx s150']),
     ('ect_pais', ['pai_sg s2*', 'pai_sg_alternativa s3', 'pai_no_portugues s72',
-        'pai_no_ingles s72',
-        'pai_no_frances s72', 'pai_abreviatura s36'])
+        'pai_no_ingles s72', 'pai_no_frances s72', 'pai_abreviatura s36'])
 )
 SELECT table_name,
        if(table_name = 'log_logradouro', 'LOG_LOGRADOURO_*.TXT', upper(table_name) || '.TXT')

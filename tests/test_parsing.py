@@ -24,6 +24,9 @@ READINGS = {
     "Rua das Flores, nº 10, perto do\nrio": ("Rua", "das Flores", 10, "perto do rio", True),
     "Rua das Flores, s/n, Lote 4": ("Rua", "das Flores", None, "Lote 4", True),
     "Rua das Flores, Lote 4": ("Rua", "das Flores", None, "Lote 4", True),
+    "Rau das Flores 10": ("Rua", "das Flores", 10, None, True),
+    "Avenid 7 de Maio, 31": ("Avenida", "7 de Maio", 31, None, True),
+    "Rui Perdido, 3": (None, "Rui Perdido", 3, None, False),
     "Rua 18": ("Rua", "18", None, None, True),
     "Rua 18 200": ("Rua", "18", 200, None, True),
     "Av 7 de Maio 31": ("Avenida", "7 de Maio", 31, None, True),
