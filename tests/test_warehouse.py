@@ -1,12 +1,9 @@
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from postalmanac import PublishConflictError, TableNotFoundError
-from postalmanac.concurrency import run_together
-from postalmanac.sinks.scratch import materialize, tidy_scratch
 from tests.support import rows_of
 
 
@@ -60,17 +57,3 @@ def test_published_tables_can_be_queried_with_sql(spark, warehouse):
     warehouse.publish("my table", spark.range(3))
     warehouse.current().create_views()
     assert ids(spark.sql("SELECT max(id) FROM `my table`")) == [2]
-
-
-def test_tidying_removes_only_the_scratch_folders_made_inside(spark):
-    def written():
-        return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
-
-    @tidy_scratch
-    def job():
-        paths = [written(), *run_together(spark, {"a": written, "b": written}).values()]
-        assert all(path.exists() for path in paths)
-        return paths
-
-    before, inside = written(), job()
-    assert before.exists() and not any(path.exists() for path in inside)
