@@ -2,12 +2,14 @@
 
 import pytest
 
+from postalmanac.catalog import JOBS
 from postalmanac.layouts import SOURCE_TABLES
 from postalmanac.operators.relational import repeat_rows, skew_join
 from postalmanac.plans.addresses.sections import street_codes
 from postalmanac.plans.audits.numbering import range_overlaps, section_overlaps
 from postalmanac.plans.directory.reports import source_counts
-from tests.support import final_plan, rows_of, settings, table
+from postalmanac.statements import statement
+from tests.support import ask_duckdb, bag, final_plan, rows_of, settings, table
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,3 +80,17 @@ def test_the_questions_about_one_street_do_not_meet_all_its_sections(spark):
     assert sorted(rows_of(found)) == [
         (10 * n + 3, 1 + n % 2, f"{n - n % 2:08d}") for n in range(MANY)
     ]
+
+
+@pytest.mark.parametrize(
+    "job, limit",
+    [
+        ("address_to_code", "plans.addresses.sections._MOST_SECTIONS_TRIED"),
+        ("address_correct_street", "operators.similarity._FEW_NAMES"),
+        ("audit_codes_outside_ranges", "plans.audits.numbering._MOST_POOLS_PER_LOCALITY"),
+    ],
+)
+def test_the_way_for_large_groups_is_exact_too(spark, data_folders, monkeypatch, job, limit):
+    monkeypatch.setattr(f"postalmanac.{limit}", 2)
+    folder = data_folders["dirty"]
+    assert bag(JOBS[job](spark, folder)) == bag(ask_duckdb(folder, statement(job)))
