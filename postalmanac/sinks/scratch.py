@@ -6,7 +6,7 @@ of any executor.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextvars import ContextVar
 from functools import cache, partial, wraps
 from typing import Any, NamedTuple, ParamSpec, TypeVar
@@ -84,14 +84,19 @@ class ScratchTable(NamedTuple):
         FileSystem(self.rows.sparkSession, self.folder).discard(self.folder)
 
 
-def write_scratch(rows: DataFrame, label: str, **metrics: Column) -> ScratchTable:
-    """Write the rows once and read them back; ``metrics`` are aggregates taken in that pass."""
+def write_scratch(
+    rows: DataFrame, label: str, options: Mapping[str, str] | None = None, /, **metrics: Column
+) -> ScratchTable:
+    """Write the rows once and read them back; ``metrics`` are aggregates taken in that pass.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     return ScratchTable(written, observation.get if metrics else {}, folder)
 
