@@ -1,55 +1,64 @@
 """Encode documents and cut them into pieces that fit a training sequence."""
 
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from postalmanac.llm.arrays import SpanHashes, distinct, offsets_of, ranges
 from postalmanac.llm.runtime import Batches, Columns, list_array, map_batches
-from postalmanac.llm.texts import Slab, runs_within_texts, slabs
+from postalmanac.llm.texts import Slab, runs_within_texts, slabs, whole_slab
 
 _SLAB_BYTES = 2**19 - 1
 _CACHE_BITS = 21
 _CACHED_IDS = 7
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \x01 "
+_IS_MARK = bytes(byte in b".,;:!?#$%&*)" for byte in range(256))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_VISIBLE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
-_PROBE = " It's  a\ttest,\r\nof 12 words ... é ́ ΟΔΟΣ \v\f!"
+_PROBE = " It's  a\ttest,\r\nof 12 words... (é ́ ΟΔΟΣ) \v\f! e.g. a&b; yes!?"
 
 
 class Encoder:
     """Encodes slabs with a ``tokenizers`` model, without special tokens, padding or truncation.
 
-    A model that drops white space encodes each word alone. Its ids are then kept in a cache of
-    fixed size, by the word's 64-bit hash, and the library sees only the words that are new.
+    A model that drops white space and splits off punctuation encodes each word alone. Its ids are
+    then kept in a cache of fixed size, by the word's 64-bit hash, and the library sees only the
+    words that are new. Any other model is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._drops_white_space = self._ids(_PROBE) == by_word
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added])
+        words = _decoded(probe.encode(), *_word_spans(whole_slab(pa.array([probe]))))
+        self._encodes_by_word = self._ids(probe) == [n for word in words for n in self._ids(word)]
+        self._separator = self._ids(_SEPARATOR)
         self._cached_words = np.zeros(2**_CACHE_BITS, np.uint64)
         id_type = np.min_scalar_type(max(self._library.get_vocab().values()))
         self._cached = np.zeros((2**_CACHE_BITS, 1 + _CACHED_IDS), id_type)
 
     def _ids(self, text: str) -> list[int]:
-        return self._library.encode(text, add_special_tokens=False).ids
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, slab: Slab) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the slab's texts, as a ragged array."""
         content = slab.data.tobytes()
-        if not self._drops_white_space:
+        if not self._encodes_by_word:
             texts = _decoded(content, slab.offsets[:-1], slab.offsets[1:])
             ids = [np.array(self._ids(text), np.uint32) for text in texts]
             return np.hstack(ids), offsets_of(np.array([len(part) for part in ids]))
 
-        visible = np.frombuffer(content.translate(_IS_VISIBLE), bool)
-        starts, ends = runs_within_texts(visible, slab.offsets)
+        starts, ends = _word_spans(slab)
         hashes = SpanHashes(slab.data).spans(starts, ends)
         first, which = distinct(hashes)
         pool, places, counts = self._look_up(content, starts[first], ends[first], hashes[first])
@@ -65,11 +74,12 @@ class Encoder:
         counts = entries[:, 0].astype(np.int64)
         places = np.arange(len(slots)) * entries.shape[1] + 1
         new = np.flatnonzero(self._cached_words[slots] != hashes)
-        new_words = _decoded(content, starts[new], ends[new])
-        encoding = self._library.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        counts[new] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
+        parts = [entries.ravel()]
+        for some in np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL)):
+            ids, counts[some] = self._encode_words(_decoded(content, starts[some], ends[some]))
+            parts.append(ids)
         places[new] = entries.size + offsets_of(counts[new])[:-1]
-        pool = np.append(entries, np.array(encoding.ids + [0] * _CACHED_IDS, np.uint32))
+        pool = np.hstack([*parts, np.zeros(_CACHED_IDS, np.uint32)])
 
         short = new[counts[new] <= _CACHED_IDS]
         short = short[np.unique(slots[short], return_index=True)[1]]
@@ -78,6 +88,23 @@ class Encoder:
         self._cached[slots[short], 1:] = pool[places[short, None] + np.arange(_CACHED_IDS)]
         return pool, places, counts
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, Sequence[int]]:
+        """The words' ids and how many each has: in one call, unless the separator is among them."""
+        ids = np.array(self._ids(_SEPARATOR.join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        by_word = [self._ids(word) for word in words]
+        return np.array([n for ids in by_word for n in ids], np.uint32), list(map(len, by_word))
+
+
+def _word_spans(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of visible bytes, also cut where a punctuation mark follows a letter."""
+    tables = _IS_VISIBLE, _IS_LETTER, _IS_MARK
+    visible, letter, mark = (np.frombuffer(slab.data.tobytes().translate(t), bool) for t in tables)
+    cuts = np.append(slab.offsets, np.flatnonzero(letter[:-1] & mark[1:]) + 1)
+    return runs_within_texts(visible, cuts)
+
 
 def _decoded(content: bytes, starts: np.ndarray, ends: np.ndarray) -> list[str]:
     spans = map(slice, starts.tolist(), ends.tolist())
@@ -87,6 +114,8 @@ def _decoded(content: bytes, starts: np.ndarray, ends: np.ndarray) -> list[str]:
 @lru_cache(1)
 def _encoder(definition: str) -> Encoder:
     """One encoder per process, so that its cache serves all tasks that run there."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
