@@ -143,14 +143,17 @@ def _tightest(
     if slop == 0:
         return anchor - offset, anchor - offset + width - 1
     far = 2 ** (_POSITION_BITS - 2)
-    last = anchor
-    for word in range(1, width):
-        following = postings.first_from(phrases[:, word], last + 1).clip(max=far)
-        last = np.where(word > offset, following, last)
-    first = last
+
+    def earliest_end(position: np.ndarray, of_word: np.ndarray | int) -> np.ndarray:
+        for word in range(1, width):
+            following = postings.first_from(phrases[:, word], position + 1).clip(max=far)
+            position = np.where(word > of_word, following, position)
+        return position
+
+    first = earliest_end(anchor, offset)
     for word in reversed(range(width - 1)):
         first = postings.last_until(phrases[:, word], first - 1).clip(min=-far)
-    return first, last
+    return first, earliest_end(first, 0)
 
 
 class _QueryBlock:
