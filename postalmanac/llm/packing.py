@@ -3,8 +3,8 @@
 The pieces are hashed into partitions of bounded size. Each is packed by best-fit decreasing, and a
 lower bound from dual-feasible functions tells whether any packing of it could do with fewer
 sequences. Partitions with a gap to their bound then give up all sequences that have room, and
-certified ones their emptiest. These are dealt into new partitions and packed again, as long as that
-saves sequences. Only the pieces' numbers and lengths move until the end.
+certified ones only their poorly filled remainders. These are dealt into new partitions and packed
+again, as long as that saves sequences. Only the pieces' numbers and lengths move until the end.
 """
 
 import math
@@ -23,6 +23,7 @@ from postalmanac.operators.relational import union_all
 PARTITION_PIECES = 10_000
 MAX_EXCHANGES = 3
 
+_WELL_FILLED = 0.99
 _PLACED = "item long, length long, sequence_id long, offset long, gap long, open boolean"
 
 
@@ -84,7 +85,7 @@ def _pack_partition(items: pa.Table, first_id: int, id_step: int, capacity: int)
         bins = earlier if earlier.max() < bins.max() else bins
     loads = np.bincount(bins, lengths).astype(np.int64)
     gap = len(loads) - lower_bound(lengths, capacity)
-    given_up = (loads < capacity) & ((gap > 0) | (np.arange(len(loads)) == loads.argmin()))
+    given_up = loads < (capacity if gap else _WELL_FILLED * capacity)
 
     order = np.argsort(bins, kind="stable")
     bins = bins[order]
