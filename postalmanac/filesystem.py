@@ -38,6 +38,18 @@ class FileSystem:
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"cannot rename {source} to {target}")
 
+    def files_starting_with(self, path: str, prefix: bytes) -> dict[str, bool]:
+        """For a file, or for each file in a folder, whether it begins with these bytes."""
+        is_folder = self._hadoop.getFileStatus(self._path(path)).isDirectory()
+        found = {}
+        for file in [f"{path}/{name}" for name in self.names(path)] if is_folder else [path]:
+            stream = self._hadoop.open(self._path(file))
+            try:
+                found[file] = bytes(stream.readNBytes(len(prefix))) == prefix
+            finally:
+                stream.close()
+        return found
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -1,3 +1,4 @@
+from codecs import BOM_UTF8
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ from postalmanac import MissingFilesError
 from postalmanac.sources.archive import restore_releases
 from postalmanac.sources.files import ReleaseFolder
 from tests.sample_release import write_release
-from tests.support import bag, table
+from tests.support import bag, settings, table
 
 DAY = date(2026, 3, 2)
 
@@ -68,5 +69,16 @@ def test_a_long_file_is_restored_in_parts_and_read_under_its_name(spark):
     assert bag(lines.select("file_name", "line_bytes")) == Counter(row[2:] for row in rows)
 
 
+def test_a_byte_order_mark_is_kept_wherever_its_line_stands(spark):
+    # The marks are put in on purpose: first in a file, first in a later part, last, and alone.
+    lines = [BOM_UTF8 * (n in (0, 7, 10, 30, 39)) + b"%d@PA" % n for n in range(40)]
+    rows = [(n, DAY, "LOG_LOGRADOURO_PA.TXT", line) for n, line in enumerate(lines)]
+    rows += [(50, DAY, "LOG_LOGRADOURO_GO.TXT", BOM_UTF8), (60, DAY, "LOG_LOGRADOURO_AC.TXT", b"\xef")]
+    folder = restore_releases(table(spark, "release_lines", rows), lines_per_part=10)[DAY]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
+        read = ReleaseFolder.at(spark, folder).lines("log_logradouro")
+        assert bag(read.select("file_name", "line_bytes")) == Counter(row[2:] for row in rows)
+
+
 def test_a_table_without_files_is_empty(spark, tmp_path):
     assert not bag(ReleaseFolder.at(spark, str(tmp_path)).lines("log_logradouro"))
