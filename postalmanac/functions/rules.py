@@ -35,3 +35,16 @@ def broken_rule(*fields: Field) -> Column:
 def row_fault(layout: Layout) -> Column:
     """The name of the first value rule that a row of the table breaks, or null."""
     return broken_rule(*layout.fields)
+
+
+def value_breaches(layout: Layout) -> dict[tuple[str, str], str]:
+    """By rule and column, the SQL condition under which a row just read from a file breaks it."""
+    conditions = {}
+    for field in layout.fields:
+        by_rule = breaches(field)
+        if field.is_integer:
+            # An unreadable integer is null once typed, but it is not missing.
+            by_rule = {rule: f"NOT {field.name}_given" for rule in by_rule}
+            by_rule["integer"] = f"{field.name}_given AND {field.name} IS NULL"
+        conditions |= {(rule, field.name): condition for rule, condition in by_rule.items()}
+    return conditions

@@ -11,8 +11,8 @@ from postalmanac.operators.relational import skew_join, union_all
 from postalmanac.plans.audits.integrity import unloadable_ids
 from postalmanac.plans.directory.build import REJECTS_TABLE, rejected_candidates, write_directory
 from postalmanac.plans.directory.sources import candidates
-from postalmanac.plans.loading.options import TableNames, TableSet, stored_names
-from postalmanac.plans.loading.strict import RELEASE_PROPERTY, write_table
+from postalmanac.plans.loading.options import TableNames, stored_names
+from postalmanac.plans.loading.strict import RELEASE_PROPERTY, withdraw_earlier_load, write_table
 from postalmanac.plans.releases.rules import with_line_faults
 from postalmanac.sinks.scratch import materialize, tidy_scratch
 from postalmanac.sinks.warehouse import Version, Warehouse
@@ -42,6 +42,7 @@ def salvage_release(
         for table, rows in vetted.items()
     )
     with warehouse.publishing() as draft:
+        withdraw_earlier_load(draft, names)
         writes = {
             table: partial(write_table, draft, table, rows, names)
             for table, rows in _sound(vetted).items()
@@ -54,7 +55,6 @@ def salvage_release(
             QUARANTINE_TABLE: lambda: draft.write(QUARANTINE_TABLE, quarantined),
         }
         run_together(warehouse.spark, writes)
-        draft.withdraw(names[table] for table in TableSet.CEP_TABLES.unkept)
         draft.properties[RELEASE_PROPERTY] = folder.path
     return draft
 

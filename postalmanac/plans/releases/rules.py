@@ -1,22 +1,13 @@
-"""The declared rules, checked on raw lines, for all tables in one scan."""
+"""The declared rules, checked on raw lines."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import VALUE_RULES
-from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS, LOCALITIES, Layout
-from postalmanac.plans.audits.violations import cycle_violations, unmet_claims
-from postalmanac.sources.lines import (
-    DECLARED_FIELDS,
-    SEPARATOR,
-    cells,
-    field_integer,
-    split_lines,
-    typed_table,
-)
+from postalmanac.layouts import DELIVERED_TABLES, LOCALITIES
+from postalmanac.plans.audits.violations import cycle_violations, link_violations
+from postalmanac.sources.lines import DECLARED_FIELDS, field_integer, split_lines, typed_table
 
 CELL_FAULT = f"""
     CASE WHEN value IS NULL THEN if(NOT declared.nullable, 'required', NULL)
@@ -35,59 +26,8 @@ def with_line_faults(lines: DataFrame) -> DataFrame:
     return checked.selectExpr("*", f"CASE {first} END AS reason").drop("faults")
 
 
-def row_violations(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` per table, column and broken rule, for every rule but the one on cycles.
-
-    A faulty value counts as a claim that nothing can meet, so one pass checks all of them.
-    """
-    claims = (
-        cells(split_lines(lines), scope, with_first=_by_table(_key_text))
-        .selectExpr(
-            *scope,
-            "table_name",
-            "declared.name",
-            "declared.target AS referred",
-            "of_line AS key",
-            f"{CELL_FAULT} AS fault",
-            f"if(declared.target IS NULL, NULL, string({field_integer('value')})) AS wanted",
-        )
-        .selectExpr(
-            *scope,
-            "table_name",
-            """stack(2, nvl2(wanted, 'reference', fault), name, referred, wanted,
-                        nvl2(key, 'key', NULL), NULL, table_name, key)
-               AS (rule_name, column_name, target, id)""",
-        )
-        .where("rule_name IS NOT NULL")
-    )
-    key_columns = _by_table(lambda layout: repr(",".join(layout.key)))
-    column_name = F.expr(f"coalesce(column_name, {key_columns})")
-    return unmet_claims(claims, scope).withColumn("column_name", column_name)
-
-
 def rule_report(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per table, column and broken rule, for all declared rules."""
-    cycles = cycle_violations(typed_table(lines, LOCALITIES, scope), scope)
-    return row_violations(lines, scope).unionByName(cycles)
-
-
-def _key_text(layout: Layout) -> str:
-    """SQL for a line's key as one text, null if a part is. ``007`` and ``+7`` read as ``7``."""
-    parts = []
-    for position, field in enumerate(layout.fields):
-        text = f"get(fields, {position})"
-        if field.key:
-            parts.append(f"string({field_integer(text)})" if field.is_integer else text)
-    return f" || '{SEPARATOR}' || ".join(parts)
-
-
-def _by_table(expression_for: Callable[[Layout], str]) -> str:
-    """SQL that picks an expression by ``table_name``. Tables with the same one share a branch."""
-    tables = defaultdict(list)
-    for table in DELIVERED_TABLES:
-        tables[expression_for(LAYOUTS[table])].append(repr(table))
-    branches = (
-        f"WHEN table_name IN ({', '.join(names)}) THEN {expression}"
-        for expression, names in tables.items()
-    )
-    return f"CASE {' '.join(branches)} END"
+    tables = {name: typed_table(lines, name, scope, mark_given=True) for name in DELIVERED_TABLES}
+    cycles = cycle_violations(tables[LOCALITIES], scope)
+    return link_violations(tables, scope, with_values=True).unionByName(cycles)

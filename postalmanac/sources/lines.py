@@ -87,14 +87,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def cells(split: DataFrame, keep: Sequence[str] = (), with_first: str = "NULL") -> DataFrame:
-    """One row per split line and declared column: ``table_name``, ``declared`` and ``value``.
-
-    A line's first cell also has the result of the SQL ``with_first``, as ``of_line``.
-    """
-    values = f"slice(fields, 1, size({DECLARED_FIELDS}))"
-    zipped = f"arrays_zip({DECLARED_FIELDS}, {values}, array({with_first}))"
-    return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value, of_line)")
+def cells(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per split line and declared column: ``table_name``, ``declared`` and ``value``."""
+    zipped = f"arrays_zip({DECLARED_FIELDS}, slice(fields, 1, size({DECLARED_FIELDS})))"
+    return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value)")
 
 
 def typed_rows(
@@ -116,9 +112,12 @@ def typed_rows(
     return lines.selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields").selectExpr(*keep, *values)
 
 
-def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+def typed_table(
+    lines: DataFrame, table: str, keep: Sequence[str] = (), mark_given: bool = False
+) -> DataFrame:
     """Pick one table's lines by their file names, and type them."""
-    return typed_rows(lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL"), table, keep)
+    own = lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL")
+    return typed_rows(own, table, keep, mark_given)
 
 
 def typed_tables(lines: DataFrame, tables: Iterable[str], keep: Sequence[str] = ()) -> Tables:
