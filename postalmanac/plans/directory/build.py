@@ -17,7 +17,7 @@ from postalmanac.layouts import LAYOUTS, UNIFIED
 from postalmanac.operators.relational import repeat_rows, skew_join
 from postalmanac.plans.directory import sources
 from postalmanac.plans.directory.sources import CANDIDATE_COLUMNS, SOURCE_TAGS
-from postalmanac.sinks.scratch import materialize
+from postalmanac.sinks.scratch import materialize, write_scratch
 from postalmanac.sinks.warehouse import Draft, clustered
 from postalmanac.sources.tables import Tables, read_tables
 
@@ -70,9 +70,25 @@ def trusted_rows(rulings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rulings.where("is_trusted").select(*keep, "cep", "address.*")
 
 
+def _directory_rows(candidates: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The trusted addresses, and the number of candidates.
+
+    Nearly every code has one valid candidate. The codes are therefore counted alone, and only the
+    candidates of the repeated ones are shuffled and compared.
+    """
+    key = [*scope, "cep"]
+    checked = candidates.withColumn("is_valid", F.isnull(row_fault(LAYOUTS[UNIFIED])))
+    checked = write_scratch(checked, "candidates", n=F.expr("coalesce(sum(copies), 0)"))
+    valid = checked.rows.where("is_valid").select(*scope, *CANDIDATE_COLUMNS)
+    repeated = materialize(valid.groupBy(key).count().where("count > 1").select(key), "repeated")
+    vetted = vet_codes(skew_join(valid, repeated, key, "left_semi"), scope=scope)
+    single = skew_join(valid, repeated, key, "left_anti")
+    return single.union(trusted_rows(vetted, scope)), checked.metrics["n"]
+
+
 def build_directory(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """The directory of the six source tables: the unified columns, ``src`` and ``src_id``."""
-    return trusted_rows(vet_codes(deciding_candidates(tables, scope), scope=scope), scope)
+    return _directory_rows(deciding_candidates(tables, scope), scope)[0]
 
 
 def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -87,17 +103,14 @@ def write_directory(
     columns: Sequence[str] = CANDIDATE_COLUMNS,
 ) -> DirectoryReport:
     """Write the directory in code order, and record the counts taken in that pass."""
-    rulings = vet_codes(candidates, F.sum("copies").alias("n_candidates"))
+    rows, n_candidates = _directory_rows(candidates)
     # Observed in the last stage, where Spark counts a task once even if it has to be run again.
     observation = Observation()
-    counted = clustered(rulings, "cep").observe(
-        observation,
-        F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
-        *(F.expr(f"count_if(is_trusted AND address.src = '{t}') AS {t}") for t in SOURCE_TAGS),
+    counted = clustered(rows, "cep").observe(
+        observation, *(F.expr(f"count_if(src = '{tag}') AS {tag}") for tag in SOURCE_TAGS)
     )
-    draft.write(name, trusted_rows(counted).select(*columns))
-    counts = observation.get
-    report = DirectoryReport(counts["n_candidates"], {tag: counts[tag] for tag in SOURCE_TAGS})
+    draft.write(name, counted.select(*columns))
+    report = DirectoryReport(n_candidates, observation.get)
     draft.properties[f"{name}.report"] = asdict(report) | {"n_rejected": report.n_rejected}
     log.info("%s: %d codes, %d candidates rejected", name, report.n_published, report.n_rejected)
     return report
