@@ -10,7 +10,7 @@ from postalmanac.functions.times import utc_day, utc_hour, week_start
 from postalmanac.operators.relational import report_rows, skew_join
 from postalmanac.plans.lookups.answers import coded_requests, with_addresses
 from postalmanac.sinks.warehouse import Draft, Warehouse
-from postalmanac.streaming.publishing import first_arrivals, publish_batches
+from postalmanac.streaming.publishing import publish_batches
 
 ANSWERS_TABLE = "lookup_answers"
 HIT_RATE_TABLE = "lookup_hit_rate"
@@ -29,7 +29,7 @@ def answer_lookups(
     lookups: DataFrame, directory: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new request with its address to the table ``lookup_answers``."""
-    requests = first_arrivals(coded_requests(lookups, "asked_at", "caller_id"))
+    requests = _first_arrivals(coded_requests(lookups, "asked_at", "caller_id"))
     no_requests = report_rows(warehouse.spark, [], requests.schema.toDDL())
     warehouse.create_missing({ANSWERS_TABLE: with_addresses(no_requests, directory).schema})
 
@@ -64,7 +64,7 @@ def track_hit_rate(
         )
         draft.write(HIT_RATE_TABLE, hours.withColumn("hit_rate", F.expr("n_found / n_lookups")))
 
-    requests = first_arrivals(coded_requests(lookups.where("asked_at IS NOT NULL"), "asked_at"))
+    requests = _first_arrivals(coded_requests(lookups.where("asked_at IS NOT NULL"), "asked_at"))
     return publish_batches(requests, warehouse, HIT_RATE_TABLE, add_counts, interval)
 
 
@@ -104,10 +104,15 @@ def raise_unknown_code_alerts(
         draft.replace_parts(ALERTS_TABLE, alerts, week)
 
     attributable = coded_requests(lookups, "asked_at", "caller_id").dropna()
-    requests = first_arrivals(attributable.where(is_well_formed("cep")))
+    requests = _first_arrivals(attributable.where(is_well_formed("cep")))
     return publish_batches(requests, warehouse, ALERTS_TABLE, update_alerts, interval)
 
 
+def _first_arrivals(requests: DataFrame) -> DataFrame:
+    """Each request once, in the batch that first has it. The state holds nothing but the ids."""
+    return requests.dropDuplicates(["lookup_id"])
+
+
 def _alerts(askers: DataFrame, min_callers: int) -> DataFrame:
     case = ["cep", "asked_on"]
     # Spark applies a limit on the rank before the shuffle too, so few rows of a case ever meet.
