@@ -6,34 +6,47 @@ from pyspark.sql import functions as F
 from postalmanac.concurrency import run_together
 from postalmanac.layouts import ADDRESS_COLUMNS, STREETS, UNIFIED
 from postalmanac.operators.relational import skew_join
-from postalmanac.plans.changes.streets import STREET_COLUMNS, as_street_rows, latest_per_street
-from postalmanac.plans.directory.build import deciding_candidates, vet_codes, trusted_rows
+from postalmanac.plans.changes import streets
+from postalmanac.plans.directory.build import deciding_candidates, trusted_rows, vet_codes
 from postalmanac.sinks.scratch import materialize
-from postalmanac.sinks.warehouse import Warehouse, clustered
+from postalmanac.sinks.warehouse import Version, Warehouse, clustered
 from postalmanac.sources.tables import Tables
 
 CHANGED_ROWS_TABLE = "directory_changes"
+APPLIED_TABLE = "directory_street_changes"
+"""The deciding change of every street that has changed since the directory was built."""
+
+_APPLIED_TO = f"{APPLIED_TABLE}.applied_to"
+
+
+def has_taken_changes(version: Version) -> bool:
+    """Whether the directory is the one that the last changes left, and was not built anew since."""
+    directory = version.tables.get(UNIFIED)
+    return directory is not None and directory.parts == version.properties.get(_APPLIED_TO)
 
 
 def apply_street_changes(warehouse: Warehouse, tables: Tables, changes: DataFrame) -> DataFrame:
     """Update the directory that was published from ``tables``, and return the rows that changed.
 
-    Only a code that a changed street had or has can fare differently. Those codes are vetted anew
-    on all their candidates, of any kind, since a change may start or end a collision. The changed
-    rows are published together with the directory, as ``directory_changes``.
+    Changes from earlier calls stay in force. Only a code that a changed street had or has can fare
+    differently. Those codes are vetted anew on all their candidates, of any kind, since a change
+    may start or end a collision. The changed rows are published together with the directory, as
+    ``directory_changes``.
     """
-    arriving = as_street_rows(changes)
-    changed_ids = arriving.select("log_nu").distinct()
-    new_rows = latest_per_street(arriving).where("NOT is_deleted").select(STREET_COLUMNS)
-    old_rows = skew_join(tables[STREETS], changed_ids, "log_nu", "left_semi")
-    streets = skew_join(tables[STREETS], changed_ids, "log_nu", "left_anti").unionByName(new_rows)
+    arriving = streets.as_street_rows(changes)
+    staged = streets.as_unchanged_rows(tables[STREETS])
+    with warehouse.publishing() as draft:
+        earlier = draft.read(APPLIED_TABLE) if has_taken_changes(draft) else arriving.limit(0)
+        draft.write(APPLIED_TABLE, streets.latest_per_street(earlier.unionByName(arriving)))
+        current = streets.with_changes(staged, draft.read(APPLIED_TABLE)).where("NOT is_deleted")
 
-    codes = materialize(old_rows.select("cep").union(new_rows.select("cep")).distinct(), "codes")
-    candidates = deciding_candidates(tables | {STREETS: streets})
-    candidates = skew_join(candidates, codes, "cep", "left_semi")
-    after = materialize(trusted_rows(vet_codes(candidates)), "addresses")
+        changed_ids = arriving.select("log_nu").distinct()
+        old_rows = skew_join(staged.unionByName(earlier), changed_ids, "log_nu", "left_semi")
+        codes = materialize(old_rows.unionByName(arriving).select("cep").distinct(), "codes")
+        candidates = deciding_candidates(tables | {STREETS: current})
+        candidates = skew_join(candidates, codes, "cep", "left_semi")
+        after = materialize(trusted_rows(vet_codes(candidates)), "addresses")
 
-    with warehouse.publishing() as draft:
         stored = draft.read(UNIFIED)
         changed_rows = _row_changes(stored.join(codes, "cep", "left_semi"), after)
         merged = stored.join(codes, "cep", "left_anti").unionByName(after.select(stored.columns))
@@ -44,6 +57,7 @@ def apply_street_changes(warehouse: Warehouse, tables: Tables, changes: DataFram
                 CHANGED_ROWS_TABLE: lambda: draft.write(CHANGED_ROWS_TABLE, changed_rows),
             },
         )
+        draft.properties[_APPLIED_TO] = draft.tables[UNIFIED].parts
     return draft.read(CHANGED_ROWS_TABLE)
 
 

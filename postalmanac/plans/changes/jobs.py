@@ -16,7 +16,7 @@ def street_delta_merge(spark: SparkSession, data_dir: str, target: str | None =
     streets.create_street_table(warehouse, read_table(spark, data_dir, STREETS))
     with warehouse.publishing() as draft:
         streets.merge_changes(draft, read_table(spark, data_dir, STREET_CHANGES))
-    return draft.read(streets.STREET_TABLE).where("NOT is_deleted").drop("is_deleted", "changed_at")
+    return streets.current_streets(draft).where("NOT is_deleted").drop("is_deleted", "changed_at")
 
 
 def street_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,13 @@ def street_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_apply_delta(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the directory, update it by the street changes, and return the changed rows."""
+    """Publish the directory, update it by the street changes, and return the changed rows.
+
+    A target that has taken changes before goes on from them.
+    """
     warehouse = Warehouse.at_or_scratch(spark, target)
-    unified_directory(spark, data_dir, warehouse.root)
+    if not directory.has_taken_changes(warehouse.current()):
+        unified_directory(spark, data_dir, warehouse.root)
     changes = read_table(spark, data_dir, STREET_CHANGES)
     return directory.apply_street_changes(warehouse, read_tables(spark, data_dir), changes)
 

@@ -2,25 +2,28 @@
 
 For each street the change with the greatest ``changed_at``, then ``change_id``, decides. The table
 remembers that change, also for a deleted street, so a late older change can do no harm.
-"""
 
-import math
+The table is a snapshot and a journal. A batch only appends its deciding rows to the journal, and
+:func:`current_streets` resolves the two. A new snapshot is written once the journal has half as many
+rows as the old one, so over time the rows written stay in proportion to the changes.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postalmanac.functions.times import utc_day, week_start
+from postalmanac.concurrency import run_together
 from postalmanac.layouts import LAYOUTS, STREETS
 from postalmanac.operators.relational import skew_join
-from postalmanac.sinks.warehouse import Draft, Version, Warehouse
+from postalmanac.sinks.warehouse import Draft, StoredTable, Version, Warehouse
 
-STREET_TABLE = "current_streets"
+SNAPSHOT_TABLE = "street_snapshot"
+JOURNAL_TABLE = "street_journal"
 INVALID_CHANGES_TABLE = "invalid_street_changes"
 
 STREET_COLUMNS = LAYOUTS[STREETS].columns
 
-_BUCKETS_PROPERTY = f"{STREET_TABLE}.n_buckets"
-_MOST_BUCKETS = 4096
+_JOURNAL_ROWS = f"{JOURNAL_TABLE}.n_rows"
+_MOST_JOURNAL_FOLDERS = 256
 
 
 def change_fault() -> Column:
@@ -49,42 +52,62 @@ def latest_per_street(rows: DataFrame) -> DataFrame:
     return rows.groupBy("log_nu").agg(latest.alias("latest")).select("latest.*")
 
 
-def create_street_table(
-    warehouse: Warehouse, streets: DataFrame, rows_per_bucket: int = 250_000
-) -> None:
-    """Store the streets as the table to be changed, unless it exists already.
-
-    The table is kept in buckets by id, and a merge rewrites only the buckets that it touches.
-    """
-    if STREET_TABLE in warehouse.current().tables:
-        return
-    unchanged = streets.selectExpr(
+def as_unchanged_rows(streets: DataFrame) -> DataFrame:
+    """Streets as rows of the stored table that no change has touched."""
+    return streets.selectExpr(
         *STREET_COLUMNS,
         "CAST(NULL AS bigint) AS change_id",
         "false AS is_deleted",
         "CAST(NULL AS timestamp_ltz) AS changed_at",
     )
-    n_buckets = min(math.ceil(streets.count() / rows_per_bucket) or 1, _MOST_BUCKETS)
-    with warehouse.publishing() as draft:
-        draft.properties[_BUCKETS_PROPERTY] = n_buckets
-        draft.replace_parts(STREET_TABLE, unchanged, _bucket(draft))
+
+
+def with_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored rows after more changes. Only the changed streets are aggregated."""
+    deciding = latest_per_street(stored.where("changed_at IS NOT NULL").unionByName(changed))
+    changed_ids = changed.select("log_nu").distinct()
+    untouched = skew_join(stored.where("changed_at IS NULL"), changed_ids, "log_nu", "left_anti")
+    return untouched.unionByName(deciding)
+
+
+def create_street_table(warehouse: Warehouse, streets: DataFrame) -> None:
+    """Store the streets as the table to be changed, unless it exists already."""
+    if SNAPSHOT_TABLE not in warehouse.current().tables:
+        with warehouse.publishing() as draft:
+            _write_snapshot(draft, as_unchanged_rows(streets))
+
+
+def current_streets(version: Version) -> DataFrame:
+    """The street table as of that version, with a marker row for each deleted street."""
+    snapshot = version.read(SNAPSHOT_TABLE)
+    if not version.properties[_JOURNAL_ROWS]:
+        return snapshot
+    return with_changes(snapshot, version.read(JOURNAL_TABLE))
 
 
 def merge_changes(draft: Draft, changes: DataFrame) -> None:
     """Merge changes into the draft's street table, and set the invalid ones aside, each once."""
-    arriving = as_street_rows(changes)
-    touched = [bucket for (bucket,) in arriving.select(_bucket(draft)).distinct().collect()]
-    stored = draft.read(STREET_TABLE, touched)
-    changed = latest_per_street(stored.where("change_id IS NOT NULL").unionByName(arriving))
-    arriving_ids = arriving.select("log_nu").distinct()
-    unchanged = skew_join(stored.where("change_id IS NULL"), arriving_ids, "log_nu", "left_anti")
-    draft.replace_parts(STREET_TABLE, unchanged.unionByName(changed), _bucket(draft))
-
     invalid = changes.withColumn("reason", change_fault()).where("reason IS NOT NULL").distinct()
     if INVALID_CHANGES_TABLE in draft.tables:
         invalid = invalid.join(draft.read(INVALID_CHANGES_TABLE), "change_id", "left_anti")
-    draft.append(INVALID_CHANGES_TABLE, invalid, week_start(utc_day("received_at")))
-
-
-def _bucket(version: Version) -> Column:
-    return F.pmod(F.xxhash64("log_nu"), version.properties[_BUCKETS_PROPERTY])
+    steps = {
+        "valid": lambda: _add_to_journal(draft, latest_per_street(as_street_rows(changes))),
+        "invalid": lambda: draft.append(INVALID_CHANGES_TABLE, invalid),
+    }
+    run_together(draft.spark, steps)
+
+
+def _add_to_journal(draft: Draft, deciding: DataFrame) -> None:
+    appended = Observation()
+    draft.append(JOURNAL_TABLE, deciding.observe(appended, F.expr("count(*) AS n_rows")))
+    draft.properties[_JOURNAL_ROWS] += appended.get["n_rows"]
+    if 2 * draft.properties[_JOURNAL_ROWS] > draft.tables[SNAPSHOT_TABLE].n_rows:
+        _write_snapshot(draft, current_streets(draft))
+    elif len(draft.folders(JOURNAL_TABLE)) > _MOST_JOURNAL_FOLDERS:
+        draft.write(JOURNAL_TABLE, latest_per_street(draft.read(JOURNAL_TABLE)))
+
+
+def _write_snapshot(draft: Draft, rows: DataFrame) -> None:
+    draft.write(SNAPSHOT_TABLE, rows)
+    draft.tables[JOURNAL_TABLE] = StoredTable(rows.schema.jsonValue(), {})
+    draft.properties[_JOURNAL_ROWS] = 0

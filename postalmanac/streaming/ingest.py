@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from postalmanac.concurrency import run_together
 from postalmanac.layouts import DELIVERED_TABLES
 from postalmanac.operators.relational import union_all
-from postalmanac.plans.changes.streets import STREET_TABLE, merge_changes
+from postalmanac.plans.changes.streets import JOURNAL_TABLE, merge_changes
 from postalmanac.plans.releases.rules import with_line_faults
 from postalmanac.sinks.warehouse import Draft, Version, Warehouse
 from postalmanac.sources.lines import line_text, typed_table
@@ -77,4 +77,4 @@ def upsert_streets(
     changes: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of changes into the warehouse's street table, which must exist."""
-    return publish_batches(changes, warehouse, STREET_TABLE, merge_changes, interval)
+    return publish_batches(changes, warehouse, JOURNAL_TABLE, merge_changes, interval)

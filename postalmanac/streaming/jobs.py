@@ -7,7 +7,7 @@ A backfill that was stopped goes on from its last batch when it is run again wit
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmanac.layouts import STREETS, UNIFIED_COLUMNS
-from postalmanac.plans.changes.streets import STREET_TABLE, create_street_table
+from postalmanac.plans.changes.streets import create_street_table, current_streets
 from postalmanac.plans.directory.build import staged_directory
 from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
@@ -60,7 +60,7 @@ def stream_street_upsert(
     create_street_table(warehouse, read_table(spark, data_dir, STREETS))
     changes = replayed(warehouse, data_dir, STREET_CHANGES)
     ingest.upsert_streets(changes, warehouse).awaitTermination()
-    return warehouse.read(STREET_TABLE).drop("changed_at")
+    return current_streets(warehouse.current()).drop("changed_at")
 
 
 def stream_release_ingest(

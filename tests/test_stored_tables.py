@@ -1,6 +1,9 @@
 """Jobs that keep a table from run to run."""
 
 from datetime import UTC, datetime
+from pathlib import Path
+
+import pyarrow.parquet
 
 from postalmanac.plans.changes import streets
 from postalmanac.plans.changes.jobs import directory_apply_delta
@@ -9,9 +12,13 @@ from postalmanac.plans.lookups.jobs import export_directory_json
 from postalmanac.plans.releases import history
 from postalmanac.plans.releases.jobs import directory_merge_releases
 from postalmanac.sources.archive import complete_releases, read_archive
-from postalmanac.sources.tables import read_table, read_tables
+from postalmanac.sources.tables import read_tables
 from postalmanac.statements import statement
-from tests.support import ask_duckdb, bag, rows_of, table
+from tests.support import ask_duckdb, bag, rows_of, table, write_tables
+
+
+def day(number):
+    return datetime(2026, 3, number, tzinfo=UTC)
 
 
 def test_the_directory_report_counts_every_combination(spark, warehouse, data_folders):
@@ -45,14 +52,48 @@ def test_street_changes_reach_the_stored_directory(spark, warehouse, data_folder
     assert bag(warehouse.read("cep_unificado")) == bag(ask_duckdb(folder, rebuilt))
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse, data_folders):
-    initial = read_table(spark, data_folders["dirty"], "log_logradouro")
-    streets.create_street_table(warehouse, initial, rows_per_bucket=50)
-    before = set(warehouse.current().folders(streets.STREET_TABLE))
-    now = datetime(2026, 3, 1, tzinfo=UTC)
-    with warehouse.publishing() as draft:
-        streets.merge_changes(draft, table(spark, "delta_logradouro", [(1, now, now, "DEL", 3)]))
-    assert len(before) > 2 and len(before - set(draft.folders(streets.STREET_TABLE))) == 1
+def test_a_second_delta_builds_on_the_first(spark, warehouse, tmp_path):
+    def street(log_nu, name):
+        return log_nu, "PA", 1, 1, None, name, None, f"0000000{log_nu}", "Rua", "N"
+
+    def apply(*changes):
+        folder = tmp_path / f"delta-{changes[0][0]}"
+        folder.mkdir()
+        tables = {
+            "log_localidade": [{"loc_nu": 1, "loc_no": "Vila", "mun_nu": 7}],
+            "log_bairro": [{"bai_nu": 1, "bai_no": "Centro"}],
+            "log_logradouro": [street(1, "Um"), street(2, "Dois"), street(3, "Três")],
+            "delta_logradouro": [(n, day(d), day(9), op, *row) for n, d, op, row in changes],
+        }
+        changed = directory_apply_delta(spark, write_tables(folder, tables), warehouse.root)
+        return sorted(rows_of(changed.select("cep", "row_action")))
+
+    first = apply((1, 5, "UPD", street(1, "Nova")), (2, 5, "DEL", street(2, None)))
+    assert first == [("00000001", "update"), ("00000002", "delete")]
+    second = apply((3, 4, "UPD", street(1, "Atrasada")), (4, 6, "INS", street(4, "Quatro")))
+    assert second == [("00000004", "insert")]
+    served = warehouse.read("cep_unificado").select("logradouro")
+    assert sorted(rows_of(served)) == [("Nova",), ("Quatro",), ("Três",)]
+
+
+def test_a_batch_of_scattered_changes_writes_about_as_many_rows(spark, warehouse):
+    def merge(ids):
+        """Delete the streets, and return how many rows that wrote."""
+        before = set(Path(warehouse.root).rglob("*.parquet"))
+        changes = table(spark, "delta_logradouro", [(n, day(1), day(1), "DEL", n) for n in ids])
+        with warehouse.publishing() as draft:
+            streets.merge_changes(draft, changes)
+        written = set(Path(warehouse.root).rglob("*.parquet")) - before
+        return sum(pyarrow.parquet.read_metadata(path).num_rows for path in written)
+
+    initial = table(spark, "log_logradouro", [(n,) for n in range(32_000)])
+    streets.create_street_table(warehouse, initial)
+    assert merge(range(0, 32_000, 200)) == 160
+    assert streets.current_streets(warehouse.current()).where("is_deleted").count() == 160
+
+    assert merge(range(1, 32_000, 2)) == 16_000 + 32_000
+    assert not warehouse.current().folders(streets.JOURNAL_TABLE)
+    assert streets.current_streets(warehouse.current()).where("is_deleted").count() == 16_160
 
 
 def test_an_export_replaces_the_earlier_one(spark, warehouse, data_folders):

@@ -81,9 +81,9 @@ def test_release_lines_are_stored_typed_by_table_and_release(warehouse, folder,
 
 def test_street_changes_by_stream_and_again_as_a_batch(spark, warehouse, folder, run_roughly):
     initial = read_table(spark, folder, "log_logradouro")
-    streets.create_street_table(warehouse, initial, rows_per_bucket=30)
+    streets.create_street_table(warehouse, initial)
     run_roughly(partial(ingest.upsert_streets, warehouse=warehouse), "delta_logradouro", overlap=40)
-    stored = warehouse.read(streets.STREET_TABLE).drop("changed_at")
+    stored = streets.current_streets(warehouse.current()).drop("changed_at")
     assert bag(stored) == bag(ask_duckdb(folder, statement("stream_street_upsert")))
 
     again = street_delta_merge(spark, folder, warehouse.root)
