@@ -10,10 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postalmanac.operators.components import connected_components
 from postalmanac.operators.relational import skew_join
 from postalmanac.sinks.scratch import ScratchTable, materialize, write_scratch
 
 _JUMPS_PER_PASS = 3
+_FORKS = "min(successor) != max(successor) AS forks"
 
 
 @dataclass(frozen=True)
@@ -81,36 +83,75 @@ def nodes_reaching(links: DataFrame, goals: DataFrame) -> DataFrame:
     """The distinct ``goals`` and every ``node`` with a path to one, where links may fork.
 
     Each attempt picks one link per node, a link into the known set if there is one, and follows
-    the picks to their ends. Chains without forks thus cost a single attempt at any depth, and the
+    the picks to their ends. Chains without forks thus cost a single attempt at any depth. What an
+    attempt learns from its failures is kept: the graph is contracted and rid of its dead ends. The
     search is over when no link enters the known set.
     """
-    known = goals.select("node")
+    known, stand_ins = goals.select("node"), []
     for attempt in count():
-        open_links = skew_join(links.where("successor != node"), known, "node", "left_anti")
-        marked = known.selectExpr("node AS successor", "true AS is_known")
-        preference = f"struct(is_known, xxhash64(node, successor, {attempt}), successor)"
-        picks = write_scratch(
-            skew_join(open_links, marked, "successor", "left")
-            .groupBy("node")
-            .agg(
-                F.expr(f"max({preference}) AS pick"),
-                F.expr("min(successor) != max(successor) AS forks"),
-            )
-            .select("node", "pick.successor", "pick.is_known", "forks"),
-            "picks",
-            n_entering=F.count("is_known"),
-            n_forks=F.count_if("forks"),
-        )
+        links = skew_join(links.where("successor != node"), known, "node", "left_anti")
+        picks = _pick_links(links, known, attempt)
         if not picks.metrics["n_entering"]:
             break
-        ends = follow_links(picks.rows).ends()
-        arrived = skew_join(ends, known.toDF("reached"), "reached", "left_semi")
-        known = materialize(known.union(arrived.select("node")), "reaching")
+        chains = follow_links(picks.rows)
+        known = _with_arrivals(known, chains.ends())
         if not picks.metrics["n_forks"]:
             break
+        links = skew_join(links, known, "node", "left_anti")
+        if chains.n_endless:
+            links, merged = _merge_cycles(links, chains)
+            stand_ins.append(merged)
+        links, runs = _contract_runs(links, known)
+        stand_ins.append(runs)
+    for ends in reversed(stand_ins):
+        known = _with_arrivals(known, ends)
     return known
 
 
+def _pick_links(links: DataFrame, known: DataFrame, attempt: int) -> ScratchTable:
+    marked = known.selectExpr("node AS successor", "true AS is_known")
+    preference = f"struct(is_known, xxhash64(node, successor, {attempt}), successor)"
+    return write_scratch(
+        skew_join(links, marked, "successor", "left")
+        .groupBy("node")
+        .agg(F.expr(f"max({preference}) AS pick"), F.expr(_FORKS))
+        .select("node", "pick.successor", "pick.is_known", "forks"),
+        "picks",
+        n_entering=F.count("is_known"),
+        n_forks=F.count_if("forks"),
+    )
+
+
+def _with_arrivals(known: DataFrame, ends: DataFrame) -> DataFrame:
+    arrived = skew_join(ends, known.toDF("reached"), "reached", "left_semi")
+    return materialize(known.union(arrived.select("node")), "reaching")
+
+
+def _replaced(links: DataFrame, side: str, ends: DataFrame) -> DataFrame:
+    """The links with each node on that side replaced by the one that it has ``reached``, if any."""
+    joined = skew_join(links, ends.selectExpr(f"node AS {side}", "reached"), side, "left")
+    return joined.withColumn(side, F.coalesce("reached", side)).drop("reached")
+
+
+def _merge_cycles(links: DataFrame, chains: Chains) -> tuple[DataFrame, DataFrame]:
+    """Let one node stand for each cycle of picks, since all its nodes reach the same goals."""
+    on_cycles = chains.walks.join(chains.cycle_nodes(), "node", "left_semi")
+    merged = connected_components(on_cycles.selectExpr("node AS a", "successor AS b"))
+    merged = merged.toDF("node", "reached")
+    links = _replaced(_replaced(links, "node", merged), "successor", merged)
+    return materialize(links.where("successor != node"), "links"), merged
+
+
+def _contract_runs(links: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the forks' links, led through unforked runs, if they end at a fork or a known node."""
+    nodes = links.groupBy("node").agg(F.min("successor").alias("successor"), F.expr(_FORKS))
+    nodes = materialize(nodes, "forks")
+    runs, forks = follow_links(nodes.where("NOT forks")).ends(), nodes.where("forks").select("node")
+    led_on = _replaced(skew_join(links, forks, "node", "left_semi"), "successor", runs)
+    alive = skew_join(led_on, forks.union(known).toDF("successor"), "successor", "left_semi")
+    return materialize(alive.distinct(), "links"), runs
+
+
 def _advance(walks: DataFrame) -> ScratchTable:
     ahead = walks.selectExpr("node AS reached", "struct(reached, hops, has_ended) AS ahead")
     moving = walks.where("NOT has_ended")

@@ -2,13 +2,19 @@
 
 import random
 from collections import Counter
+from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from postalmanac.operators import chains
 from postalmanac.operators.chains import follow_links, nodes_reaching
 from postalmanac.operators.components import connected_components
 from postalmanac.operators.relational import report_rows
+from postalmanac.plans.localities import hierarchy
 from postalmanac.plans.localities.jobs import locality_subtree_totals
+from postalmanac.sinks.scratch import write_scratch
 from postalmanac.statements import statement
 from tests.support import ask_duckdb, bag, rows_of, write_tables
 
@@ -18,16 +24,16 @@ LINKS = "node bigint, successor bigint"
 @pytest.mark.parametrize("length", [3, 4, 15, 16, 17, 3000])
 def test_a_chain_of_any_length_is_walked_to_its_end(spark, length):
     links = [(n, n + 1) for n in range(length)] + [(length, None), (-1, -1)]
-    chains = follow_links(report_rows(spark, links, LINKS))
-    assert sorted(rows_of(chains.ends())) == [(n, length, length - n) for n in range(length)]
-    assert (chains.n_endless, chains.longest) == (1, length)
+    walked = follow_links(report_rows(spark, links, LINKS))
+    assert sorted(rows_of(walked.ends())) == [(n, length, length - n) for n in range(length)]
+    assert (walked.n_endless, walked.longest) == (1, length)
 
 
 def test_cycles_are_told_from_the_long_tails_under_them(spark):
     ring = [(n, (n + 1) % 64) for n in range(64)]
     tail = [(n, n - 1) for n in range(64, 300)]
-    chains = follow_links(report_rows(spark, [*ring, *tail, (-1, -1), (-2, -1)], LINKS))
-    assert sorted(rows_of(chains.cycle_nodes())) == [(n,) for n in range(-1, 64)]
+    walked = follow_links(report_rows(spark, [*ring, *tail, (-1, -1), (-2, -1)], LINKS))
+    assert sorted(rows_of(walked.cycle_nodes())) == [(n,) for n in range(-1, 64)]
 
 
 def test_goals_are_reached_through_forks(spark):
@@ -41,6 +47,26 @@ def test_goals_are_reached_through_forks(spark):
     assert bag(found) == Counter((node,) for node in expected)
 
 
+@pytest.mark.parametrize(
+    "second_parent, trap",
+    [
+        (lambda n: -n, []),
+        (lambda n: -1 - n % 3, [(-1, -2), (-2, -3), (-3, -1)]),
+        (lambda n: -1 - n % 3, list(permutations([-1, -2, -3], 2))),
+    ],
+    ids=["absent", "ring", "clique"],
+)
+def test_a_long_chain_with_dead_second_parents_takes_few_attempts(
+    spark, monkeypatch, second_parent, trap
+):
+    picks = Mock(wraps=chains._pick_links)
+    monkeypatch.setattr(chains, "_pick_links", picks)
+    links = [(n, parent) for n in range(1, 1000) for parent in (n - 1, second_parent(n))] + trap
+    found = nodes_reaching(report_rows(spark, links, LINKS), spark.range(1).toDF("node"))
+    assert bag(found) == Counter((node,) for node in range(1000))
+    assert picks.call_count <= 3
+
+
 def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
     dice = random.Random(5)
     path = dice.sample(range(1000), 1000)
@@ -65,3 +91,20 @@ def test_subtree_totals_of_deep_trees_with_many_shared_codes(spark, tmp_path):
     folder = write_tables(tmp_path, {"log_localidade": places, "log_cpc": boxes})
     expected = ask_duckdb(folder, statement("locality_subtree_totals"))
     assert bag(locality_subtree_totals(spark, folder)) == bag(expected)
+
+
+def test_shared_codes_on_a_long_chain_are_not_paired_with_ancestors(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def materialize_and_count(rows, label):
+        written = write_scratch(rows, label, n=F.count("*"))
+        sizes.append(written.metrics["n"])
+        return written.rows
+
+    monkeypatch.setattr(hierarchy, "materialize", materialize_and_count)
+    places = [
+        {"loc_nu": n, "loc_nu_sub": n - 1 if n else None, "cep": str(n // 2)} for n in range(4000)
+    ]
+    totals = locality_subtree_totals(spark, write_tables(tmp_path, {"log_localidade": places}))
+    assert sorted(rows_of(totals)) == [(n, 4000 - n, 3999 - n, 1, 2000 - n // 2) for n in range(4000)]
+    assert max(sizes) <= 2 * len(places)
