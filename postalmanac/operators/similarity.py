@@ -1,10 +1,11 @@
 """Similarity joins on names.
 
-Both joins are exact: they give names *signatures* such that similar names are certain to share
-one, equi-join on those, and measure only the names that met.
+Both joins give names *signatures* that similar names share, equi-join on those, and measure only the
+names that met. Signatures are longer where names are many, so that few names share each.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, product
 from typing import NamedTuple
@@ -12,15 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postalmanac.operators.relational import skew_join, spread
-from postalmanac.sinks.scratch import materialize
+from postalmanac.operators.relational import salted_join, skew_join, spread, union_all
+from postalmanac.sinks.scratch import materialize, materialize_together, write_scratch
 
 MAX_EDITS = 2
 _SEGMENTS = 5
 _FEW_NAMES = 128
 
-# Up to this many trigrams a name is signed by pairs of trigrams; beyond, pairs would be too many.
-_MOST_TRIGRAMS_FOR_PAIRS = 64
+_MISSED_AT_THRESHOLD = 0.01
+_FEWEST_BANDS = 24
+_BAND_WIDTHS = range(2, 13)
 
 
 class _Cut(NamedTuple):
@@ -41,31 +43,46 @@ _EVERYTHING = [_Cut(0, 0, 0, _SEGMENTS)]
 def near_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``known_name`` within two edits of a ``typed_name`` with the same keys.
 
-    Gives the distinct pairs with their ``n_edits``. A known name is cut into five segments, of
-    which two edits leave at least three intact. Its signatures are what remains when any two are
-    left out. A typed name tries each place where those three could have been shifted to. In a group
-    with few known names all that would cost more than it saves, and the length alone is signed.
+    Gives the distinct pairs with their ``n_edits``.
     """
-    typed = typed.select(*keys, "typed_name").dropna().distinct()
-    known = known.select(*keys, "known_name").dropna().distinct()
-    few = known.groupBy(*keys).agg(F.expr(f"count(*) <= {_FEW_NAMES} AS has_few"))
-
-    def signed(names: DataFrame, name: str, tried: Callable[[list[_Cut]], list[_Cut]]) -> DataFrame:
-        sized = skew_join(names, few, keys) if keys else names.withColumn("has_few", F.lit(False))
-        cuts = f"if(has_few, {_as_array(tried(_EVERYTHING))}, {_as_array(tried(_TWO_SEGMENTS))})"
-        by_cut = spread(sized).selectExpr("*", f"inline({cuts}) AS ({', '.join(_Cut._fields)})")
-        return by_cut.selectExpr(*keys, name, f"{_signature(name)} AS signature")
-
-    sides = signed(typed, "typed_name", _with_growth), signed(known, "known_name", list)
     return (
-        skew_join(*sides, ["signature", *keys], exploded=True)
+        near_candidates(typed, known, keys)
         .withColumn("n_edits", F.levenshtein("typed_name", "known_name", MAX_EDITS))
         .where("n_edits >= 0")
-        .drop("signature")
         .distinct()
     )
 
 
+def near_candidates(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs that :func:`near_names` measures, once for each signature that they share.
+
+    At first the length alone is signed. Under a crowded signature, what is unsigned of a known
+    name is cut into five segments, of which two edits leave at least three intact. Its new
+    signatures add any three, and a typed name tries each place where those could have been shifted
+    to. So names with a long common part are told apart by the rest.
+    """
+
+    def unsigned(names: DataFrame, name: str) -> DataFrame:
+        distinct = names.select(*keys, name).dropna().distinct()
+        return distinct.withColumns({"signature": F.xxhash64(F.lit(0), *keys), "rest": F.col(name)})
+
+    typed, known = unsigned(typed, "typed_name"), unsigned(known, "known_name")
+    met, cuts = [], _EVERYTHING
+    while True:
+        typed, known = materialize_together(typed=typed, known=known)
+        typed, known = _signed(typed, _with_growth(cuts)), _signed(known, cuts)
+        sizes = known.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
+        crowded = write_scratch(sizes.where(F.col("count") > _FEW_NAMES), "crowds", n=F.count("*"))
+        settled = skew_join(known, crowded.rows, "signature", "left_anti")
+        sides = typed.drop("rest"), settled.drop("rest")
+        met.append(skew_join(*sides, ["signature", *keys], exploded=True).drop("signature"))
+        if not crowded.metrics["n"]:
+            return union_all(met)
+        typed = skew_join(typed, crowded.rows, "signature", "left_semi").distinct()
+        known = skew_join(known, crowded.rows, "signature", "left_semi")
+        cuts = _TWO_SEGMENTS
+
+
 def _with_growth(cuts: list[_Cut]) -> list[_Cut]:
     """Each cut with every way in which its runs may have grown or shrunk.
 
@@ -80,98 +97,77 @@ def _with_growth(cuts: list[_Cut]) -> list[_Cut]:
     ]
 
 
-def _as_array(cuts: list[_Cut]) -> str:
-    return f"array({', '.join(f'struct{tuple(cut)}' for cut in cuts)})"
-
+def _signed(names: DataFrame, cuts: list[_Cut]) -> DataFrame:
+    """Apply each cut to the unsigned ``rest`` of the names.
 
-def _signature(name: str) -> str:
-    """SQL for a hash of a cut, of the name's length before the edits, and of what the cut keeps."""
-    size = f"(length({name}) - first_growth - second_growth)"
+    The ``signature`` takes in the cut, the rest's length before the edits, and what the cut keeps.
+    What it leaves out is the new rest.
+    """
+    size = "(length(rest) - first_growth - second_growth)"
     first_start, first_end, second_start, second_end = (
         f"({size} * {border} div {_SEGMENTS})" for border in _Cut._fields[:4]
     )
-    return f"""xxhash64(
-        first_start, second_start, {size},
-        left({name}, {first_start}),
-        substr({name}, {first_end} + first_growth + 1, {second_start} - {first_end}),
-        right({name}, {size} - {second_end}))"""
+    middle = f"{first_end} + first_growth + 1, {second_start} - {first_end}"
+    n_kept = f"{first_start} + {second_start} - {first_end} + {size} - {second_end}"
+    signature = f"""xxhash64(
+        signature, first_start, second_start, {size},
+        left(rest, {first_start}), substr(rest, {middle}), right(rest, {size} - {second_end}))"""
+    rest = f"substr(overlay(rest, '', {middle}), {first_start} + 1, length(rest) - ({n_kept}))"
+    listed = ", ".join(f"struct{tuple(cut)}" for cut in cuts)
+    return (
+        spread(names)
+        .selectExpr("*", f"inline(array({listed})) AS ({', '.join(_Cut._fields)})")
+        .withColumns({"signature": F.expr(signature), "rest": F.expr(rest)})
+        .drop(*_Cut._fields)
+    )
 
 
 def similar_pairs(names: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
     """Pairs of different ``name`` values with the same keys whose trigram sets are similar enough.
 
-    Gives ``name_a``, the smaller, ``name_b`` and their Jaccard ``similarity``.
-
-    This is prefix filtering. With each name's trigrams ordered rarest first within its group, two
-    names that must share ``k`` trigrams have their two rarest shared ones among the first
-    ``size - k + 2`` of each. Common words such as titles thus never bring names together.
+    Gives ``name_a``, the smaller, ``name_b`` and their exact Jaccard ``similarity``. In a large
+    group, one pair in a hundred of those right at the threshold may be missed; of more similar
+    ones, and in groups of a few hundred names, next to none.
     """
-    signed = _rare_signatures(_by_rarity(names, keys), keys, threshold)
-    a, b = (
-        signed.withColumnsRenamed({name: f"{name}_{side}" for name in ("name", "size", "reach")})
-        for side in "ab"
-    )
-
-    def is_enough(n_shared: str) -> str:
-        share = threshold / (1 + threshold)
-        return f"{n_shared} * {share.denominator} >= (size_a + size_b) * {share.numerator}"
-
     n_shared = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
+    n_either = f"size(array_union({_trigrams('name_a')}, {_trigrams('name_b')}))"
     return (
-        skew_join(a, b, [*keys, "trigram", "partner"], exploded=True)
-        .where(f"{is_enough('least(reach_a, reach_b)')} AND name_a < name_b")
+        similar_candidates(names, keys, threshold)
+        .where("name_a < name_b")
         .groupBy(*keys, "name_a", "name_b")
-        .agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
-        .withColumn("n_shared", F.expr(n_shared))
-        .where(is_enough("n_shared"))
-        .withColumn("similarity", F.expr("n_shared / (size_a + size_b - n_shared)"))
-        .select(*keys, "name_a", "name_b", "similarity")
+        .agg(F.expr(f"{n_shared} AS n_shared"), F.expr(f"{n_either} AS n_either"))
+        .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
+        .selectExpr(*keys, "name_a", "name_b", "n_shared / n_either AS similarity")
     )
 
 
-def _by_rarity(names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct name with its trigrams and their ``count`` in the group, rarest first."""
-    distinct = spread(names.select(*keys, "name").distinct())
-    trigrams = distinct.withColumn("trigram", F.expr(f"explode({_trigrams('name')})"))
-    frequencies = trigrams.groupBy(*keys, "trigram").count()
-    return (
-        skew_join(trigrams, frequencies, [*keys, "trigram"], exploded=True)
-        .groupBy(*keys, "name")
-        .agg(F.expr("sort_array(collect_list(struct(count, trigram))) AS by_rarity"))
-    )
-
+def similar_candidates(names: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The pairs that :func:`similar_pairs` looks at, once for each MinHash band that they share.
 
-def _rare_signatures(ranked: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """One row per name, ``trigram`` of its prefix, and rarer ``partner`` in that prefix.
-
-    ``reach`` is the most that the name can share with another if these are their two rarest shared
-    trigrams. Names too long or too short for pairs, and those that may be similar to them, also
-    sign with single trigrams, whose partner is empty.
+    Names with only a word in common agree in about a quarter of their MinHashes. So a band is one
+    MinHash wider in a group four times as large, and a name meets about as many such names per
+    band in a group of any size. There are as many bands as it then takes to find the similar ones.
     """
-    share, whole = threshold.numerator, threshold.denominator
-    prefixes = ranked.selectExpr(
-        *keys,
-        "name",
-        "size(by_rarity) AS size",
-        f"(size * {share} + {whole - 1}) div {whole} AS must_share",
-        "filter(slice(by_rarity, 1, size - must_share + 2), t -> t.count > 1).trigram AS rare",
+    names = names.select(*keys, "name").where("length(name) >= 3").distinct()
+    names = materialize(names.withColumn("group", F.xxhash64(F.lit(0), *keys)), "names")
+    width = f"least(greatest(ceil(log(4, count(*))) - 2, {_BAND_WIDTHS[0]}), {_BAND_WIDTHS[-1]})"
+    widths = names.groupBy("group").agg(F.expr(f"int({width}) AS width"))
+    needed = f"ceil({math.log(_MISSED_AT_THRESHOLD)}D / log1p(-pow({float(threshold)}, width)))"
+    min_hashes = (
+        f"min(if({place} < width, xxhash64(trigram, band, {place}), NULL))"
+        for place in range(_BAND_WIDTHS[-1])
     )
-    most = _MOST_TRIGRAMS_FOR_PAIRS
-    partners = f"""concat(
-        if(size <= {most}, slice(rare, 1, place), array()),
-        if(size * {whole} > {most * share} OR must_share < 2, array(''), array()))"""
-    return (
-        materialize(prefixes, "trigrams")
-        .selectExpr("*", "posexplode(rare) AS (place, trigram)")
-        .selectExpr(
-            *keys,
-            "name",
-            "size",
-            "greatest(must_share, 2) + size(rare) - place - 1 AS reach",
-            "trigram",
-            f"explode({partners}) AS partner",
-        )
+    signed = (
+        spread(skew_join(names, widths, "group"), *keys, "name")
+        .withColumn("trigrams", F.expr(f"transform({_trigrams('name')}, t -> xxhash64(t))"))
+        .withColumn("band", F.expr(f"explode(sequence(1, greatest({needed}, {_FEWEST_BANDS})))"))
+        .withColumn("trigram", F.explode_outer("trigrams"))
+        .groupBy(*keys, "name", "band")
+        .agg(F.expr(f"xxhash64(band, {', '.join(min_hashes)}) AS signature"))
     )
+    signed = materialize(signed.drop("band"), "signatures")
+    a, b = (signed.withColumnRenamed("name", f"name_{side}") for side in "ab")
+    return salted_join(a, b, [*keys, "signature"])
 
 
 def _trigrams(name: str) -> str:

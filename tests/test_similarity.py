@@ -1,15 +1,25 @@
 """The similarity joins against a comparison of all pairs. The names are random letters."""
 
 import random
+import string
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from postalmanac.functions.text import fold
 from postalmanac.operators.relational import report_rows
-from postalmanac.operators.similarity import near_names, similar_pairs
-from tests.support import bag
+from postalmanac.operators.similarity import (
+    near_candidates,
+    near_names,
+    similar_candidates,
+    similar_pairs,
+)
+from postalmanac.plans.audits.jobs import approx_similar_street_names
+from postalmanac.sources.tables import read_table
+from postalmanac.statements import statement
+from tests.support import ask_duckdb, bag, write_tables
 
 
 def families_of_names(seed, alphabet, lengths):
@@ -37,10 +47,10 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("few_names", [2, 1000])
+def test_no_name_within_two_edits_is_missed(spark, monkeypatch, few_names):
+    monkeypatch.setattr("postalmanac.operators.similarity._FEW_NAMES", few_names)
     names = families_of_names(1, "ab ç", range(24))
-    sizes = Counter(group for group, _ in names)
-    assert sizes[2] < 100 and sizes[1] > 150, "both ways of signing must be tried"
     expected = Counter(
         (group, typed, known, distance)
         for group, typed in names
@@ -66,3 +76,29 @@ def test_no_similar_pair_is_missed(spark, threshold):
     )
     rows = report_rows(spark, names, "area int, name string")
     assert bag(similar_pairs(rows, ["area"], threshold)) == expected
+
+
+def test_names_with_a_long_common_start_are_not_all_paired(spark):
+    def n_candidates(n_names):
+        dice = random.Random(6)
+        endings = ("".join(dice.choices(string.ascii_lowercase, k=9)) for _ in range(n_names))
+        names = [(1, f"avenida governador {ending}") for ending in endings]
+        known = report_rows(spark, names, "area int, known_name string")
+        typed = report_rows(spark, names[::25], "area int, typed_name string")
+        return near_candidates(typed, known, ["area"]).count() / typed.count()
+
+    assert n_candidates(12_500) <= n_candidates(50_000) <= 50
+
+
+def test_one_large_locality_gives_few_candidates_and_nearly_all_pairs(spark, data_folders, tmp_path):
+    streets = read_table(spark, data_folders["large"], "log_logradouro")
+    whole = streets.select(fold("log_no").alias("name")).where("length(name) >= 8")
+    quarter = whole.where("pmod(xxhash64(name), 4) = 0")
+    few, many = (similar_candidates(some, [], Fraction(7, 10)).count() for some in (quarter, whole))
+    assert many < 6.5 * few
+
+    rows = [{"loc_nu": 1, "log_no": name} for (name,) in bag(quarter)]
+    folder = write_tables(tmp_path, {"log_logradouro": rows})
+    wanted = bag(ask_duckdb(folder, statement("approx_similar_street_names")))
+    found = bag(approx_similar_street_names(spark, folder))
+    assert found <= wanted and found.total() >= 0.95 * wanted.total() > 100
