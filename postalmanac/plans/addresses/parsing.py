@@ -4,45 +4,52 @@ Commas are left out, street names hold commas and numbers, and street types are
 is read in every way that its commas and numbers allow, and the street table picks the reading.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.functions.text import WHITE_SPACE, empty_to_null, fold, to_integer
 from postalmanac.operators.relational import skew_join, spread, union_all
-from postalmanac.sinks.scratch import materialize
-
-_LONGEST_TYPE = 36
+from postalmanac.sinks.scratch import materialize, write_scratch
 
+_WORD = r"[^ .,]++[ .]++(?=[^ .,])"
 _NUMBER_WORD = r"(?:n[º°o.]{0,2}|n[uú]mero|num\.?) ?"
 _NO_NUMBER = r"(?:s/?n[º°o]?|sem n[uú]mero)(?![\p{L}\d])"
 _DOOR = rf"(?:(?:{_NUMBER_WORD})?\d|{_NO_NUMBER})"
 
-# A street may end before a comma, or before a word that tells the door.
-_POSSIBLE_END = rf"(?iu)(?=,| {_DOOR})"
+# A street may end before separators that hold a comma or lead to a word that tells the door.
+_POSSIBLE_END = rf"(?iu)(?<![ ,-])(?=[ -]*+(?:,|(?<= ){_DOOR}))"
+# The patterns that score a cut look no further ahead than so many pieces.
+_PIECES_AHEAD = 6
 _AFTER_STREET = (
     rf"(?ius)\A[ ,-]*(?:(?:{_NUMBER_WORD})?(\d{{1,9}})(?!\d)|{_NO_NUMBER})?[ ,-]*(.*)"
 )
 
 
-def street_types(streets: DataFrame, min_streets: int = 2) -> DataFrame:
-    """How street types are spelled, in full or in short names: ``spelling`` and ``street_type``."""
+def street_types(streets: DataFrame) -> DataFrame:
+    """How street types are spelled, in full or in short names: ``spelling`` and ``street_type``.
+
+    A short form that only one street uses may be a coincidence, and is marked ``is_guess``.
+    """
+    words = F.split(fold("log_no_abrev"), " ")
+    short_forms = F.transform(
+        F.split("full", " "), lambda _, n: F.array_join(F.slice(words, 1, n + 1), " ")
+    )
     counted = (
-        streets.where("NOT contains(tlo_tx, ' ')")
-        .groupBy("tlo_tx", F.substring_index("log_no_abrev", " ", 1).alias("first_word"))
+        streets.withColumn("full", fold("tlo_tx"))
+        .withColumn("spelling", F.explode(F.array_union(F.array("full"), short_forms)))
+        .groupBy("spelling", "full", "tlo_tx")
         .count()
-        .withColumn("full", fold("tlo_tx"))
-        .withColumn("spelling", F.explode(F.array("full", fold("first_word"))))
     )
     # A short form keeps the first letter of the type and some of the others, in order.
     letters_in_order = F.concat(F.lit("^"), F.regexp_replace("spelling", "(?<=.).", "[^$0]*+$0"))
-    shortens_type = F.regexp_like("full", letters_in_order)
+    is_full = F.col("spelling") == F.col("full")
     return (
-        counted.where(shortens_type)
-        .groupBy("spelling", "tlo_tx")
-        .agg(F.sum("count").alias("n_streets"))
-        .where(F.col("n_streets") >= min_streets)
+        counted.where(is_full | F.regexp_like("full", letters_in_order))
         .groupBy("spelling")
-        .agg(F.expr("max_by(tlo_tx, struct(n_streets, tlo_tx)) AS street_type"))
+        .agg(
+            F.max_by("tlo_tx", F.struct(is_full, "count", "tlo_tx")).alias("street_type"),
+            (~F.max(is_full) & (F.max("count") == 1)).alias("is_guess"),
+        )
     )
 
 
@@ -51,83 +58,109 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
 
     The type is given in full; name and extras are as typed. ``is_known_street`` tells whether the
     street table has the name anywhere. A reading scores for a known name, for a door right after
-    the name, and for a comma or "nº" that announces that door; of equals the shortest name wins.
+    the name, and for a comma or "nº" that announces that door. Of equals, the longest type and then
+    the shortest name win. Readings are offsets into the line, so the work is linear in its length.
     """
     line = F.trim(F.regexp_replace(F.coalesce("endereco", F.lit("")), f"[{WHITE_SPACE}]+", " "))
-    lines = spread(entries.select("address_id", line.alias("line")).distinct())
-    types = materialize(street_types(streets), "types")
-    readings = _with_possible_ends(_with_possible_types(lines, types))
-    known = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
-    parts = ("street_type", "street_name", "rest", "is_known_street")
+    lines = materialize(entries.groupBy("address_id").agg(F.min(line).alias("line")), "lines")
+    names = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
+    known = write_scratch(names.distinct(), "names", longest=F.max(F.length("name_key")))
+    readings = possible_ends(_possible_types(spread(lines), streets), known.metrics["longest"] or 0)
+    rank = _score(), ~F.col("is_guess"), "start", -F.col("end")
     best = (
-        skew_join(readings, known.distinct(), "name_key", "left")
+        skew_join(readings, known.rows, "name_key", "left")
         .fillna(False)
         .where("is_known_street OR NOT is_guess")
-        .withColumn("reading", F.struct(_score(), ~F.col("is_guess"), -F.col("n_pieces"), *parts))
         .groupBy("address_id")
-        .agg(F.max("reading").alias("best"))
+        .agg(F.max(F.struct(*rank, "end", "street_type", "is_known_street")).alias("best"))
     )
-    return best.select(
+    name = F.expr("btrim(substr(line, best.start + 1, best.end - best.start), ' -')")
+    rest = F.expr("substr(line, best.end + 1)")
+    return lines.join(best, "address_id").select(
         "address_id",
         "best.street_type",
-        empty_to_null("best.street_name").alias("street_name"),
-        to_integer(F.regexp_extract("best.rest", _AFTER_STREET, 1)).alias("house_number"),
-        empty_to_null(F.regexp_extract("best.rest", _AFTER_STREET, 2)).alias("extras"),
+        empty_to_null(name).alias("street_name"),
+        to_integer(F.regexp_extract(rest, _AFTER_STREET, 1)).alias("house_number"),
+        empty_to_null(F.regexp_extract(rest, _AFTER_STREET, 2)).alias("extras"),
         "best.is_known_street",
     )
 
 
-def _with_possible_types(lines: DataFrame, types: DataFrame) -> DataFrame:
-    """Take the ``street_type`` off each ``line`` that begins with one.
+def _possible_types(lines: DataFrame, streets: DataFrame) -> DataFrame:
+    """Each ``street_type`` that a line may begin with, or none, and the ``start`` of the name.
 
-    A first word that is one slip away from a type gives a further reading, marked ``is_guess``.
+    A type has as many words as the street table's may have. First words that are one slip away
+    from a type give a further reading, marked ``is_guess``.
     """
-    after_type = F.regexp_replace("line", r"\A[^ .,]+[ .]+", "")
-    first_word = fold(F.regexp_extract("line", r"\A([^ .,]+)[ .]+[^ .,]", 1))
-    plain = skew_join(lines.withColumn("spelling", first_word), types, "spelling", "left")
-
-    untyped = _with_stems(plain.where("street_type IS NULL").drop("street_type"))
+    types, longest, _ = write_scratch(
+        street_types(streets),
+        "types",
+        words=F.max(F.greatest(*(F.size(F.split(c, "[ .]+")) for c in ("spelling", "street_type")))),
+        letters=F.max(F.length("spelling")),
+    )
+    words = F.regexp_extract_all("line", F.lit(rf"\G{_WORD}"), 0)
+    openings = (
+        lines.withColumn("words", F.slice(words, 1, longest["words"] or 0))
+        .selectExpr("*", "explode(transform(words, (_, n) -> array_join(slice(words, 1, n + 1), '')))")
+        .select(*lines.columns, F.length("col").alias("start"), fold("col").alias("spelling"))
+    )
+    plain = skew_join(openings, types, "spelling", "left")
+    within_a_slip = F.length("spelling") <= (longest["letters"] or 0) + 1
+    untyped = plain.where(F.isnull("street_type") & within_a_slip).select(openings.columns)
     in_full = _with_stems(types.where(F.col("spelling") == fold("street_type")))
-    guesses = skew_join(untyped, in_full.drop("spelling"), "stem", exploded=True)
-    return union_all([plain, guesses.withColumn("is_guess", F.lit(True))]).withColumn(
-        "line", F.when(F.isnull("street_type"), F.col("line")).otherwise(after_type)
+    guesses = skew_join(_with_stems(untyped), in_full.drop("spelling"), "stem", exploded=True)
+    return union_all(
+        [
+            lines.withColumn("start", F.lit(0)),
+            plain.where("street_type IS NOT NULL"),
+            guesses.drop("stem").distinct().withColumn("is_guess", F.lit(True)),
+        ]
     )
 
 
 def _with_stems(words: DataFrame) -> DataFrame:
     """Each ``spelling`` whole and less any one letter. Words a slip apart share such a ``stem``."""
-    stems = "transform(sequence(1, length(spelling) + 1), i -> overlay(spelling, '', i, 1))"
-    could_be_type = words.where(F.length("spelling") <= _LONGEST_TYPE + 1)
-    return could_be_type.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
+    stems = "transform(sequence(1, length(spelling) + 1), i -> xxhash64(overlay(spelling, '', i, 1)))"
+    return words.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
 
 
-def _with_possible_ends(lines: DataFrame) -> DataFrame:
-    """Each way to cut a ``line`` into a ``street_name`` of ``n_pieces`` and the ``rest``."""
+def possible_ends(lines: DataFrame, longest_name: int) -> DataFrame:
+    """Each ``end`` that a name may have in a ``line`` after its ``start``, with what lies ``ahead``.
+
+    Every piece between two possible ends is folded once. The folded ``name_key`` is put together
+    only while it is short enough to equal a listed name.
+    """
+    reading = ["address_id", "start", "street_type", "is_guess"]
+    in_order = Window.partitionBy(reading).orderBy("number")
+    # The full stop folds to nothing. It lets a name be empty, and keeps a leading number in it.
+    pieces = F.split(F.expr("'.' || substr(line, start + 1)"), _POSSIBLE_END)
+    may_be_listed = F.sum(F.length("folded") + 1).over(in_order) <= longest_name + 1
+    words = F.collect_list(F.when(F.col("may_be_listed"), F.col("folded"))).over(in_order)
+    ahead = (F.lead("piece", n + 1).over(in_order) for n in range(_PIECES_AHEAD))
     return (
-        lines.withColumn("pieces", F.split(F.expr("' ' || line"), _POSSIBLE_END))
-        .selectExpr("*", "explode(sequence(1, size(pieces))) AS n_pieces")
-        .selectExpr(
-            "address_id",
-            "street_type",
-            "is_guess",
-            "n_pieces",
-            "btrim(array_join(slice(pieces, 1, n_pieces), ''), ' -') AS street_name",
-            "array_join(slice(pieces, n_pieces + 1, size(pieces)), '') AS rest",
+        spread(lines, "address_id")
+        .select(*reading, F.posexplode(pieces).alias("number", "piece"))
+        .withColumn("folded", fold("piece"))
+        .withColumn("may_be_listed", may_be_listed)
+        .select(
+            *reading,
+            (F.col("start") + F.sum(F.length("piece")).over(in_order) - 1).alias("end"),
+            F.max(F.col("piece").contains(",")).over(in_order).alias("has_comma"),
+            F.when(F.col("may_be_listed"), F.array_join(words, " ")).alias("name_key"),
+            F.concat_ws("", *ahead).alias("ahead"),
         )
-        .where("NOT endswith(street_name, ',')")
-        .withColumn("name_key", fold("street_name"))
     )
 
 
 def _score() -> Column:
-    points_if_rest_is = {
-        rf"[ ,-]*{_DOOR}": 2,
-        rf"(?:,[ ,-]*\d|[ ,-]*(?:{_NUMBER_WORD}\d|{_NO_NUMBER}))": 1,
-        r"[ ,-]*\z": 1,
+    points_if_followed_by = {
+        rf"[ ,-]*+{_DOOR}": 2,
+        rf"(?:[ -]*+,[ ,-]*+\d|[ ,-]*+(?:{_NUMBER_WORD}\d|{_NO_NUMBER}))": 1,
+        r"[ ,-]*+\z": 1,
         # A bare number that another door follows belongs to the name.
-        rf" \d+[ ,]+{_DOOR}": -1,
+        rf"[ -]++\d++[ ,]++{_DOOR}": -1,
     }
-    score = F.expr("if(is_known_street, 2, if(contains(street_name, ','), -2, 0))")
-    for pattern, points in points_if_rest_is.items():
-        score += F.when(F.rlike("rest", F.lit(rf"(?iu)\A{pattern}")), points).otherwise(0)
+    score = F.expr("if(is_known_street, 2, if(has_comma, -2, 0))")
+    for pattern, points in points_if_followed_by.items():
+        score += F.when(F.rlike("ahead", F.lit(rf"(?iu)\A{pattern}")), points).otherwise(0)
     return score

@@ -2,8 +2,9 @@
 
 from statistics import mean
 
+from postalmanac.operators.relational import report_rows
 from postalmanac.plans.addresses.jobs import address_parse_free_text
-from postalmanac.plans.addresses.parsing import parse_lines
+from postalmanac.plans.addresses.parsing import parse_lines, possible_ends
 from postalmanac.sources.tables import read_table
 from tests.support import ask_duckdb, bag, rows_of, table
 
@@ -14,6 +15,9 @@ STREETS = [
     ("Avenida", "Sol, Lua", "Av Sol, Lua"),
     ("Quadra", "Setor Sul Quadra 12", "St Sul Qd 12"),
     ("Quadra", "Setor Sul Quadra 13", "St Sul Qd 13"),
+    ("Estrada", "Velha", "Est Velha"),
+    ("Estrada Municipal", "Boa Vista", "Est Mun Boa Vista"),
+    ("Caminho de Servidão de Passagem Particular", "Azul", None),
 ]
 
 READINGS = {
@@ -26,6 +30,12 @@ READINGS = {
     "Rua das Flores, Lote 4": ("Rua", "das Flores", None, "Lote 4", True),
     "Rau das Flores 10": ("Rua", "das Flores", 10, None, True),
     "Avenid 7 de Maio, 31": ("Avenida", "7 de Maio", 31, None, True),
+    "Estrada Municipal Boa Vista 10": ("Estrada Municipal", "Boa Vista", 10, None, True),
+    "Est. Mun. Boa Vista, 10": ("Estrada Municipal", "Boa Vista", 10, None, True),
+    "Estrada Municipl Boa Vista": ("Estrada Municipal", "Boa Vista", None, None, True),
+    "Estrada Municipal Nova 4": ("Estrada Municipal", "Nova", 4, None, False),
+    "Estrada Velha - 8": ("Estrada", "Velha", 8, None, True),
+    "Caminho de Servidao de Pasagem Particular Azul 1": (STREETS[-1][0], "Azul", 1, None, True),
     "Rui Perdido, 3": (None, "Rui Perdido", 3, None, False),
     "Rua 18": ("Rua", "18", None, None, True),
     "Rua 18 200": ("Rua", "18", 200, None, True),
@@ -56,6 +66,17 @@ def test_awkward_lines(spark):
     assert dict(zip(READINGS, found, strict=True)) == READINGS
 
 
+def test_a_line_with_thousands_of_commas_is_parsed_whole_in_linear_space(spark):
+    extras = ", ".join(f"x{n:05d}" for n in range(8000))
+    line = f"Rua das Flores, 10, {extras}"
+    streets = table(spark, "log_logradouro", [{"tlo_tx": "Rua", "log_no": "das Flores"}])
+    assert parse(spark, [line], streets) == [("Rua", "das Flores", 10, extras, True)]
+
+    columns = "address_id long, line string, start int, street_type string, is_guess boolean"
+    ends = possible_ends(report_rows(spark, [(1, line, 0, None, False)], columns), 100).toArrow()
+    assert len(ends) > 8000 and ends.nbytes < 20 * len(line)
+
+
 def test_listed_streets_come_back_from_lines_without_commas(spark, data_folders):
     streets = read_table(spark, data_folders["medium"], "log_logradouro")
     usual = streets.where("tlo_tx IN ('Rua', 'Avenida', 'Praça') AND log_no IS NOT NULL")
