@@ -1,19 +1,20 @@
 """Learning from confirmed deliveries which postal code a badly typed address means.
 
-Each entry gets at most four proposals: the code that it states, the best code of its street in its
-town (after correcting both spellings), the same in its state in case the town is wrong, and the
-code of the town as a whole. A model trained on confirmed codes then chooses among them.
+Codes are proposed in four ways: the code that an entry states, every code of its street in its town
+that fits its number and district (after correcting both spellings), the same in its state in case
+the town is wrong, and the codes of all places of that name. A model trained on confirmed codes then
+chooses among them; where it cannot tell two apart, the one that agrees in more respects wins.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.concurrency import run_together
 from postalmanac.functions.text import fold
 from postalmanac.layouts import DISTRICTS, LOCALITIES, SECTIONS, STREETS
-from postalmanac.operators.relational import skew_join, union_all
+from postalmanac.operators.relational import salted_join, skew_join, union_all
 from postalmanac.operators.scoring import LogisticModel
 from postalmanac.plans.addresses.entries import compound, folded_entries, is_held_out
 from postalmanac.plans.addresses.evidence import (
@@ -24,7 +25,7 @@ from postalmanac.plans.addresses.evidence import (
 )
 from postalmanac.plans.addresses.matching import COMPARED_PARTS, nearest_names
 from postalmanac.plans.addresses.parsing import parse_lines
-from postalmanac.plans.addresses.sections import street_codes
+from postalmanac.plans.addresses.sections import fitting_codes
 from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import Tables
@@ -36,6 +37,14 @@ MODEL_TABLE = "code_matcher_model"
 PREDICTIONS_TABLE = "predicted_codes"
 
 _WAYS = ("typed", "town_street", "state_street", "town")
+_AGREEMENTS = {
+    "code_one_slip": is_near("digits", "cep", 1),
+    "code_two_slips": is_near("digits", "cep", 2),
+    "state_equal": "uf = listed_uf",
+    **agreement("municipio"),
+    **agreement("bairro"),
+    **agreement("street"),
+}
 _FEATURES = {
     **{f"by_{way}": f"n_by_{way} > 0" for way in _WAYS},
     "alone_in_town": "n_by_town_street = 1",
@@ -43,12 +52,8 @@ _FEATURES = {
     "is_place_code": "is_place_code",
     "typed_place_code": "is_place_code AND n_by_typed > 0",
     "code_given": "length(digits) > 0",
-    "code_one_slip": is_near("digits", "cep", 1),
-    "code_two_slips": is_near("digits", "cep", 2),
     "state_differs": "uf != listed_uf",
-    **agreement("municipio"),
-    **agreement("bairro"),
-    **agreement("street"),
+    **_AGREEMENTS,
 }
 
 
@@ -61,7 +66,8 @@ def publish_predicted_codes(entries: DataFrame, tables: Tables, warehouse: Wareh
         LogisticModel.fit(examples, list(_FEATURES), "is_right").save(draft, MODEL_TABLE)
 
         confidence = LogisticModel.load(draft, MODEL_TABLE).probability().alias("confidence")
-        choice = F.struct(confidence, "by_typed", F.col("cep").alias("predicted_cep"))
+        n_agreeing = F.expr(" + ".join(f"if({name}, 1, 0)" for name in _AGREEMENTS))
+        choice = F.struct(confidence, n_agreeing, "by_typed", F.col("cep").alias("predicted_cep"))
         chosen = proposals.groupBy("address_id").agg(F.max(choice).alias("choice"))
         typed = folded_entries(entries, "cep")
         predictions = typed.join(chosen, "address_id", "left").select(
@@ -94,33 +100,36 @@ def proposed_codes(entries: DataFrame, tables: Tables) -> DataFrame:
     )
     listed, typed = prepared["listed"], prepared["typed"]
 
-    town_codes = (
-        listed.where("is_place_code")
-        .groupBy("municipio")
-        .agg(F.count("*").alias("n_options"), F.min("cep").alias("cep"))
-    )
+    places = listed.where("is_place_code").select("municipio", "cep").distinct()
+    by_town = salted_join(_per_town(typed).select("address_id", "municipio"), places, ["municipio"])
     by_way = union_all(
         [
-            typed.selectExpr("address_id", "'typed' AS way", "1L AS n_options", "digits AS cep"),
-            skew_join(typed, town_codes, "municipio").selectExpr(
-                "address_id", "'town' AS way", "n_options", "cep"
-            ),
-            _by_street(typed, listed, tables[SECTIONS]),
+            typed.selectExpr("address_id", "'typed' AS way", "digits AS cep"),
+            by_town.selectExpr("address_id", "'town' AS way", "cep"),
+            _by_street(_per_town(typed), listed, tables[SECTIONS]),
         ]
     )
-    proposals = by_way.groupBy("address_id", "cep").agg(
-        *(F.expr(f"max(if(way = '{way}', n_options, 0)) AS n_by_{way}") for way in _WAYS)
+    n_options = F.count("*").over(Window.partitionBy("address_id", "way"))
+    proposals = (
+        by_way.withColumn("n_options", n_options)
+        .groupBy("address_id", "cep")
+        .agg(*(F.expr(f"max(if(way = '{way}', n_options, 0)) AS n_by_{way}") for way in _WAYS))
     )
 
     parts = (F.col(part).alias(f"listed_{part}") for part in COMPARED_PARTS)
     holders = listed.groupBy("cep").agg(F.max(F.struct(*parts, "is_place_code")).alias("holder"))
     holders = holders.select("cep", "holder.*")
+    town = "if(array_contains(towns, listed_municipio), listed_municipio, towns[0])"
     compared = skew_join(proposals.join(typed, "address_id"), holders, "cep")
-    return compared.selectExpr(
+    return compared.withColumn("municipio", F.expr(town)).selectExpr(
         "address_id", "cep", *(f"{feature} AS {name}" for name, feature in _FEATURES.items())
     )
 
 
+def _per_town(typed: DataFrame) -> DataFrame:
+    return typed.withColumn("municipio", F.explode("towns"))
+
+
 def _without_first_word(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit("(?<= ).+"))
 
@@ -150,18 +159,19 @@ def _gazetteer(tables: Tables) -> DataFrame:
 
 
 def _typed(entries: DataFrame, tables: Tables) -> DataFrame:
-    """The entries in the gazetteer's terms, with the code's ``digits`` and the town corrected."""
+    """The entries in the gazetteer's terms, with their ``digits`` and the likeliest ``towns``."""
     typed = folded_entries(entries, "cep", "uf", "municipio", "bairro")
     towns = tables[LOCALITIES].select(fold("loc_no").alias("known_name"))
     corrections = nearest_names(typed.selectExpr("municipio AS typed_name"), towns, [])
-    typed = skew_join(
-        typed, corrections.withColumnRenamed("typed_name", "municipio"), "municipio", "left"
+    corrections = corrections.groupBy(F.col("typed_name").alias("municipio")).agg(
+        F.sort_array(F.collect_set("known_name")).alias("nearest")
     )
+    typed = skew_join(typed, corrections, "municipio", "left")
     return typed.join(parse_lines(entries, tables[STREETS]), "address_id").select(
         "address_id",
         F.regexp_replace("cep", "[^0-9]", "").alias("digits"),
         "uf",
-        F.coalesce("known_name", "municipio").alias("municipio"),
+        F.coalesce("nearest", F.array("municipio")).alias("towns"),
         "bairro",
         fold("street_name").alias("street"),
         F.col("house_number").alias("number"),
@@ -170,7 +180,7 @@ def _typed(entries: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> DataFrame:
-    """The best code of each entry's street within its town, and within its state."""
+    """The fitting codes of each entry's street within its town, and within its state."""
     spellings = F.array_distinct(F.array("street", "short_street"))
     known = listed.where("NOT is_place_code").withColumn("known_name", F.explode(spellings))
 
@@ -189,10 +199,9 @@ def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> Data
         compound(F.lit(""), "uf", "known_name"),
     )
     keyed = F.explode(keys).alias("way", "street_key")
-    found = street_codes(
+    return fitting_codes(
         tries.select("address_id", "number", "bairro", keyed),
         ["address_id", "way"],
         known.select("bairro", "cep", "log_nu", keyed),
         sections,
     )
-    return materialize(found.withColumnRenamed("lowest_cep", "cep"), "streets")

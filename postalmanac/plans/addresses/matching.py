@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.functions.codes import is_well_formed
@@ -68,20 +68,13 @@ def find_codes(entries: DataFrame, listed: DataFrame, sections: DataFrame) -> Da
 def nearest_names(typed: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each ``typed_name`` that is no ``known_name`` but within two edits of one, the nearest.
 
-    Gives the least distance ``n_edits``, the ``n_tied`` names there, and the smallest of them.
+    Gives a row for every known name at the least distance ``n_edits``.
     """
     spelling = [*keys, "typed_name"]
     exact = known.selectExpr(*keys, "known_name AS typed_name").distinct()
     unknown = typed.select(spelling).distinct().join(exact, spelling, "left_anti")
-    return (
-        near_names(unknown, known, keys)
-        .groupBy(spelling)
-        .agg(
-            F.expr("min_by(known_name, struct(n_edits, known_name)) AS known_name"),
-            F.min("n_edits").alias("n_edits"),
-            F.expr("coalesce(nullif(count_if(n_edits = 1), 0), count(*)) AS n_tied"),
-        )
-    )
+    rank = F.rank().over(Window.partitionBy(spelling).orderBy("n_edits"))
+    return near_names(unknown, known, keys).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def correct_streets(entries: DataFrame, listed: DataFrame) -> DataFrame:
@@ -93,7 +86,12 @@ def correct_streets(entries: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("town", F.col("street").alias("known_name"))
         .agg(F.min("cep").alias("cep"))
     )
-    corrections = nearest_names(typed, official, ["town"])
+    official = materialize(official, "official")
+    corrections = (
+        nearest_names(typed, official, ["town"])
+        .groupBy("town", "typed_name", "n_edits")
+        .agg(F.min("known_name").alias("known_name"), F.count("*").alias("n_tied"))
+    )
     corrections = skew_join(corrections, official, ["town", "known_name"])
     return skew_join(typed, corrections, ["town", "typed_name"]).selectExpr(
         "address_id", "typed_name", "known_name AS official_name", "n_edits", "n_tied", "cep"

@@ -7,13 +7,13 @@ street is too *crowded* with sections for that, they are counted per block of do
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.operators.intervals import covering_blocks, enclosing_blocks, made_disjoint
-from postalmanac.operators.relational import skew_join, spread, union_all
+from postalmanac.operators.relational import salted_join, skew_join, spread, union_all
 from postalmanac.plans.ranges import DOOR_DIGITS, door, section_doors, usable_sections
-from postalmanac.sinks.scratch import materialize
+from postalmanac.sinks.scratch import materialize, materialize_together
 
 _MOST_SECTIONS_TRIED = 64
 _NO_DOOR = -1
@@ -22,6 +22,7 @@ _NO_BLOCK = 0
 # Both sides come once for their own district and once, under the empty name, for any district.
 _OWN_AND_ANY_DISTRICT = "explode(if(bairro IS NULL, array(''), array('', bairro)))"
 _SLOT = ("street_key", "district", "block")
+_SERVES_DOOR = f"block != {_NO_BLOCK} OR door BETWEEN lo AND hi"
 
 
 def street_codes(
@@ -34,6 +35,43 @@ def street_codes(
     the number are out, and if some of the rest are in the district, only those count. A question
     that nothing fits gets no row.
     """
+    probes, served = _slots(questions, ids, options, sections)
+    counted = served.groupBy(*_SLOT, "lo", "hi").agg(
+        F.count("*").alias("n"), F.min("cep").alias("cep")
+    )
+    in_district = "FILTER (WHERE district != '')"
+    return (
+        skew_join(probes, counted, _SLOT, exploded=True)
+        .where(_SERVES_DOOR)
+        .groupBy(*ids)
+        .agg(
+            F.expr(f"coalesce(sum(n) {in_district}, sum(n)) AS n_options"),
+            F.expr(f"coalesce(min(cep) {in_district}, min(cep)) AS lowest_cep"),
+        )
+    )
+
+
+def fitting_codes(
+    questions: DataFrame, ids: Sequence[str], options: DataFrame, sections: DataFrame
+) -> DataFrame:
+    """A row for every ``cep`` that fits a question, by the rules of :func:`street_codes`.
+
+    Whether its district narrows a question is settled first, so it meets only the codes that fit.
+    """
+    probes, served = _slots(questions, ids, options, sections)
+    probes, served = materialize_together(probes=probes, served=served.distinct())
+    stretch = [*_SLOT, "lo", "hi"]
+    served = served.fillna({"lo": 0, "hi": 0})
+    found = skew_join(probes, served.select(stretch).distinct(), _SLOT).where(_SERVES_DOOR)
+    narrowest = F.max("district").over(Window.partitionBy(*ids))
+    chosen = found.withColumn("narrowest", narrowest).where("district = narrowest")
+    return salted_join(chosen.select(*ids, *stretch), served, stretch).select(*ids, "cep").distinct()
+
+
+def _slots(
+    questions: DataFrame, ids: Sequence[str], options: DataFrame, sections: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The slots that each question looks in, and those in which each option is found."""
     options = options.select("street_key", "bairro", "cep", "log_nu")
     doors = made_disjoint(section_doors(sections), ["log_nu"], DOOR_DIGITS)
     stretches = materialize(skew_join(options, doors, "log_nu"), "sections")
@@ -42,24 +80,13 @@ def street_codes(
         .agg((F.count("*") > _MOST_SECTIONS_TRIED).alias("is_crowded"))
         .where("is_crowded")
     )
-    counted = (
+    served = (
         union_all([_regardless_of_door(options, sections), _by_door(stretches, crowded)])
         .fillna({"block": _NO_BLOCK})
         .withColumn("district", F.expr(_OWN_AND_ANY_DISTRICT))
-        .groupBy(*_SLOT, "lo", "hi")
-        .agg(F.count("*").alias("n"), F.min("cep").alias("cep"))
-    )
-    probes = _probes(questions, crowded).select(*ids, *_SLOT, "door")
-    in_district = "FILTER (WHERE district != '')"
-    return (
-        skew_join(probes, counted, _SLOT, exploded=True)
-        .where(f"block != {_NO_BLOCK} OR door BETWEEN lo AND hi")
-        .groupBy(*ids)
-        .agg(
-            F.expr(f"coalesce(sum(n) {in_district}, sum(n)) AS n_options"),
-            F.expr(f"coalesce(min(cep) {in_district}, min(cep)) AS lowest_cep"),
-        )
+        .select(*_SLOT, "lo", "hi", "cep")
     )
+    return _probes(questions, crowded).select(*ids, *_SLOT, "door"), served
 
 
 def _regardless_of_door(options: DataFrame, sections: DataFrame) -> DataFrame:

@@ -53,6 +53,23 @@ def test_the_matcher_answers_dirty_entries_with_listed_codes_only(spark, data_fo
         assert confidence is None if code is None else (code,) in listed and 0 <= confidence <= 1
 
 
+def test_the_evidence_chooses_among_codes_that_fit_alike(spark, warehouse):
+    towns = [(1, "PA", "Bom Jesus", "10000000"), (2, "GO", "Bom Jesus", "20000000")]
+    towns += [(3, "RS", "Bom Jesus", "30000000"), (4, "GO", "Serra Alta", None)]
+    districts = [(1, "GO", 4, "Centro"), (2, "GO", 4, "Vila Operária"), (3, "GO", 4, "Jardim Sul")]
+    streets = [(n, "GO", 4, n, None, "Direita", None, f"4{n}{n}{n}0000", "Rua") for n in (1, 2, 3)]
+    rows = {"log_localidade": towns, "log_bairro": districts, "log_logradouro": streets}
+    tables = {name: table(spark, name, rows.get(name, [])) for name in matcher.MATCHER_TABLES}
+    entries = [
+        (1, None, None, None, "Bom Jesus", "GO"),
+        (2, None, "Rua Direita, 5", "Vila Operaia", "Serra Alta", "GO"),
+        (3, "42220001", "Rua Direita, 5", None, "Serra Alta", "GO"),
+    ]
+    entries = table(spark, "address_entries", entries)
+    predicted = sorted(rows_of(matcher.publish_predicted_codes(entries, tables, warehouse)))
+    assert [row[2] for row in predicted] == ["20000000", "42220000", "42220000"]
+
+
 def test_wrong_codes_score_higher_and_scores_are_calibrated(spark, warehouse, data_folders):
     folder = data_folders["medium"]
     result = jobs.address_wrong_code_score(spark, folder, warehouse.root)
