@@ -16,6 +16,7 @@ from postalmanac.plans.loading.salvage import salvage_release
 from postalmanac.plans.loading.strict import load_release
 from postalmanac.plans.lookups.answers import lookup_code
 from postalmanac.session import build_session
+from postalmanac.sinks.scratch import tidy_scratch
 from postalmanac.sinks.warehouse import Warehouse
 
 log = logging.getLogger("postalmanac")
@@ -50,6 +51,7 @@ def _list_jobs(options: argparse.Namespace) -> int:
     return DONE
 
 
+@tidy_scratch
 def _run(options: argparse.Namespace) -> int:
     spark, job = build_session(), JOBS[options.job]
     keeps_tables = "target" in inspect.signature(job).parameters

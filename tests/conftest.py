@@ -28,17 +28,23 @@ def spark():
     return session
 
 
+class DataFolders(dict):
+    """Folders by name. A test that asks for a shared one is skipped if there are none."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the shared tables")
+        scale = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[size]
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
-def data_folders(tmp_path_factory) -> dict[str, str]:
+def data_folders(tmp_path_factory) -> DataFolders:
     """Folders with all input tables: the shared ones, a tiny and very dirty one, an empty one."""
-    shared = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(shared / "sf0.001"),
-        "medium": str(shared / "sf0.01"),
-        "large": str(shared / "sf0.1"),
-        "dirty": write_tables(tmp_path_factory.mktemp("dirty"), dirty_data.tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataFolders(
+        dirty=write_tables(tmp_path_factory.mktemp("dirty"), dirty_data.tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
