@@ -75,13 +75,20 @@ def _n_repeats(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ranker:
-    """The weights of :func:`text_features` in a text's strength."""
+    """The weights of :func:`text_features` in a text's strength.
+
+    Features are clipped to the range seen in training, beyond which the weights say nothing.
+    """
 
     weights: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
     def strength(self, spark: SparkSession, text: Column | str = "text") -> Column:
         def of_slab(slab: Slab) -> np.ndarray:
-            return sum(w * f for w, f in zip(self.weights, text_features(slab).T, strict=True))
+            features = text_features(slab).clip(self.lowest, self.highest)
+            # Summed in a fixed order, so that equal texts agree to the last bit in any slab.
+            return sum(self.weights[:, None] * features.T)
 
         return text_function(spark, of_slab, "double")(text)
 
@@ -132,14 +139,14 @@ def fit_ranker(documents: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIR
     ids = described["doc_id"].to_numpy()
     present = np.isin(winners, ids) & np.isin(losers, ids)
     if not present.any():
-        return Ranker(np.zeros(N_FEATURES))
+        return Ranker(*np.zeros((3, N_FEATURES)))
     matrix = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     won, lost = (matrix[np.searchsorted(ids, side[present])] for side in (winners, losers))
-    # The floor keeps a feature that hardly varies in the sample from ruling over unseen texts.
+    # The floor keeps a feature that hardly varies in the sample from getting a huge weight.
     scale = np.maximum(matrix.std(axis=0), 0.02)
     ones = np.ones(len(won))
     weights = fit_logistic((won - lost) / scale, ones, ones, _RIDGE_PER_PAIR * len(won))
-    return Ranker(weights / scale)
+    return Ranker(weights / scale, matrix.min(axis=0), matrix.max(axis=0))
 
 
 @dataclass(frozen=True)
