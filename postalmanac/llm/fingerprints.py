@@ -1,8 +1,8 @@
 """I-Match fingerprints with randomised lexicons.
 
 The *lexicon* is the terms whose inverse document frequency lies in a band: neither so common that
-they say nothing nor so rare that they are noise. A *signature* is a hash of a text's sorted distinct
-terms from one subset of the lexicon, and a *fingerprint* is a signature for each subset.
+they say nothing nor so rare that they are noise. A *signature* is a hash of a text's sorted
+distinct terms from one subset of the lexicon, and a *fingerprint* is a signature for each subset.
 
 An edit changes only the signatures whose subsets hold an edited term. The first, large subsets give
 keys under which near copies meet; the ever smaller ones after them grade looser likeness. See Kolcz
@@ -17,14 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.llm.arrays import HashIndex, SpanHashes, mix, owners, random_words, run_offsets
-from postalmanac.llm.runtime import (
-    Batches,
-    Columns,
-    combine_counts,
-    map_batches,
-    store,
-    text_function,
-)
+from postalmanac.llm.runtime import Batches, Columns, count_by, store, text_function
 from postalmanac.llm.texts import ROW_BITS, Slab, slabs, words
 
 IDF_BAND = (math.log(5), math.log(10_000))
@@ -60,12 +53,7 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
     does not grow with the corpus: it has at most ``exp(idf_band[1])`` times as many terms as the
     average document. A band that admits over ``MAX_LEXICON_TERMS`` is refused, not cut.
     """
-    counted = map_batches(
-        documents.select("text"),
-        lambda batches: combine_counts(_count_documents(batches)),
-        "term long, n long",
-    )
-    frequencies = counted.groupBy("term").agg(F.sum("n").alias("n"))
+    frequencies = count_by(documents.select("text"), _count_documents, "term long")
     in_band = F.log(documents.count() / F.col("n")).between(*idf_band) & (F.col("n") > 1)
     lexicon = store(frequencies.where(in_band).select("term"), "lexicon", size=F.count("*"))
     if lexicon.metrics["size"] > MAX_LEXICON_TERMS:

@@ -213,7 +213,8 @@ def _similarities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sizes = np.bincount(texts, minlength=n_texts)
 
     n_holders = np.diff(run_offsets(hashes))
-    holders, shared = texts[np.repeat(n_holders > 1, n_holders)], offsets_of(n_holders[n_holders > 1])
+    holders = texts[np.repeat(n_holders > 1, n_holders)]
+    shared = offsets_of(n_holders[n_holders > 1])
     common = np.zeros((n_texts, n_texts))
     for first in range(0, len(shared) - 1, _MATRIX_COLUMNS):
         columns = shared[first : first + _MATRIX_COLUMNS + 1]

@@ -29,14 +29,7 @@ from postalmanac.llm.arrays import (
     run_offsets,
     true_runs,
 )
-from postalmanac.llm.runtime import (
-    Batches,
-    Columns,
-    combine_counts,
-    map_batches,
-    store,
-    text_function,
-)
+from postalmanac.llm.runtime import Batches, Columns, count_by, store, text_function
 from postalmanac.llm.texts import Slab, slabs, spaced_characters
 
 UNDETERMINED = "und"
@@ -51,7 +44,7 @@ _SLAB_BYTES = 2**19 - 2**13
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: the lower case of a letter or mark, else a space; and whether it is a letter."""
+    """By code point: a letter or mark in lower case, else a space; and whether it is a letter."""
     folded = np.full(sys.maxunicode + 1, ord(" "), np.uint32)
     is_letter = np.zeros(len(folded), bool)
     for character in filter(str.isprintable, map(chr, range(len(folded)))):
@@ -62,7 +55,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Vocabulary(NamedTuple):
-    """A slab's distinct words, as spans of its ``folded`` text that include a space on each side."""
+    """A slab's distinct words, as spans of its ``folded`` text with a space on each side."""
 
     folded: np.ndarray
     hashes: SpanHashes
@@ -91,15 +84,14 @@ class _Vocabulary(NamedTuple):
         return pc.split_pattern(joined, " ").flatten()[:-1]
 
     def features(self, chosen: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the chosen words, or of their n-grams of length ``kind``, and their words."""
+        """The hashes of the chosen words or of their ``kind``-grams, and the word of each."""
         starts, ends = self.starts[chosen], self.ends[chosen]
         if kind == _WORDS:
             return self.hashes.spans(starts, ends), chosen
+        if kind == 1:
+            starts, ends = starts + 1, ends - 1
         counts = np.maximum(ends - starts - kind + 1, 0)
         starts = ranges(starts, counts)
-        if kind == 1:
-            letters = self.folded[starts] != ord(" ")
-            return self.hashes.spans(starts, starts + 1)[letters], np.repeat(chosen, counts)[letters]
         return self.hashes.spans(starts, starts + kind), np.repeat(chosen, counts)
 
 
@@ -190,13 +182,10 @@ def fit_languages(examples: DataFrame, max_features: int = MAX_FEATURES) -> Lang
     Each language keeps its most frequent features of each kind, all those of equal count or none
     of them, so that the model has at most ``max_features`` however large the corpus is.
     """
-
-    def summed(rows: DataFrame, count, keys: str) -> DataFrame:
-        counted = map_batches(rows, lambda batches: combine_counts(count(batches)), f"{keys}, n long")
-        return counted.groupBy(counted.columns[:-1]).agg(F.sum("n").alias("n"))
-
-    words = summed(examples.select("lang", "text").dropna(), _count_words, "lang string, word string")
-    features = store(summed(words, _count_features, "lang string, kind int, feature long"), "features")
+    labelled = examples.select("lang", "text").dropna()
+    words = count_by(labelled, _count_words, "lang string, word string")
+    features = count_by(words, _count_features, "lang string, kind int, feature long")
+    features = store(features, "features")
 
     n_tables = features.rows.select("lang", "kind").distinct().count()
     table = Window.partitionBy("lang", "kind")

@@ -10,7 +10,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """The coefficients of least weighted logistic loss, by Newton steps that are halved as needed."""
+    """The coefficients of least weighted logistic loss, by Newton steps, halved as needed."""
 
     def loss(coefficients: np.ndarray) -> float:
         margins = features @ coefficients

@@ -1,9 +1,9 @@
 """A MinHash LSH forest (Bawa, Condie and Ganesan, 2005), and the tiles in which its leaves meet.
 
-Each tree files a text under a *path* of eight one-byte MinHash labels. A path is packed into a long,
-first label highest, so the sorted paths of a tree are its trie: a node is a range of longs, and a
-shorter prefix is a shift. Two texts are candidates at a depth if they share a prefix of that length
-in some tree.
+Each tree files a text under a *path* of eight one-byte MinHash labels. A path is packed into a
+long, first label highest, so the sorted paths of a tree are its trie: a node is a range of longs,
+and a shorter prefix is a shift. Two texts are candidates at a depth if they share a prefix of that
+length in some tree.
 """
 
 from collections.abc import Mapping

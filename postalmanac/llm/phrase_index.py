@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, with phrase and proximity search.
 
 The index is a table of *segments*. A segment covers a few megabytes of whole documents, numbers
-their words in one sequence, and stores for each term the sorted positions at which it occurs. As the
-index is divided by document and not by term, building it needs no shuffle, the list of a common
+their words in one sequence, and stores for each term the sorted positions at which it occurs. As
+the index is divided by document and not by term, building it needs no shuffle, the list of a common
 word is spread over all segments, and each segment answers a query alone. Terms are 64-bit hashes.
 """
 
@@ -138,7 +138,7 @@ def _occurrences(
 def _tightest(
     postings: _Postings, phrases: np.ndarray, offset: np.ndarray, anchor: np.ndarray, slop: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest stretch with all words in order, near the word ``offset`` found at ``anchor``."""
+    """The shortest stretch with all words in order, given word ``offset`` at ``anchor``."""
     width = phrases.shape[1]
     if slop == 0:
         return anchor - offset, anchor - offset + width - 1

@@ -1,8 +1,8 @@
 """The exact SentencePiece BPE token count of every prefix of a text, by dynamic programming.
 
-A sequence of tokens is an encoding exactly if each two neighbours are *compatible*: encoded together,
-they come out as those two tokens. So the last token of a prefix is the one token that ends there and
-is compatible with the last token of the prefix before it, and
+A sequence of tokens is an encoding exactly if each two neighbours are *compatible*: encoded
+together, they come out as those two tokens. So the last token of a prefix is the one token that
+ends there and is compatible with the last token of the prefix before it, and
 
     count[end] = count[end - length of that token] + its cost.
 
@@ -104,7 +104,8 @@ class PrefixCounter:
         slots = (mix(pairs.view(np.uint64)) >> (64 - _MEMO_BITS)).view(np.int64)
         answers = self._memo[slots]
         new = np.flatnonzero(answers >> 1 != pairs)
-        self._memo[slots[new]] = answers[new] = pairs[new] << 1 | self._replay(left[new], right[new])
+        answers[new] = pairs[new] << 1 | self._replay(left[new], right[new])
+        self._memo[slots[new]] = answers[new]
         return answers & 1 == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -123,7 +124,7 @@ class PrefixCounter:
         return apart
 
     def prefix_counts(self, slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the token counts of its first 0, 1, 2, ... characters, as a ragged array."""
+        """A ragged array of the token counts of each text's first 0, 1, 2, ... characters."""
         points, offsets = spaced_characters(slab)
         symbols = self._symbol.take(points)
         joined = np.zeros(len(points) + 1, bool)
@@ -133,7 +134,8 @@ class PrefixCounter:
         lengths = np.diff(bounds)
         first, which = distinct(SpanHashes(points).spans(bounds[:-1], bounds[1:]))
         distinct_offsets = offsets_of(lengths[first])
-        counts = self._count_segments(points[ranges(bounds[first], lengths[first])], distinct_offsets)
+        distinct_points = points[ranges(bounds[first], lengths[first])]
+        counts = self._count_segments(distinct_points, distinct_offsets)
 
         gains = np.diff(counts, prepend=0).astype(np.int32)
         gains[distinct_offsets[:-1]] = counts[distinct_offsets[:-1]]
@@ -168,7 +170,8 @@ class PrefixCounter:
                     fits = fits[self._compatible(last_token[ends[fits] - length - 1], tokens[fits])]
                     before = counts[ends[fits] - length - 1]
                 at = ends[fits] - 1
-                counts[at], last_token[at] = before + (costs[at] if length == 1 else 1), tokens[fits]
+                counts[at] = before + (costs[at] if length == 1 else 1)
+                last_token[at] = tokens[fits]
                 if not len(ends := np.delete(ends, fits)):
                     break
         return counts

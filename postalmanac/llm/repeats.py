@@ -96,7 +96,7 @@ def without_repeats(documents: DataFrame, passage: Passage = Passage()) -> DataF
 def _cut_documents(
     documents: DataFrame, passage: Passage, max_snippets: int, whole_characters: bool = False
 ) -> DataFrame:
-    """Each document as the struct ``row``, with its ``spans`` and ``kept`` in the struct ``cut``."""
+    """Each document as the struct ``row``, with ``spans`` and ``kept`` in the struct ``cut``."""
     window = passage.min_bytes
     texts = documents.select(document_key(), whole_text().cast("binary").alias("content"))
     anchor_widths = sorted({max(window // 4, 1), window - window // 20, window})
@@ -134,7 +134,7 @@ def _cut(
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_widths: Sequence[int], max_snippets: int
 ) -> DataFrame:
-    """For rows of ``key`` and ``content``: the ``start`` and ``end`` of runs of repeated windows."""
+    """By ``key``, the ``start`` and ``end`` of the runs of repeated windows in ``content``."""
     snippets = map_batches(
         texts,
         partial(_describe_snippets, window=window, anchor_width=anchor_widths[0]),
@@ -164,7 +164,11 @@ def _repeated_spans(
 
 
 def _search_shards(
-    texts: DataFrame, wanted: DataFrame, window: int, wider_anchors: Sequence[int], max_snippets: int
+    texts: DataFrame,
+    wanted: DataFrame,
+    window: int,
+    wider_anchors: Sequence[int],
+    max_snippets: int,
 ) -> DataFrame:
     """Fetch the wanted snippets from the texts, and find the spans that repeat among them."""
     crowds = wanted.groupBy("anchor").count().where(F.col("count") > max_snippets)

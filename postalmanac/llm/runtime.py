@@ -25,6 +25,9 @@ from postalmanac.sinks.scratch import ScratchTable, new_shared_folder, write_scr
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+KEY_TYPE = "struct<id: long, hash: long>"
+"""The type of :func:`document_key`."""
+
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * 2**20))
 _FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 _ROWS_TO_COMBINE = 2**19
@@ -128,11 +131,19 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def combine_counts(counted: Iterable[Columns]) -> Iterator[Columns]:
+def count_by(
+    rows: DataFrame, count: Callable[[Batches], Iterable[Columns]], keys: str
+) -> DataFrame:
+    """The total ``n`` by ``keys``, a schema, of the keys and partial counts that tasks yield."""
+    counted = map_batches(rows, lambda batches: _combined(count(batches)), f"{keys}, n long")
+    return counted.groupBy(counted.columns[:-1]).agg(F.sum("n").alias("n"))
+
+
+def _combined(counted: Iterable[Columns]) -> Iterator[Columns]:
     """Add up the last column by the others, in bounded memory, before the rows leave Python."""
     held: list[pa.Table] = []
 
-    def combined() -> Columns:
+    def added_up() -> Columns:
         *keys, count = held[0].column_names
         groups = pa.concat_tables(held).group_by(keys, use_threads=False)
         held.clear()
@@ -141,9 +152,9 @@ def combine_counts(counted: Iterable[Columns]) -> Iterator[Columns]:
     for columns in counted:
         held.append(pa.table({f"c{number}": column for number, column in enumerate(columns)}))
         if sum(map(len, held)) >= _ROWS_TO_COMBINE:
-            yield combined()
+            yield added_up()
     if held:
-        yield combined()
+        yield added_up()
 
 
 def whole_groups(batches: Batches, key: str, content: str, size: int) -> Batches:
@@ -170,9 +181,6 @@ def document_key() -> Column:
     return F.struct(*parts).alias("key")
 
 
-KEY_TYPE = "struct<id: long, hash: long>"
-
-
 def with_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join findings by :func:`document_key`. The documents' columns are in the struct ``row``."""
     keyed = documents.select(F.struct("*").alias("row"), document_key())

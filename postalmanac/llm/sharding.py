@@ -32,7 +32,8 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. Places depend on the seed and on the ``identity``
     columns, which may be null, but not on the order or partitioning of the input. Rows that are
-    equal in these columns each get a place; with fewer rows than shards, the last shards stay empty.
+    equal in these columns each get a place; with fewer rows than shards, the last shards stay
+    empty.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -17,14 +17,7 @@ from pyspark.sql import functions as F
 
 from postalmanac.llm.arrays import HashIndex, mix, offsets_of, part_sums, ranges
 from postalmanac.llm.logistic import fit_logistic
-from postalmanac.llm.runtime import (
-    Batches,
-    Columns,
-    combine_counts,
-    map_batches,
-    store,
-    text_function,
-)
+from postalmanac.llm.runtime import Batches, Columns, count_by, store, text_function
 from postalmanac.llm.texts import Slab, slabs
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,7 +41,7 @@ class Rule(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the longest fitting ``rule`` and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Host and path are empty for a null URL and for one without ``://``. Of rules that are equally
     long, the first wins. Rule and verdict are null where no rule fits.
@@ -131,13 +124,8 @@ def fit_markov_models(
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"the order must be from 0 to {_HIGHEST_ORDER}")
-    count = partial(_count_grams, order=order)
-    counted = map_batches(
-        examples.select("url", "blocked"),
-        lambda batches: combine_counts(count(batches)),
-        "blocked boolean, gram long, n long",
-    )
-    table = store(counted.groupBy("blocked", "gram").agg(F.sum("n").alias("n")), "url-grams")
+    counted = count_by(examples, partial(_count_grams, order=order), "blocked boolean, gram long")
+    table = store(counted, "url-grams")
 
     def model(blocked: bool) -> MarkovModel:
         grams = table.rows.where(F.col("blocked") == blocked)
@@ -180,7 +168,7 @@ def fit_url_classifier(
         return rejected.mean_log_likelihood(slab) - accepted.mean_log_likelihood(slab)
 
     ratio = text_function(spark, ratios, "double")("url")
-    steps = examples.where(set_aside).select(F.round(ratio * _STEPS_PER_UNIT).alias("step"), "blocked")
+    steps = examples.where(set_aside).withColumn("step", F.round(ratio * _STEPS_PER_UNIT))
     counts = steps.groupBy("step", "blocked").count().toArrow()
     counts = counts.sort_by([("step", "ascending"), ("blocked", "ascending")])
     step, blocked, n = (column.to_numpy() for column in counts.columns)

@@ -1,4 +1,3 @@
-import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -39,7 +38,7 @@ def test_the_bound_and_the_packing_enclose_the_optimum(lengths, capacity):
     loads = np.bincount(best_fit_decreasing(np.array(lengths), capacity), lengths)
     assert loads.max() <= capacity
     bound = lower_bound(np.array(lengths), capacity)
-    assert math.ceil(sum(lengths) / capacity) <= bound <= fewest_bins(lengths, capacity) <= len(loads)
+    assert sum(lengths) / capacity <= bound <= fewest_bins(lengths, capacity) <= len(loads)
 
 
 def test_the_bound_sees_more_than_the_total_and_the_tightest_bin_is_chosen():
@@ -51,7 +50,8 @@ def test_the_bound_sees_more_than_the_total_and_the_tightest_bin_is_chosen():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_the_library_s_with_a_cold_and_a_warm_cache(name):
     dice = random.Random(3)
-    parts = [*"ab Σİ1\n\t.,!'\x01\x1c\xa0\u2003\u0301)", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "日本"]
+    parts = [*"ab Σİ1\n\t.,!'\x01\x1c\xa0\u2003\u0301)", "'s", "日本"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(400)]
     texts += [prose(1, 2000), "x" * 3000]
     library = Tokenizer.from_file(str(tokenizer_file(name)))
@@ -75,7 +75,7 @@ def test_documents_come_back_from_the_assembled_sequences(spark):
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             expected[doc_id, piece, start, zlib.crc32(np.array(part, "<u4")), part] += 1
-    places = packed.select("doc_id", "piece", "start", "ids_crc32", "sequence_id", "offset", "length")
+    places = packed["doc_id", "piece", "start", "ids_crc32", "sequence_id", "offset", "length"]
     assert expected == Counter(
         (*piece, sequences[sequence][offset : offset + length])
         for *piece, sequence, offset, length in rows_of(places)

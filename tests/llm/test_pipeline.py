@@ -43,7 +43,7 @@ def test_each_stage_catches_its_case_and_takes_odd_rows(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs.union(odd), folder), name)
         assert result.dtypes == docs.dtypes
-        assert result.where("n_chars != length(text) OR score != 'mine' OR kept != 'mine'").isEmpty()
+        assert result.where("n_chars != length(text) OR score || kept != 'minemine'").isEmpty()
         docs = result.where(is_planted)
         kept.append(dict(rows_of(docs.select("doc_id", "text"))))
         odd_kept.append(bag(result.where(~is_planted).select("doc_id")))

@@ -63,7 +63,8 @@ def test_removal_equals_counting_all_windows(spark, window, max_snippets):
     texts += [LONG_TEXT[-2 * window :], texts[0]]
     rows = list(enumerate(texts)) + ODD_ROWS
     cut = remove_repeats(documents(spark, rows), Passage(window), max_snippets)
-    assert bag(cut.select("doc_id", "spans.start", "spans.end", "kept")) == count_windows(rows, window)
+    found = cut.select("doc_id", "spans.start", "spans.end", "kept")
+    assert bag(found) == count_windows(rows, window)
 
 
 def test_texts_stay_valid_and_short_spans_can_be_spared(spark):

@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 
 import pyarrow.parquet
 import pytest
@@ -30,7 +29,8 @@ def test_all_rows_come_back_from_the_written_shards(spark, tmp_path):
 
 def test_places_depend_on_the_seed_but_not_on_the_partitioning(spark):
     def places(rows, seed):
-        return bag(shuffle_into_shards(rows, 4, seed, bucket_rows=4).select("doc_id", "shard", "slot"))
+        sharded = shuffle_into_shards(rows, 4, seed, bucket_rows=4)
+        return bag(sharded.select("doc_id", "shard", "slot"))
 
     rows = documents(spark, ROWS + ROWS[:10])
     first = places(rows, 1)

@@ -52,7 +52,8 @@ def test_a_budget_is_answered_although_counts_can_fall(spark, model, library):
     counts = encode_each_prefix(library, text)
     longest = max(n for n, count in enumerate(counts) if count <= 4)
     assert max(counts[:longest]) > 4
-    rows = count_tokens(with_prefix_counts(documents(spark, [(1, text), (2, None)]), model), model, 4)
+    rows = with_prefix_counts(documents(spark, [(1, text), (2, None)]), model)
+    rows = count_tokens(rows, model, budget=4)
     answers = rows.select("prefix_counts", "fitting_chars", longest_prefix("prefix_counts", 4))
     assert sorted(rows_of(answers)) == [((0,), 0, 0), (tuple(counts), longest, longest)]
 

@@ -32,7 +32,8 @@ UNRULED = {
 
 
 def pages(spark, urls):
-    return with_clashes(report_rows(spark, [(None, url) for url in urls], "page_id long, url string"))
+    rows = [(None, url) for url in urls]
+    return with_clashes(report_rows(spark, rows, "page_id long, url string"))
 
 
 def test_the_longest_rule_wins_and_every_odd_row_gets_a_verdict(spark):
