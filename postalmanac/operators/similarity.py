@@ -1,7 +1,7 @@
 """Similarity joins on names.
 
-Both joins give names *signatures* that similar names share, equi-join on those, and measure only the
-names that met. Signatures are longer where names are many, so that few names share each.
+Both joins give names *signatures* that similar names share, equi-join on those, and measure only
+the names that met. Signatures are longer where names are many, so that few names share each.
 """
 
 import math

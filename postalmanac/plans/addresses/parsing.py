@@ -92,17 +92,17 @@ def _possible_types(lines: DataFrame, streets: DataFrame) -> DataFrame:
     A type has as many words as the street table's may have. First words that are one slip away
     from a type give a further reading, marked ``is_guess``.
     """
+    n_words = F.greatest(*(F.size(F.split(text, "[ .]+")) for text in ("spelling", "street_type")))
     types, longest, _ = write_scratch(
-        street_types(streets),
-        "types",
-        words=F.max(F.greatest(*(F.size(F.split(c, "[ .]+")) for c in ("spelling", "street_type")))),
-        letters=F.max(F.length("spelling")),
+        street_types(streets), "types", words=F.max(n_words), letters=F.max(F.length("spelling"))
     )
     words = F.regexp_extract_all("line", F.lit(rf"\G{_WORD}"), 0)
+    first_words = F.expr("transform(words, (_, n) -> array_join(slice(words, 1, n + 1), ''))")
     openings = (
         lines.withColumn("words", F.slice(words, 1, longest["words"] or 0))
-        .selectExpr("*", "explode(transform(words, (_, n) -> array_join(slice(words, 1, n + 1), '')))")
-        .select(*lines.columns, F.length("col").alias("start"), fold("col").alias("spelling"))
+        .withColumn("opening", F.explode(first_words))
+        .withColumns({"start": F.length("opening"), "spelling": fold("opening")})
+        .drop("words", "opening")
     )
     plain = skew_join(openings, types, "spelling", "left")
     within_a_slip = F.length("spelling") <= (longest["letters"] or 0) + 1
@@ -120,12 +120,13 @@ def _possible_types(lines: DataFrame, streets: DataFrame) -> DataFrame:
 
 def _with_stems(words: DataFrame) -> DataFrame:
     """Each ``spelling`` whole and less any one letter. Words a slip apart share such a ``stem``."""
-    stems = "transform(sequence(1, length(spelling) + 1), i -> xxhash64(overlay(spelling, '', i, 1)))"
+    stem = "xxhash64(overlay(spelling, '', i, 1))"
+    stems = f"transform(sequence(1, length(spelling) + 1), i -> {stem})"
     return words.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
 
 
 def possible_ends(lines: DataFrame, longest_name: int) -> DataFrame:
-    """Each ``end`` that a name may have in a ``line`` after its ``start``, with what lies ``ahead``.
+    """Each ``end`` that a name from ``start`` may have in a ``line``, and what lies ``ahead``.
 
     Every piece between two possible ends is folded once. The folded ``name_key`` is put together
     only while it is short enough to equal a listed name.

@@ -65,7 +65,8 @@ def fitting_codes(
     found = skew_join(probes, served.select(stretch).distinct(), _SLOT).where(_SERVES_DOOR)
     narrowest = F.max("district").over(Window.partitionBy(*ids))
     chosen = found.withColumn("narrowest", narrowest).where("district = narrowest")
-    return salted_join(chosen.select(*ids, *stretch), served, stretch).select(*ids, "cep").distinct()
+    fitting = salted_join(chosen.select(*ids, *stretch), served, stretch)
+    return fitting.select(*ids, "cep").distinct()
 
 
 def _slots(

@@ -4,8 +4,8 @@ For each street the change with the greatest ``changed_at``, then ``change_id``,
 remembers that change, also for a deleted street, so a late older change can do no harm.
 
 The table is a snapshot and a journal. A batch only appends its deciding rows to the journal, and
-:func:`current_streets` resolves the two. A new snapshot is written once the journal has half as many
-rows as the old one, so over time the rows written stay in proportion to the changes.
+:func:`current_streets` resolves the two. A new snapshot is written once the journal has half as
+many rows as the old one, so over time the rows written stay in proportion to the changes.
 """
 
 from pyspark.sql import Column, DataFrame, Observation

@@ -106,5 +106,6 @@ def test_shared_codes_on_a_long_chain_are_not_paired_with_ancestors(spark, tmp_p
         {"loc_nu": n, "loc_nu_sub": n - 1 if n else None, "cep": str(n // 2)} for n in range(4000)
     ]
     totals = locality_subtree_totals(spark, write_tables(tmp_path, {"log_localidade": places}))
-    assert sorted(rows_of(totals)) == [(n, 4000 - n, 3999 - n, 1, 2000 - n // 2) for n in range(4000)]
+    expected = [(n, 4000 - n, 3999 - n, 1, 2000 - n // 2) for n in range(4000)]
+    assert sorted(rows_of(totals)) == expected
     assert max(sizes) <= 2 * len(places)

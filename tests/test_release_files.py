@@ -73,7 +73,8 @@ def test_a_byte_order_mark_is_kept_wherever_its_line_stands(spark):
     # The marks are put in on purpose: first in a file, first in a later part, last, and alone.
     lines = [BOM_UTF8 * (n in (0, 7, 10, 30, 39)) + b"%d@PA" % n for n in range(40)]
     rows = [(n, DAY, "LOG_LOGRADOURO_PA.TXT", line) for n, line in enumerate(lines)]
-    rows += [(50, DAY, "LOG_LOGRADOURO_GO.TXT", BOM_UTF8), (60, DAY, "LOG_LOGRADOURO_AC.TXT", b"\xef")]
+    rows += [(50, DAY, "LOG_LOGRADOURO_GO.TXT", BOM_UTF8)]
+    rows += [(60, DAY, "LOG_LOGRADOURO_AC.TXT", b"\xef")]
     folder = restore_releases(table(spark, "release_lines", rows), lines_per_part=10)[DAY]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
         read = ReleaseFolder.at(spark, folder).lines("log_logradouro")

@@ -90,7 +90,7 @@ def test_names_with_a_long_common_start_are_not_all_paired(spark):
     assert n_candidates(12_500) <= n_candidates(50_000) <= 50
 
 
-def test_one_large_locality_gives_few_candidates_and_nearly_all_pairs(spark, data_folders, tmp_path):
+def test_a_large_locality_gives_few_candidates_and_most_pairs(spark, data_folders, tmp_path):
     streets = read_table(spark, data_folders["large"], "log_logradouro")
     whole = streets.select(fold("log_no").alias("name")).where("length(name) >= 8")
     quarter = whole.where("pmod(xxhash64(name), 4) = 0")
