@@ -3,6 +3,8 @@
 Each stage's result is written as Parquet to shared storage, and read again by the next stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from postalmanac.llm.decontamination import decontaminate
 from postalmanac.llm.jaccard import drop_near_duplicates
 from postalmanac.llm.quality import keep_good_documents
 from postalmanac.llm.repeats import Passage, without_repeats
-from postalmanac.llm.runtime import store
-from postalmanac.sinks.scratch import ScratchTable
+from postalmanac.llm.runtime import PARQUET_OPTIONS
+from postalmanac.sinks.scratch import new_shared_folder, tidy_scratch
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Words average over four bytes with their spaces, so these windows find passages of over 50 words.
 REPEATED_PASSAGE = Passage(min_bytes=200, min_words=51)
@@ -55,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return jobs.plan_sequences(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", filter_quality),
     ("near_duplicates", remove_near_duplicates),
     ("repeated_passages", remove_repeated_passages),
@@ -64,13 +68,17 @@ STAGES = [
 ]
 
 
+@tidy_scratch
+def _run_stage(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """Write the stage's result and read it back; its own working tables are then removed."""
+    result = stage(docs.sparkSession, docs, sf_dir)
+    result.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return docs.sparkSession.read.schema(result.schema).parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    earlier: ScratchTable | None = None
+    docs, root = jobs.read_table(spark, sf_dir, "documents"), new_shared_folder(spark, "pipeline")
     for name, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir), name)
-        if earlier is not None:
-            earlier.discard()
-        earlier, docs = written, written.rows
+        docs = _run_stage(stage, docs, sf_dir, f"{root}/{name}")
     return docs
