@@ -70,22 +70,23 @@ def shuffle_into_shards(
 def _separate_repeats(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give rows that share a ``draw`` one each, and return the rows and their bare draws.
 
-    Repeats are numbered within their input partition and then across partitions, so a row that
+    Repeats are numbered within their partition and then across partitions, so a row that
     fills much of the table is never gathered, and the set of new draws is always the same.
     """
     counts = store(drawn.groupBy("draw").count(), "draws", most=F.max("count"))
     if (counts.metrics["most"] or 1) == 1:
         return drawn, counts.rows
-    pinned = store(drawn.withColumn("origin", F.spark_partition_id()), "drawn-rows")
+    repeated = store(counts.rows.where("count > 1").select("draw"), "repeated-draws").rows
+    repeats = skew_join(drawn, repeated, "draw", "left_semi")
+    repeats = store(repeats.withColumn("origin", F.spark_partition_id()), "repeats").rows
     earlier = Window.partitionBy("draw").orderBy("origin")
     before = (F.sum("count").over(earlier) - F.col("count")).alias("before")
-    starts = pinned.rows.groupBy("draw", "origin").count().select("draw", "origin", before)
+    starts = repeats.groupBy("draw", "origin").count().select("draw", "origin", before)
     copy = F.col("before") + F.row_number().over(earlier.partitionBy("draw", "origin"))
-    numbered = skew_join(pinned.rows, starts, ["draw", "origin"])
-    separate = store(numbered.select("row", F.xxhash64("draw", copy).alias("draw")), "drawn-rows")
-    counts.discard()
-    pinned.discard()
-    return separate.rows, separate.rows.select("draw")
+    numbered = skew_join(repeats, starts, ["draw", "origin"])
+    redrawn = numbered.select("row", F.xxhash64("draw", copy).alias("draw"))
+    draws = counts.rows.where("count = 1").select("draw").union(redrawn.select("draw"))
+    return skew_join(drawn, repeated, "draw", "left_anti").union(redrawn), draws
 
 
 def fisher_yates(index: Column, size: Column, seed: int, bucket: Column) -> Column:
