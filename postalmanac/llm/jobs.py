@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postalmanac.llm.decontamination import contamination
+from postalmanac.llm.fingerprints import fingerprint_documents
 from postalmanac.llm.jaccard import jaccard_classes
 from postalmanac.llm.language import fit_languages, identify_languages
 from postalmanac.llm.packing import pack_pieces
@@ -72,6 +73,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, which small edits leave largely unchanged."""
+    signed = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return signed.select("doc_id", "fingerprint")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are quoted from the benchmark, and from which items."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

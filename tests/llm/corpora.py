@@ -25,7 +25,7 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnoé") -> str:
     return " ".join("".join(dice.choices(letters, k=dice.randint(2, 8))) for _ in range(n_words))
 
 
-LONG_TEXT = prose(-1, 100_000)
+LONG_TEXT = prose(9999, 100_000)
 ODD_ROWS = [
     (900, None),
     (901, ""),

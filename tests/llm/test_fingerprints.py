@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+from postalmanac.llm import __main__ as command_line
 from postalmanac.llm.fingerprints import (
     build_lexicon,
     fingerprint_documents,
@@ -49,5 +50,9 @@ def test_odd_rows_share_a_fingerprint_only_if_their_texts_are_equal(spark):
     assert not dict(pairs)[""].strip(":")
 
 
-def test_an_empty_table(spark):
-    assert not rows_of(fingerprint_documents(documents(spark, [])))
+def test_an_empty_table_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    command_line.main(["document_fingerprints", f"--data={tmp_path}", f"--output={tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.columns == ["doc_id", "fingerprint"] and not rows_of(written)

@@ -15,7 +15,7 @@ PASSAGE, QUESTION = prose(500, 51), prose(501, 12)
 CLEAN = {n: prose(n, 60 + 9 * n) for n in range(30)}
 SHOUTED = {n: prose(n, 80).upper().replace(" ", "!! ") for n in range(30, 40)}
 COPIES = {40: CLEAN[20], 41: CLEAN[21] + " and more"}
-QUOTING = {n: f"{prose(n, 70)} {n}\n{PASSAGE}\n{n % 10} {prose(-n - 99, 70)}" for n in (42, 43)}
+QUOTING = {n: f"{prose(n, 70)} {n}\n{PASSAGE}\n{n % 10} {prose(n + 99, 70)}" for n in (42, 43)}
 LEAKING = {44: f"{prose(44, 80)} {QUESTION}"}
 ROWS = list((CLEAN | SHOUTED | COPIES | QUOTING | LEAKING).items())
 
