@@ -23,7 +23,6 @@ from postalmanac.llm.arrays import (
     HashIndex,
     SpanHashes,
     distinct,
-    offsets_of,
     part_sums,
     ranges,
     run_offsets,
