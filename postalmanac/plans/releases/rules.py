@@ -1,13 +1,30 @@
-"""The declared rules, checked on raw lines."""
+"""The declared rules, checked on raw lines, for all tables in one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import VALUE_RULES
-from postalmanac.layouts import DELIVERED_TABLES, LOCALITIES
-from postalmanac.plans.audits.violations import cycle_violations, link_violations
-from postalmanac.sources.lines import DECLARED_FIELDS, field_integer, split_lines, typed_table
+from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS, LOCALITIES, Field
+from postalmanac.plans.audits.violations import (
+    RULE_NUMBERS,
+    TABLE_NUMBERS,
+    claim,
+    cycle_violations,
+    unmet_claims,
+)
+from postalmanac.sources.lines import (
+    DECLARED_FIELDS,
+    SEPARATOR,
+    field_integer,
+    fields_by_position,
+    split_lines,
+    table_of_file,
+    typed_table,
+)
+
+_POSITIONS = range(max(len(LAYOUTS[table].fields) for table in DELIVERED_TABLES))
 
 CELL_FAULT = f"""
     CASE WHEN value IS NULL THEN if(NOT declared.nullable, 'required', NULL)
@@ -28,6 +45,71 @@ def with_line_faults(lines: DataFrame) -> DataFrame:
 
 def rule_report(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per table, column and broken rule, for all declared rules."""
-    tables = {name: typed_table(lines, name, scope, mark_given=True) for name in DELIVERED_TABLES}
-    cycles = cycle_violations(tables[LOCALITIES], scope)
-    return link_violations(tables, scope, with_values=True).unionByName(cycles)
+    cycles = cycle_violations(typed_table(lines, LOCALITIES, scope), scope)
+    return unmet_claims(_line_claims(lines, scope), scope).unionByName(cycles)
+
+
+def _line_claims(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A claim for each line's key and references, and one that nothing meets per faulty value.
+
+    Fields are checked by position, against constants that the line's table number picks.
+    """
+    table = F.array_position(F.lit(list(TABLE_NUMBERS)), table_of_file()).cast("int") - 1
+    numbered = lines.withColumn("table", table).dropna(subset=["table", "line_bytes"])
+    integers = (
+        f"if({_rule(n, 'integer')} IS NULL, NULL, {field_integer(f'text{n}')}) AS integer{n}"
+        for n in _POSITIONS
+    )
+    faults = (
+        f"""CASE WHEN text{n} IS NULL THEN {_rule(n, "required")}
+                 WHEN length(text{n}) > {_declared(n, lambda _, field: field.length)}
+                     THEN {_rule(n, "length")}
+                 WHEN NOT array_contains({_domain(n)}, text{n}) THEN {_rule(n, "domain")}
+                 WHEN integer{n} IS NULL THEN {_rule(n, "integer")}
+            END AS fault{n}"""
+        for n in _POSITIONS
+    )
+    own_id = f"if({_rule(0, 'integer')} IS NULL, 0L, integer0)"
+    links = [claim("table", "table", own_id, " || ".join(map(_key_part, _POSITIONS)))]
+    for n in _POSITIONS:
+        target = _declared(n, lambda _, field: TABLE_NUMBERS.get(field.references))
+        if target != "NULL":
+            links.append(claim(_rule(n, "reference"), target, f"integer{n}"))
+    unmeetable = ", ".join(claim(f"fault{n}", -1, "0L") for n in _POSITIONS)
+    is_sound = " AND ".join(f"fault{n} IS NULL" for n in _POSITIONS)
+    claims = f"array({', '.join(links)}) || if({is_sound}, array(), array({unmeetable}))"
+    return (
+        fields_by_position(numbered, len(_POSITIONS), [*scope, "table"])
+        .selectExpr("*", *integers)
+        .selectExpr("*", *faults)
+        .selectExpr(*scope, f"inline_outer({claims})")
+    )
+
+
+def _declared(position: int, value: Callable[[str, Field], object]) -> str:
+    """SQL for the ``value`` of the field at that position in a line's ``table``, or null."""
+    values = [
+        value(table, layout.fields[position]) if position < len(layout.fields) else None
+        for table, layout in LAYOUTS.items()
+    ]
+    listed = ", ".join("NULL" if each is None else str(each) for each in values)
+    return "NULL" if all(each is None for each in values) else f"array({listed})[table]"
+
+
+def _rule(position: int, rule: str) -> str:
+    return _declared(position, lambda table, field: RULE_NUMBERS.get((table, rule, field.name)))
+
+
+def _domain(position: int) -> str:
+    values = _declared(position, lambda _, field: f"array{field.domain}" if field.domain else None)
+    return f"CAST({values} AS array<string>)"
+
+
+def _key_part(position: int) -> str:
+    """SQL for what a field adds to the text of its key. ``007`` and ``+7`` read as ``7``."""
+
+    def is_part(table: str, field: Field) -> bool | None:
+        return (field.key and (position > 0 or not field.is_integer)) or None
+
+    value = f"if({_rule(position, 'integer')} IS NULL, text{position}, string(integer{position}))"
+    return f"if({_declared(position, is_part)} IS NULL, '', {value} || '{SEPARATOR}')"

@@ -93,6 +93,16 @@ def cells(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return split.selectExpr(*keep, "table_name", f"inline({zipped}) AS (declared, value)")
 
 
+def _stripped_field(position: int) -> str:
+    return f"btrim(get(raw_fields, {position}), '{_PADDING}')"
+
+
+def fields_by_position(lines: DataFrame, n_fields: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The first fields of lines of any table as ``text0``, ``text1``, ..., null if empty."""
+    texts = (f"nullif({_stripped_field(n)}, '') AS text{n}" for n in range(n_fields))
+    return lines.selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields").selectExpr(*keep, *texts)
+
+
 def typed_rows(
     lines: DataFrame, table: str, keep: Sequence[str] = (), mark_given: bool = False
 ) -> DataFrame:
@@ -104,7 +114,7 @@ def typed_rows(
     """
     values = []
     for position, field in enumerate(LAYOUTS[table].fields):
-        text = f"btrim(get(raw_fields, {position}), '{_PADDING}')"
+        text = _stripped_field(position)
         value = field_integer(text) if field.is_integer else f"if({text} = '', NULL, {text})"
         values.append(f"{value} AS {field.name}")
         if mark_given and field.is_integer:
@@ -112,12 +122,9 @@ def typed_rows(
     return lines.selectExpr(*keep, f"{_RAW_FIELDS} AS raw_fields").selectExpr(*keep, *values)
 
 
-def typed_table(
-    lines: DataFrame, table: str, keep: Sequence[str] = (), mark_given: bool = False
-) -> DataFrame:
+def typed_table(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Pick one table's lines by their file names, and type them."""
-    own = lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL")
-    return typed_rows(own, table, keep, mark_given)
+    return typed_rows(lines.where(f"{_is_file_of(table)} AND line_bytes IS NOT NULL"), table, keep)
 
 
 def typed_tables(lines: DataFrame, tables: Iterable[str], keep: Sequence[str] = ()) -> Tables:
