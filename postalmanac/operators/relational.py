@@ -80,6 +80,12 @@ def n_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, as far as Spark knows without a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Give each row as often as its column ``times`` says, sharing large counts among tasks."""
     step = _COPIES_PER_BATCH

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from postalmanac.functions.rules import row_fault
 from postalmanac.layouts import LAYOUTS, UNIFIED
-from postalmanac.operators.relational import repeat_rows, skew_join
+from postalmanac.operators.relational import input_bytes, repeat_rows, skew_join
 from postalmanac.plans.directory import sources
 from postalmanac.plans.directory.sources import CANDIDATE_COLUMNS, SOURCE_TAGS
-from postalmanac.sinks.scratch import materialize, write_scratch
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Draft, clustered
 from postalmanac.sources.tables import Tables, read_tables
 
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 REJECTS_TABLE = "rejected_addresses"
 
+_SMALL_INPUT_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class DirectoryReport:
@@ -53,10 +55,8 @@ def vet_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ())
     ``is_trusted`` is null for a code without a valid candidate. Comparing the lowest address with
     the highest combines before the shuffle, so it is no burden if one code is on most rows.
     """
-    valid_address = F.expr(f"if(is_valid, struct({', '.join(CANDIDATE_COLUMNS[1:])}), NULL)")
     return (
-        candidates.withColumn("is_valid", F.isnull(row_fault(LAYOUTS[UNIFIED])))
-        .withColumn("valid_address", valid_address)
+        _with_valid_address(candidates)
         .groupBy(*scope, "cep")
         .agg(
             F.min("valid_address").alias("address"),
@@ -66,29 +66,38 @@ def vet_codes(candidates: DataFrame, *totals: Column, scope: Sequence[str] = ())
     )
 
 
+def _with_valid_address(candidates: DataFrame) -> DataFrame:
+    valid_address = F.expr(f"if(is_valid, struct({', '.join(CANDIDATE_COLUMNS[1:])}), NULL)")
+    checked = candidates.withColumn("is_valid", F.isnull(row_fault(LAYOUTS[UNIFIED])))
+    return checked.withColumn("valid_address", valid_address)
+
+
 def trusted_rows(rulings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rulings.where("is_trusted").select(*keep, "cep", "address.*")
 
 
-def _directory_rows(candidates: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """The trusted addresses, and the number of candidates.
+def _rulings(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`vet_codes` with ``n_candidates``, without comparing lone candidates.
 
-    Nearly every code has one valid candidate. The codes are therefore counted alone, and only the
-    candidates of the repeated ones are shuffled and compared.
+    Nearly every code has one candidate. The codes are therefore counted alone, and only the rows of
+    the repeated ones are shuffled and sorted. For a small input the two more jobs do not pay.
     """
+    n_candidates = F.sum("copies").alias("n_candidates")
+    if input_bytes(candidates) < _SMALL_INPUT_BYTES:
+        return vet_codes(candidates, n_candidates, scope=scope)
     key = [*scope, "cep"]
-    checked = candidates.withColumn("is_valid", F.isnull(row_fault(LAYOUTS[UNIFIED])))
-    checked = write_scratch(checked, "candidates", n=F.expr("coalesce(sum(copies), 0)"))
-    valid = checked.rows.where("is_valid").select(*scope, *CANDIDATE_COLUMNS)
-    repeated = materialize(valid.groupBy(key).count().where("count > 1").select(key), "repeated")
-    vetted = vet_codes(skew_join(valid, repeated, key, "left_semi"), scope=scope)
-    single = skew_join(valid, repeated, key, "left_anti")
-    return single.union(trusted_rows(vetted, scope)), checked.metrics["n"]
+    candidates = materialize(candidates, "candidates")
+    repeated = materialize(candidates.groupBy(key).count().where("count > 1"), "repeated")
+    counted = skew_join(candidates, repeated, key, "left")
+    is_lone = F.expr("count IS NULL AND cep IS NOT NULL")
+    shared = vet_codes(counted.where(~is_lone), n_candidates, scope=scope)
+    lone = _with_valid_address(counted.where(is_lone))
+    return shared.union(lone.select(*key, "valid_address", "is_valid", "copies"))
 
 
 def build_directory(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """The directory of the six source tables: the unified columns, ``src`` and ``src_id``."""
-    return _directory_rows(deciding_candidates(tables, scope), scope)[0]
+    return trusted_rows(_rulings(deciding_candidates(tables, scope), scope), scope)
 
 
 def staged_directory(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -103,14 +112,16 @@ def write_directory(
     columns: Sequence[str] = CANDIDATE_COLUMNS,
 ) -> DirectoryReport:
     """Write the directory in code order, and record the counts taken in that pass."""
-    rows, n_candidates = _directory_rows(candidates)
     # Observed in the last stage, where Spark counts a task once even if it has to be run again.
     observation = Observation()
-    counted = clustered(rows, "cep").observe(
-        observation, *(F.expr(f"count_if(src = '{tag}') AS {tag}") for tag in SOURCE_TAGS)
+    counted = clustered(_rulings(candidates), "cep").observe(
+        observation,
+        F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
+        *(F.expr(f"count_if(is_trusted AND address.src = '{t}') AS {t}") for t in SOURCE_TAGS),
     )
-    draft.write(name, counted.select(*columns))
-    report = DirectoryReport(n_candidates, observation.get)
+    draft.write(name, trusted_rows(counted).select(*columns))
+    counts = observation.get
+    report = DirectoryReport(counts["n_candidates"], {tag: counts[tag] for tag in SOURCE_TAGS})
     draft.properties[f"{name}.report"] = asdict(report) | {"n_rejected": report.n_rejected}
     log.info("%s: %d codes, %d candidates rejected", name, report.n_published, report.n_rejected)
     return report

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.functions.codes import normal_code
-from postalmanac.layouts import ADDRESS_COLUMNS, SOURCE_TABLES, UNIFIED_COLUMNS
+from postalmanac.layouts import ADDRESS_COLUMNS, LOCALITIES, SOURCE_TABLES, UNIFIED_COLUMNS
 from postalmanac.operators.relational import skew_join
 from postalmanac.plans.directory.build import build_directory
-from postalmanac.sinks.scratch import materialize, materialize_together
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.archive import PER_RELEASE, lines_of
 from postalmanac.sources.lines import typed_tables
@@ -25,8 +25,9 @@ _MERGED_UP_TO = f"{MERGED_TABLE}.released_on"
 def release_directories(archive: DataFrame, releases: Sequence[date]) -> DataFrame:
     """The directories of the releases, built in one plan and told apart by ``released_on``."""
     tables = typed_tables(lines_of(archive, releases), SOURCE_TABLES, PER_RELEASE)
-    parsed = dict(zip(tables, materialize_together(**tables), strict=True))
-    return materialize(build_directory(parsed, PER_RELEASE), "directories")
+    # The localities are needed five times, every other table once.
+    tables[LOCALITIES] = materialize(tables[LOCALITIES], "localities")
+    return materialize(build_directory(tables, PER_RELEASE), "directories")
 
 
 def _next_release(releases: Sequence[date]) -> Column:

@@ -85,6 +85,8 @@ def test_the_questions_about_one_street_do_not_meet_all_its_sections(spark):
 @pytest.mark.parametrize(
     "job, limit",
     [
+        ("unified_directory", "plans.directory.build._SMALL_INPUT_BYTES"),
+        ("release_diff", "plans.directory.build._SMALL_INPUT_BYTES"),
         ("address_to_code", "plans.addresses.sections._MOST_SECTIONS_TRIED"),
         ("address_correct_street", "operators.similarity._FEW_NAMES"),
         ("audit_codes_outside_ranges", "plans.audits.numbering._MOST_POOLS_PER_LOCALITY"),

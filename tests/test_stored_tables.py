@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet
+import pytest
 
 from postalmanac.plans.changes import streets
 from postalmanac.plans.changes.jobs import directory_apply_delta
@@ -21,7 +22,11 @@ def day(number):
     return datetime(2026, 3, number, tzinfo=UTC)
 
 
-def test_the_directory_report_counts_every_combination(spark, warehouse, data_folders):
+@pytest.mark.parametrize("small_input_bytes", [0, 2**30])
+def test_the_directory_report_counts_every_combination(
+    spark, warehouse, data_folders, monkeypatch, small_input_bytes
+):
+    monkeypatch.setattr(build, "_SMALL_INPUT_BYTES", small_input_bytes)
     folder = data_folders["dirty"]
     with warehouse.publishing() as draft:
         report = build.write_directory(draft, build.deciding_candidates(read_tables(spark, folder)))
