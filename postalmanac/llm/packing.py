@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postalmanac.llm.arrays import offsets_of
 from postalmanac.llm.runtime import prepare, store
-from postalmanac.operators.relational import union_all
+from postalmanac.operators.relational import n_tasks, union_all
 
 PARTITION_PIECES = 10_000
 MAX_EXCHANGES = 3
@@ -106,7 +106,8 @@ def _pack_partitions(
         return _pack_partition(items, first_id + partition, n_partitions, capacity)
 
     partition = F.pmod(F.xxhash64(dealt_by), F.lit(n_partitions)).cast("int")
-    dealt = items.withColumn("partition", partition).repartitionById(n_partitions, "partition")
+    tasks = min(n_partitions, n_tasks(items.sparkSession))
+    dealt = items.withColumn("partition", partition).repartitionById(tasks, "partition")
     return dealt.groupBy("partition").applyInArrow(pack, _PLACED)
 
 
