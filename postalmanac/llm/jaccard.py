@@ -31,10 +31,14 @@ from postalmanac.llm.runtime import (
 )
 from postalmanac.llm.texts import SLAB_BYTES, column_words, shingles, slabs, words
 from postalmanac.operators.components import connected_components
-from postalmanac.operators.relational import skew_join, spread, union_all
+from postalmanac.operators.relational import n_tasks, skew_join, union_all
 
 _MAX_BLOCK_TEXTS = 256
 _MATRIX_COLUMNS = 8192
+_SIMILARITY_LEVELS = 20
+
+# A text ranks by the lowest key of its documents; those without an id come last.
+_RANK_TYPE = f"struct<unnamed: boolean, key: {KEY_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,7 @@ def jaccard_classes(documents: DataFrame, options: JoinOptions = JoinOptions())
 def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Keep one row of each of the :func:`jaccard_classes`: the one with the lowest id."""
     signed, classes = _classify(documents, options)
-    keepers = classes.select(F.col("keeper").alias("key"), F.lit(True).alias("keep")).distinct()
+    keepers = classes.where("is_keeper").selectExpr("keeper AS key", "true AS keep")
     judged = signed.groupBy("key").count().join(keepers, "key", "left")
     exceptions = store(
         judged.where("keep IS NULL OR count > 1"), "duplicates", repeated=F.count("keep")
@@ -93,19 +97,15 @@ def _classify(documents: DataFrame, options: JoinOptions) -> tuple[DataFrame, Da
     texts = store(distinct.withColumn("node", F.monotonically_increasing_id()), "texts").rows
 
     links = _find_links(documents, texts, options)
-    components = connected_components(links.selectExpr("node AS a", "hub AS b"))
-    degrees = links.groupBy("node").agg(F.sum("n_documents").alias("n_linked"))
-    linked = texts.join(components, "node", "left").join(degrees, "node", "left")
-    linked = linked.selectExpr(
+    components = connected_components(links.selectExpr("rank AS a", "hub AS b")).toDF("rank", "low")
+    degrees = links.groupBy("rank").agg(F.sum("n_documents").alias("n_linked"))
+    classes = texts.join(components, "rank", "left").join(degrees, "rank", "left")
+    return signed.select("key", "digest"), classes.selectExpr(
         "digest",
-        "rank",
-        "coalesce(component, node) AS component",
+        "coalesce(low, rank).key AS keeper",
+        "low IS NULL AS is_keeper",
         "copies - 1 + coalesce(n_linked, 0) AS n_links",
     )
-    linked = store(linked, "linked-texts").rows
-    keepers = linked.groupBy("component").agg(F.min("rank")["key"].alias("keeper"))
-    classes = skew_join(linked, keepers, "component").select("digest", "keeper", "n_links")
-    return signed.select("key", "digest"), classes
 
 
 def _sign(batches: Batches, options: JoinOptions) -> Iterator[Columns]:
@@ -129,20 +129,23 @@ def _find_links(documents: DataFrame, texts: DataFrame, options: JoinOptions) ->
     # One assumed link at the threshold keeps the search going where it has found few or none.
     found = Counter({options.threshold: 1})
     forest = lsh_forest.build_forest(texts, needed_depth(found, lsh_forest.FULL_DEPTH))
-    wanted = texts.select("rank.key", "node", "copies", "paths").join(
+    wanted = texts.select("rank.key", "rank", "node", "copies", "paths").join(
         forest.rows.select("node").distinct(), "node", "left_semi"
     )
     contents = documents.select(document_key(), "text").dropDuplicates(["key"])
     candidates = store(contents.join(wanted, "key").drop("key"), "candidate-texts")
 
+    levels = np.linspace(options.threshold, 1, _SIMILARITY_LEVELS, endpoint=False).tolist()
+    from_level = (F.sum(F.when(F.col("weakest") >= level, F.col("n_texts"))) for level in levels)
+    n_from_level = F.array(*(F.coalesce(n_ends / 2, F.lit(0)) for n_ends in from_level))
     links, searched, depth = [], None, lsh_forest.FULL_DEPTH
     while depth != searched:
         seats = lsh_forest.tile_seats(forest.rows, depth, options.block_bytes)
-        seated = candidates.rows.join(seats.rows, "node")
-        links.append(store(_verify_tiles(seated, depth, searched, options), "links").rows)
-        seats.discard()
-        level = F.greatest(F.floor(F.col("weakest") * 100) / 100, F.lit(options.threshold))
-        found.update(dict(links[-1].groupBy(level).agg(F.sum("n_texts") / 2).collect()))
+        verified = _verify_tiles(candidates.rows.join(seats, "node"), depth, searched, options)
+        verified = store(verified, "links", n_from_level=n_from_level)
+        links.append(verified.rows)
+        n_at_level = -np.diff(verified.metrics["n_from_level"], append=0)
+        found.update(dict(zip(levels, n_at_level, strict=True)))
         searched, depth = depth, needed_depth(found, depth)
     forest.discard()
     candidates.discard()
@@ -154,41 +157,43 @@ def _verify_tiles(
 ) -> DataFrame:
     """Verify the pairs that meet at ``depth`` but did not at the depth ``searched`` before.
 
-    A tile gives a row for each ``node`` with links in it, never a row per link: the lowest node it
-    is connected to there (``hub``), its linked texts and documents, and its ``weakest`` similarity.
+    A tile gives a row for each text with links in it, never a row per link: its ``rank``, the
+    lowest that it is connected to there (``hub``), its linked texts and documents, and its
+    ``weakest`` similarity. Tiles are dealt out by range, so that large ones do not pile up.
     """
     tiles = seated.withColumn("partner", F.explode("partners")).select(
         F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         (F.col("block") <= F.col("partner")).alias("is_row"),
         (F.col("block") >= F.col("partner")).alias("is_column"),
-        *("node", "copies", "paths", "text"),
+        *("rank", "copies", "paths", "text"),
     )
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile", "text", SLAB_BYTES):
-            per_tile = list(_links_by_tile(batch, depth, searched, options))
-            if per_tile:
-                yield [np.hstack(column) for column in zip(*per_tile, strict=True)]
+            if per_tile := list(_links_by_tile(batch, depth, searched, options)):
+                rows, hubs, *counts = map(np.hstack, zip(*per_tile, strict=True))
+                yield batch["rank"].take(rows), batch["rank"].take(hubs), *counts
 
+    dealt = tiles.repartitionByRange(n_tasks(seated.sparkSession), "tile")
     return map_batches(
-        spread(tiles, "tile").sortWithinPartitions("tile", "node"),
+        dealt.sortWithinPartitions("tile", "rank"),
         verify,
-        "node long, hub long, n_texts long, n_documents long, weakest double",
+        f"rank {_RANK_TYPE}, hub {_RANK_TYPE}, n_texts long, n_documents long, weakest double",
     )
 
 
 def _links_by_tile(
     batch: pa.RecordBatch, depth: int, searched: int | None, options: JoinOptions
 ) -> Iterator[Columns]:
-    names = "tile", "is_row", "is_column", "node", "copies"
-    tiles, is_row, is_column, nodes, copies = (batch[name].to_numpy(False) for name in names)
+    names = "tile", "is_row", "is_column", "copies"
+    tiles, is_row, is_column, copies = (batch[name].to_numpy(False) for name in names)
     paths = batch["paths"].flatten().to_numpy().reshape(-1, options.n_trees)
     hashes, offsets = shingles(column_words(batch["text"]), options.shingle_words)
     bounds = run_offsets(tiles).tolist()
     for tile in map(slice, bounds, bounds[1:]):
-        meet = lsh_forest.share_prefix(paths[tile], paths[tile], depth)
+        meet = lsh_forest.share_prefix(paths[tile], depth)
         if searched is not None:
-            meet &= ~lsh_forest.share_prefix(paths[tile], paths[tile], searched)
+            meet &= ~lsh_forest.share_prefix(paths[tile], searched)
         facing = np.outer(is_row[tile], is_column[tile])
         meet &= facing | facing.T
         np.fill_diagonal(meet, False)
@@ -197,8 +202,8 @@ def _links_by_tile(
         similarity = _similarities(hashes, offsets[tile.start : tile.stop + 1])
         linked = meet & (similarity >= options.threshold)
         weakest = np.where(linked, similarity, 1).min(axis=1)
-        hubs = nodes[tile][_lowest_connected(linked)]
-        columns = nodes[tile], hubs, linked.sum(axis=1), linked @ copies[tile], weakest
+        rows, hubs = np.arange(tile.start, tile.stop), tile.start + _lowest_connected(linked)
+        columns = rows, hubs, linked.sum(axis=1), linked @ copies[tile], weakest
         yield [column[linked.any(axis=1)] for column in columns]
 
 

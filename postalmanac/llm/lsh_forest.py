@@ -38,10 +38,10 @@ def _shift(depth: int) -> int:
     return _LABEL_BITS * (FULL_DEPTH - depth)
 
 
-def share_prefix(paths: np.ndarray, other_paths: np.ndarray, depth: int) -> np.ndarray:
-    """Which rows of paths are candidates of which other rows at that depth."""
-    mine, theirs = paths >> _shift(depth), other_paths >> _shift(depth)
-    return (mine[:, None, :] == theirs[None, :, :]).any(axis=2)
+def share_prefix(paths: np.ndarray, depth: int) -> np.ndarray:
+    """Which rows of paths are candidates of each other at that depth."""
+    prefixes = paths >> _shift(depth)
+    return (prefixes[:, None, :] == prefixes[None, :, :]).any(axis=2)
 
 
 def chance_to_meet(similarity: float, depth: int, n_trees: int) -> float:
@@ -80,7 +80,7 @@ def build_forest(texts: DataFrame, min_depth: int) -> ScratchTable:
     return store(forest.sortWithinPartitions("tree", "path"), "forest")
 
 
-def tile_seats(forest: DataFrame, depth: int, block_weight: int) -> ScratchTable:
+def tile_seats(forest: DataFrame, depth: int, block_weight: int) -> DataFrame:
     """For each ``node`` with a candidate: its ``block``, and the ``partners`` it is to meet.
 
     Texts that share a prefix with the same lowest node form a neighbourhood, which is hashed into
@@ -98,14 +98,9 @@ def tile_seats(forest: DataFrame, depth: int, block_weight: int) -> ScratchTable
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     large = homes.rows.groupBy("home").agg(n_blocks).where("n_blocks > 1")
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    blocks = store(
-        skew_join(homes.rows, large, "home", "left").select("node", block, "prefixes"), "blocks"
-    )
-    placed = blocks.rows.select("node", "block", F.explode("prefixes").alias("prefix"))
+    placed = skew_join(homes.rows, large, "home", "left")
+    placed = placed.select("node", block, F.explode("prefixes").alias("prefix"))
     present = placed.groupBy("prefix").agg(F.collect_set("block").alias("blocks"))
     partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
     met = skew_join(placed, present, "prefix", exploded=True)
-    seats = store(met.groupBy("node", "block").agg(partners), "seats")
-    homes.discard()
-    blocks.discard()
-    return seats
+    return met.groupBy("node", "block").agg(partners)
