@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postalmanac.concurrency import run_together
 from postalmanac.functions.rules import VALUE_RULES
 from postalmanac.layouts import DELIVERED_TABLES, LAYOUTS, LOCALITIES, Field
+from postalmanac.operators.relational import union_all
 from postalmanac.plans.audits.violations import (
     RULE_NUMBERS,
     TABLE_NUMBERS,
@@ -14,6 +16,7 @@ from postalmanac.plans.audits.violations import (
     cycle_violations,
     unmet_claims,
 )
+from postalmanac.sinks.scratch import materialize
 from postalmanac.sources.lines import (
     DECLARED_FIELDS,
     SEPARATOR,
@@ -45,8 +48,11 @@ def with_line_faults(lines: DataFrame) -> DataFrame:
 
 def rule_report(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per table, column and broken rule, for all declared rules."""
-    cycles = cycle_violations(typed_table(lines, LOCALITIES, scope), scope)
-    return unmet_claims(_line_claims(lines, scope), scope).unionByName(cycles)
+    audits = {
+        "claims": lambda: materialize(unmet_claims(_line_claims(lines, scope), scope), "findings"),
+        "cycles": lambda: cycle_violations(typed_table(lines, LOCALITIES, scope), scope),
+    }
+    return union_all(run_together(lines.sparkSession, audits).values())
 
 
 def _line_claims(lines: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ A backfill that was stopped goes on from its last batch when it is run again wit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postalmanac.concurrency import run_together
 from postalmanac.layouts import STREETS, UNIFIED_COLUMNS
 from postalmanac.plans.changes.streets import create_street_table, current_streets
 from postalmanac.plans.directory.build import staged_directory
@@ -16,14 +17,21 @@ from postalmanac.streaming import ingest, lookups
 from postalmanac.streaming.inbox import replayed
 
 
+def _requests_and_directory(warehouse: Warehouse, data_dir: str, *columns: str) -> list[DataFrame]:
+    inputs = {
+        "requests": lambda: replayed(warehouse, data_dir, LOOKUPS),
+        "directory": lambda: staged_directory(warehouse.spark, data_dir, *columns),
+    }
+    return list(run_together(warehouse.spark, inputs).values())
+
+
 @tidy_scratch
 def stream_lookup_enrich(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """One answer for every request in the stream of lookups."""
     warehouse = Warehouse.at_or_scratch(spark, target)
-    directory = staged_directory(spark, data_dir, *UNIFIED_COLUMNS)
-    requests = replayed(warehouse, data_dir, LOOKUPS)
+    requests, directory = _requests_and_directory(warehouse, data_dir, *UNIFIED_COLUMNS)
     lookups.answer_lookups(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.ANSWERS_TABLE)
 
@@ -34,8 +42,7 @@ def stream_lookup_hit_rate(
 ) -> DataFrame:
     """The share of each hour's lookups that the directory could answer."""
     warehouse = Warehouse.at_or_scratch(spark, target)
-    directory = staged_directory(spark, data_dir, "cep")
-    requests = replayed(warehouse, data_dir, LOOKUPS)
+    requests, directory = _requests_and_directory(warehouse, data_dir, "cep")
     lookups.track_hit_rate(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.HIT_RATE_TABLE)
 
@@ -46,8 +53,7 @@ def stream_unknown_code_alerts(
 ) -> DataFrame:
     """Unknown codes that three callers want on one day, so the directory may be out of date."""
     warehouse = Warehouse.at_or_scratch(spark, target)
-    directory = staged_directory(spark, data_dir, "cep")
-    requests = replayed(warehouse, data_dir, LOOKUPS)
+    requests, directory = _requests_and_directory(warehouse, data_dir, "cep")
     lookups.raise_unknown_code_alerts(requests, directory, warehouse).awaitTermination()
     return warehouse.read(lookups.ALERTS_TABLE)
 
