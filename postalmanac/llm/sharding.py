@@ -18,8 +18,6 @@ from postalmanac.operators.relational import n_tasks, skew_join
 BUCKET_ROWS = 128
 """The mean size of a bucket. Following a row through its swaps takes that many steps."""
 
-_LANES_PER_TASK = 16
-
 
 def shuffle_into_shards(
     rows: DataFrame,
@@ -46,16 +44,17 @@ def shuffle_into_shards(
 
     # A lane is a range of buckets that one task lays out; only the lanes' sizes are collected.
     n_buckets = max(math.ceil(n_rows / bucket_rows), 1)
-    lane_buckets = math.ceil(n_buckets / (_LANES_PER_TASK * n_tasks(rows.sparkSession)))
+    n_lanes = min(n_buckets, n_tasks(rows.sparkSession))
     bucket = F.pmod("draw", F.lit(n_buckets))
-    place = {"bucket": bucket, "lane": F.floor(bucket / lane_buckets).cast("int")}
+    place = {"bucket": bucket, "lane": F.floor(bucket * n_lanes / n_buckets).cast("int")}
     sizes = dict(draws.withColumns(place).groupBy("lane").count().collect())
-    lane_sizes = (sizes.get(lane, 0) for lane in range(max(sizes, default=0)))
+    lane_sizes = (sizes.get(lane, 0) for lane in range(n_lanes))
     lane_starts = ",".join(map(str, accumulate(lane_sizes, initial=0)))
     lane_start = F.split(F.lit(lane_starts), ",").cast("array<long>")[F.col("lane")]
 
     by_bucket = Window.partitionBy("lane").orderBy("bucket")
-    laid_out = drawn.withColumns(place).withColumns(
+    scattered = drawn.withColumns(place).repartitionById(n_lanes, "lane")
+    laid_out = scattered.withColumns(
         {
             "arrival": F.row_number().over(by_bucket.orderBy("bucket", "draw")) - 1,
             "first": F.rank().over(by_bucket) - 1,
