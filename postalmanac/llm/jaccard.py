@@ -3,6 +3,9 @@
 Equal texts are joined as one. An LSH forest proposes candidates among the distinct texts, longest
 matched prefixes first, and every candidate is verified on its whole shingle set. The prefixes are
 shortened until the recall, estimated from the links verified so far, reaches its target.
+
+A large group of close copies is verified as a clique, in linear time. Only the pairs that this
+leaves undecided are compared, in tiles of bounded size.
 """
 
 from collections import Counter
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.llm import lsh_forest
-from postalmanac.llm.arrays import offsets_of, owners, run_offsets, stable_order
+from postalmanac.llm.arrays import offsets_of, owners, run_offsets
+from postalmanac.llm.cliques import clique_links, find_cliques
 from postalmanac.llm.runtime import (
     KEY_TYPE,
     Batches,
@@ -29,7 +33,7 @@ from postalmanac.llm.runtime import (
     whole_text,
     with_findings,
 )
-from postalmanac.llm.texts import SLAB_BYTES, column_words, shingles, slabs, words
+from postalmanac.llm.texts import SLAB_BYTES, column_words, shingle_sets, shingles, slabs, words
 from postalmanac.operators.components import connected_components
 from postalmanac.operators.relational import n_tasks, skew_join, union_all
 
@@ -135,12 +139,19 @@ def _find_links(documents: DataFrame, texts: DataFrame, options: JoinOptions) ->
     contents = documents.select(document_key(), "text").dropDuplicates(["key"])
     candidates = store(contents.join(wanted, "key").drop("key"), "candidate-texts")
 
+    homes = lsh_forest.neighbourhoods(forest.rows, lsh_forest.FULL_DEPTH)
+    crowded = lsh_forest.in_parts(homes, options.block_bytes).where("part IS NOT NULL")
+    cliques = find_cliques(candidates.rows, crowded, options.threshold, options.shingle_words)
+
+    # Cliques do not count towards the recall, where their many links would hide other misses.
     levels = np.linspace(options.threshold, 1, _SIMILARITY_LEVELS, endpoint=False).tolist()
     from_level = (F.sum(F.when(F.col("weakest") >= level, F.col("n_texts"))) for level in levels)
     n_from_level = F.array(*(F.coalesce(n_ends / 2, F.lit(0)) for n_ends in from_level))
-    links, searched, depth = [], None, lsh_forest.FULL_DEPTH
+    links, searched, depth = [clique_links(cliques)], None, lsh_forest.FULL_DEPTH
     while depth != searched:
-        seats = lsh_forest.tile_seats(forest.rows, depth, options.block_bytes)
+        if searched is not None:
+            homes = lsh_forest.neighbourhoods(forest.rows, depth)
+        seats = lsh_forest.tile_seats(homes, cliques, options.block_bytes)
         verified = _verify_tiles(candidates.rows.join(seats, "node"), depth, searched, options)
         verified = store(verified, "links", n_from_level=n_from_level)
         links.append(verified.rows)
@@ -210,11 +221,7 @@ def _links_by_tile(
 def _similarities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The Jaccard similarities of a tile's shingle sets, from their incidence matrix."""
     n_texts = len(offsets) - 1
-    hashes = hashes[offsets[0] : offsets[-1]]
-    order = stable_order(hashes)
-    hashes, texts = hashes[order], owners(offsets)[order]
-    once = run_offsets(hashes, texts)[:-1]
-    hashes, texts = hashes[once], texts[once]
+    hashes, texts = shingle_sets(hashes, offsets)
     sizes = np.bincount(texts, minlength=n_texts)
 
     n_holders = np.diff(run_offsets(hashes))

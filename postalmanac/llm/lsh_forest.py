@@ -80,27 +80,43 @@ def build_forest(texts: DataFrame, min_depth: int) -> ScratchTable:
     return store(forest.sortWithinPartitions("tree", "path"), "forest")
 
 
-def tile_seats(forest: DataFrame, depth: int, block_weight: int) -> DataFrame:
-    """For each ``node`` with a candidate: its ``block``, and the ``partners`` it is to meet.
+def neighbourhoods(forest: DataFrame, depth: int) -> DataFrame:
+    """For each ``node`` with a candidate: its ``weight``, its shared ``prefixes`` and its ``home``.
 
-    Texts that share a prefix with the same lowest node form a neighbourhood, which is hashed into
-    blocks of about ``block_weight``. A *tile* is a pair of blocks. Every candidate pair lies in
-    exactly one tile, so no list of pairs is made, and a crowded prefix becomes many small tiles.
+    The home is the lowest node that it shares a prefix with. Texts of one home are a neighbourhood.
     """
     leaves = _at_depth(forest, depth).select("prefix", "node", "weight")
     heads = leaves.groupBy("prefix").agg(F.min("node").alias("head"), F.count("*").alias("n"))
-    homes = store(
+    homes = (
         skew_join(leaves, heads.where("n > 1"), "prefix")
         .groupBy("node", "weight")
-        .agg(F.min("head").alias("home"), F.collect_list("prefix").alias("prefixes")),
-        "homes",
+        .agg(F.min("head").alias("home"), F.collect_list("prefix").alias("prefixes"))
     )
-    n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
-    large = homes.rows.groupBy("home").agg(n_blocks).where("n_blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    placed = skew_join(homes.rows, large, "home", "left")
-    placed = placed.select("node", block, F.explode("prefixes").alias("prefix"))
-    present = placed.groupBy("prefix").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
+    return store(homes, "homes").rows
+
+
+def in_parts(homes: DataFrame, part_weight: int) -> DataFrame:
+    """Hash each neighbourhood into parts of about that weight; ``part`` is null where one does."""
+    n_parts = F.ceil(F.sum("weight") / part_weight).alias("n_parts")
+    crowded = homes.groupBy("home").agg(n_parts).where("n_parts > 1")
+    part = F.pmod(F.xxhash64("node"), "n_parts")
+    return skew_join(homes, crowded, "home", "left").withColumn("part", part).drop("n_parts")
+
+
+def tile_seats(homes: DataFrame, cliques: DataFrame, block_weight: int) -> DataFrame:
+    """For each ``node`` with a pair to verify: its ``block``, and the ``partners`` it is to meet.
+
+    A *block* is a part of a neighbourhood or of a clique, and a *tile* is a pair of blocks. Every
+    candidate pair that is not within one clique lies in exactly one tile, so no list of pairs is
+    made, and a crowded prefix becomes many small tiles.
+    """
+    # Nodes are never negative, so this gives each clique a home of its own.
+    home = F.coalesce(-1 - F.col("clique"), "home")
+    apart = homes.join(cliques.select("node", "clique"), "node", "left").withColumn("home", home)
+    block, prefix = F.xxhash64("home", "part").alias("block"), F.explode("prefixes").alias("prefix")
+    placed = in_parts(apart, block_weight).select("node", "clique", block, prefix)
+    by_clique = placed.groupBy("prefix", F.col("clique").alias("their_clique"))
+    present = by_clique.agg(F.collect_set("block").alias("blocks"))
     met = skew_join(placed, present, "prefix", exploded=True)
-    return met.groupBy("node", "block").agg(partners)
+    partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
+    return met.where("(clique = their_clique) IS NOT TRUE").groupBy("node", "block").agg(partners)

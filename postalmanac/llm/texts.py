@@ -6,7 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from postalmanac.llm.arrays import SpanHashes, offsets_of, portions, ranges
+from postalmanac.llm.arrays import (
+    SpanHashes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+    stable_order,
+)
 
 SLAB_BYTES = 2**18
 ROW_BITS = 12
@@ -95,6 +103,15 @@ def shingles(text_words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return SpanHashes(text_words.hashes).spans(starts, starts + lengths), offsets
 
 
+def shingle_sets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle and the number of its text, ordered by shingle."""
+    hashes = hashes[offsets[0] : offsets[-1]]
+    order = stable_order(hashes)
+    hashes, texts = hashes[order], owners(offsets)[order]
+    once = run_offsets(hashes, texts)[:-1]
+    return hashes[once], texts[once]
+
+
 def spaced_characters(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts with a space put before each text, and their offsets."""
     content, bounds = slab.data.tobytes(), slab.offsets.tolist()

@@ -7,10 +7,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from postalmanac.llm import lsh_forest
+from postalmanac.llm.arrays import mix, offsets_of
+from postalmanac.llm.cliques import is_close
 from postalmanac.llm.jaccard import JoinOptions, jaccard_classes
 from postalmanac.llm.lsh_forest import depth_for_recall, minhash_paths
-from postalmanac.llm.texts import column_words, shingles
+from postalmanac.llm.texts import column_words, shingle_sets, shingles
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, plain_words, prose
 from tests.support import bag, rows_of
 
@@ -53,6 +58,41 @@ def test_classes_and_link_counts_are_exact_also_across_many_tiles(spark):
     assert bag(found) == all_pairs(rows)
 
 
+def test_a_large_group_of_close_copies_is_counted_without_pairing_it(spark, monkeypatch):
+    n_seats, tile_seats = [], lsh_forest.tile_seats
+
+    def counted_seats(*arguments):
+        seats = tile_seats(*arguments)
+        n_seats.append(seats.selectExpr("explode(partners)").count())
+        return seats
+
+    monkeypatch.setattr(lsh_forest, "tile_seats", counted_seats)
+    form, n_copies = prose(20, 100), 5000
+    rows = [(n, f"{form} {n}") for n in range(n_copies)]
+    # A repeated row, a linked text that is too far out for the clique, and one that is not linked.
+    rows += [rows[7], (n_copies, f"{form} {prose(21, 20)}"), (-1, f"{form} {prose(22, 30)}")]
+    found = jaccard_classes(documents(spark, rows), JoinOptions(block_bytes=20_000))
+    expected = [(doc_id, 0, n_copies + 1) for doc_id, _ in rows[:-1]] + [(-1, -1, 0)]
+    assert bag(found) == Counter(expected)
+    assert max(n_seats) < 3 * n_copies, "pairing the blocks would seat each text over 150 times"
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.integers(0, 60),
+    st.lists(st.sets(st.integers(0, 80), max_size=12), min_size=1, max_size=8),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_texts_close_to_any_centre_are_linked(centre_size, changes, threshold):
+    centre = set(range(centre_size))
+    sets = [centre ^ changed or {99} for changed in changes]
+    hashes = mix(np.array([value for values in sets for value in values], np.uint64))
+    held = shingle_sets(hashes, offsets_of(np.array([len(values) for values in sets])))
+    close = is_close(*held, mix(np.arange(centre_size, dtype=np.uint64)), threshold)
+    for a, b in combinations([sets[n] for n in np.flatnonzero(close)], 2):
+        assert len(a & b) >= threshold * len(a | b)
+
+
 def test_an_empty_table(spark):
     assert not rows_of(jaccard_classes(documents(spark, [])))
 
