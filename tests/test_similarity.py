@@ -97,8 +97,11 @@ def test_a_large_locality_gives_few_candidates_and_most_pairs(spark, data_folder
     few, many = (similar_candidates(some, [], Fraction(7, 10)).count() for some in (quarter, whole))
     assert many < 7 * few, "pairing all names would give 16 times as many"
 
-    rows = [{"loc_nu": 1, "log_no": name} for (name,) in bag(quarter)]
+    names = sorted(name for (name,) in bag(quarter))
+    # Made-up misspellings: a letter is lost in the middle, which leaves many near the threshold.
+    names += [name[: len(name) // 2] + name[len(name) // 2 + 1 :] for name in names[::5]]
+    rows = [{"loc_nu": 1, "log_no": name} for name in names]
     folder = write_tables(tmp_path, {"log_logradouro": rows})
     wanted = bag(ask_duckdb(folder, statement("approx_similar_street_names")))
     found = bag(approx_similar_street_names(spark, folder))
-    assert found <= wanted and found.total() >= 0.95 * wanted.total() > 0
+    assert found <= wanted and found.total() >= 0.95 * wanted.total() > 100
