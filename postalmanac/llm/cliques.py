@@ -6,6 +6,9 @@ threshold ``t``, a text that misses ``m`` of the centre's ``c`` shingles and has
 ``c + e + e'`` shingles, which is a similarity above ``t``. So the close texts form a *clique*, and
 one comparison of each with the centre verifies all their links. The choice of the centre decides
 only how many texts are close, never which are linked.
+
+Where links need not be counted, a *star* serves as a clique and reaches up to twice as far: the
+text nearest to the centre, with all that are linked to it. No link among them can change a class.
 """
 
 import numpy as np
@@ -23,12 +26,13 @@ _MARGIN = 1e-6
 
 
 def find_cliques(
-    texts: DataFrame, parts: DataFrame, threshold: float, shingle_words: int
+    texts: DataFrame, parts: DataFrame, threshold: float, shingle_words: int, stars: bool
 ) -> DataFrame:
     """The ``node``, ``rank`` and ``copies`` of the close texts, with their home as ``clique``.
 
     ``parts`` gives the ``home`` and the ``part`` of bounded size for each node of a crowded
-    neighbourhood. Where no text is close to the centre, there is no clique.
+    neighbourhood. Where no text is close to the centre, there is no clique. With ``stars``, the
+    members are connected, but not all linked to each other.
     """
     prepare(texts.sparkSession)
     kept = ["node", "rank", "copies", "home"]
@@ -41,14 +45,13 @@ def find_cliques(
         return shingle_sets(*shingles(column_words(part["text"]), shingle_words))
 
     def centre_of(part: pa.Table) -> pa.Table:
-        hashes, n_holders = np.unique(sets_of(part)[0], return_counts=True)
-        centre = hashes[2 * n_holders > part.num_rows]
+        centre = (_central_text if stars else _majority)(*sets_of(part))
         return pa.table({"home": part["home"][:1], "centre": [centre.tobytes()]})
 
     def close_texts(part: pa.Table, centres: pa.Table) -> pa.Table:
         content = centres["centre"][0].as_py() if centres.num_rows else b""
-        close = is_close(*sets_of(part), np.frombuffer(content, np.uint64), threshold)
-        return part.select(kept).filter(close)
+        centre, admits = np.frombuffer(content, np.uint64), _is_linked if stars else is_close
+        return part.select(kept).filter(admits(*sets_of(part), centre, threshold))
 
     first_parts = crowded.where("part = 0").select("home", "text").groupBy("home")
     centres = store(first_parts.applyInArrow(centre_of, "home long, centre binary"), "centres")
@@ -61,13 +64,36 @@ def find_cliques(
     return cliques.rows.withColumnRenamed("home", "clique")
 
 
+def _majority(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    distinct, n_holders = np.unique(hashes, return_counts=True)
+    return distinct[2 * n_holders > texts.max() + 1]
+
+
+def _central_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return hashes[texts == _similarities(hashes, texts, _majority(hashes, texts)).argmax()]
+
+
+def _n_shared(hashes: np.ndarray, texts: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.bincount(texts, HashIndex(centre).find(hashes) >= 0)
+
+
+def _similarities(hashes: np.ndarray, texts: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    shared = _n_shared(hashes, texts, centre)
+    return shared / (np.bincount(texts) + len(centre) - shared)
+
+
+def _is_linked(
+    hashes: np.ndarray, texts: np.ndarray, centre: np.ndarray, threshold: float
+) -> np.ndarray:
+    return _similarities(hashes, texts, centre) >= threshold
+
+
 def is_close(
     hashes: np.ndarray, texts: np.ndarray, centre: np.ndarray, threshold: float
 ) -> np.ndarray:
     """For each of the :func:`shingle_sets`, none of them empty, whether it is close."""
-    sizes = np.bincount(texts)
-    shared = np.bincount(texts, HashIndex(centre).find(hashes) >= 0)
-    distance = len(centre) - shared + threshold * (sizes - shared)
+    shared = _n_shared(hashes, texts, centre)
+    distance = len(centre) - shared + threshold * (np.bincount(texts) - shared)
     return distance < (1 - threshold) * len(centre) / 2 - _MARGIN
 
 

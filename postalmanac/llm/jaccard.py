@@ -64,7 +64,7 @@ def jaccard_classes(documents: DataFrame, options: JoinOptions = JoinOptions())
     null if all its ids are. A text of fewer words than a shingle is one shingle. A text without
     words is linked only to equal texts, null being empty. Repeated rows are linked to each other.
     """
-    signed, classes = _classify(documents, options)
+    signed, classes = _classify(documents, options, stars=False)
     return skew_join(signed, classes, "digest").select(
         F.col("key.id").alias("doc_id"), F.col("keeper.id").alias("class_id"), "n_links"
     )
@@ -72,7 +72,7 @@ def jaccard_classes(documents: DataFrame, options: JoinOptions = JoinOptions())
 
 def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Keep one row of each of the :func:`jaccard_classes`: the one with the lowest id."""
-    signed, classes = _classify(documents, options)
+    signed, classes = _classify(documents, options, stars=True)
     keepers = classes.where("is_keeper").selectExpr("keeper AS key", "true AS keep")
     judged = signed.groupBy("key").count().join(keepers, "key", "left")
     exceptions = store(
@@ -85,8 +85,13 @@ def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOption
     return kept.select("row.*")
 
 
-def _classify(documents: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and text ``digest``, and each digest's ``keeper`` key and ``n_links``."""
+def _classify(
+    documents: DataFrame, options: JoinOptions, stars: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and text ``digest``, and each digest's ``keeper`` key and ``n_links``.
+
+    With ``stars`` in place of cliques the classes are the same, but ``n_links`` may be too high.
+    """
     digest = F.unhex(F.md5(whole_text())).alias("digest")
     signed = map_batches(
         documents.select(document_key(), digest, "text"),
@@ -100,7 +105,7 @@ def _classify(documents: DataFrame, options: JoinOptions) -> tuple[DataFrame, Da
     )
     texts = store(distinct.withColumn("node", F.monotonically_increasing_id()), "texts").rows
 
-    links = _find_links(documents, texts, options)
+    links = _find_links(documents, texts, options, stars)
     components = connected_components(links.selectExpr("rank AS a", "hub AS b")).toDF("rank", "low")
     degrees = links.groupBy("rank").agg(F.sum("n_documents").alias("n_linked"))
     classes = texts.join(components, "rank", "left").join(degrees, "rank", "left")
@@ -125,7 +130,9 @@ def _sign(batches: Batches, options: JoinOptions) -> Iterator[Columns]:
         yield batch["key"], batch["digest"], weights, listed
 
 
-def _find_links(documents: DataFrame, texts: DataFrame, options: JoinOptions) -> DataFrame:
+def _find_links(
+    documents: DataFrame, texts: DataFrame, options: JoinOptions, stars: bool
+) -> DataFrame:
     """Verify the candidates of ever shorter prefixes; see :func:`_verify_tiles` for the rows."""
     needed_depth = partial(
         lsh_forest.depth_for_recall, n_trees=options.n_trees, target_recall=options.target_recall
@@ -140,8 +147,8 @@ def _find_links(documents: DataFrame, texts: DataFrame, options: JoinOptions) ->
     candidates = store(contents.join(wanted, "key").drop("key"), "candidate-texts")
 
     homes = lsh_forest.neighbourhoods(forest.rows, lsh_forest.FULL_DEPTH)
-    crowded = lsh_forest.in_parts(homes, options.block_bytes).where("part IS NOT NULL")
-    cliques = find_cliques(candidates.rows, crowded, options.threshold, options.shingle_words)
+    parts = lsh_forest.in_parts(homes, options.block_bytes).where("part IS NOT NULL")
+    cliques = find_cliques(candidates.rows, parts, options.threshold, options.shingle_words, stars)
 
     # Cliques do not count towards the recall, where their many links would hide other misses.
     levels = np.linspace(options.threshold, 1, _SIMILARITY_LEVELS, endpoint=False).tolist()

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from postalmanac.llm import lsh_forest
 from postalmanac.llm.arrays import mix, offsets_of
 from postalmanac.llm.cliques import is_close
-from postalmanac.llm.jaccard import JoinOptions, jaccard_classes
+from postalmanac.llm.jaccard import JoinOptions, drop_near_duplicates, jaccard_classes
 from postalmanac.llm.lsh_forest import depth_for_recall, minhash_paths
 from postalmanac.llm.texts import column_words, shingle_sets, shingles
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, plain_words, prose
@@ -39,7 +39,8 @@ def all_pairs(rows):
     return Counter((row[0], lowest[n], n_links[n]) for n, row in enumerate(rows))
 
 
-def test_classes_and_link_counts_are_exact_also_across_many_tiles(spark):
+def families_of_texts():
+    """Edited copies on both sides of the threshold, a chain, and very short and long texts."""
     dice = random.Random(1)
     texts = []
     for family, size in enumerate([2, 3, 5, 120]):
@@ -53,20 +54,44 @@ def test_classes_and_link_counts_are_exact_also_across_many_tiles(spark):
     # The first two are exactly at the threshold, the first and the last just under it.
     texts += [" ".join(prose(11, 60).split()[:n]) for n in (44, 54, 55)]
     texts += [LONG_TEXT[:-5000], LONG_TEXT[:200_000], "Two words", "two, WORDS!", "two"]
-    rows = list(zip(dice.sample(range(800), len(texts)), texts, strict=True)) + ODD_ROWS
+    return list(zip(dice.sample(range(800), len(texts)), texts, strict=True))
+
+
+def test_classes_and_link_counts_are_exact_also_across_many_tiles(spark):
+    rows = families_of_texts() + ODD_ROWS
     found = jaccard_classes(documents(spark, rows), JoinOptions(block_bytes=20_000))
     assert bag(found) == all_pairs(rows)
 
 
-def test_a_large_group_of_close_copies_is_counted_without_pairing_it(spark, monkeypatch):
-    n_seats, tile_seats = [], lsh_forest.tile_seats
+def test_the_lowest_id_of_each_class_is_kept(spark):
+    rows = families_of_texts()
+    kept = drop_near_duplicates(documents(spark, rows), JoinOptions(block_bytes=20_000))
+    assert bag(kept.select("doc_id")) == {(lowest,): 1 for _, lowest, _ in all_pairs(rows)}
+
+
+@pytest.fixture
+def n_seats(monkeypatch):
+    """How often texts were sent to a tile, for each depth that was searched."""
+    counts, tile_seats = [], lsh_forest.tile_seats
 
     def counted_seats(*arguments):
         seats = tile_seats(*arguments)
-        n_seats.append(seats.selectExpr("explode(partners)").count())
+        counts.append(seats.selectExpr("explode(partners)").count())
         return seats
 
     monkeypatch.setattr(lsh_forest, "tile_seats", counted_seats)
+    return counts
+
+
+def test_copies_that_are_linked_only_through_their_original_are_not_paired(spark, n_seats):
+    original = prose(23, 100)
+    rows = [(n, f"{original} {prose(n, 1 if n % 3 == 0 else 18)}") for n in range(3000)]
+    kept = drop_near_duplicates(documents(spark, rows), JoinOptions(block_bytes=20_000))
+    assert rows_of(kept.select("doc_id")) == [(0,)]
+    assert max(n_seats) < 3 * len(rows), "pairing the blocks would seat each text over 100 times"
+
+
+def test_a_large_group_of_close_copies_is_counted_without_pairing_it(spark, n_seats):
     form, n_copies = prose(20, 100), 5000
     rows = [(n, f"{form} {n}") for n in range(n_copies)]
     # A repeated row, a linked text that is too far out for the clique, and one that is not linked.
