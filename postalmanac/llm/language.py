@@ -4,41 +4,60 @@ A word that some language knows is scored by its log frequency in each language.
 scored by the mean over its known character n-grams, the longest for which any is known. A language
 that lacks a known word or n-gram gets a fixed low frequency. A text's score is the mean over its
 words, and the best language wins.
+
+The model keeps every word and n-gram. Only its frequent *head* is broadcast; the distinct words
+outside it are scored by joins against the *tail*, which stays a table.
 """
 
 import math
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.llm.arrays import (
     HashIndex,
     SpanHashes,
     distinct,
+    offsets_of,
+    owners,
     part_sums,
     ranges,
     run_offsets,
     true_runs,
 )
-from postalmanac.llm.runtime import Batches, Columns, count_by, store, text_function
+from postalmanac.llm.runtime import (
+    Batches,
+    Columns,
+    count_by,
+    list_array,
+    map_batches,
+    matrix_rows,
+    store,
+    text_function,
+    whole_text,
+)
 from postalmanac.llm.texts import Slab, slabs, spaced_characters
+from postalmanac.operators.relational import skew_join
 
 UNDETERMINED = "und"
-MAX_FEATURES = 600_000
-"""The model's size: its words and n-grams, shared equally among languages and kinds."""
+HEAD_ENTRIES = 600_000
+"""How many frequencies are broadcast at most: half for words, half for n-grams."""
 
 _LONGEST_GRAM = 5
 _WORDS = 0
 _UNSEEN_FREQUENCY = 1e-8
 _SLAB_BYTES = 2**19 - 2**13
+# Spark adds gains up as whole steps, so that a sum does not depend on the order of the rows.
+_STEPS_PER_GAIN = 2**28
 
 
 @cache
@@ -129,11 +148,14 @@ class _Frequencies:
         self.languages, self.gains = languages[order], gains[order]
 
 
-class LanguageModel:
-    """Log frequencies, stored as gains over that of an unseen feature so that they are sparse."""
+class _Head:
+    """Log frequencies, stored as gains over that of an unseen feature so that they are sparse.
 
-    def __init__(self, entries: pa.Table):
-        self.languages = sorted(pc.unique(entries["lang"]).to_pylist())
+    A feature is here with all the languages that know it, or not at all.
+    """
+
+    def __init__(self, languages: list[str], entries: pa.Table):
+        self.languages = languages
         language = pc.index_in(entries["lang"], pa.array(self.languages, pa.string())).to_numpy()
         kinds, features, gains = (entries[name].to_numpy() for name in ("kind", "feature", "gain"))
         self._backoff = {
@@ -142,22 +164,31 @@ class LanguageModel:
             for rows in [kinds == kind]
         }
 
+    def look_up(
+        self, kind: int, features: np.ndarray, word: np.ndarray, n_words: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The summed gains by language and word, each word's hits, and which features missed."""
+        known, sums = self._backoff[kind], np.zeros(len(self.languages) * n_words)
+        places = known.index.find(features)
+        missed = places < 0
+        word, places = word[~missed], places[~missed]
+        n_known = np.bincount(word, minlength=n_words)
+        n_entries = known.offsets[places + 1] - known.offsets[places]
+        entries, word = ranges(known.offsets[places], n_entries), np.repeat(word, n_entries)
+        cells = known.languages[entries].astype(np.int64) * n_words + word
+        np.add.at(sums, cells, known.gains[entries])
+        return sums.reshape(len(self.languages), n_words), n_known, missed
+
     def _word_gains(self, words: _Vocabulary) -> np.ndarray:
         """A row of gains for each language, with a column for each distinct word."""
         n_words = len(words.starts)
-        gains = np.zeros(len(self.languages) * n_words)
+        gains = np.zeros((len(self.languages), n_words))
         unknown = np.arange(n_words)
-        for kind, known in self._backoff.items():
-            features, word = words.features(unknown, kind)
-            places = known.index.find(features)
-            word, places = word[places >= 0], places[places >= 0]
-            n_known = np.bincount(word, minlength=n_words)
-            n_entries = known.offsets[places + 1] - known.offsets[places]
-            entries, word = ranges(known.offsets[places], n_entries), np.repeat(word, n_entries)
-            cells = known.languages[entries].astype(np.int64) * n_words + word
-            np.add.at(gains, cells, known.gains[entries] / n_known[word])
+        for kind in self._backoff:
+            sums, n_known, _ = self.look_up(kind, *words.features(unknown, kind), n_words)
+            gains += sums / np.maximum(n_known, 1)
             unknown = unknown[n_known[unknown] == 0]
-        return gains.reshape(len(self.languages), n_words)
+        return gains
 
     def predict(self, slab: Slab) -> pa.StructArray:
         """Each text's language, and that language's share of the likelihood per word."""
@@ -175,33 +206,54 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names), shares], ["lang", "score"])
 
 
-def fit_languages(examples: DataFrame, max_features: int = MAX_FEATURES) -> LanguageModel:
+class LanguageModel(NamedTuple):
+    """The frequent features in memory, and any others as rows of ``kind, feature, entries``."""
+
+    head: _Head
+    tail: DataFrame | None
+
+
+def fit_languages(examples: DataFrame, head_entries: int = HEAD_ENTRIES) -> LanguageModel:
     """Count the words and n-grams of all rows with a ``lang`` and a ``text``.
 
-    Each language keeps its most frequent features of each kind, all those of equal count or none
-    of them, so that the model has at most ``max_features`` however large the corpus is.
+    All of them are kept. ``head_entries`` only decides which are broadcast and which are joined.
     """
     labelled = examples.select("lang", "text").dropna()
     words = count_by(labelled, _count_words, "lang string, word string")
-    features = count_by(words, _count_features, "lang string, kind int, feature long")
-    features = store(features, "features")
-
-    n_tables = features.rows.select("lang", "kind").distinct().count()
-    table = Window.partitionBy("lang", "kind")
-    cutoffs = (
-        features.rows.groupBy("lang", "kind", "n")
-        .count()
-        .withColumn("total", F.sum(F.col("n") * F.col("count")).over(table))
-        .withColumn("n_kept", F.sum("count").over(table.orderBy(F.desc("n"))))
-        .where(F.col("n_kept") * n_tables <= max_features)
-        .groupBy("lang", "kind", "total")
-        .agg(F.min("n").alias("cutoff"))
-    )
+    counts = count_by(words, _count_features, "lang string, kind int, feature long")
+    counts = store(counts, "features", languages=F.collect_set("lang"), n_entries=F.count("*"))
+
+    totals = counts.rows.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     gain = F.greatest(F.log(F.col("n") / F.col("total")) - math.log(_UNSEEN_FREQUENCY), F.lit(0.0))
-    kept = features.rows.join(F.broadcast(cutoffs), ["lang", "kind"]).where("n >= cutoff")
-    model = LanguageModel(kept.select("lang", "kind", "feature", gain.alias("gain")).toArrow())
+    entries = F.collect_list(F.struct("lang", gain.alias("gain"))).alias("entries")
+    by_feature = counts.rows.join(F.broadcast(totals), ["lang", "kind"]).groupBy("kind", "feature")
+    features = store(by_feature.agg(F.sum("n").alias("n"), entries), "language-model")
+    counts.discard()
+
+    frequent = _most_frequent(features.rows, head_entries)
+    in_head = features.rows.where(frequent).select("kind", "feature", F.inline("entries")).toArrow()
+    head = _Head(sorted(counts.metrics["languages"]), in_head)
+    if len(in_head) < counts.metrics["n_entries"]:
+        return LanguageModel(head, features.rows.where(~frequent).drop("n"))
     features.discard()
-    return model
+    return LanguageModel(head, None)
+
+
+def _most_frequent(features: DataFrame, n_entries: int) -> Column:
+    """Whether a feature's count is high enough for a head of at most ``n_entries``."""
+    is_word = F.col("kind") == _WORDS
+    downwards = Window.partitionBy("is_word").orderBy(F.desc("n"))
+    highest_left_out = dict(
+        features.groupBy(is_word.alias("is_word"), "n")
+        .agg(F.sum(F.size("entries")).alias("size"))
+        .withColumn("size", F.sum("size").over(downwards))
+        .where(F.col("size") > n_entries // 2)
+        .groupBy("is_word")
+        .agg(F.max("n"))
+        .collect()
+    )
+    of_words, of_grams = highest_left_out.get(True, 0), highest_left_out.get(False, 0)
+    return F.col("n") > F.when(is_word, of_words).otherwise(of_grams)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -211,9 +263,150 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     has no language. Ties, as for a script that no language knows, go to the first in the alphabet.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    predict = text_function(
-        spark, lambda slab: shared.value.predict(slab), "lang string, score double", _SLAB_BYTES
+    head = spark.sparkContext.broadcast(model.head)
+    if model.tail is None:
+        predict = text_function(
+            spark, lambda slab: head.value.predict(slab), "lang string, score double", _SLAB_BYTES
+        )
+        found = predict("text")
+        return documents.withColumns({"lang_pred": found["lang"], "score": found["score"]})
+
+    key = F.unhex(F.sha2(whole_text(), 256)).alias("key")
+    found = _predict_with_tail(documents.select(key, "text"), head, model.tail)
+    joined = skew_join(documents.select(F.struct("*").alias("row"), key), found, "key", "left")
+    row = F.col("row").withField("lang_pred", F.col("lang")).withField("score", F.col("score"))
+    return joined.select(row.alias("row")).select("row.*")
+
+
+def _predict_with_tail(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """The ``lang`` and ``score`` of each distinct ``key``. Only rare words move, not the texts."""
+    languages = head.value.languages
+    texts = map_batches(
+        texts,
+        partial(_score_frequent_words, head=head),
+        "key binary, has_letter boolean, n_words long, totals array<double>,"
+        " rare array<struct<spelling: string, n: int>>",
+    )
+    texts = store(texts.withColumn("item", F.monotonically_increasing_id()), "rare-words").rows
+    uses = texts.select("item", F.inline("rare")).withColumn("word", F.xxhash64("spelling"))
+    gains = _rare_word_gains(uses.select("spelling").distinct(), head, tail)
+    rare_totals = (
+        skew_join(uses.drop("spelling"), gains, "word", exploded=True)
+        .groupBy("item")
+        .agg(_summed_steps(len(languages), F.col("n")))
+    )
+    texts = texts.drop("rare").join(store(rare_totals, "rare-totals").rows, "item", "left")
+
+    def mean(total: Column, language: Column) -> Column:
+        rare = F.coalesce(F.get("steps", language), F.lit(0)) / _STEPS_PER_GAIN
+        return (total + rare) / F.greatest("n_words", F.lit(1))
+
+    scored = texts.withColumn("means", F.transform("totals", mean))
+    best = F.get(F.lit(languages), F.array_position("means", F.col("top")).cast("int") - 1)
+    odds = F.aggregate("means", F.lit(0.0), lambda odds, mean: odds + F.exp(mean - F.col("top")))
+    found = scored.withColumn("top", F.array_max("means")).select(
+        "key",
+        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("lang"),
+        F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+    )
+    return found.dropDuplicates(["key"])
+
+
+def _rare_word_gains(spellings: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """By ``word``, the hash of a spelling outside the head: its gain ``steps`` in each language."""
+    languages, gains = head.value.languages, F.map_from_entries("entries")
+
+    def steps(language: Column) -> Column:
+        gain = F.coalesce(F.try_element_at(gains, language), F.lit(0.0))
+        return F.rint(gain * _STEPS_PER_GAIN).cast("long")
+
+    tail_steps = F.transform(F.lit(languages), steps).alias("steps")
+    words = map_batches(spellings, _hash_words, "spelling string, feature long")
+    words = words.join(tail.where(F.col("kind") == _WORDS), "feature", "left").select(
+        F.xxhash64("spelling").alias("word"),
+        F.when(F.col("entries").isNull(), F.col("spelling")).alias("unseen"),
+        tail_steps,
     )
-    found = predict("text")
-    return documents.withColumns({"lang_pred": found["lang"], "score": found["score"]})
+    words = store(words, "word-gains").rows
+
+    grams = map_batches(
+        words.where("unseen IS NOT NULL").drop("steps"),
+        partial(_back_off, head=head),
+        "word long, kind int, n_known long, steps array<long>, missed array<long>",
+    )
+    grams = store(grams, "unseen-grams")
+    asked = grams.rows.select("word", "kind", F.explode("missed").alias("feature"))
+    tail_grams = tail.where(F.col("kind") != _WORDS)
+    in_tail = skew_join(asked, tail_grams, ["kind", "feature"], exploded=True)
+    backed_off = (
+        grams.rows.where("n_known > 0")
+        .drop("missed")
+        .unionByName(in_tail.select("word", "kind", F.lit(1).alias("n_known"), tail_steps))
+        .groupBy("word", "kind")
+        .agg(F.sum("n_known").alias("n_known"), _summed_steps(len(languages), F.lit(1)))
+        .groupBy("word")
+        .agg(F.expr("max_by(transform(steps, total -> total DIV n_known), kind) AS steps"))
+    )
+    backed_off = store(backed_off, "backoff-gains").rows
+    grams.discard()
+    return words.where("unseen IS NULL").drop("unseen").unionByName(backed_off)
+
+
+def _summed_steps(n_languages: int, weight: Column) -> Column:
+    return F.array(*(F.sum(F.col("steps")[n] * weight) for n in range(n_languages))).alias("steps")
+
+
+def _score_frequent_words(batches: Batches, head: Broadcast) -> Iterator[Columns]:
+    """Each text's total gains from the words in the head, and its other words, counted."""
+    for batch in batches:
+        for slab in slabs(batch["text"], _SLAB_BYTES):
+            words = _Vocabulary.of(slab)
+            n_words = len(words.starts)
+            features = words.features(np.arange(n_words), _WORDS)
+            gains, _, missed = head.value.look_up(_WORDS, *features, n_words)
+            totals = [part_sums(row[words.occurrences], words.offsets, np.float64) for row in gains]
+            uses = (owners(words.offsets) * n_words + words.occurrences)[missed[words.occurrences]]
+            uses, counts = np.unique(uses, return_counts=True)
+            text, word = np.divmod(uses, n_words)
+            rare = pa.StructArray.from_arrays(
+                [words.spellings().take(word), counts], ["spelling", "n"]
+            )
+            yield (
+                batch["key"][slab.rows],
+                words.has_letter,
+                np.diff(words.offsets),
+                matrix_rows(np.column_stack(totals)),
+                list_array(rare, np.searchsorted(text, np.arange(slab.n_texts + 1))),
+            )
+
+
+def _hash_words(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for slab in slabs(batch["spelling"]):
+            words = _Vocabulary.of(slab)
+            features, _ = words.features(words.occurrences, _WORDS)
+            yield batch["spelling"][slab.rows], features.view(np.int64)
+
+
+def _back_off(batches: Batches, head: Broadcast) -> Iterator[Columns]:
+    """By unseen word and n-gram length: what the head knows, and the n-grams that it lacks.
+
+    Lengths below the first with a hit in the head cannot decide, and are left out.
+    """
+    for batch in batches:
+        for slab in slabs(batch["unseen"]):
+            words = _Vocabulary.of(slab)
+            rows = np.arange(slab.n_texts)
+            for kind in range(_LONGEST_GRAM, 0, -1):
+                chosen = words.occurrences[rows]
+                features, word = words.features(chosen, kind)
+                sums, n_known, missed = head.value.look_up(kind, features, word, slab.n_texts)
+                n_missed = np.bincount(word[missed], minlength=slab.n_texts)[chosen]
+                yield (
+                    batch["word"][slab.rows].take(rows),
+                    np.full(len(rows), kind),
+                    n_known[chosen],
+                    matrix_rows(np.rint(sums.T[chosen] * _STEPS_PER_GAIN).astype(np.int64)),
+                    list_array(features[missed].view(np.int64), offsets_of(n_missed)),
+                )
+                rows = rows[n_known[chosen] == 0]

@@ -1,13 +1,15 @@
 """The languages are made up: each is a few invented words."""
 
+import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from postalmanac.llm import jobs
 from postalmanac.llm.language import fit_languages, identify_languages
 from postalmanac.operators.relational import report_rows
-from tests.llm.corpora import ODD_ROWS, documents, with_clashes
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 from tests.support import rows_of
 
 TRAINING = [
@@ -46,6 +48,41 @@ def test_known_words_decide_first_and_unknown_ones_back_off(spark):
     assert next(row[3] for row in found if row[1] == "日本語") == pytest.approx(1 / 3)
 
 
+@pytest.mark.parametrize("head_entries", [0, 200, 10**6])
+def test_scores_equal_plain_backoff_however_little_is_broadcast(spark, head_entries):
+    training = {"aa": prose(1, 400, "abcd"), "bb": prose(2, 90, "bcdé"), "cc": prose(3, 30, "adxy")}
+    texts = [prose(n, 1 + n % 9, "abcdéxyz") for n in range(40)] + [*training.values()] * 2 + ["zz"]
+
+    def features(text, kind):
+        if kind == 0:
+            return text.split()
+        words = [word if kind == 1 else f" {word} " for word in text.split()]
+        return [word[n : n + kind] for word in words for n in range(len(word) - kind + 1)]
+
+    tables = {k: [Counter(features(text, k)) for text in training.values()] for k in range(6)}
+
+    def word_scores(word):
+        for kind in (0, 5, 4, 3, 2, 1):
+            if known := [f for f in features(word, kind) if any(f in t for t in tables[kind])]:
+                return np.log([[t[f] / t.total() or 1e-8 for f in known] for t in tables[kind]])
+        return np.full((len(training), 1), math.log(1e-8))
+
+    rows = list(enumerate([*texts, None, "", "12"]))
+    examples = report_rows(spark, training.items(), "lang string, text string")
+    given = documents(spark, rows)
+    identified = identify_languages(given, fit_languages(examples, head_entries))
+    found = rows_of(identified.select("doc_id", "text", "lang_pred", "score"))
+    assert identified.columns == given.columns
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    for _, text, lang, score in found:
+        if text not in texts:
+            assert (lang, score) == ("und", 0)
+            continue
+        means = np.mean([word_scores(word).mean(axis=1) for word in text.split()], axis=0)
+        assert lang == list(training)[means.argmax()]
+        assert score == pytest.approx(1 / np.exp(means - means.max()).sum())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "kolomba")]])
 def test_without_training_rows_every_text_is_undetermined(spark, rows):
     identified = identify_languages(documents(spark, rows), fit(spark, [("aa", "123")] * len(rows)))
