@@ -3,22 +3,34 @@
 The URLs that the rules allow train one variable-order Markov model, those that they block another.
 A URL's *ratio* is the difference of its log-likelihoods per character. A logistic curve, fitted on
 ruled URLs that the models have not seen, turns the ratio into the chance that it should be blocked.
+
+A model's most frequent contexts, its *head*, are broadcast. The others, its *tail*, are joined.
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postalmanac.llm.arrays import HashIndex, mix, offsets_of, part_sums, ranges
 from postalmanac.llm.logistic import fit_logistic
-from postalmanac.llm.runtime import Batches, Columns, count_by, store, text_function
+from postalmanac.llm.runtime import (
+    Batches,
+    Columns,
+    count_by,
+    list_array,
+    map_batches,
+    store,
+    text_function,
+)
 from postalmanac.llm.texts import Slab, slabs
+from postalmanac.operators.relational import skew_join, spread, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -30,6 +42,8 @@ _HIGHEST_ORDER = 6
 
 _CALIBRATION_FOLDS = 5
 _STEPS_PER_UNIT = 1000
+# Spark adds log chances up as whole ticks, so that a sum does not depend on the order of the rows.
+_TICKS_PER_UNIT = 2**32
 
 
 class Rule(NamedTuple):
@@ -82,11 +96,22 @@ def _grams(slab: Slab, order: int) -> Iterator[np.ndarray]:
         yield grams
 
 
+def _suffixes(grams: np.ndarray, order: int) -> list[np.ndarray]:
+    """The grams cut down to 0, 1, ..., ``order`` predecessors."""
+    return [grams & (2 ** (_BITS * (back + 1)) - 1) for back in range(order + 1)]
+
+
 class MarkovModel:
-    """Next-character probabilities with Witten-Bell smoothing over the contexts that were kept."""
+    """Next-character probabilities with Witten-Bell smoothing.
+
+    The methods read the head. Any further contexts are the rows of ``tail``, each with its
+    ``total`` and its counted ``followers``; :func:`with_ratios` reads both.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self._order = order
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, order: int, tail: DataFrame | None = None
+    ):
+        self.order, self.tail = order, tail
         self._grams, self._contexts = HashIndex(mix(grams)), HashIndex(mix(grams >> _BITS))
         context = self._contexts.find(mix(grams >> _BITS))
         # Each table ends in a spare zero, which the place -1 of an unknown key reads.
@@ -94,15 +119,27 @@ class MarkovModel:
         self._totals = np.bincount(context, counts, len(self._contexts.keys) + 1)
         self._followers = np.bincount(context, minlength=len(self._totals)).clip(min=1)
 
-    def mean_log_likelihood(self, slab: Slab) -> np.ndarray:
-        """The log-likelihood of each URL, divided by its length with the end mark."""
-        lengths = np.diff(slab.offsets) + 1
-        chances = np.full(lengths.sum(), 1 / _N_PREDICTED)
-        for grams in _grams(slab, self._order):
+    def __getstate__(self) -> dict:
+        """Only the head travels to the tasks."""
+        return {name: value for name, value in vars(self).items() if name != "tail"}
+
+    def lacks_context(self, grams: np.ndarray) -> np.ndarray:
+        return self._contexts.find(mix(grams >> _BITS)) < 0
+
+    def chances(self, longest: np.ndarray) -> np.ndarray:
+        """The chance of each gram's newest character after its predecessors."""
+        chances = np.full(len(longest), 1 / _N_PREDICTED)
+        for grams in _suffixes(longest, self.order):
             context = self._contexts.find(mix(grams >> _BITS))
             seen, escape = self._counts[self._grams.find(mix(grams))], self._followers[context]
             chances = (seen + escape * chances) / (self._totals[context] + escape)
-        return part_sums(np.log(chances), offsets_of(lengths), np.float64) / lengths
+        return chances
+
+    def mean_log_likelihood(self, slab: Slab) -> np.ndarray:
+        """The log-likelihood of each URL, divided by its length with the end mark."""
+        lengths = np.diff(slab.offsets) + 1
+        *_, longest = _grams(slab, self.order)
+        return part_sums(np.log(self.chances(longest)), offsets_of(lengths), np.float64) / lengths
 
 
 def _count_grams(batches: Batches, order: int) -> Iterator[Columns]:
@@ -119,8 +156,8 @@ def fit_markov_models(
 ) -> tuple[MarkovModel, MarkovModel]:
     """The models of accepted and of rejected URLs, counted over all ``url``, ``blocked`` rows.
 
-    The order varies: each model keeps its ``max_contexts`` most frequent contexts that were seen
-    ``min_count`` times. A context has at most 257 followers, which bounds the model's size.
+    The order varies: each model keeps all contexts that were seen ``min_count`` times. The
+    ``max_contexts`` most frequent, with at most 257 followers each, are its head.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"the order must be from 0 to {_HIGHEST_ORDER}")
@@ -130,22 +167,115 @@ def fit_markov_models(
     def model(blocked: bool) -> MarkovModel:
         grams = table.rows.where(F.col("blocked") == blocked)
         grams = grams.withColumn("context", F.shiftright("gram", _BITS))
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"))
-        frequent = contexts.where(F.col("total") >= min_count).orderBy(F.desc("total"), "context")
-        kept = grams.join(F.broadcast(frequent.limit(max_contexts)), "context").toArrow()
-        return MarkovModel(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy(), order)
+        followers = F.collect_list(F.struct("gram", "n")).alias("followers")
+        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), followers)
+        kept = store(contexts.where(F.col("total") >= min_count), "url-contexts", n=F.count("*"))
+        # In this order a context comes after all its suffixes, so the tail only continues the head.
+        head = kept.rows.orderBy(F.desc("total"), "context").limit(max_contexts)
+        gram, n = (c.to_numpy() for c in head.select(F.inline("followers")).toArrow().columns)
+        tail = None
+        if kept.metrics["n"] > max_contexts:
+            others = kept.rows.join(F.broadcast(head.select("context")), "context", "anti")
+            tail = store(others, "url-tail").rows
+        kept.discard()
+        return MarkovModel(gram.view(np.uint64), n, order, tail)
 
     models = model(False), model(True)
     table.discard()
     return models
 
 
+def with_ratios(pages: DataFrame, name: str, models: tuple[MarkovModel, MarkovModel]) -> DataFrame:
+    """Add each ``url``'s ratio under the whole accepted and rejected models, as ``name``."""
+    spark = pages.sparkSession
+    heads = spark.sparkContext.broadcast(models)
+    tails = {side: model.tail for side, model in enumerate(models) if model.tail is not None}
+    if not tails:
+        ratio = text_function(spark, partial(_head_ratios, heads=heads), "double")
+        return pages.withColumn(name, ratio("url"))
+
+    url = F.coalesce("url", F.lit("")).cast("binary").alias("url")
+    urls = map_batches(
+        spread(pages.select(url).distinct()),
+        partial(_score_by_heads, heads=heads, sides=list(tails)),
+        "url binary, ratio double, rare array<long>",
+    )
+    urls = store(urls.withColumn("item", F.monotonically_increasing_id()), "rare-grams").rows
+    uses = urls.select("item", F.explode("rare").alias("gram"))
+    changes = _tail_changes(uses.select("gram").distinct(), heads, tails)
+    by_url = skew_join(uses, changes, "gram", exploded=True).groupBy("item")
+    by_url = store(by_url.agg(F.sum("ticks").alias("ticks")), "url-changes").rows
+    change = F.coalesce("ticks", F.lit(0)) / _TICKS_PER_UNIT / (F.octet_length("url") + 1)
+    ratio = (F.col("ratio") + change).alias("ratio")
+    found = urls.join(by_url, "item", "left").select("url", ratio)
+    joined = skew_join(pages.select(F.struct("*").alias("row"), url), found, "url", "left")
+    return joined.select(F.col("row").withField(name, F.col("ratio")).alias("row")).select("row.*")
+
+
+def _head_ratios(slab: Slab, heads: Broadcast) -> np.ndarray:
+    accepted, rejected = heads.value
+    return rejected.mean_log_likelihood(slab) - accepted.mean_log_likelihood(slab)
+
+
+def _score_by_heads(batches: Batches, heads: Broadcast, sides: list[int]) -> Iterator[Columns]:
+    """Each URL's ratio under the heads, and its grams whose context may be in a tail."""
+    for batch in batches:
+        for slab in slabs(batch["url"]):
+            *_, grams = _grams(slab, heads.value[0].order)
+            rare = np.any([heads.value[side].lacks_context(grams) for side in sides], axis=0)
+            offsets = offsets_of(rare)[offsets_of(np.diff(slab.offsets) + 1)]
+            rare_grams = list_array(grams[rare].view(np.int64), offsets)
+            yield batch["url"][slab.rows], _head_ratios(slab, heads), rare_grams
+
+
+def _tail_changes(grams: DataFrame, heads: Broadcast, tails: dict[int, DataFrame]) -> DataFrame:
+    """By ``gram``, the ``ticks`` that the tails add to the difference of its log chances."""
+    asked = map_batches(
+        grams,
+        partial(_suffixes_beyond_heads, heads=heads, sides=list(tails)),
+        "gram long, side int, chance double, suffix long",
+    ).withColumn("context", F.shiftright("suffix", _BITS))
+    contexts = union_all(tail.withColumn("side", F.lit(side)) for side, tail in tails.items())
+    seen = F.coalesce(F.try_element_at(F.map_from_entries("followers"), F.col("suffix")), F.lit(0))
+    level = F.struct("context", seen.alias("seen"), F.size("followers").alias("escape"), "total")
+    levels = (
+        skew_join(asked, contexts, ["side", "context"], exploded=True)
+        .groupBy("gram", "side")
+        .agg(F.min("chance").alias("chance"), F.sort_array(F.collect_list(level)).alias("levels"))
+    )
+
+    def smoothed(chance: Column, level: Column) -> Column:
+        return (level["seen"] + level["escape"] * chance) / (level["total"] + level["escape"])
+
+    change = F.log(F.aggregate("levels", F.col("chance"), smoothed) / F.col("chance"))
+    ticks = F.rint(change * (2 * F.col("side") - 1) * _TICKS_PER_UNIT).cast("long")
+    return store(levels.groupBy("gram").agg(F.sum(ticks).alias("ticks")), "gram-changes").rows
+
+
+def _suffixes_beyond_heads(
+    batches: Batches, heads: Broadcast, sides: list[int]
+) -> Iterator[Columns]:
+    """Each gram's chance under a head, once for each of its suffixes whose context that lacks."""
+    for batch in batches:
+        grams = batch["gram"].to_numpy()
+        for side in sides:
+            head = heads.value[side]
+            chances = head.chances(grams.view(np.uint64))
+            for suffixes in _suffixes(grams, head.order):
+                rows = np.flatnonzero(head.lacks_context(suffixes.view(np.uint64)))
+                yield grams[rows], np.full(len(rows), side), chances[rows], suffixes[rows]
+
+
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Columns over ``url``: the length-normalised log-likelihood ratio and its calibration."""
+    """The accepted and rejected models, and what turns their ratio into a chance."""
 
-    ratio: Column
-    block_chance: Column
+    models: tuple[MarkovModel, MarkovModel]
+    calibrate: Callable[[Column], Column]
+
+    def with_block_chance(self, pages: DataFrame) -> DataFrame:
+        scored = with_ratios(pages, "block_chance", self.models)
+        return scored.withColumn("block_chance", self.calibrate(F.col("block_chance")))
 
 
 def fit_url_classifier(
@@ -156,19 +286,11 @@ def fit_url_classifier(
     If that fifth lacks one of the classes, the ratio is taken as log-odds as it is. If all
     examples lack one, there is nothing to compare, and the chance is zero.
     """
-    spark = examples.sparkSession
     examples = examples.select("url", "blocked").dropna()
     set_aside = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    models = spark.sparkContext.broadcast(
-        fit_markov_models(examples.where(~set_aside), order, min_count, max_contexts)
-    )
-
-    def ratios(slab: Slab) -> np.ndarray:
-        accepted, rejected = models.value
-        return rejected.mean_log_likelihood(slab) - accepted.mean_log_likelihood(slab)
-
-    ratio = text_function(spark, ratios, "double")("url")
-    steps = examples.where(set_aside).withColumn("step", F.round(ratio * _STEPS_PER_UNIT))
+    models = fit_markov_models(examples.where(~set_aside), order, min_count, max_contexts)
+    scored = with_ratios(examples.where(set_aside), "ratio", models)
+    steps = scored.withColumn("step", F.round(F.col("ratio") * _STEPS_PER_UNIT))
     counts = steps.groupBy("step", "blocked").count().toArrow()
     counts = counts.sort_by([("step", "ascending"), ("blocked", "ascending")])
     step, blocked, n = (column.to_numpy() for column in counts.columns)
@@ -177,8 +299,8 @@ def fit_url_classifier(
     elif examples.select("blocked").distinct().count() == 2:
         slope, intercept = 1.0, 0.0
     else:
-        return UrlClassifier(ratio, F.lit(0.0))
-    return UrlClassifier(ratio, 0.5 + 0.5 * F.tanh((ratio * slope + intercept) / 2))
+        return UrlClassifier(models, lambda ratio: F.lit(0.0))
+    return UrlClassifier(models, lambda ratio: 0.5 + 0.5 * F.tanh((ratio * slope + intercept) / 2))
 
 
 def _platt_scaling(ratios: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -> list[float]:
@@ -197,6 +319,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.
     """
     ruled = apply_rules(pages, rules)
     examples = ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    scored = ruled.withColumn("block_chance", fit_url_classifier(examples).block_chance)
+    scored = fit_url_classifier(examples).with_block_chance(ruled)
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

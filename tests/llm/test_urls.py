@@ -9,7 +9,7 @@ import pytest
 
 from postalmanac.llm.jobs import URL_RULES
 from postalmanac.llm.texts import whole_slab
-from postalmanac.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_markov_models
+from postalmanac.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_markov_models, with_ratios
 from postalmanac.operators.relational import report_rows
 from tests.llm.corpora import prose, with_clashes
 from tests.support import bag, rows_of
@@ -78,6 +78,22 @@ def test_likelihoods_equal_plain_witten_bell_smoothing_with_pruned_contexts(spar
     assert accepted.mean_log_likelihood(whole_slab(pa.array(asked))) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_contexts", [0, 25])
+def test_contexts_outside_the_broadcast_head_still_count(spark, max_contexts):
+    urls = [f"https://{prose(n, 1)}.example/{prose(n % 7, 1)}" for n in range(60)]
+    rows = [(url, n % 7 < 3) for n, url in enumerate(urls[:40])]
+    examples = report_rows(spark, rows, "url string, blocked boolean").coalesce(2)
+    asked = [*urls, urls[0], "zz", "", None]
+    models = fit_markov_models(examples, 5, 2, max_contexts)
+    found = rows_of(with_ratios(pages(spark, asked), "ratio", models).select("url", "ratio"))
+    assert Counter(url for url, _ in found) == Counter(asked)
+
+    accepted, rejected = fit_markov_models(examples, 5, 2, max_contexts=10_000)
+    slab = whole_slab(pa.array([url for url, _ in found]))
+    expected = rejected.mean_log_likelihood(slab) - accepted.mean_log_likelihood(slab)
+    assert [ratio for _, ratio in found] == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize("urls", [[], ["http://example.com/", "http://example.org/"]])
 def test_without_blocked_examples_everything_is_allowed(spark, urls):
     judged = filter_urls(pages(spark, urls), URL_RULES)
