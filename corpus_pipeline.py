@@ -18,8 +18,8 @@ from postalmanac.sinks.scratch import new_shared_folder, tidy_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Words average over four bytes with their spaces, so these windows find passages of over 50 words.
-REPEATED_PASSAGE = Passage(min_bytes=200, min_words=51)
+# The shortest passage of 51 words has 101 bytes: one for each word and for each space between them.
+REPEATED_PASSAGE = Passage(min_bytes=101, min_words=51, long_bytes=400)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,6 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of over 50 words, or of 400 bytes or more.
 
+    Repeats of 101 bytes or more that touch or overlap count as one passage.
     A document of which nothing is left goes. Null and empty texts stay as they are.
     """
     cleaned = without_repeats(docs, REPEATED_PASSAGE)

@@ -54,18 +54,21 @@ _SNIPPET = ["anchor", "digest"]
 class Passage:
     """What is removed: maximal spans that are covered by repeated windows of ``min_bytes``.
 
-    A span of fewer than ``min_words`` is spared, unless it is twice as long as a window.
+    A span of fewer than ``min_words`` is spared, unless it has ``long_bytes`` or more: by default
+    twice as many as a window.
     """
 
     min_bytes: int = 400
     min_words: int = 0
+    long_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_bytes < 2:
             raise ValueError("a passage must have at least two bytes")
 
     def takes(self, span: bytes) -> bool:
-        return len(span) >= 2 * self.min_bytes or len(span.split()) >= self.min_words
+        long_bytes = 2 * self.min_bytes if self.long_bytes is None else self.long_bytes
+        return len(span) >= long_bytes or len(span.split()) >= self.min_words
 
 
 def remove_repeats(

@@ -61,6 +61,18 @@ def test_each_stage_catches_its_case_and_takes_odd_rows(spark, folder):
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(docs.union(odd).select("doc_id"))
 
 
+def test_passages_go_from_51_words_however_short_or_from_400_bytes(spark):
+    digits = " ".join(prose(1, 51, "0123456789").replace(" ", "")[:51])
+    fifty_words = " ".join(f"w{n:03}" for n in range(50))
+    long_word, shorter_word = (prose(n, 200, "uvwxyz").replace(" ", "")[:n] for n in (400, 399))
+    left_of = {digits: "", long_word: "", fifty_words: fifty_words, shorter_word: shorter_word}
+    frames = ["<{}>", "[{}]"]
+    rows = enumerate(frame.format(passage) for passage in left_of for frame in frames)
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), "")
+    expected = enumerate(frame.format(left) for left in left_of.values() for frame in frames)
+    assert sorted(rows_of(cleaned.select("doc_id", "text"))) == list(expected)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert "sequence_id" in packed.columns and not rows_of(packed)
