@@ -10,6 +10,7 @@ again, as long as that saves sequences. Only the pieces' numbers and lengths mov
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from postalmanac.llm.runtime import prepare, store
 from postalmanac.operators.relational import n_tasks, union_all
 
 PARTITION_PIECES = 10_000
-MAX_EXCHANGES = 3
 
 _WELL_FILLED = 0.99
 _PLACED = "item long, length long, sequence_id long, offset long, gap long, open boolean"
@@ -115,13 +115,15 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int,
     partition_pieces: int = PARTITION_PIECES,
-    max_exchanges: int = MAX_EXCHANGES,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, its gapless ``offset`` there, and its partition's ``gap``.
 
     Pieces are rows with a ``length`` from 1 to ``capacity``; any other length, or null, is refused.
     Every row is placed once, repeated rows too. A gap of zero certifies that the partition in which
     the piece was last packed cannot do with fewer sequences.
+
+    Exchanges go on until one saves no sequence, unless ``max_exchanges`` ends them earlier.
     """
     prepare(pieces.sparkSession)
     length = F.col("length").cast("long")
@@ -137,7 +139,7 @@ def pack_pieces(
     pool = numbered.rows.select("item", "length")
     n_pieces, n_sequences = numbered.metrics["n"], math.inf
     settled, dealt_by, first_id = [], "item", 0
-    for _ in range(max_exchanges + 1):
+    for _ in count() if max_exchanges is None else range(max_exchanges + 1):
         n_partitions = max(math.ceil(n_pieces / partition_pieces), 1)
         packed, totals, _ = store(
             _pack_partitions(pool, dealt_by, n_partitions, first_id, capacity),

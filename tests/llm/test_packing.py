@@ -99,6 +99,20 @@ def test_exchanges_between_partitions_save_sequences(spark):
     assert n_sequences(3) <= 1.02 * sum(lengths) / 100 < n_sequences(0)
 
 
+def test_exchanges_go_on_as_long_as_they_save_sequences(spark):
+    dice = random.Random(0)
+    lengths = [dice.randint(1, 70) for _ in range(200)]
+    pieces = report_rows(spark, zip(lengths), "length long").coalesce(1)
+
+    def loads(**limit):
+        packed = pack_pieces(pieces, 100, partition_pieces=4, **limit)
+        return [load for _, load in rows_of(packed.groupBy("sequence_id").sum("length"))]
+
+    unlimited = loads()
+    assert max(unlimited) <= 100 and sum(unlimited) == sum(lengths)
+    assert len(unlimited) < len(loads(max_exchanges=3))
+
+
 @pytest.mark.parametrize("length", [None, 0, 101])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError):
