@@ -24,19 +24,24 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, penalty: float = 0.002
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        penalty: float = 0.002,
+        times: str | None = None,
     ) -> "LogisticModel":
         """Learn from the rows whose boolean ``label`` is not null.
 
         Rows with equal features are counted first. The fit then runs on one row per pattern, a
         number that does not grow with the data, and in a fixed order, so that it is repeatable.
+        A row stands for one example, or for as many as its column ``times`` says.
         """
         pattern = f"array({', '.join(f'if({name}, 1D, 0D)' for name in features)})"
         counted = (
             rows.where(F.isnotnull(label))
-            .selectExpr(f"{pattern} AS pattern", f"CAST({label} AS double) AS label")
-            .groupBy("pattern", "label")
-            .agg(F.count("*").cast("double").alias("weight"))
+            .groupBy(F.expr(f"{pattern} AS pattern"), F.expr(f"CAST({label} AS double) AS label"))
+            .agg(F.sum(times or F.lit(1)).cast("double").alias("weight"))
         )
         # Half an example of each class keeps the fit finite even where a class is absent.
         prior = rows.sparkSession.range(2).selectExpr(

@@ -63,8 +63,9 @@ def near_candidates(typed: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     """
 
     def unsigned(names: DataFrame, name: str) -> DataFrame:
-        distinct = names.select(*keys, name).dropna().distinct()
-        return distinct.withColumns({"signature": F.xxhash64(F.lit(0), *keys), "rest": F.col(name)})
+        distinct = spread(names.select(*keys, name).dropna(), *keys, name).distinct()
+        signed = distinct.withColumn("signature", F.xxhash64(F.lit(0), *keys))
+        return signed.selectExpr("*", f"{name} AS rest", "int(NULL) AS known_length")
 
     typed, known = unsigned(typed, "typed_name"), unsigned(known, "known_name")
     met, cuts = [], _EVERYTHING
@@ -74,12 +75,13 @@ def near_candidates(typed: DataFrame, known: DataFrame, keys: Sequence[str]) ->
         sizes = known.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
         crowded = write_scratch(sizes.where(F.col("count") > _FEW_NAMES), "crowds", n=F.count("*"))
         settled = skew_join(known, crowded.rows, "signature", "left_anti")
-        sides = typed.drop("rest"), settled.drop("rest")
+        sides = (side.drop("rest", "known_length") for side in (typed, settled))
         met.append(skew_join(*sides, ["signature", *keys], exploded=True).drop("signature"))
         if not crowded.metrics["n"]:
             return union_all(met)
-        typed = skew_join(typed, crowded.rows, "signature", "left_semi").distinct()
-        known = skew_join(known, crowded.rows, "signature", "left_semi")
+        typed = skew_join(typed, crowded.rows, "signature", "left_semi")
+        typed = spread(typed, *keys, "typed_name").distinct()
+        known = spread(skew_join(known, crowded.rows, "signature", "left_semi"))
         cuts = _TWO_SEGMENTS
 
 
@@ -101,7 +103,8 @@ def _signed(names: DataFrame, cuts: list[_Cut]) -> DataFrame:
     """Apply each cut to the unsigned ``rest`` of the names.
 
     The ``signature`` takes in the cut, the rest's length before the edits, and what the cut keeps.
-    What it leaves out is the new rest.
+    What it leaves out is the new rest. All known names under a signature have a rest of the same
+    ``known_length``, so a later cut that supposes another length could meet none and is not made.
     """
     size = "(length(rest) - first_growth - second_growth)"
     first_start, first_end, second_start, second_end = (
@@ -114,10 +117,11 @@ def _signed(names: DataFrame, cuts: list[_Cut]) -> DataFrame:
         left(rest, {first_start}), substr(rest, {middle}), right(rest, {size} - {second_end}))"""
     rest = f"substr(overlay(rest, '', {middle}), {first_start} + 1, length(rest) - ({n_kept}))"
     listed = ", ".join(f"struct{tuple(cut)}" for cut in cuts)
+    cut = {"signature": signature, "rest": rest, "known_length": f"int({size} - ({n_kept}))"}
     return (
-        spread(names)
-        .selectExpr("*", f"inline(array({listed})) AS ({', '.join(_Cut._fields)})")
-        .withColumns({"signature": F.expr(signature), "rest": F.expr(rest)})
+        names.selectExpr("*", f"inline(array({listed})) AS ({', '.join(_Cut._fields)})")
+        .where(f"known_length IS NULL OR known_length = {size}")
+        .withColumns({column: F.expr(value) for column, value in cut.items()})
         .drop(*_Cut._fields)
     )
 

@@ -26,9 +26,9 @@ def agreement(part: str) -> dict[str, str]:
     }
 
 
-def with_training_labels(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows of entries that may be learned from, with their ``confirmed_cep``."""
-    return rows.join(_labels(entries.where(~is_held_out("address_id"))), "address_id")
+def with_training_labels(rows: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows joined with the ``confirmed_cep`` of the entries that may be learned from."""
+    return rows.join(_labels(entries.where(~is_held_out("address_id"))), "address_id", how)
 
 
 def with_held_out_labels(rows: DataFrame, entries: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Codes are proposed in four ways: the code that an entry states, every code of it
 that fits its number and district (after correcting both spellings), the same in its state in case
 the town is wrong, and the codes of all places of that name. A model trained on confirmed codes then
 chooses among them; where it cannot tell two apart, the one that agrees in more respects wins.
+
+A common street name fits many entries and many codes. Every such pair is compared, but none is
+shuffled or stored: for each entry, codes with the same features are counted where they are met.
 """
 
 import logging
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from postalmanac.concurrency import run_together
 from postalmanac.functions.text import fold
 from postalmanac.layouts import DISTRICTS, LOCALITIES, SECTIONS, STREETS
-from postalmanac.operators.relational import salted_join, skew_join, union_all
+from postalmanac.operators.relational import skew_join, spread, union_all
 from postalmanac.operators.scoring import LogisticModel
 from postalmanac.plans.addresses.entries import compound, folded_entries, is_held_out
 from postalmanac.plans.addresses.evidence import (
@@ -25,8 +28,8 @@ from postalmanac.plans.addresses.evidence import (
 )
 from postalmanac.plans.addresses.matching import COMPARED_PARTS, nearest_names
 from postalmanac.plans.addresses.parsing import parse_lines
-from postalmanac.plans.addresses.sections import fitting_codes
-from postalmanac.sinks.scratch import materialize
+from postalmanac.plans.addresses.sections import fitting_codes, with_doors
+from postalmanac.sinks.scratch import materialize, materialize_together
 from postalmanac.sinks.warehouse import Warehouse
 from postalmanac.sources.tables import Tables
 
@@ -36,7 +39,10 @@ MATCHER_TABLES = (STREETS, LOCALITIES, DISTRICTS, SECTIONS)
 MODEL_TABLE = "code_matcher_model"
 PREDICTIONS_TABLE = "predicted_codes"
 
-_WAYS = ("typed", "town_street", "state_street", "town")
+_CODES_PER_PART = 4096
+
+_LISTED_WAYS = ("town_street", "state_street", "town")
+_WAYS = ("typed", *_LISTED_WAYS)
 _AGREEMENTS = {
     "code_one_slip": is_near("digits", "cep", 1),
     "code_two_slips": is_near("digits", "cep", 2),
@@ -46,11 +52,11 @@ _AGREEMENTS = {
     **agreement("street"),
 }
 _FEATURES = {
-    **{f"by_{way}": f"n_by_{way} > 0" for way in _WAYS},
-    "alone_in_town": "n_by_town_street = 1",
-    "alone_in_state": "n_by_state_street = 1",
+    **{f"by_{way}": f"by_{way}" for way in _WAYS},
+    "alone_in_town": "by_town_street AND has_one_town_street",
+    "alone_in_state": "by_state_street AND has_one_state_street",
     "is_place_code": "is_place_code",
-    "typed_place_code": "is_place_code AND n_by_typed > 0",
+    "typed_place_code": "is_place_code AND by_typed",
     "code_given": "length(digits) > 0",
     "state_differs": "uf != listed_uf",
     **_AGREEMENTS,
@@ -61,9 +67,8 @@ def publish_predicted_codes(entries: DataFrame, tables: Tables, warehouse: Wareh
     """Train and publish the model, predict each entry's code with it, and log its accuracy."""
     proposals = materialize(proposed_codes(entries, tables), "proposals")
     with warehouse.publishing() as draft:
-        examples = with_training_labels(proposals, entries)
-        examples = examples.withColumn("is_right", F.expr("cep = confirmed_cep"))
-        LogisticModel.fit(examples, list(_FEATURES), "is_right").save(draft, MODEL_TABLE)
+        model = LogisticModel.fit(proposals, list(_FEATURES), "is_right", times="n_alike")
+        model.save(draft, MODEL_TABLE)
 
         confidence = LogisticModel.load(draft, MODEL_TABLE).probability().alias("confidence")
         n_agreeing = F.expr(" + ".join(f"if({name}, 1, 0)" for name in _AGREEMENTS))
@@ -90,39 +95,120 @@ def publish_predicted_codes(entries: DataFrame, tables: Tables, warehouse: Wareh
 
 
 def proposed_codes(entries: DataFrame, tables: Tables) -> DataFrame:
-    """One row per entry and proposed ``cep``, with its features. No label goes into them."""
+    """The codes proposed for each entry, with their features. No label goes into those.
+
+    A row stands for ``n_alike`` codes with equal features, and names the greatest ``cep``, which
+    wins a tie. ``is_right`` is null unless the entry has a label that may be learned from.
+    """
+    # In order of place, neighbouring rows repeat most of their text, and so compress well.
     prepared = run_together(
         entries.sparkSession,
         {
-            "listed": lambda: materialize(_gazetteer(tables), "gazetteer"),
-            "typed": lambda: materialize(_typed(entries, tables), "entries"),
+            "listed": lambda: _stored_by(_gazetteer(tables), "gazetteer", "municipio", "bairro"),
+            "typed": lambda: _stored_by(_typed(entries, tables), "entries", "towns", "bairro"),
         },
     )
     listed, typed = prepared["listed"], prepared["typed"]
 
-    places = listed.where("is_place_code").select("municipio", "cep").distinct()
-    by_town = salted_join(_per_town(typed).select("address_id", "municipio"), places, ["municipio"])
-    by_way = union_all(
-        [
-            typed.selectExpr("address_id", "'typed' AS way", "digits AS cep"),
-            by_town.selectExpr("address_id", "'town' AS way", "cep"),
-            _by_street(_per_town(typed), listed, tables[SECTIONS]),
-        ]
+    fitting, members = _by_name(_per_town(typed), listed, tables[SECTIONS])
+    members = materialize(_in_parts(members), "members")
+    parts = (F.col(part).alias(f"listed_{part}") for part in COMPARED_PARTS)
+    holders = listed.groupBy("cep").agg(F.max(F.struct(*parts, "is_place_code")).alias("holder"))
+    pools = members.groupBy("cep").agg(F.collect_set("pool").alias("listed_pools"))
+    offered = with_training_labels(_with_offers(typed, fitting), entries, "left")
+    offered, holders = materialize_together(
+        offers=offered.sortWithinPartitions("towns", "bairro"),
+        holders=holders.join(pools, "cep", "left").select("cep", "holder.*", "listed_pools"),
+    )
+    return union_all([_single_codes(offered, holders), _pooled_codes(offered, holders, members)])
+
+
+def _stored_by(rows: DataFrame, label: str, *order: str) -> DataFrame:
+    return materialize(rows.sortWithinPartitions(*order), label)
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Deal each pool's codes into parts of bounded size, and ``rank`` them within their part."""
+    part = F.expr(f"pmod(xxhash64(cep), ceil(n_codes / {_CODES_PER_PART}))")
+    rank = F.row_number().over(Window.partitionBy("pool", "part").orderBy("cep"))
+    return members.withColumn("part", part).select("pool", "part", rank.alias("rank"), "cep")
+
+
+def _with_offers(typed: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Each entry with the single codes and the pools that each way proposes, as lists."""
+    lists = {
+        f"{way}_{kind}": f"if(way = '{way}', {column}, NULL)"
+        for way in _LISTED_WAYS
+        for kind, column in (("codes", "cep"), ("pools", "pool"))
+    }
+    lists["pools"] = "if(pool IS NULL, NULL, struct(pool, n_codes))"
+    offers = fitting.groupBy("address_id").agg(
+        *(F.expr(f"collect_set({item}) AS {name}") for name, item in lists.items())
     )
-    n_options = F.count("*").over(Window.partitionBy("address_id", "way"))
-    proposals = (
-        by_way.withColumn("n_options", n_options)
-        .groupBy("address_id", "cep")
-        .agg(*(F.expr(f"max(if(way = '{way}', n_options, 0)) AS n_by_{way}") for way in _WAYS))
+    return (
+        typed.join(offers, "address_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .withColumn("typed_codes", F.collect_set("digits").over(Window.partitionBy("address_id")))
     )
 
-    parts = (F.col(part).alias(f"listed_{part}") for part in COMPARED_PARTS)
-    holders = listed.groupBy("cep").agg(F.max(F.struct(*parts, "is_place_code")).alias("holder"))
-    holders = holders.select("cep", "holder.*")
+
+def _summed_up(offered: DataFrame) -> DataFrame:
+    """Add the single ``codes`` of all ways, and for each way whether it proposes just one code."""
+    return offered.selectExpr(
+        "*",
+        f"array_distinct(concat({', '.join(f'{way}_codes' for way in _WAYS)})) AS codes",
+        *(f"size({w}_codes) = 1 AND size({w}_pools) = 0 AS has_one_{w}" for w in _LISTED_WAYS),
+    )
+
+
+def _single_codes(offered: DataFrame, holders: DataFrame) -> DataFrame:
+    """A proposal for every code that some way names by itself."""
+    singles = (
+        _summed_up(offered)
+        .withColumn("cep", F.explode("codes"))
+        .withColumns({f"by_{way}": F.expr(f"array_contains({way}_codes, cep)") for way in _WAYS})
+    )
+    compared = _with_features(skew_join(singles, holders, "cep", exploded=True), "cep")
+    return compared.withColumn("n_alike", F.lit(1))
+
+
+def _pooled_codes(offered: DataFrame, holders: DataFrame, members: DataFrame) -> DataFrame:
+    """The other proposals, counted. A code in several of an entry's pools counts in the first."""
+    part = ["pool", "part"]
+    asking = (
+        _summed_up(offered)
+        .selectExpr("*", "pools.pool AS own_pools", "inline(pools)")
+        .withColumn("part", F.expr(f"explode(sequence(0, (n_codes - 1) div {_CODES_PER_PART}))"))
+    )
+    listed = spread(skew_join(members, holders.where("listed_pools IS NOT NULL"), "cep"), *part)
+    pairs = (
+        spread(asking, *part)
+        .join(listed.hint("merge"), part)
+        .where("NOT array_contains(codes, cep)")
+        .where("size(own_pools) = 1 OR pool = array_min(array_intersect(own_pools, listed_pools))")
+        .withColumns({f"by_{way}": F.lit(False) for way in _WAYS})
+    )
+    # Spark would sort all pairs to find a greatest text, so the code's rank stands in for it.
+    counted = (
+        _with_features(pairs, *part, "rank")
+        .groupBy("address_id", *part, "is_right", *_FEATURES)
+        .agg(F.count("*").alias("n_alike"), F.max("rank").alias("rank"))
+    )
+    return skew_join(counted, members, [*part, "rank"]).drop(*part, "rank")
+
+
+def _with_features(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Compare entries with the holders of codes. A way also proposes all that is in its pools."""
     town = "if(array_contains(towns, listed_municipio), listed_municipio, towns[0])"
-    compared = skew_join(proposals.join(typed, "address_id"), holders, "cep")
-    return compared.withColumn("municipio", F.expr(town)).selectExpr(
-        "address_id", "cep", *(f"{feature} AS {name}" for name, feature in _FEATURES.items())
+    ways = {
+        f"by_{way}": F.expr(f"by_{way} OR arrays_overlap({way}_pools, listed_pools) IS TRUE")
+        for way in _LISTED_WAYS
+    }
+    return pairs.withColumns({"municipio": F.expr(town), **ways}).selectExpr(
+        "address_id",
+        *kept,
+        "cep = confirmed_cep AS is_right",
+        *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
     )
 
 
@@ -139,12 +225,14 @@ def _gazetteer(tables: Tables) -> DataFrame:
     towns = tables[LOCALITIES].groupBy("loc_nu").agg(F.min(fold("loc_no")).alias("municipio"))
     districts = tables[DISTRICTS].groupBy(F.col("bai_nu").alias("bai_nu_ini"))
     districts = districts.agg(F.min(fold("bai_no")).alias("bairro"))
-    streets = skew_join(tables[STREETS], towns, "loc_nu", "left")
+    streets = skew_join(with_doors(tables[STREETS], tables[SECTIONS]), towns, "loc_nu", "left")
     short = fold("log_no_abrev")
     shows_type = F.col("log_sta_tlo") == "S"
     streets = skew_join(streets, districts, "bai_nu_ini", "left").select(
         "cep",
         "log_nu",
+        "doors",
+        "has_many_doors",
         fold("ufe_sg").alias("uf"),
         "municipio",
         "bairro",
@@ -179,8 +267,10 @@ def _typed(entries: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> DataFrame:
-    """The fitting codes of each entry's street within its town, and within its state."""
+def _by_name(
+    typed: DataFrame, listed: DataFrame, sections: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What fits each entry's street within its town and its state, and what fits its town."""
     spellings = F.array_distinct(F.array("street", "short_street"))
     known = listed.where("NOT is_place_code").withColumn("known_name", F.explode(spellings))
 
@@ -199,9 +289,12 @@ def _by_street(typed: DataFrame, listed: DataFrame, sections: DataFrame) -> Data
         compound(F.lit(""), "uf", "known_name"),
     )
     keyed = F.explode(keys).alias("way", "street_key")
+    towns = typed.selectExpr("address_id", "'town' AS way", "municipio AS street_key")
+    streets = known.select("bairro", "cep", "log_nu", "doors", "has_many_doors", keyed)
+    places = listed.where("is_place_code").selectExpr("cep", "municipio AS street_key")
     return fitting_codes(
-        tries.select("address_id", "number", "bairro", keyed),
+        union_all([tries.select("address_id", "number", "bairro", keyed), towns]),
         ["address_id", "way"],
-        known.select("bairro", "cep", "log_nu", keyed),
+        union_all([streets, places]),
         sections,
     )

@@ -20,6 +20,7 @@ _DOOR = rf"(?:(?:{_NUMBER_WORD})?\d|{_NO_NUMBER})"
 _POSSIBLE_END = rf"(?iu)(?<![ ,-])(?=[ -]*+(?:,|(?<= ){_DOOR}))"
 # The patterns that score a cut look no further ahead than so many pieces.
 _PIECES_AHEAD = 6
+_FEW_OUTLINES = 100_000
 _AFTER_STREET = (
     rf"(?ius)\A[ ,-]*(?:(?:{_NUMBER_WORD})?(\d{{1,9}})(?!\d)|{_NO_NUMBER})?[ ,-]*(.*)"
 )
@@ -62,17 +63,18 @@ def parse_lines(entries: DataFrame, streets: DataFrame) -> DataFrame:
     the shortest name win. Readings are offsets into the line, so the work is linear in its length.
     """
     line = F.trim(F.regexp_replace(F.coalesce("endereco", F.lit("")), f"[{WHITE_SPACE}]+", " "))
-    lines = materialize(entries.groupBy("address_id").agg(F.min(line).alias("line")), "lines")
+    lines = spread(entries, "address_id").groupBy("address_id").agg(F.min(line).alias("line"))
+    lines = materialize(lines, "lines")
     names = streets.select(fold("log_no").alias("name_key"), F.lit(True).alias("is_known_street"))
     known = write_scratch(names.distinct(), "names", longest=F.max(F.length("name_key")))
-    readings = possible_ends(_possible_types(spread(lines), streets), known.metrics["longest"] or 0)
-    rank = _score(), ~F.col("is_guess"), "start", -F.col("end")
+    readings = possible_ends(_possible_types(lines, streets), known.metrics["longest"] or 0)
+    outcome = F.struct(*_rank(F.col("is_known_street")), "end", "street_type", "is_known_street")
     best = (
-        skew_join(readings, known.rows, "name_key", "left")
+        skew_join(_contenders(readings), known.rows, "name_key", "left")
         .fillna(False)
         .where("is_known_street OR NOT is_guess")
         .groupBy("address_id")
-        .agg(F.max(F.struct(*rank, "end", "street_type", "is_known_street")).alias("best"))
+        .agg(F.max(outcome).alias("best"))
     )
     name = F.expr("btrim(substr(line, best.start + 1, best.end - best.start), ' -')")
     rest = F.expr("substr(line, best.end + 1)")
@@ -108,7 +110,12 @@ def _possible_types(lines: DataFrame, streets: DataFrame) -> DataFrame:
     within_a_slip = F.length("spelling") <= (longest["letters"] or 0) + 1
     untyped = plain.where(F.isnull("street_type") & within_a_slip).select(openings.columns)
     in_full = _with_stems(types.where(F.col("spelling") == fold("street_type")))
-    guesses = skew_join(_with_stems(untyped), in_full.drop("spelling"), "stem", exploded=True)
+    outlines = write_scratch(in_full.select("outline").distinct(), "outlines", n=F.count("*"))
+    # Spark broadcasts a few outlines, and so drops nearly all stems before any is shuffled.
+    are_many = outlines.metrics["n"] > _FEW_OUTLINES
+    near = skew_join(_with_stems(untyped), outlines.rows, "outline", "left_semi", exploded=are_many)
+    sides = near.drop("outline"), in_full.drop("spelling", "outline")
+    guesses = skew_join(*sides, "stem", exploded=True)
     return union_all(
         [
             lines.withColumn("start", F.lit(0)),
@@ -119,10 +126,17 @@ def _possible_types(lines: DataFrame, streets: DataFrame) -> DataFrame:
 
 
 def _with_stems(words: DataFrame) -> DataFrame:
-    """Each ``spelling`` whole and less any one letter. Words a slip apart share such a ``stem``."""
-    stem = "xxhash64(overlay(spelling, '', i, 1))"
-    stems = f"transform(sequence(1, length(spelling) + 1), i -> {stem})"
-    return words.withColumn("stem", F.expr(f"explode(array_distinct({stems}))"))
+    """Each ``spelling`` whole and less any one letter. Words a slip apart share such a ``stem``.
+
+    A stem's ``outline`` is its length and its first two letters.
+    """
+    stem = "overlay(spelling, '', slip, 1)"
+    return (
+        words.withColumn("slip", F.expr("explode(sequence(1, length(spelling) + 1))"))
+        .withColumn("stem", F.expr(f"xxhash64({stem})"))
+        .withColumn("outline", F.expr(f"hash(length({stem}), left({stem}, 2))"))
+        .drop("slip")
+    )
 
 
 def possible_ends(lines: DataFrame, longest_name: int) -> DataFrame:
@@ -153,7 +167,24 @@ def possible_ends(lines: DataFrame, longest_name: int) -> DataFrame:
     )
 
 
-def _score() -> Column:
+def _contenders(readings: DataFrame) -> DataFrame:
+    """The readings with their ``points``, less those that would lose even with a known name."""
+    assured = F.max(F.when(~F.col("is_guess"), F.struct(*_rank(F.lit(False)))))
+    return (
+        readings.fillna(False)
+        .withColumn("points", _points())
+        .withColumn("assured", assured.over(Window.partitionBy("address_id")))
+        .where(F.struct(*_rank(F.lit(True))) >= F.col("assured"))
+        .drop("ahead", "assured")
+    )
+
+
+def _rank(is_known: Column) -> list[Column]:
+    score = F.col("points") + F.when(is_known, 2).when(F.col("has_comma"), -2).otherwise(0)
+    return [score.alias("score"), ~F.col("is_guess"), F.col("start"), -F.col("end")]
+
+
+def _points() -> Column:
     points_if_followed_by = {
         rf"[ ,-]*+{_DOOR}": 2,
         rf"(?:[ -]*+,[ ,-]*+\d|[ ,-]*+(?:{_NUMBER_WORD}\d|{_NO_NUMBER}))": 1,
@@ -161,7 +192,7 @@ def _score() -> Column:
         # A bare number that another door follows belongs to the name.
         rf"[ -]++\d++[ ,]++{_DOOR}": -1,
     }
-    score = F.expr("if(is_known_street, 2, if(has_comma, -2, 0))")
+    score = F.lit(0)
     for pattern, points in points_if_followed_by.items():
         score += F.when(F.rlike("ahead", F.lit(rf"(?iu)\A{pattern}")), points).otherwise(0)
     return score

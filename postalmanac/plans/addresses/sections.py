@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmanac.operators.intervals import covering_blocks, enclosing_blocks, made_disjoint
-from postalmanac.operators.relational import salted_join, skew_join, spread, union_all
+from postalmanac.operators.relational import skew_join, spread, union_all
 from postalmanac.plans.ranges import DOOR_DIGITS, door, section_doors, usable_sections
-from postalmanac.sinks.scratch import materialize, materialize_together
+from postalmanac.sinks.scratch import materialize, write_scratch
 
 _MOST_SECTIONS_TRIED = 64
+_FEW_OPTIONS = 32
 _NO_DOOR = -1
 _NO_BLOCK = 0
 
@@ -53,20 +54,76 @@ def street_codes(
 
 def fitting_codes(
     questions: DataFrame, ids: Sequence[str], options: DataFrame, sections: DataFrame
-) -> DataFrame:
-    """A row for every ``cep`` that fits a question, by the rules of :func:`street_codes`.
+) -> tuple[DataFrame, DataFrame]:
+    """All that fits each question by the rules of :func:`street_codes`, and the codes of the pools.
 
-    Whether its district narrows a question is settled first, so it meets only the codes that fit.
+    What fits is a single ``cep`` or a ``pool`` of two or more, and may be named repeatedly. A pool
+    is listed once however many questions it fits: a row for each ``cep`` of its ``n_codes``.
+    The options also have the columns that :func:`with_doors` adds.
     """
+    options = options.dropna(subset="street_key")
+    questions = materialize(questions.dropna(subset="street_key"), "questions")
+    # The hash only chooses between two ways that give the same codes, so it may collide.
+    street_hash = F.xxhash64("street_key").alias("street_hash")
+    is_large = F.expr(f"count(*) > {_FEW_OPTIONS} OR any(has_many_doors) AS is_large")
+    large = options.groupBy(street_hash).agg(is_large).where("is_large")
+    large, counted, _ = write_scratch(large, "large-streets", n=F.count("*"))
+    questions, options = (
+        skew_join(side.select("*", street_hash), large, "street_hash", "left")
+        for side in (questions, options)
+    )
+    found = _one_by_one(questions.where("is_large IS NULL"), ids, options.where("is_large IS NULL"))
+    members = options.limit(0).selectExpr("0L AS pool", "0L AS n_codes", "cep")
+    if counted["n"]:
+        questions, options = questions.where("is_large"), options.where("is_large")
+        pooled, members = _by_pool(questions, ids, options, sections)
+        found = union_all([found, pooled])
+    narrowest = F.max("district").over(Window.partitionBy(*ids))
+    chosen = spread(found, ids[0]).withColumn("narrowest", narrowest).where("district = narrowest")
+    return chosen.drop("district", "narrowest"), members
+
+
+def with_doors(streets: DataFrame, sections: DataFrame) -> DataFrame:
+    """Add the ``doors`` of each sectioned ``log_nu`` as one list, unless it ``has_many_doors``."""
+    unnumbered = usable_sections(sections).selectExpr("log_nu", f"{_NO_DOOR}L", f"{_NO_DOOR}L")
+    stretches = section_doors(sections).union(unnumbered).distinct()
+    has_many = F.expr(f"count(*) > {_FEW_OPTIONS} AS has_many_doors")
+    doors = (
+        skew_join(stretches, stretches.groupBy("log_nu").agg(has_many), "log_nu")
+        .groupBy("log_nu", "has_many_doors")
+        .agg(F.expr("collect_list(if(has_many_doors, NULL, struct(lo, hi))) AS doors"))
+    )
+    return skew_join(streets, doors, "log_nu", "left")
+
+
+def _one_by_one(questions: DataFrame, ids: Sequence[str], options: DataFrame) -> DataFrame:
+    """Each option that serves a question's door, with the ``district`` if they share it."""
+    asked = questions.withColumn("door", F.expr(f"coalesce({door('number')}, {_NO_DOOR})"))
+    offered = options.selectExpr("street_key", "bairro AS district", "cep", "doors")
+    return (
+        skew_join(asked, offered, "street_key")
+        .where("doors IS NULL OR exists(doors, d -> door >= d.lo AND door <= d.hi)")
+        .withColumn("district", F.expr("if(district = bairro, district, '')"))
+        .selectExpr(*ids, "district", "cep", "bigint(NULL) AS pool", "1L AS n_codes")
+    )
+
+
+def _by_pool(
+    questions: DataFrame, ids: Sequence[str], options: DataFrame, sections: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The pools and lone codes that serve each question's door, and the codes of the pools."""
     probes, served = _slots(questions, ids, options, sections)
-    probes, served = materialize_together(probes=probes, served=served.distinct())
+    served = materialize(served.fillna({"lo": 0, "hi": 0}).distinct(), "served")
     stretch = [*_SLOT, "lo", "hi"]
-    served = served.fillna({"lo": 0, "hi": 0})
-    found = skew_join(probes, served.select(stretch).distinct(), _SLOT).where(_SERVES_DOOR)
-    narrowest = F.max("district").over(Window.partitionBy(*ids))
-    chosen = found.withColumn("narrowest", narrowest).where("district = narrowest")
-    fitting = salted_join(chosen.select(*ids, *stretch), served, stretch)
-    return fitting.select(*ids, "cep").distinct()
+    pools = served.groupBy(stretch).agg(
+        F.count("*").alias("n_codes"), F.expr("if(count(*) = 1, min(cep), NULL) AS cep")
+    )
+    pool = F.when(F.col("n_codes") > 1, F.monotonically_increasing_id())
+    pools = materialize(pools.withColumn("pool", pool), "pools")
+    found = skew_join(probes, pools, _SLOT, exploded=True).where(_SERVES_DOOR)
+    members = skew_join(served, pools.where("n_codes > 1").drop("cep"), stretch)
+    columns = "pool", "n_codes", "cep"
+    return found.select(*ids, "district", *columns), members.select(*columns)
 
 
 def _slots(

@@ -70,6 +70,34 @@ def test_the_evidence_chooses_among_codes_that_fit_alike(spark, warehouse):
     assert [row[2] for row in predicted] == ["20000000", "42220000", "42220000"]
 
 
+def common_street(spark, n_towns):
+    """Made-up tables in which every town of a state has a Rua Um, and an entry for each."""
+    towns = [(n, "GO", f"Vila {n * 1111}") for n in range(n_towns)]
+    streets = [(n, "GO", n, None, None, "Um", None, f"{n * 1111:08d}", "Rua") for n, *_ in towns]
+    entries = [(n, None, "Rua Um, 5", None, name, "GO", f"{n * 1111:08d}") for n, _, name in towns]
+    rows = {"log_localidade": towns, "log_logradouro": streets}
+    tables = {name: table(spark, name, rows.get(name, [])) for name in matcher.MATCHER_TABLES}
+    return table(spark, "address_entries", entries), tables
+
+
+def test_the_codes_of_a_common_street_are_all_counted_but_not_listed_per_entry(spark):
+    n_towns = 300
+    proposals = matcher.proposed_codes(*common_street(spark, n_towns)).toArrow().to_pylist()
+    assert len(proposals) < 10 * n_towns
+    assert sum(row["n_alike"] for row in proposals) == n_towns * n_towns
+    right = sorted((row["address_id"], row["cep"]) for row in proposals if row["is_right"])
+    assert right == [(n, f"{n * 1111:08d}") for n in range(n_towns) if n % 5]
+
+
+def test_pooled_codes_give_the_same_predictions_as_single_ones(spark, data_folders, monkeypatch):
+    monkeypatch.setattr("postalmanac.plans.addresses.matcher._CODES_PER_PART", 2)
+    results = []
+    for few_options in (1, 1_000_000):
+        monkeypatch.setattr("postalmanac.plans.addresses.sections._FEW_OPTIONS", few_options)
+        results.append(bag(jobs.address_code_matcher(spark, data_folders["dirty"])))
+    assert results[0] == results[1]
+
+
 def test_wrong_codes_score_higher_and_scores_are_calibrated(spark, warehouse, data_folders):
     folder = data_folders["medium"]
     result = jobs.address_wrong_code_score(spark, folder, warehouse.root)
