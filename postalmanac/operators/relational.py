@@ -40,27 +40,6 @@ def skew_join(
     return rows.join(matchable, condition, how).drop(*theirs.values())
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], rows_per_part: int = 256
-) -> DataFrame:
-    """An inner join for keys that may have many rows on both sides.
-
-    Adaptive execution splits a join by the size of its input, and would leave all pairs of such a
-    key to one task. Here a key's ``rows`` are dealt into a part for every ``rows_per_part`` that
-    it has in ``table``, and each part meets its own copy of those.
-    """
-    n_parts = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(n_tasks(rows.sparkSession)))
-    heavy = table.groupBy(*on).agg(n_parts.alias("n_parts")).where("n_parts > 1")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = skew_join(side, heavy, on, "left").fillna({"n_parts": 1})
-        return spread(sized.withColumn("salt", salt).drop("n_parts"), *on, "salt")
-
-    dealt = salted(rows.dropna(subset=list(on)), F.pmod(F.xxhash64(*rows.columns), "n_parts"))
-    copied = salted(table, F.expr("explode(sequence(0, n_parts - 1))"))
-    return dealt.join(copied.hint("merge"), [*on, "salt"]).drop("salt")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, lined up by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -10,11 +10,11 @@ from fractions import Fraction
 from itertools import combinations, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postalmanac.operators.relational import salted_join, skew_join, spread, union_all
-from postalmanac.sinks.scratch import materialize, materialize_together, write_scratch
+from postalmanac.operators.relational import n_tasks, skew_join, spread, union_all
+from postalmanac.sinks.scratch import materialize_together, write_scratch
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -23,6 +23,8 @@ _FEW_NAMES = 128
 _MISSED_AT_THRESHOLD = 0.01
 _FEWEST_BANDS = 24
 _BAND_WIDTHS = range(2, 13)
+_NAMES_PER_PART = 32_768
+_NAMES_PER_BLOCK = 256
 
 
 class _Cut(NamedTuple):
@@ -151,27 +153,73 @@ def similar_candidates(names: DataFrame, keys: Sequence[str], threshold: Fractio
     Names with only a word in common agree in about a quarter of their MinHashes. So a band is one
     MinHash wider in a group four times as large, and a name meets about as many such names per
     band in a group of any size. There are as many bands as it then takes to find the similar ones.
+
+    Names are paired in the task that holds their signature. Only those under a crowded one move on.
     """
-    names = names.select(*keys, "name").where("length(name) >= 3").distinct()
-    names = materialize(names.withColumn("group", F.xxhash64(F.lit(0), *keys)), "names")
+    bucket = Window.partitionBy("signature", *keys, "part")
+    signed = _band_signatures(names, keys, threshold)
+    signed = signed.withColumn("n_names", F.count("*").over(bucket))
+    is_crowded = F.col("n_names") > _NAMES_PER_BLOCK
+    in_place = (
+        signed.where(~is_crowded)
+        .withColumn("names", F.collect_list("name").over(bucket))
+        .selectExpr(*keys, "name AS name_a", "explode(names) AS name_b")
+    )
+    return union_all([in_place, _paired_by_block(signed.where(is_crowded), keys)])
+
+
+def _band_signatures(names: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """A row for each distinct name and band, with a group's equal signatures in one partition.
+
+    A group's signatures are divided into as many parts as its size calls for, mostly one. A name
+    travels once to each ``part`` with all its signatures for it, and becomes many rows only there.
+    """
+    names = names.select(*keys, "name").dropna().where("length(name) >= 3").distinct()
+    names, counted, _ = write_scratch(names, "names", n=F.count("*"))
+    names = names.withColumn("group", F.xxhash64(F.lit(0), *keys))
     width = f"least(greatest(ceil(log(4, count(*))) - 2, {_BAND_WIDTHS[0]}), {_BAND_WIDTHS[-1]})"
-    widths = names.groupBy("group").agg(F.expr(f"int({width}) AS width"))
+    sizes = names.groupBy("group").agg(
+        F.expr(f"int({width}) AS width"), F.expr(f"ceil(count(*) / {_NAMES_PER_PART}) AS n_parts")
+    )
     needed = f"ceil({math.log(_MISSED_AT_THRESHOLD)}D / log1p(-pow({float(threshold)}, width)))"
-    min_hashes = (
-        f"min(if({place} < width, xxhash64(trigram, band, {place}), NULL))"
+    bands = f"sequence(1, greatest({needed}, {_FEWEST_BANDS}))"
+    min_hashes = ", ".join(
+        f"if({place} < width, array_min(transform(trigrams, t -> xxhash64(t, b, {place}))), NULL)"
         for place in range(_BAND_WIDTHS[-1])
     )
-    signed = (
-        spread(skew_join(names, widths, "group"), *keys, "name")
+    parts = "array_distinct(transform(signatures, s -> pmod(s, n_parts)))"
+    n_partitions = max(n_tasks(names.sparkSession), counted["n"] // _NAMES_PER_PART)
+    # The outer explodes spare a test for empty lists, which would compute each list twice.
+    return (
+        spread(skew_join(names, sizes, "group"), *keys, "name")
         .withColumn("trigrams", F.expr(f"transform({_trigrams('name')}, t -> xxhash64(t))"))
-        .withColumn("band", F.expr(f"explode(sequence(1, greatest({needed}, {_FEWEST_BANDS})))"))
-        .withColumn("trigram", F.explode_outer("trigrams"))
-        .groupBy(*keys, "name", "band")
-        .agg(F.expr(f"xxhash64(band, {', '.join(min_hashes)}) AS signature"))
+        .withColumn("signatures", F.expr(f"transform({bands}, b -> xxhash64(b, {min_hashes}))"))
+        .withColumn("part", F.expr(f"explode_outer({parts})"))
+        .withColumn("signatures", F.expr("filter(signatures, s -> pmod(s, n_parts) = part)"))
+        .repartition(n_partitions, *keys, "part")
+        .select(*keys, "part", "name", F.explode_outer("signatures").alias("signature"))
+    )
+
+
+def _paired_by_block(crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All pairs of the ``n_names`` under each signature; any two blocks of them meet separately."""
+    n_blocks = f"least(ceil(n_names / {_NAMES_PER_BLOCK}), {n_tasks(crowded.sparkSession)})"
+    tile = [*keys, "signature", "low", "high"]
+    copies = (
+        crowded.withColumn("own", F.expr(f"pmod(xxhash64(name), {n_blocks})"))
+        .withColumn("other", F.expr(f"explode(sequence(0, {n_blocks} - 1))"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    )
+    sides = (F.expr(f"collect_list(if(own = {end}, name, NULL)) AS {end}s") for end in tile[-2:])
+    return (
+        spread(copies, *tile)
+        .groupBy(tile)
+        .agg(*sides)
+        .withColumn("a", F.explode("lows"))
+        .withColumn("b", F.explode("highs"))
+        .where("low < high OR a <= b")
+        .selectExpr(*keys, "least(a, b) AS name_a", "greatest(a, b) AS name_b")
     )
-    signed = materialize(signed.drop("band"), "signatures")
-    a, b = (signed.withColumnRenamed("name", f"name_{side}") for side in "ab")
-    return salted_join(a, b, [*keys, "signature"])
 
 
 def _trigrams(name: str) -> str:

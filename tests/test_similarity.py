@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from postalmanac.functions.text import fold
 from postalmanac.operators.relational import report_rows
@@ -78,6 +79,26 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert bag(similar_pairs(rows, ["area"], threshold)) == expected
 
 
+def test_parts_and_blocks_do_not_change_the_pairs(spark, monkeypatch):
+    names = families_of_names(4, "abcdefgh", range(10, 40))
+    rows = report_rows(spark, [*names, *names, (1, None)], "area int, name string")
+    undivided = bag(similar_pairs(rows, ["area"], Fraction(7, 10)))
+    monkeypatch.setattr("postalmanac.operators.similarity._NAMES_PER_PART", 16)
+    monkeypatch.setattr("postalmanac.operators.similarity._NAMES_PER_BLOCK", 1)
+    assert undivided.total() > 100
+    assert bag(similar_pairs(rows, ["area"], Fraction(7, 10))) == undivided
+
+
+def test_names_are_not_stored_once_per_band(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(
+        "postalmanac.sinks.scratch.new_shared_folder", lambda _, label: str(tmp_path / label)
+    )
+    names = families_of_names(5, "abcdefgh", range(10, 40))
+    rows = report_rows(spark, names, "area int, name string")
+    assert bag(similar_pairs(rows, ["area"], Fraction(7, 10)))
+    assert sum(read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == len(names)
+
+
 def test_names_with_a_long_common_start_are_not_all_paired(spark):
     def n_candidates(n_names):
         dice = random.Random(6)
