@@ -12,15 +12,12 @@ from postalmanac.llm import jobs
 from postalmanac.llm.decontamination import decontaminate
 from postalmanac.llm.jaccard import drop_near_duplicates
 from postalmanac.llm.quality import keep_good_documents
-from postalmanac.llm.repeats import Passage, without_repeats
+from postalmanac.llm.repeats import without_repeats
 from postalmanac.llm.runtime import PARQUET_OPTIONS
 from postalmanac.sinks.scratch import new_shared_folder, tidy_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# The shortest passage of 51 words has 101 bytes: one for each word and for each space between them.
-REPEATED_PASSAGE = Passage(min_bytes=101, min_words=51, long_bytes=400)
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranker rejects.
@@ -44,7 +41,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Repeats of 101 bytes or more that touch or overlap count as one passage.
     A document of which nothing is left goes. Null and empty texts stay as they are.
     """
-    cleaned = without_repeats(docs, REPEATED_PASSAGE)
+    cleaned = without_repeats(docs, jobs.REPEATED_PASSAGE)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))

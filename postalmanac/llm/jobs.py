@@ -17,7 +17,7 @@ from postalmanac.llm.language import fit_languages, identify_languages
 from postalmanac.llm.packing import pack_pieces
 from postalmanac.llm.pieces import cut_into_pieces
 from postalmanac.llm.quality import score_quality
-from postalmanac.llm.repeats import remove_repeats
+from postalmanac.llm.repeats import Passage, remove_repeats
 from postalmanac.llm.runtime import whole_text
 from postalmanac.llm.sharding import write_shards
 from postalmanac.llm.token_counts import count_tokens
@@ -37,6 +37,8 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+# The shortest passage of 51 words has 101 bytes: one for each word and for each space between them.
+REPEATED_PASSAGE = Passage(min_bytes=101, min_words=51, long_bytes=400)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,13 +100,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes as repeated passages, and a digest of what stays."""
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """How much of each document goes as repeated passages, and a digest of what stays.
+
+    Repeats of 400 bytes go. Many passages of over 50 words are shorter and stay, so
+    ``n_passage_bytes`` and ``n_passages`` count the repeated passages of both kinds.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    reported_bytes = F.expr("aggregate(reported_spans, 0L, (n, span) -> n + span.end - span.start)")
+    return remove_repeats(documents, reported=REPEATED_PASSAGE).select(
         "doc_id",
         _n_bytes(),
         (_n_bytes() - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        reported_bytes.alias("n_passage_bytes"),
+        F.size("reported_spans").cast("long").alias("n_passages"),
     )
 
 

@@ -13,15 +13,15 @@ as a *snippet*, at first only as hashes:
    windows. A passage in a third of all documents is therefore never gathered in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -72,16 +72,26 @@ class Passage:
 
 
 def remove_repeats(
-    documents: DataFrame, passage: Passage = Passage(), max_snippets: int = MAX_SNIPPETS_PER_ANCHOR
+    documents: DataFrame,
+    passage: Passage = Passage(),
+    max_snippets: int = MAX_SNIPPETS_PER_ANCHOR,
+    *,
+    reported: Passage | None = None,
 ) -> DataFrame:
     """Add the removed ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes to each row.
 
     A window of UTF-8 bytes is repeated if it also starts anywhere else in the input, in another
     document or the same, overlapping or not. No occurrence stays, so repeated rows lose all their
     text. Matches never cross documents; null, empty and short texts lose nothing.
+
+    With ``reported``, a second search of the input adds ``reported_spans``: what that rule would
+    remove. It has no effect on ``spans`` and ``kept``.
     """
-    cut = _cut_documents(documents.drop("spans", "kept"), passage, max_snippets)
-    return cut.select("row.*", "cut.spans", "cut.kept")
+    passages, added = {"cut": passage}, {"spans": "cut.spans", "kept": "cut.kept"}
+    if reported:
+        passages["report"], added["reported_spans"] = reported, "report.spans"
+    cut = _cut_documents(documents.drop(*added), passages, max_snippets)
+    return cut.select("row.*", *(F.col(field).alias(name) for name, field in added.items()))
 
 
 def without_repeats(documents: DataFrame, passage: Passage = Passage()) -> DataFrame:
@@ -89,7 +99,8 @@ def without_repeats(documents: DataFrame, passage: Passage = Passage()) -> DataF
 
     A character that lost some of its bytes goes whole, and so does a row that lost all its text.
     """
-    cut = _cut_documents(documents, passage, MAX_SNIPPETS_PER_ANCHOR, whole_characters=True)
+    passages = {"cut": passage}
+    cut = _cut_documents(documents, passages, MAX_SNIPPETS_PER_ANCHOR, whole_characters=True)
     untouched = F.size("cut.spans") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(F.col("cut.kept").cast("string"))
     remaining = cut.where(untouched | (F.octet_length("cut.kept") > 0))
@@ -97,16 +108,30 @@ def without_repeats(documents: DataFrame, passage: Passage = Passage()) -> DataF
 
 
 def _cut_documents(
-    documents: DataFrame, passage: Passage, max_snippets: int, whole_characters: bool = False
+    documents: DataFrame,
+    passages: Mapping[str, Passage],
+    max_snippets: int,
+    whole_characters: bool = False,
 ) -> DataFrame:
-    """Each document as the struct ``row``, with ``spans`` and ``kept`` in the struct ``cut``."""
-    window = passage.min_bytes
+    """Each document as the struct ``row``, with a struct of ``spans`` and ``kept`` by each name."""
     texts = documents.select(document_key(), whole_text().cast("binary").alias("content"))
+    searches, cuts = [], []
+    for name, passage in passages.items():
+        searches.append(_covered_spans(texts, passage.min_bytes, max_snippets).toDF("key", name))
+        cuts.append(_cut_text(name, passage, whole_characters).alias(name))
+    covered = reduce(lambda left, right: left.join(right, "key", "full"), searches)
+    return with_findings(documents, covered, "left").select("row", *cuts)
+
+
+def _covered_spans(texts: DataFrame, window: int, max_snippets: int) -> DataFrame:
+    """One row for each ``key`` with repeated windows, with their runs in ``covered``."""
     anchor_widths = sorted({max(window // 4, 1), window - window // 20, window})
     repeated = _repeated_spans(texts, window, anchor_widths, max_snippets)
     covered = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    joined = with_findings(documents, store(covered, "repeats").rows, "left")
+    return store(covered, "repeats").rows
+
 
+def _cut_text(covered: str, passage: Passage, whole_characters: bool) -> Column:
     result = DataType.fromDDL("spans array<struct<start: long, end: long>>, kept binary")
     arrow_result = to_arrow_type(result)
     cut_one = partial(_cut, passage=passage, whole_characters=whole_characters)
@@ -116,7 +141,7 @@ def _cut_documents(
 
     # Marked so that a later filter on the result does not make Spark run the function twice.
     function = F.arrow_udf(cut, result).asNondeterministic()
-    return joined.select("row", function(F.col("row.text").cast("binary"), "covered").alias("cut"))
+    return function(F.col("row.text").cast("binary"), covered)
 
 
 def _cut(

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postalmanac.llm.jobs import repeated_passages
 from postalmanac.llm.prefix_free import parse_text, suffix_array
 from postalmanac.llm.repeats import Passage, remove_repeats, without_repeats
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
@@ -77,5 +79,36 @@ def test_texts_stay_valid_and_short_spans_can_be_spared(spark):
     assert sorted(rows_of(cleaned.select("doc_id", "text"))) == [(1, "1"), (2, "2"), *rows[3:]]
 
 
+def test_the_job_reports_passages_from_51_words_and_removes_from_400_bytes(spark, tmp_path):
+    digits = " ".join(prose(1, 51, "0123456789").replace(" ", "")[:51])
+    fifty_words, sixty_words = (" ".join(f"{n}{k:03}" for k in range(n)) for n in (50, 60))
+    long_word = prose(400, 200, "uvwxyz").replace(" ", "")[:400]
+    removed_and_reported = {
+        digits: (0, 101),
+        fifty_words: (0, 0),
+        sixty_words: (0, 359),
+        long_word: (400, 400),
+    }
+    rows, expected = [], []
+    for passage, (n_removed, n_reported) in removed_and_reported.items():
+        for frame in ("<{}>", "[{}]"):
+            text, kept = frame.format(passage), frame.format(passage[n_removed:])
+            removal = n_removed, int(n_removed > 0), sha256(kept.encode()).hexdigest()
+            expected.append((len(rows), len(text), *removal, n_reported, int(n_reported > 0)))
+            rows.append((len(rows), text))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(rows_of(repeated_passages(spark, str(tmp_path)))) == expected
+
+
+def test_reported_spans_equal_counting_all_windows_and_change_no_removal(spark):
+    passage = prose(1, 40, "xyz")
+    rows = [(n, f"{n}{passage[: 30 * n]}{n}") for n in range(5)] + ODD_ROWS
+    rows += [(None, f"<{passage[:30]}>"), (None, f"[{passage[:90]}]")]
+    cut = remove_repeats(documents(spark, rows), Passage(80), reported=Passage(25))
+    assert bag(cut.select("doc_id", "spans.start", "spans.end", "kept")) == count_windows(rows, 80)
+    reported = cut.select("doc_id", "reported_spans.start", "reported_spans.end")
+    assert bag(reported) == Counter(row[:3] for row in count_windows(rows, 25).elements())
+
+
 def test_an_empty_table(spark):
     assert not rows_of(remove_repeats(documents(spark, [])))
