@@ -6,14 +6,15 @@ sharded by anchor, and each shard sorted alone. Consecutive windows with one anc
 as a *snippet*, at first only as hashes:
 
 1. A snippet whose anchor occurs once in the corpus is alone in its shard, and is dropped.
-2. Equal snippets are counted, and one stands for all. Copies of any number cost no more than two.
+2. Equal snippets are counted, and one stands for all. Copies of any number cost no more than two,
+   and a shard in which every snippet has a copy needs no sorting.
 3. The remaining snippets of an anchor are highly repetitive. Their suffix array is built by
    prefix-free parsing, and neighbours in it are compared byte by byte.
 4. An anchor with too many distinct snippets is sharded again by longer anchors, in the end by whole
    windows. A passage in a third of all documents is therefore never gathered in one task.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from postalmanac.llm.arrays import SpanHashes, merge_spans, ranges, run_offsets, true_runs
+from postalmanac.llm.arrays import SpanHashes, distinct, merge_spans, ranges, run_offsets, true_runs
 from postalmanac.llm.prefix_free import suffix_array
 from postalmanac.llm.runtime import (
     KEY_TYPE,
@@ -41,6 +42,7 @@ from postalmanac.llm.runtime import (
 )
 from postalmanac.llm.texts import SLAB_BYTES, Slab, slabs, whole_slab
 from postalmanac.operators.relational import skew_join, spread, union_all
+from postalmanac.sinks.scratch import ScratchTable
 
 MAX_SNIPPETS_PER_ANCHOR = 1000
 """Anchors with more distinct snippets are sharded further. This never changes a result."""
@@ -48,6 +50,7 @@ MAX_SNIPPETS_PER_ANCHOR = 1000
 _MAX_SNIPPET_WINDOWS = 1024
 _COMPARED_BYTES_AT_ONCE = 2**20
 _SNIPPET = ["anchor", "digest"]
+_SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -114,25 +117,42 @@ def _cut_documents(
     whole_characters: bool = False,
 ) -> DataFrame:
     """Each document as the struct ``row``, with a struct of ``spans`` and ``kept`` by each name."""
-    texts = documents.select(document_key(), whole_text().cast("binary").alias("content"))
+    # With the very type of the stored keys, a join with them can reuse a shuffle of the texts.
+    key = document_key().cast(KEY_TYPE).alias("key")
+    texts = documents.select(key, whole_text().cast("binary").alias("content"))
+    by_window = _covered_spans(texts, (each.min_bytes for each in passages.values()), max_snippets)
     searches, cuts = [], []
     for name, passage in passages.items():
-        searches.append(_covered_spans(texts, passage.min_bytes, max_snippets).toDF("key", name))
+        searches.append(by_window[passage.min_bytes].toDF("key", name))
         cuts.append(_cut_text(name, passage, whole_characters).alias(name))
     covered = reduce(lambda left, right: left.join(right, "key", "full"), searches)
     return with_findings(documents, covered, "left").select("row", *cuts)
 
 
-def _covered_spans(texts: DataFrame, window: int, max_snippets: int) -> DataFrame:
-    """One row for each ``key`` with repeated windows, with their runs in ``covered``."""
-    anchor_widths = sorted({max(window // 4, 1), window - window // 20, window})
-    repeated = _repeated_spans(texts, window, anchor_widths, max_snippets)
-    covered = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    return store(covered, "repeats").rows
+def _covered_spans(
+    texts: DataFrame, windows: Iterable[int], max_snippets: int
+) -> dict[int, DataFrame]:
+    """By window size, a row for each ``key`` with repeats, with their maximal spans ``covered``."""
+    anchor_widths = {size: sorted({max(size // 4, 1), size - size // 20, size}) for size in windows}
+    covered = {}
+    for window, repeated in _repeated_spans(texts, anchor_widths, max_snippets).items():
+        runs = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        merged = map_batches(runs, _merge_runs, f"key {KEY_TYPE}, covered {_SPANS_TYPE}")
+        covered[window] = store(merged, "repeats").rows
+    return covered
+
+
+def _merge_runs(batches: Batches) -> Iterator[Columns]:
+    def merged(runs: pa.ListScalar) -> list[tuple[int, int]]:
+        starts, ends = merge_spans(*(bounds.to_numpy() for bounds in runs.values.flatten()))
+        return list(zip(starts.tolist(), ends.tolist(), strict=True))
+
+    for batch in batches:
+        yield batch["key"], list(map(merged, batch["runs"]))
 
 
 def _cut_text(covered: str, passage: Passage, whole_characters: bool) -> Column:
-    result = DataType.fromDDL("spans array<struct<start: long, end: long>>, kept binary")
+    result = DataType.fromDDL(f"spans {_SPANS_TYPE}, kept binary")
     arrow_result = to_arrow_type(result)
     cut_one = partial(_cut, passage=passage, whole_characters=whole_characters)
 
@@ -149,9 +169,8 @@ def _cut(
 ) -> tuple[list[tuple[int, int]], bytes]:
     if not covered.is_valid:
         return [], content
-    starts, ends = merge_spans(*(bounds.to_numpy() for bounds in covered.values.flatten()))
-    merged = zip(starts.tolist(), ends.tolist(), strict=True)
-    spans = [(start, end) for start, end in merged if passage.takes(content[start:end])]
+    maximal = zip(*(bounds.to_pylist() for bounds in covered.values.flatten()), strict=True)
+    spans = [(start, end) for start, end in maximal if passage.takes(content[start:end])]
     edges = [0, *(edge for span in spans for edge in span), len(content)]
     parts = [content[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
     if whole_characters:
@@ -160,77 +179,127 @@ def _cut(
 
 
 def _repeated_spans(
-    texts: DataFrame, window: int, anchor_widths: Sequence[int], max_snippets: int
-) -> DataFrame:
-    """By ``key``, the ``start`` and ``end`` of the runs of repeated windows in ``content``."""
+    texts: DataFrame, anchor_widths: Mapping[int, Sequence[int]], max_snippets: int
+) -> dict[int, DataFrame]:
+    """By window size, the ``key``, ``start`` and ``end`` of the repeated runs in ``content``.
+
+    Each size in ``anchor_widths`` has a search of its own, but the texts are moved once for all.
+    """
+    suspects, variants, wanted, repeated = {}, {}, {}, {}
+    for window, (width, *wider) in anchor_widths.items():
+        suspects[window] = _suspects(texts, window, width)
+        variants[window] = _variants(suspects[window])
+        wanted[window] = _wanted(variants[window], max_snippets, can_shard_again=bool(wider))
+    fetched = _fetch_snippets(texts, wanted)
+    for window, (_, *wider) in anchor_widths.items():
+        within = _search_shards(fetched, window, wider, max_snippets)
+        repeated[window] = _placed_spans(suspects[window], variants[window], within)
+    fetched.discard()
+    return repeated
+
+
+def _suspects(texts: DataFrame, window: int, anchor_width: int) -> DataFrame:
+    """The snippets that may hold a repeat. Those not marked ``to_sort`` are repeated as a whole.
+
+    Only the first snippet of an anchor in each batch of texts is shuffled, so even the most common
+    anchor brings a task just one row per batch. The others are suspects anyway.
+    """
     snippets = map_batches(
         texts,
-        partial(_describe_snippets, window=window, anchor_width=anchor_widths[0]),
-        f"key {KEY_TYPE}, offset int, size int, anchor long, digest long, recurs boolean",
+        partial(_describe_snippets, window=window, anchor_width=anchor_width),
+        f"""key {KEY_TYPE}, offset int, size int, anchor long, digest long, recurs boolean,
+            is_first boolean""",
     )
     snippets = store(snippets, "snippets")
-    anchors = snippets.rows.groupBy("anchor").agg(
-        F.expr("count(*) > 1").alias("shared"),
-        F.expr("min(digest) != max(digest) OR count(*) = 1 AND max(recurs)").alias("to_sort"),
+    shard = Window.partitionBy("anchor")
+    differ = F.min("digest").over(shard) != F.max("digest").over(shard)
+    first = snippets.rows.where("is_first").withColumns(
+        {"shared": F.count("*").over(shard) > 1, "to_sort": differ | F.max("recurs").over(shard)}
     )
-    suspects = skew_join(snippets.rows, anchors.where("shared OR to_sort"), "anchor")
-    suspects = store(suspects.drop("shared", "recurs"), "suspects").rows
+    later = snippets.rows.where("NOT is_first").withColumn("to_sort", F.lit(True))
+    suspects = first.where("shared OR to_sort").drop("shared").unionByName(later)
+    suspects = store(suspects.drop("recurs", "is_first"), "suspects").rows
     snippets.discard()
+    return suspects
 
-    variants = suspects.groupBy(*_SNIPPET, "size", "to_sort").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "offset")).alias("place")
-    )
-    variants = store(variants, "variants").rows
-    copied = variants.where("copies > 1").selectExpr(*_SNIPPET, "0 AS start", "size AS end")
-    to_sort = variants.where("to_sort").select(*_SNIPPET, "size", "place.*")
-    within = _search_shards(texts, to_sort, window, anchor_widths[1:], max_snippets)
-
-    by_snippet = copied.union(within).groupBy(_SNIPPET)
-    found = by_snippet.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    placed = skew_join(suspects, found, _SNIPPET).select("key", "offset", F.inline("spans"))
-    return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
+def _variants(suspects: DataFrame) -> DataFrame:
+    """The distinct snippets ``to_sort``, with their number of ``copies`` and one ``place``."""
+    equal = suspects.where("to_sort").groupBy(*_SNIPPET, "size")
+    place = F.min(F.struct("key", "offset")).alias("place")
+    return store(equal.agg(F.count("*").alias("copies"), place), "variants").rows
 
-def _search_shards(
-    texts: DataFrame,
-    wanted: DataFrame,
-    window: int,
-    wider_anchors: Sequence[int],
-    max_snippets: int,
-) -> DataFrame:
-    """Fetch the wanted snippets from the texts, and find the spans that repeat among them."""
-    crowds = wanted.groupBy("anchor").count().where(F.col("count") > max_snippets)
-    crowded = (F.col("count").isNotNull() & F.lit(bool(wider_anchors))).alias("crowded")
+
+def _wanted(variants: DataFrame, max_snippets: int, can_shard_again: bool) -> DataFrame:
+    """The variants of the shards that have a snippet without a copy, and which are ``crowded``."""
+    crowded = ((F.count("*") > max_snippets) & F.lit(can_shard_again)).alias("crowded")
+    shards = variants.groupBy("anchor").agg(crowded, F.expr("min(copies) = 1 AS is_open"))
+    wanted = skew_join(variants, shards.where("is_open"), "anchor")
+    return wanted.select("place.*", "size", *_SNIPPET, "crowded")
+
+
+def _fetch_snippets(texts: DataFrame, wanted: Mapping[int, DataFrame]) -> ScratchTable:
+    """Cut the snippets that are wanted for each window size out of the texts, in one pass."""
     orders = (
-        skew_join(wanted, crowds, "anchor", "left")
+        union_all(rows.withColumn("window", F.lit(window)) for window, rows in wanted.items())
+        .select("key", F.struct("offset", "size", "window", *_SNIPPET, "crowded").alias("snippet"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("offset", "size", *_SNIPPET, crowded)).alias("wanted"))
+        .agg(F.collect_list("snippet").alias("wanted"))
     )
     fetched = map_batches(
         texts.dropDuplicates(["key"]).join(orders, "key").drop("key"),
         _cut_out_snippets,
-        "anchor long, digest long, crowded boolean, content binary",
+        "window int, anchor long, digest long, crowded boolean, content binary",
+    )
+    crowded_windows = F.collect_set(F.when(F.col("crowded"), F.col("window")))
+    return store(fetched, "snippet-bytes", crowded_windows=crowded_windows)
+
+
+def _search_shards(
+    fetched: ScratchTable, window: int, wider_anchors: Sequence[int], max_snippets: int
+) -> DataFrame:
+    """Find the spans that repeat among the fetched snippets of one window size."""
+    snippets = fetched.rows.where(F.col("window") == window)
+    shards = spread(snippets.where("NOT crowded").select(*_SNIPPET, "content"), "anchor")
+    in_shards = map_batches(
+        shards.sortWithinPartitions("anchor"),
+        partial(_search_suffix_arrays, window=window),
+        "anchor long, digest long, start int, end int",
     )
-    fetched = store(fetched, "snippet-bytes", n_crowded=F.count_if("crowded"))
-    shards = spread(fetched.rows.where("NOT crowded"), "anchor").sortWithinPartitions("anchor")
-    search = partial(_search_suffix_arrays, window=window)
-    in_shards = map_batches(shards, search, "anchor long, digest long, start int, end int")
     found = [store(in_shards, "repeats-in-shards").rows]
-    if fetched.metrics["n_crowded"]:
-        as_texts = fetched.rows.where("crowded").selectExpr(
+    if window in fetched.metrics["crowded_windows"]:
+        as_texts = snippets.where("crowded").selectExpr(
             "named_struct('id', anchor, 'hash', digest) AS key", "content"
         )
-        deeper = _repeated_spans(as_texts, window, wider_anchors, max_snippets)
+        deeper = _repeated_spans(as_texts, {window: wider_anchors}, max_snippets)[window]
         found.append(deeper.selectExpr("key.id AS anchor", "key.hash AS digest", "start", "end"))
-    fetched.discard()
     return union_all(found)
 
 
+def _placed_spans(suspects: DataFrame, variants: DataFrame, within: DataFrame) -> DataFrame:
+    """Where the copied snippets, and the spans found ``within`` snippets, lie in the texts."""
+    whole = "0 AS start", "size AS end"
+    found = variants.where("copies > 1").selectExpr(*_SNIPPET, *whole).union(within)
+    settled = suspects.where("NOT to_sort").selectExpr("*", *whole)
+    placed = settled.unionByName(skew_join(suspects.where("to_sort"), found, _SNIPPET))
+    return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
+
+
 def _describe_snippets(batches: Batches, window: int, anchor_width: int) -> Iterator[Columns]:
+    """The snippets by key, and whether each is the first of its anchor in the batch.
+
+    An anchor with several snippets in the batch ``recurs``, so its first speaks for the others.
+    """
     for batch in batches:
         parts = (_snippets_of(slab, window, anchor_width) for slab in slabs(batch["content"]))
-        rows, *columns = map(np.hstack, zip(*parts, strict=True))
-        yield batch["key"].take(rows), *columns
+        rows, offsets, sizes, anchors, digests, recurs = map(np.hstack, zip(*parts, strict=True))
+        firsts, which = distinct(anchors.view(np.uint64))
+        is_first = firsts[which] == np.arange(len(anchors))
+        recurs |= np.bincount(which)[which] > 1
+        columns = offsets, sizes, anchors, digests, recurs, is_first
+        # Kept apart, so that a scan for one kind skips the Parquet pages of the other.
+        for kind in (is_first, ~is_first):
+            yield batch["key"].take(rows[kind]), *(column[kind] for column in columns)
 
 
 def _snippets_of(slab: Slab, window: int, anchor_width: int) -> Columns:

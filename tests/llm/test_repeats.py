@@ -1,17 +1,22 @@
 """Suffix arrays against sorting, and removal against counting every window."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postalmanac.llm import repeats
 from postalmanac.llm.jobs import repeated_passages
 from postalmanac.llm.prefix_free import parse_text, suffix_array
 from postalmanac.llm.repeats import Passage, remove_repeats, without_repeats
+from postalmanac.llm.runtime import store
+from tests import support
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import bag, rows_of
 
@@ -110,5 +115,47 @@ def test_reported_spans_equal_counting_all_windows_and_change_no_removal(spark):
     assert bag(reported) == Counter(row[:3] for row in count_windows(rows, 25).elements())
 
 
+@pytest.mark.parametrize("batch_rows, reported_bytes", [(1, 25), (4, 60)])
+def test_batch_sizes_change_no_result(spark, batch_rows, reported_bytes):
+    passage, copied = prose(1, 40, "xyz"), prose(2, 60)
+    texts = [f"{n}{passage[: 30 * n]}{n}" for n in range(6)]
+    texts += [copied, copied, copied[:200], "ab" * 50, copied[:200], copied, passage[100:]]
+    rows = list(enumerate(texts)) + ODD_ROWS[:-1] + [(None, f"<{passage[:90]}>")] * 2
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        cut = remove_repeats(documents(spark, rows), Passage(60), reported=Passage(reported_bytes))
+    assert bag(cut.select("doc_id", "spans.start", "spans.end", "kept")) == count_windows(rows, 60)
+    reported = cut.select("doc_id", "reported_spans.start", "reported_spans.end")
+    expected = count_windows(rows, reported_bytes)
+    assert bag(reported) == Counter(row[:3] for row in expected.elements())
+
+
+def test_two_searches_shuffle_their_snippets_once_and_share_one_fetch(spark, tmp_path, monkeypatch):
+    shuffles = Counter()
+
+    def count_and_store(rows, label, **metrics):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#", plan)
+        shuffles.update((label, key) for key in keys)
+        return store(rows, label, **metrics)
+
+    monkeypatch.setattr(repeats, "store", count_and_store)
+    rows = [(n, f"{n}{prose(1, 100)}") for n in range(3)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repeated_passages(spark, str(tmp_path))
+    assert shuffles["suspects", "anchor"] == 2
+    # One for the texts, and one for the list of what is wanted from each.
+    assert shuffles["snippet-bytes", "key"] == 2
+
+
+def test_a_batch_has_one_first_snippet_even_of_a_common_anchor():
+    contents = [f"{prose(n, 5)} {prose(0, 30)}".encode() for n in range(500)] * 2
+    batch = pa.record_batch({"key": range(len(contents)), "content": contents})
+    first, later = repeats._describe_snippets([batch], window=40, anchor_width=10)
+    *_, anchors, _, recurs, is_first = map(np.hstack, zip(first, later, strict=True))
+    assert max(Counter(anchors).values()) >= len(contents)
+    assert sorted(anchors[is_first]) == sorted(set(anchors)) and recurs.all()
+
+
 def test_an_empty_table(spark):
     assert not rows_of(remove_repeats(documents(spark, [])))
