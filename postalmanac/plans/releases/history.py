@@ -22,12 +22,18 @@ MERGED_TABLE = "directory_all_codes"
 _MERGED_UP_TO = f"{MERGED_TABLE}.released_on"
 
 
-def release_directories(archive: DataFrame, releases: Sequence[date]) -> DataFrame:
-    """The directories of the releases, built in one plan and told apart by ``released_on``."""
+def release_directories(
+    archive: DataFrame, releases: Sequence[date], *, used_once: bool = False
+) -> DataFrame:
+    """The directories of the releases, built in one plan and told apart by ``released_on``.
+
+    They are written to scratch space, unless they are ``used_once``.
+    """
     tables = typed_tables(lines_of(archive, releases), SOURCE_TABLES, PER_RELEASE)
     # The localities are needed five times, every other table once.
     tables[LOCALITIES] = materialize(tables[LOCALITIES], "localities")
-    return materialize(build_directory(tables, PER_RELEASE), "directories")
+    directories = build_directory(tables, PER_RELEASE)
+    return directories if used_once else materialize(directories, "directories")
 
 
 def _next_release(releases: Sequence[date]) -> Column:
@@ -43,30 +49,51 @@ def _with_address(directory: DataFrame) -> DataFrame:
 
 def release_changes(directories: DataFrame, releases: Sequence[date]) -> DataFrame:
     """The codes that each release has ``added``, ``removed`` or ``changed`` against the last."""
-    rows = _with_address(directories)
-    later = rows.where(F.col("released_on").isin(list(releases[1:])))
-    earlier = (
-        rows.where(F.col("released_on").isin(list(releases[:-1])))
-        .withColumn("released_on", _next_release(releases))
-        .selectExpr("released_on", "cep", "address AS before", "src", "src_id")
-    )
-    changes = earlier.join(
-        later.selectExpr("released_on", "cep", "address AS after"), ["released_on", "cep"], "full"
-    ).where("NOT before <=> after")
-
+    fates = materialize(_code_fates(directories, releases), "fates")
     owner = ["released_on", "src", "src_id"]
-    new_codes = later.groupBy(owner).agg(F.min("cep").alias("new_cep"))
-    differing = ", ".join(f"if(before.{c} <=> after.{c}, NULL, '{c}')" for c in ADDRESS_COLUMNS)
-    return skew_join(changes, new_codes, owner, "left").selectExpr(
+    owners = fates.groupBy(owner).agg(
+        F.expr("bool_or(change_kind = 'removed') AS lost_a_code"),
+        F.expr("min(if(change_kind = 'removed', NULL, cep)) AS new_cep"),
+    )
+    new_codes = owners.where("lost_a_code AND new_cep IS NOT NULL")
+    return skew_join(fates.where("change_kind != 'kept'"), new_codes, owner, "left").selectExpr(
         "released_on",
         "cep",
-        """CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed'
-           END AS change_kind""",
-        f"if(change_kind = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns",
+        "change_kind",
+        "changed_columns",
         "if(change_kind = 'removed', new_cep, NULL) AS moved_to",
     )
 
 
+def _code_fates(directories: DataFrame, releases: Sequence[date]) -> DataFrame:
+    """What each release after the first does to each code, ``kept`` included, in one pass."""
+    over_time = Window.partitionBy("cep").orderBy("released_on")
+    rows = _with_address(directories.where(F.col("released_on").isin(list(releases))))
+    neighbours = {
+        "before": F.lag("address").over(over_time),
+        "seen_last": F.lag("released_on").over(over_time),
+        "seen_next": F.lead("released_on").over(over_time),
+    }
+    calendar = {"previous": _next_release(releases[::-1]), "following": _next_release(releases)}
+    kind = """
+        CASE WHEN NOT seen_last <=> previous THEN 'added'
+             WHEN before <=> address THEN 'kept'
+             ELSE 'changed'
+        END"""
+    differing = ", ".join(f"if(before.{c} <=> address.{c}, NULL, '{c}')" for c in ADDRESS_COLUMNS)
+    in_this_and_next_release = f"""
+        stack(2, released_on, kind, if(kind = 'changed', concat_ws(',', {differing}), NULL),
+                 nullif(following, seen_next), 'removed', NULL)
+            AS (released_on, change_kind, changed_columns)"""
+    return (
+        rows.withColumns(neighbours)
+        .withColumns(calendar)
+        .withColumn("kind", F.expr(kind))
+        .selectExpr("cep", "src", "src_id", in_this_and_next_release)
+        .where(F.col("released_on").isin(list(releases[1:])))
+    )
+
+
 def address_versions(directories: DataFrame, releases: Sequence[date]) -> DataFrame:
     """Each unbroken run of releases in which a code had one address, with an exclusive end."""
     over_time = Window.partitionBy("cep").orderBy("released_on")

@@ -97,7 +97,8 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each complete release does to the directory, code by code."""
     archive = read_archive(spark, data_dir)
     releases = complete_releases(archive)
-    return history.release_changes(history.release_directories(archive, releases), releases)
+    directories = history.release_directories(archive, releases, used_once=True)
+    return history.release_changes(directories, releases)
 
 
 @tidy_scratch

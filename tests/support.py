@@ -5,11 +5,12 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postalmanac.sources.tables import SCHEMAS
@@ -81,3 +82,17 @@ def final_plan(result: DataFrame) -> str:
     """The plan as it stands after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that is written as Parquet meanwhile, with the paths of their scans."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    whole_paths = settings(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    with whole_paths, patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
