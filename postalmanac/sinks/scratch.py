stream_release_ingest: let each table read only its own lines

Symptom: Taking in 1.89 million lines read 13.2 million rows in 489 tasks.
Fix: The batch is written with a folder per destination, without sorting it, and its tables are noted in the same pass. Stored rows, quarantine and restarts are unchanged.
Effect: at 1 GB of input CPU 843 -> 902 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.78 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3242 -> 3243 s, shuffle 13.04 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 25.02 -> 16.56 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 891 -> 917 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.78 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -85,18 +85,25 @@ class ScratchTable(NamedTuple):
 
 
 def write_scratch(
-    rows: DataFrame, label: str, options: Mapping[str, str] | None = None, /, **metrics: Column
+    rows: DataFrame,
+    label: str,
+    options: Mapping[str, str] | None = None,
+    /,
+    *,
+    split_by: str | None = None,
+    **metrics: Column,
 ) -> ScratchTable:
     """Write the rows once and read them back; ``metrics`` are aggregates taken in that pass.
 
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. ``split_by`` names a column with a few values, none of
+    them empty. Each gets a folder, so that a filter on that column reads no other rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.options(**(options or {})).parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=split_by)
     written = spark.read.schema(rows.schema).parquet(folder)
     return ScratchTable(written, observation.get if metrics else {}, folder)
 

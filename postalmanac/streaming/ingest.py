@@ -1,5 +1,6 @@
 """Taking in release lines and street changes as they arrive."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,19 +38,27 @@ def ingest_release_lines(
     """
     warehouse.create_missing({FAULTY_LINES_TABLE: StructType.fromDDL(_FAULTY_LINES_SCHEMA)})
     checked = with_line_faults(lines).select(*_ORIGIN, "table_name", "line_bytes", "reason")
-    return publish_batches(checked, warehouse, "received_lines", _store_lines, interval)
+    destination = F.expr(f"if(reason IS NULL, table_name, '{FAULTY_LINES_TABLE}')")
+    return publish_batches(
+        checked.withColumn("destination", destination),
+        warehouse,
+        "received_lines",
+        _store_lines,
+        interval,
+        split_by="destination",
+        tables=F.collect_set("table_name"),
+    )
 
 
-def _store_lines(draft: Draft, lines: DataFrame) -> None:
+def _store_lines(draft: Draft, lines: DataFrame, tables: Iterable[str]) -> None:
     def store(table: str) -> None:
-        rows = typed_table(lines.where("reason IS NULL"), table, _ORIGIN)
+        rows = typed_table(lines.where(F.col("destination") == table), table, _ORIGIN)
         draft.append(received_name(table), rows, F.col("released_on"))
 
-    faulty = lines.where("reason IS NOT NULL").select(
+    faulty = lines.where(F.col("destination") == FAULTY_LINES_TABLE).select(
         *_ORIGIN, "table_name", line_text().alias("line_text"), "reason"
     )
-    present = lines.select("table_name").distinct().collect()
-    writes = {table: partial(store, table) for (table,) in present}
+    writes = {table: partial(store, table) for table in tables}
     writes[FAULTY_LINES_TABLE] = partial(draft.append, FAULTY_LINES_TABLE, faulty)
     run_together(draft.spark, writes)
 

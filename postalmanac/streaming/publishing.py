@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postalmanac.sinks.scratch import write_scratch
@@ -18,30 +18,45 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A task that splits a batch keeps a file open for each part instead of sorting its rows. With small
+# row groups, those files together buffer about as much as a single one does otherwise.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[Draft, DataFrame], None],
+    apply_batch: Callable[..., None],
     interval: str | None = None,
+    *,
+    split_by: str | None = None,
+    **metrics: Column,
 ) -> StreamingQuery:
     """Start a query that has ``apply_batch`` change a draft by each batch, and publishes it.
 
     The query runs every ``interval``; without one it takes in what has arrived and stops. Its
     checkpoint lies in the warehouse under ``name``. Each version records the number of its batch,
     so the batch that Spark delivers again after a crash is not applied twice.
+
+    ``apply_batch`` gets the draft, the rows and, by name, the batch's aggregates ``metrics``. If it
+    filters the rows on the column ``split_by``, it reads no others.
     """
     last_batch = f"{name}.last_batch"
 
     def publish(batch: DataFrame, number: int) -> None:
+        options = _SMALL_ROW_GROUPS if split_by else None
+        if split_by:
+            # This is the stream's own copy of the session, so no other job sees the setting.
+            batch.sparkSession.conf.set(*_OPEN_FILES)
         # Written once, the batch can be used several times without touching the stream's state.
         # Read by the warehouse's session, its joins get the adaptive execution that streams lack.
-        written = write_scratch(batch, name)
+        written = write_scratch(batch, name, options, split_by=split_by, **metrics)
         if number > warehouse.current().properties.get(last_batch, -1):
             rows = warehouse.spark.read.schema(batch.schema).parquet(written.folder)
             with warehouse.publishing() as draft:
-                apply_batch(draft, rows)
+                apply_batch(draft, rows, **written.metrics)
                 draft.properties[last_batch] = number
         written.discard()
 

@@ -1,11 +1,13 @@
 """Streams that get their rows shuffled and twice, and that crash, end up with the batch answer."""
 
 import random
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from postalmanac.layouts import UNIFIED_COLUMNS
 from postalmanac.plans.changes import streets
@@ -17,7 +19,7 @@ from postalmanac.sources.tables import read_table
 from postalmanac.statements import statement
 from postalmanac.streaming import ingest, jobs, lookups
 from postalmanac.streaming.inbox import read_inbox
-from tests.support import ask_duckdb, bag
+from tests.support import arrow_table, ask_duckdb, bag, rows_of
 
 INVALID_CHANGES = """
 SELECT DISTINCT change_id FROM delta_logradouro
@@ -79,6 +81,49 @@ def test_release_lines_are_stored_typed_by_table_and_release(warehouse, folder,
     assert set(bag(districts.select("bai_nu", "bai_no"))) == {(20, "Ribeira"), (21, "Centro Velho")}
 
 
+def test_no_table_reads_the_lines_of_another(spark, warehouse, run_roughly, monkeypatch):
+    append, n_read = Draft.append, []
+
+    def count_and_append(draft, name, rows, *part):
+        for (file,) in rows.select(F.input_file_name()).distinct().collect():
+            n_read.append(pyarrow.parquet.read_metadata(file).num_rows)
+        append(draft, name, rows, *part)
+
+    monkeypatch.setattr(Draft, "append", count_and_append)
+    run_roughly(partial(ingest.ingest_release_lines, warehouse=warehouse), "release_lines")
+    counts = ingest.received_counts(warehouse.current())
+    assert [(sum(n_read),)] == rows_of(counts.agg(F.sum("n_lines")))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_batches_of_no_stray_faulty_and_repeated_lines(spark, warehouse, tmp_path):
+    day, district = date(2026, 3, 2), b"20@PA@1@Ribeira@"
+    # The lines and their faults are made up for the test.
+    batches = [
+        [],
+        [(1, day, "LEIAME.TXT", b"stray"), (2, day, "LOG_CPC.TXT", None), (3, day, None, district)],
+        [(4, day, "LOG_LOCALIDADE.TXT", b""), (5, day, "LOG_BAIRRO.TXT", b"x" + district)],
+        [(6, day, "LOG_BAIRRO.TXT", district)] * 2 + [(7, None, "LOG_BAIRRO.TXT", district)],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for n, rows in enumerate(batches):
+        pyarrow.parquet.write_table(arrow_table("release_lines", rows), inbox / f"{n}.parquet")
+    lines = read_inbox(spark, str(inbox), "release_lines", 1)
+    ingest.ingest_release_lines(lines, warehouse).awaitTermination()
+
+    version = warehouse.current()
+    assert set(rows_of(ingest.received_counts(version))) == {
+        (day, "log_localidade", 1, 0, 1),
+        (day, "log_bairro", 3, 2, 1),
+        (None, "log_bairro", 1, 1, 0),
+    }
+    faulty = version.read(ingest.FAULTY_LINES_TABLE).select("line_id", "reason")
+    assert sorted(rows_of(faulty)) == [(4, "required"), (5, "integer")]
+    assert not rows_of(version.read(ingest.received_name("log_localidade")))
+    assert ingest.received_name("log_cpc") not in version.tables
+
+
 def test_street_changes_by_stream_and_again_as_a_batch(spark, warehouse, folder, run_roughly):
     initial = read_table(spark, folder, "log_logradouro")
     streets.create_street_table(warehouse, initial)
